@@ -16,29 +16,25 @@ _FIELD = r'(?:"(?:[^"\\]++|\\.)*+"|(?!")[^,]*+)'
 _WHOLE_LINE = rf"(?s)\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
-def without_carriage_return(line: Column) -> Column:
-    """The line without the CR of a CRLF ending."""
-    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
-
-
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still quoted; null if a quote stays open or text follows one."""
-    quoted_fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"(?s)({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WHOLE_LINE), quoted_fields
-    )
-
-
-def field_value(field: Column) -> Column:
-    """The text of a field without its quotes and backslash escapes; null if it is empty."""
-    inside = F.substring(field, F.lit(2), F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), F.lit(None))
-        .when(field.startswith('"'), F.regexp_replace(inside, r'\\(["\\])', "$1"))
-        .otherwise(field)
+    """The unquoted fields of a line, which may end in CR.
+
+    Null if a quote stays open or is followed by more text. Most lines have no quote at all and
+    are simply cut at the commas.
+    """
+    body = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
+    quoted = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"(?s)({_FIELD}),"))
+    return F.when(~line.contains('"'), F.split(body, ",")).when(
+        body.rlike(_WHOLE_LINE), F.transform(quoted, _unquoted)
     )
 
 
 def whole_number(text: Column, kind: DataType) -> Column:
     """Optionally signed ASCII digits as a number; null for other text or one out of range."""
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(kind))
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
+    return F.when(field.startswith('"'), unescaped).otherwise(field)

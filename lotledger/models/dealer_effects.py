@@ -6,52 +6,55 @@ way to fit two sets of fixed effects that are too many for a regression matrix.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.functions.sales import is_priced, revenue_per_unit
 from lotledger.operators.lookup import Lookup
-from lotledger.runtime import materialize, together
+from lotledger.runtime import materialize, persisted, shuffle_partitions
 from lotledger.schemas import PRODUCT
 
-_DEALER = ["dealer_id"]
-_SWEEPS_PER_PLAN = 3
+_SWEEPS_PER_PLAN = 5
 
 
 def fit_dealer_effects(sales: DataFrame, sweeps: int = 10) -> DataFrame:
     """Each dealer's ``price_factor`` after a fixed number of sweeps; 1.05 is 5% above the market.
 
-    The sales are read once. The sweeps run on their totals per dealer and product.
+    The sales are totalled into one cell per dealer and product, so even the busiest dealer has
+    no more cells than there are products. Cells stay partitioned by dealer, and a sweep moves
+    only the product effects between tasks.
     """
     if sweeps < 1:
         raise ValueError("at least one sweep is needed")
-    cells = materialize(
-        sales.dropna(subset=_DEALER + PRODUCT)
+    totals = (
+        sales.dropna(subset=["dealer_id", *PRODUCT])
         .where(is_priced())
-        .groupBy(*_DEALER, *PRODUCT)
+        .groupBy("dealer_id", *PRODUCT)
         .agg(F.count("*").alias("rows"), F.sum(F.log(revenue_per_unit())).alias("log_sum"))
+        .repartition(shuffle_partitions(sales.sparkSession), "dealer_id")
+        .sortWithinPartitions("dealer_id")
     )
-    unexplained = cells.withColumn("effect", F.lit(0.0))
-    products, dealers = together(
-        sales.sparkSession,
-        lambda: materialize(_mean_remainder(unexplained, PRODUCT)),
-        lambda: materialize(_mean_remainder(unexplained, _DEALER)),
-    )
-    # Both tables keep the size just measured, so each join is chosen once for all sweeps.
-    by_product = Lookup.choose(cells, products, PRODUCT)
-    by_dealer = Lookup.choose(cells, dealers, _DEALER)
-
-    for sweep in range(1, sweeps + 1):
-        dealers = _mean_remainder(by_product.join(cells, products), _DEALER)
-        if sweep % _SWEEPS_PER_PLAN == 0:
-            dealers = materialize(dealers)
-        products = _mean_remainder(by_dealer.join(cells, dealers), PRODUCT)
+    dealer = Window.partitionBy("dealer_id")
+    dealer_effect = F.sum(_unexplained()).over(dealer) / F.sum("rows").over(dealer)
+
+    with persisted(totals) as cells:
+        products = materialize(_mean_effect(cells.withColumn("effect", F.lit(0.0)), PRODUCT))
+        by_product = Lookup.choose(cells, products, PRODUCT)
+        for done in range(1, sweeps):
+            with_dealers = by_product.join(cells, products).withColumn("effect", dealer_effect)
+            products = _mean_effect(with_dealers, PRODUCT)
+            if done % _SWEEPS_PER_PLAN == 0:
+                products = materialize(products)
+        dealers = materialize(_mean_effect(by_product.join(cells, products), ["dealer_id"]))
     return dealers.select("dealer_id", "row_count", F.exp("effect").alias("price_factor"))
 
 
-def _mean_remainder(cells: DataFrame, keys: list[str]) -> DataFrame:
-    """Per key, the mean log price that the other side's ``effect`` leaves unexplained."""
-    remainder = F.sum(F.col("log_sum") - F.col("rows") * F.col("effect"))
+def _unexplained() -> Column:
+    """The part of a cell's summed log prices that its ``effect`` does not account for."""
+    return F.col("log_sum") - F.col("rows") * F.col("effect")
+
+
+def _mean_effect(cells: DataFrame, keys: list[str]) -> DataFrame:
     return cells.groupBy(*keys).agg(
-        F.sum("rows").alias("row_count"), (remainder / F.sum("rows")).alias("effect")
+        F.sum("rows").alias("row_count"), (F.sum(_unexplained()) / F.sum("rows")).alias("effect")
     )

@@ -9,12 +9,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.delimited import (
-    field_value,
-    split_fields,
-    whole_number,
-    without_carriage_return,
-)
+from lotledger.functions.delimited import split_fields, whole_number
 from lotledger.operators.lookup import lookup
 from lotledger.schemas import HEADER_NAMES, MAX_LENGTHS, SALES, TEXT
 
@@ -30,7 +25,6 @@ def file_layouts(lines: DataFrame, position: str) -> DataFrame:
     ``width`` is the header's field count and ``places`` says, from 1, where it has each sales
     column; it is null if one is missing. ``data_lines`` counts the non-blank lines after it.
     """
-    names = F.transform(split_fields(without_carriage_return(F.col("header"))), field_value)
     places = F.array(*(F.array_position("names", HEADER_NAMES[name]) for name in SALES.names))
     return (
         lines.groupBy("file_name")
@@ -39,7 +33,7 @@ def file_layouts(lines: DataFrame, position: str) -> DataFrame:
             F.min(position).alias("header_position"),
             F.count_if(~_is_blank("line_text")).alias("lines"),
         )
-        .withColumn("names", names)
+        .withColumn("names", split_fields(F.col("header")))
         .select(
             "file_name",
             "header_position",
@@ -57,13 +51,12 @@ def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     'field_count', 'number' or 'length'. A header has words where numbers belong, so it is never
     accepted. No text makes this fail.
     """
-    fields = split_fields(without_carriage_return(F.col("line_text")))
     texts = {
-        name: field_value(F.try_element_at("fields", F.get("places", index)))
+        name: F.nullif(F.try_element_at("fields", F.get("places", index)), F.lit(""))
         for index, name in enumerate(SALES.names)
     }
-    numbers = {name: whole_number(F.col(name), kind) for name, kind in _NUMBERS.items()}
-    bad_number = _any(F.isnotnull(name) & number.isNull() for name, number in numbers.items())
+    numbers = {f"{name}_number": whole_number(F.col(name), kind) for name, kind in _NUMBERS.items()}
+    bad_number = _any(F.isnotnull(name) & F.isnull(f"{name}_number") for name in _NUMBERS)
     too_long = _any(F.length(name) > limit for name, limit in MAX_LENGTHS.items())
     verdict = (
         F.when(_is_blank("line_text"), BLANK)
@@ -76,14 +69,12 @@ def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     )
     return (
         lookup(lines, layouts.select("file_name", "width", "places"), ["file_name"])
-        # A generator splits each line once; a projection would be copied into later filters.
-        .withColumn("fields", F.explode(F.array(fields)))
+        .withColumn("fields", _once(split_fields(F.col("line_text"))))
         .withColumns(texts)
-        .select(
-            *lines.columns,
-            *(numbers.get(name, F.col(name)).alias(name) for name in SALES.names),
-            verdict.alias("verdict"),
-        )
+        .withColumns(numbers)
+        .withColumn("verdict", _once(verdict))
+        .withColumns({name: F.col(f"{name}_number") for name in _NUMBERS})
+        .select(*lines.columns, *SALES.names, "verdict")
     )
 
 
@@ -92,6 +83,11 @@ def is_rejected() -> Column:
     return ~F.col("verdict").isin(ACCEPTED, BLANK)
 
 
+def _once(value: Column) -> Column:
+    """Compute a costly value in a generator; from a projection it is copied into later filters."""
+    return F.explode(F.array(value))
+
+
 def _is_blank(line: str) -> Column:
     return F.col(line).isin("", "\r")
 
