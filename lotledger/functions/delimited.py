@@ -17,15 +17,23 @@ _WHOLE_LINE = rf"(?s)\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The unquoted fields of a line, which may end in CR.
+    """The fields of a line, which may end in CR, still in their quotes.
 
     Null if a quote stays open or is followed by more text. Most lines have no quote at all and
     are simply cut at the commas.
     """
-    body = F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
+    body = without_carriage_return(line)
     quoted = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"(?s)({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(body, ",")).when(
-        body.rlike(_WHOLE_LINE), F.transform(quoted, _unquoted)
+    return F.when(~line.contains('"'), F.split(body, ",")).when(body.rlike(_WHOLE_LINE), quoted)
+
+
+def field_text(field: Column) -> Column:
+    """What a field says without its quotes and escapes; null if that is nothing."""
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return (
+        F.when(field.isin("", '""'), None)
+        .when(field.startswith('"'), F.regexp_replace(inside, r'\\(["\\])', "$1"))
+        .otherwise(field)
     )
 
 
@@ -34,7 +42,6 @@ def whole_number(text: Column, kind: DataType) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast(kind))
 
 
-def _unquoted(field: Column) -> Column:
-    inside = F.substring(field, 2, F.length(field) - 2)
-    unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
-    return F.when(field.startswith('"'), unescaped).otherwise(field)
+def without_carriage_return(line: Column) -> Column:
+    """A line without the CR that ends it in a CRLF file."""
+    return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)

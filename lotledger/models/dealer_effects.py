@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.sales import is_priced, revenue_per_unit
 from lotledger.operators.lookup import Lookup
-from lotledger.runtime import materialize, persisted, shuffle_partitions
+from lotledger.runtime import shuffle_partitions
 from lotledger.schemas import PRODUCT
+from lotledger.scratch import materialize, persisted
 
 _SWEEPS_PER_PLAN = 5
 

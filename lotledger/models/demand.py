@@ -21,7 +21,7 @@ from lotledger.functions.dates import (
     year_of,
 )
 from lotledger.functions.sales import model_category, sum_or_zero
-from lotledger.runtime import materialize
+from lotledger.scratch import materialize
 
 _MAX_RETAIL_UNITS = 10
 _SHARE_HALF_LIFE_MONTHS = 2

@@ -10,7 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.sales import is_priced, revenue_per_unit
-from lotledger.runtime import materialize, together
+from lotledger.runtime import together
+from lotledger.scratch import materialize
 
 FEATURES = ["log_rows", "mean_log_price", "multi_unit_share"]
 
@@ -54,5 +55,9 @@ def segment_dealers(sales: DataFrame, segments: int = 5, starts: int = 3) -> Dat
         return KMeans(k=segments, predictionCol="segment", **settings).fit(points)
 
     models = together(sales.sparkSession, *(partial(fit, seed) for seed in range(starts)))
-    best = min(models, key=lambda model: model.summary.trainingCost)
-    return best.transform(points).select("dealer_id", *FEATURES, "segment")
+    return max(models, key=_merit).transform(points).select("dealer_id", *FEATURES, "segment")
+
+
+def _merit(model: KMeansModel) -> tuple[int, float]:
+    """Using more of the segments counts first, and then how tight they are."""
+    return sum(size > 0 for size in model.summary.clusterSizes), -model.summary.trainingCost

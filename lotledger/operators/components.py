@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.operators.lookup import Lookup, lookup
-from lotledger.runtime import materialize
+from lotledger.operators.lookup import Lookup
+from lotledger.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -26,10 +26,12 @@ def connected_components(links: DataFrame) -> DataFrame:
         contractions.append(leaders)
         links = _simplified(_contracted(links, leaders))
 
-    labels = contractions.pop() if contractions else links.toDF("node", "leader")
+    coarser = labels = contractions.pop() if contractions else links
     for leaders in reversed(contractions):
-        resolved = lookup(leaders, labels.toDF("leader", "final"), ["leader"])
-        labels = materialize(resolved.select("node", F.coalesce("final", "leader").alias("leader")))
+        # The labels so far are as many as the coarser graph's leaders, whose size is known.
+        way = Lookup.choose(leaders, coarser, ["leader"])
+        resolved = way.join(leaders, labels.toDF("leader", "final"))
+        coarser, labels = leaders, resolved.select("node", F.coalesce("final", "leader"))
     return labels.toDF("node", "component")
 
 

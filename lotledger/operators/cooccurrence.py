@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.lookup import lookup
 from lotledger.operators.ordering import running_totals
-from lotledger.runtime import materialize, shuffle_partitions
+from lotledger.runtime import shuffle_partitions
+from lotledger.scratch import materialize
 
 _GROUPS_PER_PRODUCT = 4096
 

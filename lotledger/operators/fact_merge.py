@@ -13,8 +13,11 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.sales import published_measures
 from lotledger.operators.lookup import Lookup, lookup
-from lotledger.runtime import materialize, union_all
-from lotledger.schemas import FACT, KEYS, MEASURES
+from lotledger.runtime import union_all
+from lotledger.schemas import DATE, FACT, KEYS, MEASURES
+from lotledger.scratch import materialize
+
+_MAX_LISTED_DAYS = 10_000
 
 
 class MergedFacts(NamedTuple):
@@ -24,6 +27,18 @@ class MergedFacts(NamedTuple):
     ambiguous: DataFrame
 
 
+def within_reach(incoming: DataFrame) -> Column:
+    """Whether a stored fact is of one of the incoming days; no other can be matched. Never null.
+
+    If the days are too many to list, every fact is taken to be within reach.
+    """
+    days = [key for (key,) in incoming.select(DATE.key).distinct().take(_MAX_LISTED_DAYS + 1)]
+    if len(days) > _MAX_LISTED_DAYS:
+        return F.lit(True)
+    keys = ", ".join(f"{key:d}" for key in days if key is not None)
+    return F.coalesce(F.expr(f"{DATE.key} IN ({keys or 'NULL'})"), F.lit(None in days))
+
+
 def merge_facts(stored: DataFrame, incoming: DataFrame, null_safe: bool = True) -> MergedFacts:
     """Update stored rows that one incoming row matches, and insert rows that match nothing.
 
@@ -91,8 +106,8 @@ def _with_numeric_units(facts: DataFrame) -> DataFrame:
 
 
 def _rows_per_side() -> list[Column]:
-    is_stored = F.col("is_stored")
-    return [F.count_if(is_stored).alias("stored_rows"), F.count_if(~is_stored).alias("incoming_rows")]
+    stored = F.col("is_stored")
+    return [F.count_if(stored).alias("stored_rows"), F.count_if(~stored).alias("incoming_rows")]
 
 
 def _summed_measures() -> list[Column]:

@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.runtime import shuffle_partitions
+from lotledger.schemas import conform
 
 _SAMPLE_FRACTION = 0.01
 _MAX_HOT_KEYS = 1000
@@ -24,7 +25,7 @@ def fits_broadcast(table: DataFrame) -> bool:
 
 @dataclass(frozen=True)
 class Lookup:
-    """How to join rows to a table that has one row per key.
+    """How to join rows to a table that has one row per key, and keys of the same types.
 
     A table that passes the size check is broadcast. Beyond that both sides are shuffled, with
     the rows of the most frequent keys dealt over all tasks and only those keys' table rows
@@ -55,11 +56,15 @@ class Lookup:
     ) -> DataFrame:
         """``rows`` with the table's other columns. ``how`` is left, inner, semi or anti."""
         twins = {key: f"_table_{key}" for key in self.on}
-        equal = (lambda left, right: left.eqNullSafe(right)) if null_safe else operator.eq
+        equal = F.equal_null if null_safe else operator.eq
         conditions = [equal(F.col(key), F.col(twin)) for key, twin in twins.items()]
         if self.broadcast:
             table = F.broadcast(table)
-        elif self.hot_hashes:
+        else:
+            conform(table, rows.select(*self.on).schema)
+            # Ids begin alike and are slow to sort; a leading hash settles most comparisons.
+            conditions.insert(0, F.xxhash64(*twins) == F.xxhash64(*twins.values()))
+        if self.hot_hashes:
             rows, table = self._salted(rows, table)
             conditions.append(F.col("_salt") == F.col("_table_salt"))
         joined = rows.join(table.withColumnsRenamed(twins), reduce(operator.and_, conditions), how)

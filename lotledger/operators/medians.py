@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lotledger.operators.lookup import lookup
 from lotledger.operators.ordering import running_total_per_group
-from lotledger.runtime import materialize
+from lotledger.scratch import materialize
 
 # Each bin is about 0.4% wide, which bounds a group's histogram whatever its row count.
 _BINS_PER_LOG_UNIT = 256

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.runtime import shuffle_partitions
+from lotledger.runtime import shuffle_partitions, union_all
 
 _COPIES_PER_PIECE = 10_000
 
@@ -20,7 +20,7 @@ def compare_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Null equals null. Copies are counted before the only shuffle.
     """
-    both = left.withColumn("_left", F.lit(True)).unionByName(right.withColumn("_left", F.lit(False)))
+    both = union_all(left.withColumn("_left", F.lit(True)), right.withColumn("_left", F.lit(False)))
     return both.groupBy(*left.columns).agg(
         F.count_if("_left").alias("left_copies"), F.count_if(~F.col("_left")).alias("right_copies")
     )

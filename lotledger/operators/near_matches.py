@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.lookup import lookup
-from lotledger.runtime import materialize, shuffle_partitions
+from lotledger.runtime import shuffle_partitions
+from lotledger.scratch import materialize
 
 
 def within_one_edit(texts: DataFrame, ids_per_block: int = 1000) -> DataFrame:
@@ -29,7 +30,7 @@ def within_one_edit(texts: DataFrame, ids_per_block: int = 1000) -> DataFrame:
     tasks = shuffle_partitions(texts.sparkSession)
     spread_by = ["digest_a", "digest_b"]
     for side in "ab":
-        holders = blocks.select(*(F.col(c).alias(f"{c}_{side}") for c in ("digest", "block", "ids")))
+        holders = blocks.selectExpr(*(f"{c} AS {c}_{side}" for c in ("digest", "block", "ids")))
         spread_by.append(f"block_{side}")
         matches = matches.join(holders, f"digest_{side}").repartition(tasks, *spread_by)
     return (

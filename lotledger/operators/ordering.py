@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.runtime import materialize
+from lotledger.scratch import materialize
 
 _BLOCK = "_block"
 

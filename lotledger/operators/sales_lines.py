@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.delimited import split_fields, whole_number
+from lotledger.functions.delimited import field_text, split_fields, whole_number
+from lotledger.functions.sales import sum_or_zero
 from lotledger.operators.lookup import lookup
 from lotledger.schemas import HEADER_NAMES, MAX_LENGTHS, SALES, TEXT
 
@@ -19,27 +20,32 @@ BLANK = "blank"
 _NUMBERS = {field.name: field.dataType for field in SALES if field.dataType != TEXT}
 
 
-def file_layouts(lines: DataFrame, position: str) -> DataFrame:
-    """Describe each file by its first line, going by the column ``position``.
+def file_layouts(lines: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Describe each file by its first line in the given ``order``, whose last column is a number.
 
     ``width`` is the header's field count and ``places`` says, from 1, where it has each sales
     column; it is null if one is missing. ``data_lines`` counts the non-blank lines after it.
     """
+    *block, number = order
+    # Lines that cannot be a usable header lose their text, so that they combine without a sort.
+    telling = F.col("line_text").contains(HEADER_NAMES["branch_id"]) | _is_blank("line_text")
+    outline = F.when(telling, F.col("line_text")).otherwise("...")
     places = F.array(*(F.array_position("names", HEADER_NAMES[name]) for name in SALES.names))
     return (
-        lines.groupBy("file_name")
+        lines.groupBy("file_name", *block, outline.alias("line_text"))
+        .agg(F.min(number).alias(number), F.count("*").alias("lines"))
+        .groupBy("file_name")
         .agg(
-            F.min_by("line_text", position).alias("header"),
-            F.min(position).alias("header_position"),
-            F.count_if(~_is_blank("line_text")).alias("lines"),
+            F.min(F.struct(*order, "line_text")).alias("header"),
+            sum_or_zero(F.when(~_is_blank("line_text"), F.col("lines"))).alias("lines"),
         )
-        .withColumn("names", split_fields(F.col("header")))
+        .withColumn("names", F.transform(split_fields(F.col("header.line_text")), field_text))
         .select(
             "file_name",
-            "header_position",
+            F.col("header")[number].alias("header_number"),
             F.array_size("names").alias("width"),
             F.when(F.array_min(places) > 0, places.cast("array<int>")).alias("places"),
-            (F.col("lines") - (~_is_blank("header")).cast("int")).alias("data_lines"),
+            (F.col("lines") - (~_is_blank("header.line_text")).cast("int")).alias("data_lines"),
         )
     )
 
@@ -51,10 +57,8 @@ def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     'field_count', 'number' or 'length'. A header has words where numbers belong, so it is never
     accepted. No text makes this fail.
     """
-    texts = {
-        name: F.nullif(F.try_element_at("fields", F.get("places", index)), F.lit(""))
-        for index, name in enumerate(SALES.names)
-    }
+    fields = {name: F.get("fields", F.get("places", i) - 1) for i, name in enumerate(SALES.names)}
+    texts = {name: field_text(F.col(name)) for name in SALES.names}
     numbers = {f"{name}_number": whole_number(F.col(name), kind) for name, kind in _NUMBERS.items()}
     bad_number = _any(F.isnotnull(name) & F.isnull(f"{name}_number") for name in _NUMBERS)
     too_long = _any(F.length(name) > limit for name, limit in MAX_LENGTHS.items())
@@ -70,6 +74,7 @@ def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
     return (
         lookup(lines, layouts.select("file_name", "width", "places"), ["file_name"])
         .withColumn("fields", _once(split_fields(F.col("line_text"))))
+        .withColumns(fields)
         .withColumns(texts)
         .withColumns(numbers)
         .withColumn("verdict", _once(verdict))

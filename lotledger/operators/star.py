@@ -24,8 +24,8 @@ def per_dimension(
 
 def every_dimension(rows: DataFrame) -> GroupedData:
     """Group by ``dimension``. A row of nulls in each group keeps those without rows in a report."""
-    names = F.lit([each.name for each in DIMENSIONS])
-    return union_all(rows, rows.sparkSession.tvf.explode(names).toDF("dimension")).groupBy("dimension")
+    names = rows.sparkSession.tvf.explode(F.lit([each.name for each in DIMENSIONS]))
+    return union_all(rows, names.toDF("dimension")).groupBy("dimension")
 
 
 def key_sales(silver: DataFrame, dimensions: DimensionRows) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sales along the day number: name histories, selling runs and the calendar.
+"""Sales along the day number: histories, selling runs and the calendar.
 
 Windows here run over one row per id and day, so even the busiest id has at most 100,000 rows.
 """
@@ -15,23 +15,23 @@ from lotledger.operators.lookup import lookup
 RUN_COLUMNS = ["branch_id", "first_date_id", "last_date_id", "row_count", "revenue"]
 
 
-def name_history(sales: DataFrame, id_column: str, name_column: str) -> DataFrame:
-    """The periods in which each id bore each name, from ``valid_from`` up to ``valid_to``.
+def value_history(sales: DataFrame, member: str, value: str) -> DataFrame:
+    """The periods in which each member had each value, from ``valid_from`` up to ``valid_to``.
 
-    A day's name is the greatest on its sales. The current period has no end.
+    A day's value is the greatest on the member's sales. The current period has no end.
     """
-    in_time = Window.partitionBy(id_column).orderBy("date_id")
+    in_time = Window.partitionBy(member).orderBy("date_id")
     return (
-        sales.dropna(subset=[id_column, name_column])
+        sales.dropna(subset=[member, value])
         .where(is_well_formed())
-        .groupBy(id_column, "date_id")
-        .agg(F.max(name_column).alias(name_column))
-        .withColumn("name_before", F.lag(name_column).over(in_time))
-        .where(~F.col(name_column).eqNullSafe(F.col("name_before")))
+        .groupBy(member, "date_id")
+        .agg(F.max(value).alias(value))
+        .withColumn("value_before", F.lag(value).over(in_time))
+        .where(~F.col(value).eqNullSafe(F.col("value_before")))
         .select(
-            id_column,
+            member,
             F.row_number().over(in_time).alias("version_no"),
-            name_column,
+            value,
             F.col("date_id").alias("valid_from"),
             F.lead("date_id").over(in_time).alias("valid_to"),
         )
@@ -75,12 +75,13 @@ def with_calendar(dates: DataFrame, sales: DataFrame) -> DataFrame:
     the earliest on a tie. ``agreeing_rows`` and ``other_rows`` show how clear the vote was.
     """
     ballot = F.struct((-F.col("count")).alias("against"), F.col("noted").alias("date"))
+    winner = F.min(F.when(F.isnotnull("noted"), ballot))
     outcomes = (
         sales.groupBy("date_id", "sale_year", "sale_month", "sale_day")
         .count()
         .withColumn("noted", sale_date())
         .groupBy("date_id")
-        .agg(F.min(F.when(F.isnotnull("noted"), ballot)).alias("winner"), F.sum("count").alias("all"))
+        .agg(winner.alias("winner"), F.sum("count").alias("all"))
     )
     date = F.col("winner.date")
     agreeing = F.coalesce(-F.col("winner.against"), F.lit(0))

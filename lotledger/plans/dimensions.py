@@ -8,11 +8,12 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lotledger.operators.members import current_members, merge_members
-from lotledger.operators.timelines import name_history, with_calendar
+from lotledger.operators.timelines import value_history, with_calendar
 from lotledger.plans.silver import replaces_rows
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import greatest_value, together
 from lotledger.schemas import DATE, DIMENSIONS, Dimension, DimensionRows
+from lotledger.scratch import scratch_scope
 from lotledger.sources.tables import Table, Version, retry_on_conflict
 
 FULL, INCREMENTAL = "0", "1"
@@ -69,7 +70,8 @@ def upsert_dimension(
         table.register()
         return version.read()
 
-    return retry_on_conflict(attempt)
+    with scratch_scope(warehouse.spark):
+        return retry_on_conflict(attempt)
 
 
 def upsert_dimensions(
@@ -112,5 +114,12 @@ def publish_calendar(warehouse: Warehouse, sales: DataFrame) -> Table:
 def publish_name_history(warehouse: Warehouse, dimension: Dimension, sales: DataFrame) -> Table:
     """Keep the names that a dimension overwrites, as ``gold.<dimension>_name_history``."""
     table = warehouse.table("gold", f"{dimension.name}_name_history")
-    table.publish(name_history(sales, dimension.id, dimension.attribute))
+    table.publish(value_history(sales, dimension.id, dimension.attribute))
+    return table
+
+
+def publish_ownership_history(warehouse: Warehouse, sales: DataFrame) -> Table:
+    """Keep the periods in which each dealer ran each branch, as ``gold.branch_ownership``."""
+    table = warehouse.table("gold", "branch_ownership")
+    table.publish(value_history(sales, "branch_id", "dealer_id"))
     return table

@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame
 
 from lotledger.errors import MergeRefused
-from lotledger.operators.fact_merge import merge_conflicts, merge_facts, merge_summed
+from lotledger.operators.fact_merge import merge_conflicts, merge_facts, merge_summed, within_reach
 from lotledger.operators.star import key_sales
 from lotledger.operators.totals import require_same_totals
 from lotledger.plans.warehouse import Warehouse
-from lotledger.runtime import materialize, persisted, together
-from lotledger.schemas import DimensionRows
+from lotledger.schemas import FACT, DimensionRows
+from lotledger.scratch import materialize, persisted, scratch_scope
 from lotledger.sources.tables import Table, Version, retry_on_conflict
 
 
@@ -36,7 +36,7 @@ def publish_fact(
     batches: Iterable[str],
     dimensions: DimensionRows,
 ) -> None:
-    """Publish all of ``silver`` as the fact, if the written rows have silver's count and revenue."""
+    """Publish ``silver`` as the whole fact, if the written rows have its count and revenue."""
     warehouse.fact.publish(
         key_sales(silver, dimensions),
         replaced,
@@ -51,20 +51,16 @@ def merge_into_fact(warehouse: Warehouse, silver: DataFrame) -> Table:
     Sales that share their keys with each other and with a stored row are not applied. Those of
     the latest merge are listed in ``quarantine.ambiguous_facts``.
     """
-    quarantine = warehouse.table("quarantine", "ambiguous_facts")
-    with persisted(key_sales(silver, warehouse.read_dimensions())) as incoming:
-
-        def attempt() -> None:
-            version = warehouse.fact.version()
-            merged = merge_facts(version.read(), incoming)
-            together(
-                warehouse.spark,
-                partial(quarantine.publish, merged.ambiguous),
-                partial(warehouse.fact.publish, merged.rows, version),
-            )
-
-        retry_on_conflict(attempt)
-    return warehouse.fact
+    quarantine = warehouse.table("quarantine", "ambiguous_facts", FACT)
+    keyed = key_sales(silver, warehouse.read_dimensions())
+    with scratch_scope(warehouse.spark), persisted(keyed) as incoming:
+
+        def merge(stored: DataFrame) -> DataFrame:
+            merged = merge_facts(stored, incoming)
+            quarantine.publish(merged.ambiguous)
+            return merged.rows
+
+        return _publish_merge(warehouse.fact, incoming, merge)
 
 
 def merge_into_fact_strictly(warehouse: Warehouse, silver: DataFrame) -> Table:
@@ -74,24 +70,32 @@ def merge_into_fact_strictly(warehouse: Warehouse, silver: DataFrame) -> Table:
     """
     incoming = key_sales(silver, warehouse.read_dimensions())
 
-    def attempt() -> None:
-        version = warehouse.fact.version()
-        conflicts = materialize(merge_conflicts(version.read(), incoming))
+    def merge(stored: DataFrame) -> DataFrame:
+        conflicts = materialize(merge_conflicts(stored, incoming))
         if not conflicts.isEmpty():
             raise MergeRefused(conflicts)
-        warehouse.fact.publish(merge_facts(version.read(), incoming, null_safe=False).rows, version)
+        return merge_facts(stored, incoming, null_safe=False).rows
 
-    retry_on_conflict(attempt)
-    return warehouse.fact
+    return _publish_merge(warehouse.fact, incoming, merge)
 
 
 def merge_sums_into_fact(warehouse: Warehouse, silver: DataFrame) -> Table:
     """Upsert one summed row per branch, dealer, model and day, which can never conflict."""
     incoming = key_sales(silver, warehouse.read_dimensions())
+    with scratch_scope(warehouse.spark):
+        return _publish_merge(warehouse.fact, incoming, partial(merge_summed, incoming=incoming))
+
+
+def _publish_merge(
+    fact: Table, incoming: DataFrame, merge: Callable[[DataFrame], DataFrame]
+) -> Table:
+    """Pass the stored facts of the incoming days through ``merge``; the rest is not shuffled."""
+    reached = within_reach(incoming)
 
     def attempt() -> None:
-        version = warehouse.fact.version()
-        warehouse.fact.publish(merge_summed(version.read(), incoming), version)
+        version = fact.version()
+        stored = version.read()
+        fact.publish(merge(stored.where(reached)).unionByName(stored.where(~reached)), version)
 
     retry_on_conflict(attempt)
-    return warehouse.fact
+    return fact

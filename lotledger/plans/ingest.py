@@ -12,10 +12,11 @@ from lotledger.errors import TotalsMismatch
 from lotledger.functions.sales import sum_or_zero
 from lotledger.operators.sales_lines import ACCEPTED, file_layouts, is_rejected, judge_lines
 from lotledger.plans.warehouse import Warehouse
-from lotledger.runtime import materialize, persisted, together, union_all
+from lotledger.runtime import together, union_all
 from lotledger.schemas import BIGINT, INGESTED_SALES, TEXT, schema_of
+from lotledger.scratch import materialize, persisted, scratch_scope
 from lotledger.sources.filesystem import FileSystem
-from lotledger.sources.landing import Landing, number_lines
+from lotledger.sources.landing import POSITION, Landing, number_lines
 from lotledger.sources.tables import Table
 
 SOURCE_TABLE = "source_car_data"
@@ -61,7 +62,8 @@ class Ingestion:
         files = self.landing.list_files() if files is None else files
         handled: set[str] = set()
         while claim := self.claim(files, handled):
-            self.record(claim, self.write(claim))
+            with scratch_scope(self.spark):
+                self.record(claim, self.write(claim))
             handled.update(claim.paths)
 
     def claim(self, files: DataFrame, handled: set[str] = frozenset()) -> Claim | None:
@@ -81,8 +83,8 @@ class Ingestion:
     def write(self, claim: Claim) -> DataFrame:
         """Append the claim's accepted rows and rejected lines. Returns its files' layouts."""
         lines = Landing(self.spark, claim.landing).read_lines(claim.paths)
-        layouts = materialize(file_layouts(lines, "position"))
-        with persisted(_without_accepted_text(judge_lines(lines, layouts))) as judged:
+        layouts = materialize(file_layouts(lines, POSITION))
+        with persisted(_without_accepted_text(judge_lines(lines, layouts)), fill=True) as judged:
             accepted = judged.where(F.col("verdict") == ACCEPTED).select(*INGESTED_SALES.names)
 
             def quarantine() -> None:
@@ -93,7 +95,7 @@ class Ingestion:
         return layouts
 
     def record(self, claim: Claim, layouts: DataFrame) -> None:
-        """Enter the files in the ledger, provided that what was written adds up to what was read."""
+        """Enter the files in the ledger, if what was written adds up to what was read."""
         written = (_written(table, claim) for table in (self.source, self.quarantine))
         self.ledger.append(claim.batch, _account(layouts, *written), _require_balance)
 
@@ -115,8 +117,8 @@ def ingest_files(warehouse: Warehouse, path: str, table: str = SOURCE_TABLE) ->
 
 def quarantine_rejected_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
     """List what ingestion would refuse among (file_name, line_no, line_text) rows."""
-    layouts = materialize(file_layouts(lines, "line_no"))
-    headers = layouts.select("file_name", F.col("header_position").alias("line_no"))
+    layouts = materialize(file_layouts(lines, ["line_no"]))
+    headers = layouts.select("file_name", F.col("header_number").alias("line_no"))
     faulty = judge_lines(lines, layouts).where(is_rejected())
     table = warehouse.table("quarantine", "rejected_lines")
     table.publish(_as_rejected_lines(faulty).join(headers, ["file_name", "line_no"], "anti"))

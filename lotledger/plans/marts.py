@@ -20,7 +20,9 @@ UNITS_SUMMARY = schema_of(
 _SUMMARY_GROUP = ["sale_year", "branchname"]
 
 
-def build_units_summary(warehouse: Warehouse, sales: DataFrame, batches: Iterable[str] = ()) -> Table:
+def build_units_summary(
+    warehouse: Warehouse, sales: DataFrame, batches: Iterable[str] = ()
+) -> Table:
     """Start ``gold.units_summary`` afresh from all sales so far, which came in ``batches``."""
     units = F.sum("units_sold")
     summary = sales.groupBy(*_SUMMARY_GROUP).agg(units, units, F.lit("kept"))

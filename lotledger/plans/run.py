@@ -24,8 +24,9 @@ def run_warehouse(warehouse: Warehouse, source: DataFrame | str, incremental: st
     if isinstance(source, str):
         source = ingest_files(warehouse, source).read()
     load_bronze(source, warehouse.bronze, warehouse.mark, warehouse.bad_dates)
-    update_silver(warehouse.bronze, warehouse.silver)
-    refresh_gold(warehouse, incremental)
+    if warehouse.bronze.exists():
+        update_silver(warehouse.bronze, warehouse.silver)
+        refresh_gold(warehouse, incremental)
     check_layers(warehouse)
 
 

@@ -47,8 +47,8 @@ def rebuild_silver(bronze: BatchFolder, silver: BatchFolder, by_period: bool | N
     ``by_period`` divides the files by year and month, which costs a shuffle and lets periods be
     restated. By default the folder keeps the layout it has.
     """
-    bronze.check_schema()
     rows, batches = bronze.read_with_batches()
+    bronze.check_schema()
     if by_period is None:
         by_period = silver.partition_columns() == _BY_PERIOD
     layout = _BY_PERIOD if by_period else []
@@ -68,7 +68,9 @@ def update_silver(bronze: BatchFolder, silver: BatchFolder) -> None:
         append_to_silver(silver, batch, bronze.read([batch]))
 
 
-def restate_period(source: DataFrame, silver: BatchFolder, period: Period, mark: str | None) -> None:
+def restate_period(
+    source: DataFrame, silver: BatchFolder, period: Period, mark: str | None
+) -> None:
     """Replace one period's files with the source's rows up to the mark.
 
     This picks up corrections and late rows. From then on those sales follow the source and not

@@ -13,6 +13,8 @@ from lotledger.sources.folders import BatchFolder
 from lotledger.sources.marks import StoredMark
 from lotledger.sources.tables import Table
 
+DATABASES = ("source", "silver", "gold", "control", "quarantine")
+
 
 class Warehouse:
     """The storage under ``root`` and the catalog databases that name it.
@@ -81,3 +83,17 @@ class Warehouse:
     def checkpoint(self, stream: str) -> str:
         """The folder in which a stream saves its progress."""
         return f"{self.root}/control/streams/{stream}"
+
+    def tables(self) -> list[Table]:
+        """The tables that have been written, going by storage and not by the catalog."""
+        files = FileSystem(self.spark, self.root)
+        found = [
+            self.table(database, name)
+            for database in DATABASES
+            for name in files.names(f"{self.root}/{database}", "")
+        ]
+        return [table for table in found if table.version().number]
+
+    def superseded(self) -> list[str]:
+        """The folders that no job reads any more. Removing them is left to the operator."""
+        return [path for store in (self.silver, *self.tables()) for path in store.superseded()]

@@ -17,6 +17,7 @@ from lotledger.queries.shared_sql import (
     for_each,
 )
 from lotledger.queries.snapshot import Snapshot
+from lotledger.reports.deliveries import date_id_suggestions, lateness_profile
 from lotledger.reports.loads import column_profile, date_gaps, reconcile, window_status
 from lotledger.reports.market import price_outliers
 from lotledger.reports.star import fact_drift, integrity_audit
@@ -79,6 +80,47 @@ BRONZE_DATE_GAPS_SQL = f"""
     FROM gaps LEFT JOIN sold ON d BETWEEN a AND b GROUP BY a, b"""
 
 
+def delivery_lateness(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How far behind the mark each delivery's late rows are, to size the look-back of backfills."""
+    return lateness_profile(Snapshot(spark, sf_dir).source())
+
+
+DELIVERY_LATENESS_SQL = f"""
+    WITH dated AS (SELECT *, {DAY_NUMBER} AS d FROM source_car_data WHERE {WELL_FORMED}),
+    late AS (
+        SELECT *, (SELECT max(d) FROM dated e WHERE e.load_no < s.load_no) - d AS behind
+        FROM dated s),
+    weeks AS (
+        SELECT load_no, behind // 7 AS weeks_behind, count(*) AS row_count,
+            coalesce(sum(revenue), 0)::BIGINT AS revenue
+        FROM late WHERE behind >= 0 GROUP BY ALL)
+    SELECT *, sum(row_count) OVER (PARTITION BY load_no ORDER BY weeks_behind)
+        / sum(row_count) OVER (PARTITION BY load_no) AS recovered_share
+    FROM weeks"""
+
+
+def malformed_date_suggestions(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Probable corrections for the date ids that keep source rows out of bronze."""
+    return date_id_suggestions(Snapshot(spark, sf_dir).source())
+
+
+MALFORMED_DATE_SUGGESTIONS_SQL = f"""
+    WITH days AS (
+        SELECT date_id, {SALE_DATE} AS noted_date, count(*) AS row_count
+        FROM source_car_data GROUP BY ALL),
+    usual AS (
+        SELECT noted_date, first(date_id ORDER BY row_count DESC, date_id) AS usual_id
+        FROM days WHERE {WELL_FORMED} GROUP BY ALL),
+    unusable AS (
+        SELECT *, CASE WHEN regexp_full_match(date_id, ' *[Dd][Tt][0-9]{{1,5}} *')
+            THEN 'DT' || lpad(trim(date_id, ' ')[3:], 5, '0') END AS respelled_id
+        FROM days WHERE NOT {WELL_FORMED})
+    SELECT *, CASE WHEN respelled_id IS NULL AND usual_id IS NULL THEN 'unknown'
+        WHEN respelled_id IS NULL OR usual_id IS NULL THEN 'likely'
+        WHEN respelled_id = usual_id THEN 'confirmed' ELSE 'conflicting' END AS verdict
+    FROM unusable LEFT JOIN usual USING (noted_date)"""
+
+
 def source_column_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """A profile of every source column, to spot nulls, odd ranges and overlong values."""
     return column_profile(Snapshot(spark, sf_dir).source().select(*SALES.names))
@@ -106,7 +148,8 @@ SALES_QUALITY_GATE_SQL = f"""
         SELECT load_no, MAP {{
             'missing_id': (trim(branch_id, ' ') <> '' AND trim(dealer_id, ' ') <> ''
                 AND trim(model_id, ' ') <> '') IS NOT TRUE,
-            'missing_name': (trim(branchname, ' ') <> '' AND trim(dealername, ' ') <> '') IS NOT TRUE,
+            'missing_name': (trim(branchname, ' ') <> ''
+                AND trim(dealername, ' ') <> '') IS NOT TRUE,
             'bad_date_id': NOT {WELL_FORMED},
             'bad_calendar': {SALE_DATE} IS NULL,
             'no_revenue': revenue IS NULL,

@@ -16,8 +16,8 @@ from lotledger.queries.shared_sql import (
 from lotledger.queries.snapshot import Snapshot
 from lotledger.reports import branches, dealers, market
 from lotledger.reports.star import dealer_category_report
-from lotledger.runtime import scratch_folder
 from lotledger.schemas import BRANCH, DIMENSIONS
+from lotledger.scratch import scratch_folder
 from lotledger.sources.exports import read_export, write_export
 from lotledger.sources.marks import pending_window
 

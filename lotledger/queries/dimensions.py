@@ -14,6 +14,7 @@ from lotledger.plans.dimensions import (
     FULL,
     publish_calendar,
     publish_name_history,
+    publish_ownership_history,
     refresh_dimension,
     upsert_dimensions,
 )
@@ -22,6 +23,7 @@ from lotledger.queries.snapshot import Snapshot
 from lotledger.reports.members import (
     change_preview,
     count_members,
+    id_variants,
     name_conflicts,
     similar_dealer_names,
 )
@@ -144,6 +146,21 @@ MEMBER_NAME_CONFLICTS_SQL = for_each(
 )
 
 
+def member_id_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Ids that are padded or differently cased forms of another, and get a key of their own."""
+    return id_variants(Snapshot(spark, sf_dir).bronze())
+
+
+MEMBER_ID_VARIANTS_SQL = for_each("""
+    SELECT <name> AS dimension, <id> AS member_id, first(<id>) OVER alike AS usual_id, row_count
+    FROM (SELECT <id>, count(*) AS row_count FROM bronze_rawdata GROUP BY ALL)
+    WINDOW alike AS (
+        PARTITION BY translate(
+            trim(<id>, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ')
+        ORDER BY row_count DESC, <id>)
+    QUALIFY member_id <> usual_id""")
+
+
 def dealer_name_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Dealers probably registered twice: their names are equal or one typing error apart."""
     return similar_dealer_names(Snapshot(spark, sf_dir).source())
@@ -169,16 +186,29 @@ def dealer_name_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return publish_name_history(snapshot.warehouse(), DEALER, snapshot.source()).read()
 
 
-DEALER_NAME_HISTORY_SQL = f"""
-    WITH days AS (
-        SELECT dealer_id, date_id, max(dealername) AS dealername FROM source_car_data
-        WHERE dealer_id IS NOT NULL AND dealername IS NOT NULL AND {WELL_FORMED} GROUP BY ALL),
-    changes AS (
-        FROM days QUALIFY dealername IS DISTINCT FROM
-            lag(dealername) OVER (PARTITION BY dealer_id ORDER BY date_id))
-    SELECT dealer_id, row_number() OVER in_time::INT AS version_no, dealername,
-        date_id AS valid_from, lead(date_id) OVER in_time AS valid_to
-    FROM changes WINDOW in_time AS (PARTITION BY dealer_id ORDER BY date_id)"""
+def _history_sql(member: str, value: str) -> str:
+    return f"""
+        WITH days AS (
+            SELECT {member}, date_id, max({value}) AS {value} FROM source_car_data
+            WHERE {member} IS NOT NULL AND {value} IS NOT NULL AND {WELL_FORMED} GROUP BY ALL),
+        changes AS (
+            FROM days QUALIFY {value} IS DISTINCT FROM
+                lag({value}) OVER (PARTITION BY {member} ORDER BY date_id))
+        SELECT {member}, row_number() OVER in_time::INT AS version_no, {value},
+            date_id AS valid_from, lead(date_id) OVER in_time AS valid_to
+        FROM changes WINDOW in_time AS (PARTITION BY {member} ORDER BY date_id)"""
+
+
+DEALER_NAME_HISTORY_SQL = _history_sql("dealer_id", "dealername")
+
+
+def branch_ownership_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which dealer ran each branch when, a link that the star only holds sale by sale."""
+    snapshot = Snapshot(spark, sf_dir)
+    return publish_ownership_history(snapshot.warehouse(), snapshot.source()).read()
+
+
+BRANCH_OWNERSHIP_HISTORY_SQL = _history_sql("branch_id", "dealer_id")
 
 
 def calendar_date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -188,7 +218,8 @@ def calendar_date_dimension(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 CALENDAR_DATE_DIMENSION_SQL = f"""
-    WITH votes AS (SELECT date_id, {SALE_DATE} AS d, count(*) AS n FROM bronze_rawdata GROUP BY ALL),
+    WITH votes AS (
+        SELECT date_id, {SALE_DATE} AS d, count(*) AS n FROM bronze_rawdata GROUP BY ALL),
     winners AS (
         FROM votes WHERE d IS NOT NULL
         QUALIFY row_number() OVER (PARTITION BY date_id ORDER BY n DESC, d) = 1),

@@ -5,25 +5,26 @@ Each restart uses a new :class:`Warehouse` object, so it knows only what is in s
 
 from __future__ import annotations
 
+from contextlib import suppress
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.errors import WarehouseError
 from lotledger.operators.enrichment import to_silver
 from lotledger.operators.multisets import compare_copies
-from lotledger.plans.bronze import absent_sales, copy_window, load_bronze
-from lotledger.plans.dimensions import refresh_dimension
+from lotledger.plans.bronze import absent_sales, load_bronze
 from lotledger.plans.gold import add_to_gold, refresh_gold
 from lotledger.plans.ingest import Ingestion
 from lotledger.plans.warehouse import Warehouse
 from lotledger.queries.bronze import with_mark
 from lotledger.queries.shared_sql import DATA_LINES, WINDOW_ROWS, for_each
 from lotledger.queries.snapshot import Snapshot
+from lotledger.queries.stops import Stopped, StoppingIngestion, StoppingMark, StoppingWarehouse
 from lotledger.reports.star import keyed_members, refresh_audit
-from lotledger.runtime import greatest_value, persisted, together
-from lotledger.schemas import BRANCH, DEALER, DIMENSIONS, MODEL
-from lotledger.sources.filesystem import staging_path
-from lotledger.sources.marks import pending_window
+from lotledger.runtime import greatest_value, together
+from lotledger.schemas import DIMENSIONS
+from lotledger.scratch import materialize
 
 
 def bronze_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -34,8 +35,8 @@ def bronze_load_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     snapshot = Snapshot(spark, sf_dir)
     warehouse, source = snapshot.warehouse(mark=True), snapshot.source()
     earlier = source.where(F.col("load_no") < F.lit(greatest_value(source, "load_no")))
-    if window := pending_window(earlier, warehouse.mark.read()):
-        copy_window(earlier, warehouse.bronze, window)
+    with suppress(Stopped):
+        load_bronze(earlier, warehouse.bronze, StoppingMark(spark, warehouse.mark.path))
 
     restarted = _reopened(warehouse)
     load_bronze(source, restarted.bronze, restarted.mark)
@@ -64,11 +65,9 @@ def ingest_restart_ledger(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, sf_dir)
     warehouse, landing = snapshot.warehouse(), snapshot.landing_folder()
-    stopped = Ingestion(warehouse, landing)
-    files = stopped.landing.list_files()
-    stopped.files_per_batch = files.select("file_name").distinct().count() // 2 + 1
-    if claim := stopped.claim(files):
-        stopped.write(claim)
+    half = snapshot.lines().select("file_name").distinct().count() // 2 + 1
+    with suppress(Stopped):
+        StoppingIngestion(warehouse, landing, files_per_batch=half).run()
 
     for _ in range(2):
         restarted = Ingestion(_reopened(warehouse), landing)
@@ -87,14 +86,8 @@ def gold_refresh_restart(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The state of each dimension after a refresh stopped in its third table and was restarted."""
     snapshot = Snapshot(spark, sf_dir)
     warehouse = snapshot.warehouse(silver=True, dimensions=DIMENSIONS, fact=True)
-    together(
-        spark,
-        lambda: refresh_dimension(warehouse, BRANCH),
-        lambda: refresh_dimension(warehouse, DEALER),
-    )
-    # The stop leaves the next model dimension with its known members written but no new ones.
-    models = warehouse.dimension(MODEL)
-    models.read().write.parquet(staging_path(models.path))
+    with suppress(Stopped):
+        refresh_gold(StoppingWarehouse(spark, warehouse.root, warehouse.prefix))
     at_stop = keyed_members(_reopened(warehouse).read_dimensions())
 
     restarted = _reopened(warehouse)
@@ -128,13 +121,12 @@ def overlapping_gold_runs(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     snapshot = Snapshot(spark, sf_dir)
     warehouse, bronze = snapshot.warehouse(dimensions=DIMENSIONS), snapshot.bronze()
-    missing = absent_sales(snapshot.source(), bronze)
-    with persisted(to_silver(missing)) as backfill:
-        together(
-            spark,
-            lambda: add_to_gold(_reopened(warehouse), "scheduled", to_silver(bronze)),
-            lambda: add_to_gold(_reopened(warehouse), "backfill", backfill),
-        )
+    missing = materialize(absent_sales(snapshot.source(), bronze))
+    together(
+        spark,
+        lambda: add_to_gold(_reopened(warehouse), "scheduled", to_silver(bronze)),
+        lambda: add_to_gold(_reopened(warehouse), "backfill", to_silver(missing)),
+    )
     return refresh_audit(snapshot.dimensions(), warehouse.read_dimensions(), warehouse.fact.read())
 
 

@@ -38,7 +38,8 @@ _SAME_KEYS = " AND ".join(f"s.{key} IS NOT DISTINCT FROM i.{key}" for key in KEY
 
 def gold_fact_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The fact built from silver by replacing the four business ids with surrogate keys."""
-    return rebuild_fact(Snapshot(spark, sf_dir).warehouse(silver=True, dimensions=DIMENSIONS)).read()
+    warehouse = Snapshot(spark, sf_dir).warehouse(silver=True, dimensions=DIMENSIONS)
+    return rebuild_fact(warehouse).read()
 
 
 GOLD_FACT_REBUILD_SQL = f"""

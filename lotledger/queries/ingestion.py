@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lotledger.plans.ingest import ingest_files, quarantine_rejected_lines
 from lotledger.queries.shared_sql import DATA_LINES, SALE_COLUMNS
 from lotledger.queries.snapshot import Snapshot
+from lotledger.reports.deliveries import resent_files
 
 
 def ingest_sales_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -26,3 +27,18 @@ def ingest_rejected_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 INGEST_REJECTED_LINES_SQL = f"""
     SELECT file_name, line_no, reason, line_text FROM {DATA_LINES} WHERE reason IS NOT NULL"""
+
+
+def resent_sales_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The waiting files that repeat another under a new name, and would double its sales."""
+    return resent_files(Snapshot(spark, sf_dir).lines())
+
+
+RESENT_SALES_FILES_SQL = r"""
+    WITH files AS (
+        SELECT file_name, list_sort(list(body)) AS content
+        FROM (SELECT file_name, regexp_replace(line_text, '\r$', '') AS body FROM csv_lines)
+        WHERE body <> '' GROUP BY file_name HAVING count(*) > 1)
+    SELECT file_name, min(file_name) OVER (PARTITION BY content) AS original_name,
+        len(content) - 1 AS data_lines
+    FROM files QUALIFY file_name <> original_name"""

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators.star import describe_facts
+from lotledger.plans.dimensions import INCREMENTAL
+from lotledger.plans.gold import refresh_gold
 from lotledger.plans.run import run_warehouse
+from lotledger.plans.silver import update_silver
 from lotledger.queries.shared_sql import (
     DATA_LINES,
     KEY_COLUMNS,
@@ -16,7 +19,7 @@ from lotledger.queries.shared_sql import (
     merged_dimension,
 )
 from lotledger.queries.snapshot import Snapshot
-from lotledger.schemas import DIMENSIONS
+from lotledger.schemas import DIMENSIONS, KEYS
 
 _MERGED_MEMBERS = " ".join(
     f"""LEFT JOIN (FROM ({merged_dimension(d, "sales")})
@@ -55,3 +58,20 @@ def warehouse_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 WAREHOUSE_INCREMENTAL_RUN_SQL = f"WITH sales AS {LOADED_BRONZE} {_STAR_OF_SALES}"
+
+
+def warehouse_append_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The star after a routine run, which appends the window to every layer and rebuilds none.
+
+    Silver and gold are first built from bronze, as the run before would have left them.
+    """
+    snapshot = Snapshot(spark, sf_dir)
+    warehouse = snapshot.warehouse(mark=True, bronze=True)
+    update_silver(warehouse.bronze, warehouse.silver)
+    refresh_gold(warehouse)
+    run_warehouse(warehouse, snapshot.source(), INCREMENTAL)
+    return describe_facts(warehouse.fact.read(), warehouse.read_dimensions()).drop(*KEYS)
+
+
+WAREHOUSE_APPEND_RUN_SQL = f"""
+    SELECT * EXCLUDE ({KEY_COLUMNS}) FROM ({WAREHOUSE_INCREMENTAL_RUN_SQL})"""

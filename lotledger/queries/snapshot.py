@@ -2,16 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from lotledger.plans.adoption import adopt
 from lotledger.plans.silver import rebuild_silver
 from lotledger.plans.warehouse import Warehouse
-from lotledger.runtime import greatest_value, scratch_folder, together, unique_token
+from lotledger.runtime import greatest_value, together, unique_token
 from lotledger.schemas import (
     DELIVERED_SALES,
     DIMENSIONS,
@@ -22,6 +23,7 @@ from lotledger.schemas import (
     Dimension,
     DimensionRows,
 )
+from lotledger.scratch import scratch_folder
 from lotledger.sources.folders import BatchFolder
 from lotledger.sources.landing import write_files
 
@@ -79,22 +81,19 @@ class Snapshot:
         """
         root = scratch_folder(self.spark, "warehouse")
         warehouse = Warehouse(self.spark, root, prefix=f"scratch_{unique_token()}_")
-        steps: list[Callable] = [partial(self._copy_dimension, warehouse, d) for d in dimensions]
-        if mark:
-            steps.append(lambda: self.mark_rows().write.parquet(warehouse.mark.path))
-        if bronze:
-            steps.append(lambda: warehouse.bronze.add("history", self.bronze()))
+        parts = {
+            "bronze": self.bronze() if bronze else None,
+            "mark": self.mark_rows() if mark else None,
+            "dimensions": {each: self.dimension(each) for each in dimensions},
+            "fact": self.fact() if fact else None,
+        }
+        steps = [partial(adopt, warehouse, **parts)]
         if silver:
             exported = BatchFolder(self.spark, self._path("bronze_rawdata"), SALES)
-            steps.append(lambda: rebuild_silver(exported, warehouse.silver, by_period))
-        if fact:
-            steps.append(lambda: warehouse.fact.publish(self.fact()))
+            steps.append(partial(rebuild_silver, exported, warehouse.silver, by_period))
         together(self.spark, *steps)
         return warehouse
 
-    def _copy_dimension(self, warehouse: Warehouse, dimension: Dimension) -> None:
-        warehouse.dimension(dimension).publish(self.dimension(dimension))
-
     def _read(self, table: str, schema: StructType) -> DataFrame:
         return self.spark.read.schema(schema).parquet(self._path(table))
 

@@ -27,8 +27,8 @@ from lotledger.queries.shared_sql import (
 )
 from lotledger.queries.snapshot import Snapshot
 from lotledger.reports.star import dealer_category_activity
-from lotledger.runtime import scratch_folder
 from lotledger.schemas import DEALER
+from lotledger.scratch import scratch_folder
 from lotledger.sources.filesystem import FileSystem
 from lotledger.sources.folders import BATCH_PREFIX
 from lotledger.streaming import loads, summaries

@@ -10,7 +10,7 @@ from lotledger.functions.sales import sum_or_zero
 from lotledger.operators.components import connected_components
 from lotledger.operators.lookup import lookup
 from lotledger.operators.ordering import running_total_per_group
-from lotledger.runtime import materialize
+from lotledger.scratch import materialize
 
 
 def top_models(sales: DataFrame, ranks: int = 3) -> DataFrame:

@@ -10,8 +10,8 @@ from lotledger.functions.sales import is_priced, model_category, revenue_per_uni
 from lotledger.operators.cooccurrence import shared_groups
 from lotledger.operators.lookup import lookup
 from lotledger.operators.medians import lower_medians
-from lotledger.runtime import materialize
 from lotledger.schemas import IDS, PRODUCT
+from lotledger.scratch import materialize
 
 
 def period_rollup(sales: DataFrame) -> DataFrame:

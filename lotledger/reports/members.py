@@ -12,8 +12,8 @@ from lotledger.operators.lookup import lookup
 from lotledger.operators.members import LATEST_SALE, attribute_of, current_members, latest_sale
 from lotledger.operators.near_matches import within_one_edit
 from lotledger.operators.star import every_dimension, per_dimension
-from lotledger.runtime import materialize
 from lotledger.schemas import DIMENSIONS, Dimension, DimensionRows
+from lotledger.scratch import materialize
 
 _MEMBER = ["dimension", "member_id"]
 
@@ -94,6 +94,27 @@ def name_conflicts(sales: DataFrame) -> DataFrame:
     )
 
 
+def id_variants(sales: DataFrame) -> DataFrame:
+    """Ids that differ from a commoner one only in padding or ASCII case, and so split a member.
+
+    ``usual_id`` is the spelling with the most rows, or the least of those.
+    """
+    counted = per_dimension(lambda each: sales.groupBy(F.col(each.id).alias("member_id")).count())
+    plain = F.translate(F.trim("member_id"), ascii_lowercase, ascii_uppercase)
+    spellings = materialize(counted.dropna().withColumn("plain", plain))
+    usual = (
+        spellings.groupBy("dimension", "plain")
+        .agg(F.min(F.struct(-F.col("count"), "member_id")).alias("usual"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    return (
+        lookup(spellings, usual, ["dimension", "plain"], "inner")
+        .select(*_MEMBER, "usual.member_id", "count")
+        .toDF(*_MEMBER, "usual_id", "row_count")
+        .where("member_id != usual_id")
+    )
+
+
 def similar_dealer_names(sales: DataFrame) -> DataFrame:
     """Pairs of dealers whose current names are equal or one typing error apart.
 

@@ -1,12 +1,11 @@
-"""Helpers for running jobs: shared scratch storage, intermediate results and parallel steps."""
+"""Small helpers that all jobs share: parallel steps and a few DataFrame idioms."""
 
 from __future__ import annotations
 
-import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextvars import copy_context
 from functools import reduce
 from typing import Any
 
@@ -15,51 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.errors import WarehouseError
-
 
 def unique_token() -> str:
     """A short random name part that no other run will choose."""
     return uuid.uuid4().hex[:16]
 
 
-def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, which every executor can reach.
-
-    Only a local session may do without that setting; it is given a temporary folder.
-    """
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not root:
-        if context.master.split("[")[0] != "local":
-            raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotledger-"))
-        root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/lotledger-{context.applicationId}/{label}-{unique_token()}"
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Write ``rows`` to scratch storage and read them back.
-
-    The copy has no lineage, outlives any executor, and has a measured size on which later
-    joins can decide whether to broadcast.
-    """
-    spark = rows.sparkSession
-    path = scratch_folder(spark, "rows")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
-
-
-@contextmanager
-def persisted(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache ``rows`` for a block that reads them more than once. Lost blocks are recomputed."""
-    rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Submit independent steps at once and return their results in order.
 
@@ -67,7 +27,7 @@ def together(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """
     inherit = inheritable_thread_target(spark)
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inherit(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inherit(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -123,14 +123,18 @@ FACT = schema_of(revenue=BIGINT, units_sold=TEXT, revperunit=DOUBLE, **dict.from
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Select the columns of ``schema`` by name, in any case; refuse missing or retyped ones."""
+    """Select the columns of ``schema``, refusing missing or retyped ones.
+
+    Case is ignored, and a sales column may also go by its header name, such as ``Day``.
+    """
     found = {name.lower(): kind for name, kind in rows.dtypes}
-    wanted = {field.name: field.dataType.simpleString() for field in schema}
-    faults = [
-        f"{name} should be {kind} but is {found.get(name, 'missing')}"
-        for name, kind in wanted.items()
-        if found.get(name) != kind
-    ]
+    chosen, faults = [], []
+    for field in schema:
+        name = field.name if field.name in found else HEADER_NAMES.get(field.name, field.name)
+        kind, wanted = found.get(name.lower(), "missing"), field.dataType.simpleString()
+        chosen.append(name)
+        if kind != wanted:
+            faults.append(f"{field.name} should be {wanted} but is {kind}")
     if faults:
         raise SchemaMismatch("; ".join(faults))
-    return rows.select(*wanted)
+    return rows.select(*chosen).toDF(*schema.names)

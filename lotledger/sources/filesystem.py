@@ -9,7 +9,8 @@ from __future__ import annotations
 import json
 import posixpath
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -88,8 +89,8 @@ class FileSystem:
     def create_folder(self, target: str, fill: Callable[[str], Any]) -> bool:
         """Make ``target`` appear whole or not at all. False if another writer made it first.
 
-        ``fill`` writes the contents into the hidden folder that it is given. That folder, which
-        this call made, is the only thing the library ever deletes.
+        ``fill`` writes the contents into the new hidden folder that it is given. If they do not
+        become the target, they are discarded.
         """
         staging = staging_path(posixpath.dirname(target))
         try:
@@ -101,5 +102,14 @@ class FileSystem:
         finally:
             self._files.delete(self._path(staging), True)
 
+    @contextmanager
+    def temporary_folder(self, parent: str) -> Iterator[str]:
+        """A folder with a new name in ``parent`` that lasts for the block."""
+        made = posixpath.join(parent, f"temporary-{unique_token()}")
+        try:
+            yield made
+        finally:
+            self._files.delete(self._path(made), True)
+
     def _find(self, folder: str, prefix: str) -> Any:
         return self._files.globStatus(self._path(f"{literal_path(folder)}/{prefix}*")) or []

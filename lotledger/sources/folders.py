@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotledger.errors import ConcurrentUpdate
+from lotledger.errors import ConcurrentUpdate, WarehouseError
 from lotledger.runtime import no_rows, unique_token
 from lotledger.schemas import conform
 from lotledger.sources.filesystem import FileSystem
@@ -42,6 +42,9 @@ class BatchFolder:
         self.schema = schema
         self.files = FileSystem(spark, path)
 
+    def exists(self) -> bool:
+        return self.files.exists(self.path)
+
     def batch_path(self, batch: str) -> str:
         return f"{self.path}/{BATCH_PREFIX}{batch}"
 
@@ -62,7 +65,7 @@ class BatchFolder:
     def read(self, batches: Iterable[str] | None = None) -> DataFrame:
         """The rows of the given batches, or of every file in the folder."""
         if batches is None:
-            paths = [self.path] if self.files.exists(self.path) else []
+            paths = [self.path] if self.exists() else []
         else:
             paths = [self.batch_path(batch) for batch in batches]
         if not paths:
@@ -73,7 +76,12 @@ class BatchFolder:
         return reader.option("recursiveFileLookup", True).parquet(*paths)
 
     def read_with_batches(self) -> tuple[DataFrame, list[str]]:
-        """All rows and the names of exactly their batches, even while others are being added."""
+        """All rows and the names of exactly their batches, even while others are being added.
+
+        The folder must exist, so that a wrong path cannot empty the layer that is built from it.
+        """
+        if not self.exists():
+            raise WarehouseError(f"there is no folder {self.path}")
         while True:
             batches = self.batches()
             rows = self.read()
@@ -82,9 +90,10 @@ class BatchFolder:
 
     def check_schema(self) -> None:
         """Refuse files of another schema, which a declared schema would pad with nulls."""
-        if self.files.exists(self.path):
-            reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-            conform(reader.parquet(self.path), self.schema)
+        reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
+        stored = reader.parquet(self.path)
+        others = [name for name in stored.columns if name.lower() not in self.schema.names]
+        conform(stored.drop(*others), self.schema)
 
     def add(self, batch: str, rows: DataFrame, check: Check | None = None) -> bool:
         """Add a batch and leave earlier files alone. False if it had been applied before.
@@ -134,9 +143,17 @@ class BatchFolder:
         if not self.files.create_folder(self.batch_path(batch), fill):
             raise ConcurrentUpdate(f"another run wrote {batch}")
 
+    def superseded(self) -> list[str]:
+        """The folders that hold what rebuilds and restatements replaced."""
+        shelves, prefix = self._shelves()
+        return [f"{shelves}/{prefix}{token}" for token in self.files.names(shelves, prefix)]
+
+    def _shelves(self) -> tuple[str, str]:
+        parent, name = posixpath.split(self.path)
+        return posixpath.join(parent, "_previous"), f"{name}-"
+
     def _keep_aside(self, paths: Iterable[str]) -> None:
         """Keep replaced data under ``_previous`` beside the folder, so that it can be put back."""
-        parent, name = posixpath.split(self.path)
-        shelf = posixpath.join(parent, "_previous", f"{name}-{unique_token()}")
+        shelf = posixpath.join(*self._shelves()) + unique_token()
         for path in filter(self.files.exists, paths):
             self.files.rename(path, shelf + path.removeprefix(self.path))

@@ -13,12 +13,15 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lotledger.operators.lookup import lookup
-from lotledger.runtime import materialize
+from lotledger.scratch import materialize
 from lotledger.sources.filesystem import FileSystem, literal_path
 
 # By default a file stream skips arrivals that were last modified a week before its newest file.
 FOREVER = "36500d"
 
+# These columns put the lines of a file in order.
+POSITION = ["part", "split", "serial"]
+
 _FOLDER_OF_PARTS = r"\Afile_name=([^/]*)/[^/]*\z"
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -55,18 +58,17 @@ class Landing:
         return self._named(reader.option("maxFileAge", FOREVER).load(self.path))
 
     def read_lines(self, paths: Sequence[str]) -> DataFrame:
-        """The lines of the given files: file_name, line_text and a position that orders them.
+        """The lines of the given files: file_name, line_text and the :data:`POSITION` columns.
 
         Large files are read by many tasks. Only LF ends a line.
         """
         lines = self.spark.read.text([literal_path(path) for path in paths], lineSep="\n")
-        position = F.struct(
+        return lines.select(
+            self._file_name(),
             F.col("_metadata.file_name").alias("part"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-        )
-        return lines.select(
-            self._file_name(), position.alias("position"), F.col("value").alias("line_text")
+            F.col("value").alias("line_text"),
         )
 
     def _named(self, listing: DataFrame) -> DataFrame:
@@ -93,16 +95,11 @@ def number_lines(chosen: DataFrame, lines: DataFrame) -> DataFrame:
     """
     split = ["file_name", "part", "split"]
     in_file = Window.partitionBy("file_name").orderBy("part", "split")
-    sizes = (
-        lines.select("file_name", "position.*")
-        .groupBy(*split)
-        .agg(F.count("*").alias("lines"), F.max("serial").alias("last_serial"))
-    )
-    shift = F.sum("lines").over(in_file) - F.col("last_serial")
+    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+    shift = F.sum("lines").over(in_file) - F.col("last")
     shifts = materialize(sizes.select(*split, shift.alias("shift")))
-    return lookup(chosen.select("*", "position.*"), shifts, split).select(
-        *chosen.columns, (F.col("serial") + F.col("shift")).alias("line_no")
-    )
+    line_no = F.col("serial") + F.col("shift")
+    return lookup(chosen, shifts, split).select(*chosen.columns, line_no.alias("line_no"))
 
 
 def _unescape(text: Column) -> Column:

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.functions.dates import first_date_id_after, is_well_formed
+from lotledger.functions.dates import DATE_ID_PATTERN, first_date_id_after, is_well_formed
 from lotledger.runtime import greatest_value, one_row
 from lotledger.schemas import MARK, SALES, conform
 from lotledger.sources.filesystem import FileSystem
@@ -20,6 +21,12 @@ class LoadWindow:
     first: str
     last: str
 
+    @classmethod
+    def named(cls, name: str) -> LoadWindow | None:
+        """The window whose :attr:`name` begins the given text, if there is one."""
+        ends = re.match(f"({DATE_ID_PATTERN})-({DATE_ID_PATTERN})", name)
+        return cls(*ends.groups()) if ends else None
+
     @property
     def name(self) -> str:
         return f"{self.first}-{self.last}"

@@ -16,7 +16,7 @@ from typing import Any, TypeVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lotledger.errors import ConcurrentUpdate
+from lotledger.errors import ConcurrentUpdate, WarehouseError
 from lotledger.runtime import no_rows
 from lotledger.schemas import schema_of
 from lotledger.sources.filesystem import FileSystem
@@ -25,6 +25,7 @@ from lotledger.sources.folders import BATCH_PREFIX, BatchFolder, Check, write_pa
 _VERSION_PREFIX = "version-"
 _FIRST_BATCH = "base"
 _ATTEMPTS = 8
+_PATH_PROPERTY = "lotledger.path"
 
 Result = TypeVar("Result")
 
@@ -143,9 +144,26 @@ class Table:
 
         return retry_on_conflict(attempt)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave behind as few well-sized ones."""
+
+        def attempt() -> None:
+            version = self.version()
+            if len(version.batches) > 1:
+                self.publish(version.read().hint("rebalance"), version)
+
+        retry_on_conflict(attempt)
+
+    def superseded(self) -> list[str]:
+        """The folders of all versions but the newest, which only readers of the past need."""
+        numbers = self._files.names(self.path, _VERSION_PREFIX)[:-1]
+        return [self._version_path(int(number)) for number in numbers]
+
     def register(self) -> None:
         """Point the name at the newest version, also in a catalog that has never seen it."""
         with self._catalog_lock:
+            if not self._registered:
+                self._require_own_name()
             while (newest := self._newest()) != self._registered:
                 self._point_at(self.version(newest).folder)
                 self._registered = newest
@@ -153,6 +171,7 @@ class Table:
     def _write_version(
         self, after: Version, batch: str, rows: DataFrame, check: Check | None, notes: dict
     ) -> Version:
+        self.register()
         schema = schema_of(rows.schema)
 
         def fill(staging: str) -> None:
@@ -167,14 +186,21 @@ class Table:
         self.register()
         return self.version(after.number + 1)
 
+    def _require_own_name(self) -> None:
+        if self.spark.catalog.tableExists(self.name):
+            shown = self.spark.sql("SHOW TBLPROPERTIES IDENTIFIER(:name)", {"name": self.name})
+            if dict(shown.collect()).get(_PATH_PROPERTY) != self.path:
+                raise WarehouseError(f"{self.name} already names a table outside {self.path}")
+
     def _point_at(self, folder: BatchFolder) -> None:
         shown = [field for field in folder.schema if not field.name.startswith("_")]
         values = {"name": self.name, "path": folder.path}
         if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({StructType(shown).toDDL()})"
-                " USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION :path",
-                values,
+                " USING parquet OPTIONS (recursiveFileLookup 'true') LOCATION :path"
+                f" TBLPROPERTIES ('{_PATH_PROPERTY}' = :home)",
+                values | {"home": self.path},
             )
             return
         known = self.spark.table(self.name).columns

@@ -12,10 +12,11 @@ from lotledger.plans.gold import add_to_gold
 from lotledger.plans.ingest import SOURCE_TABLE, Ingestion
 from lotledger.plans.silver import append_to_silver
 from lotledger.plans.warehouse import Warehouse
-from lotledger.runtime import persisted
 from lotledger.schemas import SALES, Dimension, conform
+from lotledger.scratch import persisted
+from lotledger.session import session_settings
 from lotledger.sources.tables import Table
-from lotledger.streaming.runner import start_batches, stream_settings, watch_folder
+from lotledger.streaming.runner import start_batches, watch_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -64,7 +65,7 @@ def stream_star(warehouse: Warehouse, sales: DataFrame, every: str | None = None
     """Grow the whole star: upsert each batch's members, then append its facts."""
 
     def add(batch: str, silver: DataFrame) -> None:
-        with persisted(silver):
+        with persisted(silver, fill=True):
             add_to_gold(warehouse, batch, silver)
 
     needed = to_silver(sales).drop("sale_day", "sale_month", "sale_year")
@@ -100,5 +101,5 @@ def stream_distinct(
             rows.write.format("noop").mode("append").save()
 
     store = warehouse.spark.conf.get(_STATE_STORE, _ON_DISK)
-    with stream_settings(warehouse.spark, {_STATE_STORE: store}):
+    with session_settings(warehouse.spark, {_STATE_STORE: store}):
         return start_batches(first_seen, append, warehouse.checkpoint("distinct_sales"), every)

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -17,8 +16,8 @@ def watch_folder(
     spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 256 << 30
 ) -> DataFrame:
     """The rows of the Parquet files under ``path`` as they arrive, a backlog in several batches."""
-    options = {"maxBytesPerTrigger": bytes_per_batch, "maxFileAge": FOREVER}
-    return spark.readStream.schema(schema).options(recursiveFileLookup=True, **options).parquet(path)
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", True)
+    return reader.options(maxBytesPerTrigger=bytes_per_batch, maxFileAge=FOREVER).parquet(path)
 
 
 def start_batches(
@@ -38,19 +37,3 @@ def start_batches(
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)
     return writer.option("checkpointLocation", checkpoint).start()
-
-
-@contextmanager
-def stream_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Settings for the streams started in the block, which keep a copy of the session's."""
-    before = {name: spark.conf.get(name, None) for name in settings}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)

@@ -12,8 +12,9 @@ from lotledger.functions.dates import day_number, is_well_formed
 from lotledger.functions.sales import model_category, sum_or_zero
 from lotledger.operators.timelines import selling_days, unite_runs
 from lotledger.plans.warehouse import Warehouse
-from lotledger.runtime import persisted, together, union_all
+from lotledger.runtime import together, union_all
 from lotledger.schemas import BIGINT, DELIVERED_SALES, INT, TEXT, conform, schema_of
+from lotledger.scratch import persisted
 from lotledger.sources.tables import Table
 from lotledger.streaming.runner import start_batches
 
@@ -41,7 +42,9 @@ def selling_runs_table(warehouse: Warehouse) -> Table:
     return warehouse.table("gold", "selling_runs", _RUNS)
 
 
-def stream_units(warehouse: Warehouse, sales: DataFrame, every: str | None = None) -> StreamingQuery:
+def stream_units(
+    warehouse: Warehouse, sales: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep the rows and units per year and branch name in ``gold.live_units``, however late."""
     group = ["sale_year", "branchname"]
     totals = sales.groupBy(*group).agg(

@@ -18,8 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.schemas import DELIVERED_SALES
-from lotledger.session import build_session
-from lotledger.streaming.runner import stream_settings
+from lotledger.session import build_session, session_settings
 
 HEADER = (
     "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,BranchName,DealerName"
@@ -113,7 +112,7 @@ def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
         "spark.sql.files.openCostInBytes": "0",
         "spark.sql.shuffle.partitions": "5",
     }
-    with stream_settings(spark, settings):
+    with session_settings(spark, settings):
         yield
 
 
