@@ -45,11 +45,12 @@ def publish_fact(
     )
 
 
-def merge_into_fact(warehouse: Warehouse, silver: DataFrame) -> Table:
+def merge_into_fact(warehouse: Warehouse, silver: DataFrame, batches: Iterable[str] = ()) -> Table:
     """Upsert sales on the four keys, null matching null, creating the fact if it is missing.
 
     Sales that share their keys with each other and with a stored row are not applied. Those of
-    the latest merge are listed in ``quarantine.ambiguous_facts``.
+    the latest merge are listed in ``quarantine.ambiguous_facts``. ``batches`` names the silver
+    batches that the sales came from, so that no incremental refresh appends them again.
     """
     quarantine = warehouse.table("quarantine", "ambiguous_facts", FACT)
     keyed = key_sales(silver, warehouse.read_dimensions())
@@ -60,10 +61,12 @@ def merge_into_fact(warehouse: Warehouse, silver: DataFrame) -> Table:
             quarantine.publish(merged.ambiguous)
             return merged.rows
 
-        return _publish_merge(warehouse.fact, incoming, merge)
+        return _publish_merge(warehouse.fact, incoming, merge, batches)
 
 
-def merge_into_fact_strictly(warehouse: Warehouse, silver: DataFrame) -> Table:
+def merge_into_fact_strictly(
+    warehouse: Warehouse, silver: DataFrame, batches: Iterable[str] = ()
+) -> Table:
     """Upsert sales by the rules of SQL's MERGE, where a null key matches nothing.
 
     Raises :class:`MergeRefused`, before anything is written, if several sales match one row.
@@ -76,18 +79,24 @@ def merge_into_fact_strictly(warehouse: Warehouse, silver: DataFrame) -> Table:
             raise MergeRefused(conflicts)
         return merge_facts(stored, incoming, null_safe=False).rows
 
-    return _publish_merge(warehouse.fact, incoming, merge)
+    return _publish_merge(warehouse.fact, incoming, merge, batches)
 
 
-def merge_sums_into_fact(warehouse: Warehouse, silver: DataFrame) -> Table:
+def merge_sums_into_fact(
+    warehouse: Warehouse, silver: DataFrame, batches: Iterable[str] = ()
+) -> Table:
     """Upsert one summed row per branch, dealer, model and day, which can never conflict."""
     incoming = key_sales(silver, warehouse.read_dimensions())
+    merge = partial(merge_summed, incoming=incoming)
     with scratch_scope(warehouse.spark):
-        return _publish_merge(warehouse.fact, incoming, partial(merge_summed, incoming=incoming))
+        return _publish_merge(warehouse.fact, incoming, merge, batches)
 
 
 def _publish_merge(
-    fact: Table, incoming: DataFrame, merge: Callable[[DataFrame], DataFrame]
+    fact: Table,
+    incoming: DataFrame,
+    merge: Callable[[DataFrame], DataFrame],
+    batches: Iterable[str],
 ) -> Table:
     """Pass the stored facts of the incoming days through ``merge``; the rest is not shuffled."""
     reached = within_reach(incoming)
@@ -95,7 +104,8 @@ def _publish_merge(
     def attempt() -> None:
         version = fact.version()
         stored = version.read()
-        fact.publish(merge(stored.where(reached)).unionByName(stored.where(~reached)), version)
+        merged = merge(stored.where(reached)).unionByName(stored.where(~reached))
+        fact.publish(merged, version, version.applied | set(batches))
 
     retry_on_conflict(attempt)
     return fact

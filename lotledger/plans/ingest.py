@@ -50,7 +50,7 @@ class Ingestion:
     ):
         self.spark = warehouse.spark
         self.landing = Landing(self.spark, path)
-        self.source = warehouse.table("source", table, INGESTED_SALES)
+        self.source = source_table(warehouse, table)
         self.quarantine = warehouse.table("quarantine", f"{table}_lines", REJECTED_LINES)
         self.ledger = warehouse.table("control", f"{table}_files", LEDGER)
         self.files_per_batch = files_per_batch
@@ -104,6 +104,11 @@ class Ingestion:
         return _account(self.ledger.read(), self.source.read(), self.quarantine.read())
 
 
+def source_table(warehouse: Warehouse, table: str = SOURCE_TABLE) -> Table:
+    """The table that holds the accepted lines of all ingested files."""
+    return warehouse.table("source", table, INGESTED_SALES)
+
+
 def ingest_files(warehouse: Warehouse, path: str, table: str = SOURCE_TABLE) -> Table:
     """Load a delimited file, or all new files of a folder, into the named source table.
 
