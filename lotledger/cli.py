@@ -19,12 +19,11 @@ from lotledger.queries.index import all_queries
 from lotledger.queries.snapshot import Snapshot
 from lotledger.reports.loads import window_status
 from lotledger.reports.star import integrity_audit
-from lotledger.schemas import DIMENSIONS, SALES
+from lotledger.schemas import DIMENSIONS
 from lotledger.session import build_session
 from lotledger.sources.database import Database
 from lotledger.sources.filesystem import FileSystem
 from lotledger.streaming import loads
-from lotledger.streaming.runner import watch_folder
 
 _DIMENSIONS = {dimension.name: dimension for dimension in DIMENSIONS}
 _MERGES = {
@@ -41,6 +40,7 @@ _OPTIONS = {
     "--mark": {"help": "folder of the high-water mark, if it is not under the root"},
     "--source": {"help": "table name or Parquet path of the sales; by default the ingested files"},
     "--files": {"help": "delimited file, or folder of them, to ingest first"},
+    "--since": {"default": "", "help": "first date id to look at; by default all history"},
     "--table": {"default": SOURCE_TABLE, "help": "name of the source table"},
     "--mark-table": {"default": "water_table", "help": "database table that holds the mark"},
     "--jdbc-options": {"help": "JSON file of JDBC options, such as user and password"},
@@ -136,11 +136,12 @@ def _extract(args: Namespace) -> None:
     bronze.extract_window(database, args.table, warehouse.bronze, args.mark_table)
 
 
-@_command("backfill", "--source", *_LOCATION)
+@_command("backfill", "--source", "--since", *_LOCATION)
 def _backfill(args: Namespace) -> None:
     """Add to bronze the sales that came too late for the mark."""
     warehouse = _warehouse(args)
-    bronze.backfill_late_sales(_source(warehouse, args), warehouse.bronze, warehouse.mark.read())
+    source, mark = _source(warehouse, args), warehouse.mark.read()
+    bronze.backfill_late_sales(source, warehouse.bronze, mark, args.since)
 
 
 @_command("silver", "--rebuild", "--by-period", *_LOCATION)
@@ -202,12 +203,10 @@ def _stream_silver(args: Namespace) -> None:
     loads.stream_silver(_warehouse(args), args.every).awaitTermination()
 
 
-@_command("stream-star", "--every", *_LOCATION)
-def _stream_star(args: Namespace) -> None:
+@_command("stream-gold", "--every", *_LOCATION)
+def _stream_gold(args: Namespace) -> None:
     """Watch bronze and add each new file's members and facts to gold."""
-    warehouse = _warehouse(args)
-    sales = watch_folder(warehouse.spark, warehouse.bronze.path, SALES)
-    loads.stream_star(warehouse, sales, args.every).awaitTermination()
+    loads.stream_gold(_warehouse(args), args.every).awaitTermination()
 
 
 @_command("check", *_LOCATION)

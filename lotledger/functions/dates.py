@@ -48,11 +48,19 @@ def has_real_month() -> Column:
     return F.col("sale_month").between(1, 12)
 
 
+def has_real_date() -> Column:
+    """Whether the noted day, month and year are a real date in this century. Never null."""
+    month = F.col("sale_month")
+    # From 2000 to 2099 every fourth year is a leap year.
+    february = F.when(F.col("sale_year") % 4 == 0, 29).otherwise(28)
+    last_day = F.when(month == 2, february).when(month.isin(4, 6, 9, 11), 30).otherwise(31)
+    is_real = has_plausible_year() & has_real_month() & F.col("sale_day").between(1, last_day)
+    return is_real.eqNullSafe(True)
+
+
 def sale_date() -> Column:
     """The noted day, month and year as a date; null unless it is a real one in this century."""
-    midnight = [F.lit(0)] * 3
-    moment = F.try_make_timestamp_ntz("sale_year", "sale_month", "sale_day", *midnight)
-    return F.when(has_plausible_year(), moment.cast("date"))
+    return F.make_date("sale_year", "sale_month", F.when(has_real_date(), F.col("sale_day")))
 
 
 def month_number() -> Column:

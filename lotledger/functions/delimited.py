@@ -17,24 +17,15 @@ _WHOLE_LINE = rf"(?s)\A{_FIELD}(?:,{_FIELD})*+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, which may end in CR, still in their quotes.
+    """The texts of the fields of a line, which may end in CR, without quotes and escapes.
 
     Null if a quote stays open or is followed by more text. Most lines have no quote at all and
     are simply cut at the commas.
     """
     body = without_carriage_return(line)
-    quoted = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"(?s)({_FIELD}),"))
-    return F.when(~line.contains('"'), F.split(body, ",")).when(body.rlike(_WHOLE_LINE), quoted)
-
-
-def field_text(field: Column) -> Column:
-    """What a field says without its quotes and escapes; null if that is nothing."""
-    inside = F.substring(field, 2, F.length(field) - 2)
-    return (
-        F.when(field.isin("", '""'), None)
-        .when(field.startswith('"'), F.regexp_replace(inside, r'\\(["\\])', "$1"))
-        .otherwise(field)
-    )
+    fields = F.regexp_extract_all(F.concat(body, F.lit(",")), F.lit(f"(?s)({_FIELD}),"))
+    texts = F.transform(fields, _unquoted)
+    return F.when(~line.contains('"'), F.split(body, ",")).when(body.rlike(_WHOLE_LINE), texts)
 
 
 def whole_number(text: Column, kind: DataType) -> Column:
@@ -44,4 +35,14 @@ def whole_number(text: Column, kind: DataType) -> Column:
 
 def without_carriage_return(line: Column) -> Column:
     """A line without the CR that ends it in a CRLF file."""
-    return F.when(line.endswith("\r"), F.substring(line, 1, F.length(line) - 1)).otherwise(line)
+    all_but_last_byte = F.substring(line.cast("binary"), 1, F.octet_length(line) - 1)
+    return F.when(line.endswith("\r"), all_but_last_byte.cast("string")).otherwise(line)
+
+
+def _unquoted(field: Column) -> Column:
+    inside = F.substring(field, 2, F.length(field) - 2)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(~field.contains("\\"), inside)
+        .otherwise(F.regexp_replace(inside, r'\\(["\\])', "$1"))
+    )

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.runtime import shuffle_partitions
@@ -71,15 +71,17 @@ class Lookup:
         return joined.drop(*twins.values(), "_salt", "_table_salt")
 
     def _salted(self, rows: DataFrame, table: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Both sides with a salt that is the number of their task, so no two salts share one."""
         tasks = shuffle_partitions(rows.sparkSession)
-        is_hot: Column = F.xxhash64(*self.on).isin(*self.hot_hashes)
+        key_hash = F.xxhash64(*self.on)
+        is_hot, home = key_hash.isin(*self.hot_hashes), F.pmod(key_hash, F.lit(tasks)).cast("int")
         # The input partition makes a salt that also splits identical rows and, unlike a random
         # one, comes out the same when a lost task is run again.
-        salt = F.when(is_hot, F.spark_partition_id() % tasks).otherwise(0)
-        every_salt = F.sequence(F.lit(0), F.when(is_hot, tasks - 1).otherwise(0))
+        salt = F.when(is_hot, (home + F.spark_partition_id()) % tasks).otherwise(home)
+        salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
         return (
-            rows.withColumn("_salt", salt),
-            table.withColumn("_table_salt", F.explode(every_salt)),
+            rows.withColumn("_salt", salt).repartitionById(tasks, "_salt"),
+            table.withColumn("_table_salt", F.explode(salts)).repartitionById(tasks, "_table_salt"),
         )
 
 

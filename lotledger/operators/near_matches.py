@@ -1,14 +1,14 @@
-"""Ids whose texts are equal or one edit apart, found by equi-joins.
+"""Ids whose texts are equal or one edit apart, found by an equi-join.
 
-Two texts are one substitution apart exactly if they agree after deleting the same position, and
-one insertion apart exactly if a deletion from one gives the other. Joining on those deletions
-brings together only true matches, however common a prefix is, so the work grows with the length
-of the texts and the size of the answer.
+Two different texts are one edit apart exactly if they have the same head and the same tail
+around at most one character. Joining on every such (head, tail) of a text brings together only
+true matches, however common a prefix is, so the work grows with the length of the texts and the
+size of the answer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.lookup import lookup
@@ -23,55 +23,51 @@ def within_one_edit(texts: DataFrame, ids_per_block: int = 1000) -> DataFrame:
     """
     blocks = materialize(_id_blocks(materialize(texts), ids_per_block))
     distinct = blocks.where("block = 0")
-    equal = distinct.where("holders > 1").select("digest", "digest", F.lit(0))
-    matches = _one_edit_apart(distinct).withColumn("distance", F.lit(1)).union(equal)
+    shared = distinct.where("holders > 1").select("text_id", "text_id")
+    matches = _meeting_texts(distinct).union(shared)
 
     # A text with very many holders has many blocks, and each pair of blocks is its own work.
     tasks = shuffle_partitions(texts.sparkSession)
-    spread_by = ["digest_a", "digest_b"]
+    spread_by = ["text_id_a", "text_id_b"]
     for side in "ab":
-        holders = blocks.selectExpr(*(f"{c} AS {c}_{side}" for c in ("digest", "block", "ids")))
+        holders = blocks.toDF(*(f"{column}_{side}" for column in blocks.columns))
         spread_by.append(f"block_{side}")
-        matches = matches.join(holders, f"digest_{side}").repartition(tasks, *spread_by)
+        matches = matches.join(holders, f"text_id_{side}").repartition(tasks, *spread_by)
     return (
-        matches.select("distance", "ids_b", F.explode("ids_a").alias("a"))
+        matches.withColumn("distance", F.levenshtein("text_a", "text_b", threshold=1))
+        .where("distance >= 0")
+        .select("distance", "ids_b", F.explode("ids_a").alias("a"))
         .select("distance", "a", F.explode("ids_b").alias("b"))
         .where("distance = 1 OR a < b")
         .select(F.least("a", "b").alias("id_a"), F.greatest("a", "b").alias("id_b"), "distance")
     )
 
 
-def _digest(text: Column) -> Column:
-    """A fixed-size stand-in for a text, so that long texts are not shuffled once per position."""
-    return F.unhex(F.sha2(text, 256))
-
-
 def _id_blocks(texts: DataFrame, ids_per_block: int) -> DataFrame:
-    """The holders of each text in numbered blocks of bounded size. Block 0 always exists."""
-    sizes = texts.groupBy("text").agg(
-        F.count("*").alias("holders"), F.min(F.hash("id").cast("bigint")).alias("first_hash")
-    )
-    block = (F.hash("id") - F.col("first_hash")) % F.ceil(F.col("holders") / ids_per_block)
+    """The holders of each text in numbered blocks of bounded size.
+
+    The least holder serves as the ``text_id``, and is always in block 0.
+    """
+    sizes = texts.groupBy("text").agg(F.count("*").alias("holders"), F.min("id").alias("text_id"))
+    scattered = F.hash("id").cast("bigint") - F.hash("text_id")
+    block = F.pmod(scattered, F.ceil(F.col("holders") / ids_per_block))
     return (
         lookup(texts, sizes, ["text"])
-        .groupBy("text", "holders", block.alias("block"))
+        .groupBy("text_id", "text", "holders", block.alias("block"))
         .agg(F.collect_list("id").alias("ids"))
-        .withColumn("digest", _digest(F.col("text")))
     )
 
 
-def _one_edit_apart(distinct: DataFrame) -> DataFrame:
-    text, place = F.col("text"), F.col("place")
-    shortened = F.concat(F.left(text, place - 1), F.substr(text, place + 1))
-    # Deleting any letter of a run gives the same text, so only the run's last stands for it.
-    ends_run = F.substr(text, place, F.lit(1)) != F.substr(text, place + 1, F.lit(1))
-    deletions = distinct.withColumn(
-        "place", F.explode(F.sequence(F.lit(1), F.length(text)))
-    ).select("digest", "place", _digest(shortened).alias("rest"), ends_run.alias("ends_run"))
-
-    first = deletions.withColumnRenamed("digest", "digest_a")
-    second = deletions.select("rest", "place", F.col("digest").alias("digest_b"))
-    whole = distinct.select(F.col("digest").alias("rest"), F.col("digest").alias("digest_b"))
-    substituted = first.join(second, ["rest", "place"]).where("digest_a < digest_b")
-    inserted = first.where("ends_run").join(whole, "rest")
-    return substituted.select("digest_a", "digest_b").union(inserted.select("digest_a", "digest_b"))
+def _meeting_texts(distinct: DataFrame) -> DataFrame:
+    """The pairs of texts that share the hash of a head and tail: all matches, and rare others."""
+    place = F.col("place")
+    cuts = [F.xxhash64(F.left("text", place), F.substr("text", place + skip)) for skip in (1, 2)]
+    patterns = (
+        distinct.repartition(shuffle_partitions(distinct.sparkSession), "text_id")
+        .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("text"))))
+        .select("text_id", F.explode(F.array(*cuts)))
+    )
+    # Spark takes the patterns to be no larger than the texts, and might broadcast them.
+    others = patterns.toDF("text_id_b", "pattern").hint("merge")
+    pairs = patterns.toDF("text_id_a", "pattern").join(others, "pattern")
+    return pairs.where("text_id_a < text_id_b").drop("pattern").distinct()

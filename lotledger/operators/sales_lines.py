@@ -1,64 +1,76 @@
-"""From the lines of delimited files to typed sales, each with a verdict."""
+"""From the lines of delimited files to typed sales, each with a verdict.
+
+Lines come as ``line_text`` with the :data:`POSITION` columns that order them: the stored ``part``
+of a file, the ``split`` of that part which one task read, and a ``serial`` that rises within it.
+"""
 
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.delimited import field_text, split_fields, whole_number
+from lotledger.functions.delimited import split_fields, whole_number
 from lotledger.functions.sales import sum_or_zero
 from lotledger.operators.lookup import lookup
 from lotledger.schemas import HEADER_NAMES, MAX_LENGTHS, SALES, TEXT
 
+POSITION = ["part", "split", "serial"]
 ACCEPTED = "accepted"
 BLANK = "blank"
 
 _NUMBERS = {field.name: field.dataType for field in SALES if field.dataType != TEXT}
 
 
-def file_layouts(lines: DataFrame, order: Sequence[str]) -> DataFrame:
-    """Describe each file by its first line in the given ``order``, whose last column is a number.
+def file_layouts(lines: DataFrame, file_name: Column) -> DataFrame:
+    """Describe each file by its first line. ``file_name`` tells the file from a line's part.
 
-    ``width`` is the header's field count and ``places`` says, from 1, where it has each sales
+    ``width`` is the header's field count and ``places`` says, from 0, where it has each sales
     column; it is null if one is missing. ``data_lines`` counts the non-blank lines after it.
     """
-    *block, number = order
     # Lines that cannot be a usable header lose their text, so that they combine without a sort.
     telling = F.col("line_text").contains(HEADER_NAMES["branch_id"]) | _is_blank("line_text")
     outline = F.when(telling, F.col("line_text")).otherwise("...")
-    places = F.array(*(F.array_position("names", HEADER_NAMES[name]) for name in SALES.names))
+    titles = F.lit([HEADER_NAMES[name] for name in SALES.names])
+    places = F.transform(titles, lambda title: F.array_position("names", title).cast("int") - 1)
     return (
-        lines.groupBy("file_name", *block, outline.alias("line_text"))
-        .agg(F.min(number).alias(number), F.count("*").alias("lines"))
-        .groupBy("file_name")
+        lines.groupBy("part", "split", outline.alias("line_text"))
+        .agg(F.min("serial").alias("serial"), F.count("*").alias("lines"))
+        .groupBy(file_name.alias("file_name"))
         .agg(
-            F.min(F.struct(*order, "line_text")).alias("header"),
+            F.array_sort(F.collect_set("part")).alias("parts"),
+            F.min(F.struct(*POSITION, "line_text")).alias("header"),
             sum_or_zero(F.when(~_is_blank("line_text"), F.col("lines"))).alias("lines"),
         )
-        .withColumn("names", F.transform(split_fields(F.col("header.line_text")), field_text))
+        .withColumn("names", split_fields(F.col("header.line_text")))
         .select(
             "file_name",
-            F.col("header")[number].alias("header_number"),
+            "parts",
+            F.col("header.serial").alias("header_serial"),
             F.array_size("names").alias("width"),
-            F.when(F.array_min(places) > 0, places.cast("array<int>")).alias("places"),
+            F.when(F.array_min(places) >= 0, places).alias("places"),
             (F.col("lines") - (~_is_blank("header.line_text")).cast("int")).alias("data_lines"),
         )
     )
 
 
 def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Add the eleven sales columns and a ``verdict`` to every line.
+    """Give every line its file_name, the eleven sales columns and a ``verdict``.
 
     The verdict is 'accepted', 'blank' or the first fault that applies: 'header', 'quoting',
     'field_count', 'number' or 'length'. A header has words where numbers belong, so it is never
-    accepted. No text makes this fail.
+    accepted. No text makes this fail. Each part is replaced by its ``part_no`` in the file.
     """
-    fields = {name: F.get("fields", F.get("places", i) - 1) for i, name in enumerate(SALES.names)}
-    texts = {name: field_text(F.col(name)) for name in SALES.names}
+    parts = layouts.select(
+        "file_name", "width", "places", F.posexplode("parts").alias("part_no", "part")
+    )
+    texts = {
+        name: F.nullif(F.get("fields", F.get("places", index)), F.lit(""))
+        for index, name in enumerate(SALES.names)
+    }
     numbers = {f"{name}_number": whole_number(F.col(name), kind) for name, kind in _NUMBERS.items()}
     bad_number = _any(F.isnotnull(name) & F.isnull(f"{name}_number") for name in _NUMBERS)
     too_long = _any(F.length(name) > limit for name, limit in MAX_LENGTHS.items())
@@ -72,14 +84,14 @@ def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        lookup(lines, layouts.select("file_name", "width", "places"), ["file_name"])
-        .withColumn("fields", _once(split_fields(F.col("line_text"))))
-        .withColumns(fields)
+        lookup(lines, parts, ["part"])
+        .withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns(numbers)
-        .withColumn("verdict", _once(verdict))
+        # From a plain projection Spark would copy the whole parse into each filter on the verdict.
+        .withColumn("verdict", F.explode(F.array(verdict)))
         .withColumns({name: F.col(f"{name}_number") for name in _NUMBERS})
-        .select(*lines.columns, *SALES.names, "verdict")
+        .select("file_name", "part_no", "split", "serial", "line_text", *SALES.names, "verdict")
     )
 
 
@@ -88,9 +100,18 @@ def is_rejected() -> Column:
     return ~F.col("verdict").isin(ACCEPTED, BLANK)
 
 
-def _once(value: Column) -> Column:
-    """Compute a costly value in a generator; from a projection it is copied into later filters."""
-    return F.explode(F.array(value))
+def number_lines(chosen: DataFrame, judged: DataFrame) -> DataFrame:
+    """Give the ``chosen`` ones of the ``judged`` lines their line_no, from 1 in each file.
+
+    Lines are counted per split, so no file passes through one task. Serials must be consecutive
+    and, as they are only comparable within one scan, persisted.
+    """
+    split = ["file_name", "part_no", "split"]
+    in_file = Window.partitionBy("file_name").orderBy("part_no", "split")
+    shift = F.sum(F.count("*")).over(in_file) - F.max("serial")
+    shifts = judged.groupBy(*split).agg(shift.alias("shift"))
+    line_no = F.col("serial") + F.col("shift")
+    return chosen.join(shifts, split, "left").select(*chosen.columns, line_no.alias("line_no"))
 
 
 def _is_blank(line: str) -> Column:

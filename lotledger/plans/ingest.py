@@ -10,14 +10,20 @@ from pyspark.sql import functions as F
 
 from lotledger.errors import TotalsMismatch
 from lotledger.functions.sales import sum_or_zero
-from lotledger.operators.sales_lines import ACCEPTED, file_layouts, is_rejected, judge_lines
+from lotledger.operators.sales_lines import (
+    ACCEPTED,
+    file_layouts,
+    is_rejected,
+    judge_lines,
+    number_lines,
+)
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import together, union_all
 from lotledger.schemas import BIGINT, INGESTED_SALES, TEXT, schema_of
 from lotledger.scratch import materialize, persisted, scratch_scope
 from lotledger.sources.filesystem import FileSystem
-from lotledger.sources.landing import POSITION, Landing, number_lines
-from lotledger.sources.tables import Table
+from lotledger.sources.landing import Landing
+from lotledger.sources.tables import Table, Version
 
 SOURCE_TABLE = "source_car_data"
 REJECTED_LINES = schema_of(file_name=TEXT, line_no=BIGINT, reason=TEXT, line_text=TEXT)
@@ -60,30 +66,25 @@ class Ingestion:
     def run(self, files: DataFrame | None = None) -> None:
         """Load those of the listed ``files``, by default all, whose names the ledger lacks."""
         files = self.landing.list_files() if files is None else files
-        handled: set[str] = set()
-        while claim := self.claim(files, handled):
+        while True:
+            ledger = self.ledger.version()
+            waiting = files.join(ledger.read(), "file_name", "anti").select("path").distinct()
+            wanted = [path for (path,) in waiting.orderBy("path").take(self.files_per_batch)]
+            claim = self._claim(ledger, wanted)
+            if claim is None:
+                return
             with scratch_scope(self.spark):
                 self.record(claim, self.write(claim))
-            handled.update(claim.paths)
-
-    def claim(self, files: DataFrame, handled: set[str] = frozenset()) -> Claim | None:
-        """The open claim if there is one, else a new one for the next files; None if none wait."""
-        ledger = self.ledger.version()
-        batch = f"files-{len(ledger.applied) + 1:09d}"
-        folder = f"{self._claims}/{batch}"
-        if not self._storage.exists(folder):
-            new = files.join(ledger.read(), "file_name", "anti").select("path")
-            paths = sorted({path for (path,) in new.collect()} - handled)
-            if not paths:
-                return None
-            notes = {"landing": self.landing.path, "paths": paths[: self.files_per_batch]}
-            self._storage.create_folder(folder, partial(self._storage.write_notes, notes=notes))
-        return Claim(batch, **self._storage.read_notes(folder))
+            if claim.paths == wanted:
+                if len(wanted) < self.files_per_batch:
+                    return
+                files = files.where(F.col("path") > wanted[-1])
 
     def write(self, claim: Claim) -> DataFrame:
         """Append the claim's accepted rows and rejected lines. Returns its files' layouts."""
-        lines = Landing(self.spark, claim.landing).read_lines(claim.paths)
-        layouts = materialize(file_layouts(lines, POSITION))
+        landing = Landing(self.spark, claim.landing)
+        lines = landing.read_lines(claim.paths)
+        layouts = materialize(file_layouts(lines, landing.file_name()))
         with persisted(_without_accepted_text(judge_lines(lines, layouts)), fill=True) as judged:
             accepted = judged.where(F.col("verdict") == ACCEPTED).select(*INGESTED_SALES.names)
 
@@ -103,6 +104,17 @@ class Ingestion:
         """Each recorded file's data lines against its rows in the source and the quarantine."""
         return _account(self.ledger.read(), self.source.read(), self.quarantine.read())
 
+    def _claim(self, ledger: Version, wanted: list[str]) -> Claim | None:
+        """The open claim if there is one, else a new one for the ``wanted`` paths, if any."""
+        batch = f"files-{len(ledger.applied) + 1:09d}"
+        folder = f"{self._claims}/{batch}"
+        if not self._storage.exists(folder):
+            if not wanted:
+                return None
+            notes = {"landing": self.landing.path, "paths": wanted}
+            self._storage.create_folder(folder, partial(self._storage.write_notes, notes=notes))
+        return Claim(batch, **self._storage.read_notes(folder))
+
 
 def source_table(warehouse: Warehouse, table: str = SOURCE_TABLE) -> Table:
     """The table that holds the accepted lines of all ingested files."""
@@ -122,9 +134,10 @@ def ingest_files(warehouse: Warehouse, path: str, table: str = SOURCE_TABLE) ->
 
 def quarantine_rejected_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
     """List what ingestion would refuse among (file_name, line_no, line_text) rows."""
-    layouts = materialize(file_layouts(lines, ["line_no"]))
-    headers = layouts.select("file_name", F.col("header_number").alias("line_no"))
-    faulty = judge_lines(lines, layouts).where(is_rejected())
+    placed = lines.selectExpr("file_name AS part", "0 AS split", "line_no AS serial", "line_text")
+    layouts = materialize(file_layouts(placed, F.col("part")))
+    headers = layouts.select("file_name", F.col("header_serial").alias("line_no"))
+    faulty = judge_lines(placed, layouts).where(is_rejected()).withColumn("line_no", F.col("serial"))
     table = warehouse.table("quarantine", "rejected_lines")
     table.publish(_as_rejected_lines(faulty).join(headers, ["file_name", "line_no"], "anti"))
     return table

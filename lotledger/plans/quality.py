@@ -8,7 +8,7 @@ from functools import partial, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.functions.dates import is_well_formed, sale_date
+from lotledger.functions.dates import has_real_date, is_well_formed
 from lotledger.operators.totals import require_same_totals
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import together, union_all
@@ -20,7 +20,7 @@ def quality_rules() -> dict[str, Column]:
         "missing_id": _any_blank("branch_id", "dealer_id", "model_id"),
         "missing_name": _any_blank("branchname", "dealername"),
         "bad_date_id": ~is_well_formed(),
-        "bad_calendar": sale_date().isNull(),
+        "bad_calendar": ~has_real_date(),
         "no_revenue": F.isnull("revenue"),
         "no_units": F.coalesce("units_sold", F.lit(0)) == 0,
     }

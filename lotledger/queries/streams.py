@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotledger.plans.ingest import Ingestion
+from lotledger.plans.ingest import source_table
 from lotledger.plans.warehouse import Warehouse
 from lotledger.queries.dimensions import with_previous_key
 from lotledger.queries.shared_sql import (
@@ -46,8 +46,8 @@ def stream_file_ingest(spark: SparkSession, sf_dir: str) -> DataFrame:
     arrivals = [files[first::_ARRIVALS] for first in range(min(_ARRIVALS, len(files)))]
     _deliver(spark, outbox, landing, arrivals, partial(loads.stream_files, warehouse, landing))
     return (
-        Ingestion(warehouse, landing)
-        .source.read()
+        source_table(warehouse)
+        .read()
         .groupBy("file_name", "date_id")
         .agg(
             F.count("*").alias("row_count"),

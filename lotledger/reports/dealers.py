@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.functions.dates import sale_date
+from lotledger.functions.dates import has_real_date, sale_date
 from lotledger.functions.sales import sum_or_zero
 from lotledger.operators.components import connected_components
 from lotledger.operators.lookup import lookup
@@ -64,10 +64,9 @@ def running_revenue(sales: DataFrame) -> DataFrame:
     by_day = Window.partitionBy("dealer_id").orderBy(F.unix_date("sale_date"))
     this_year = Window.partitionBy("dealer_id", F.year("sale_date")).orderBy("sale_date")
     return (
-        sales.where(F.isnotnull("dealer_id"))
+        sales.where(F.isnotnull("dealer_id") & has_real_date())
         .groupBy("dealer_id", sale_date().alias("sale_date"))
         .agg(sum_or_zero("revenue").alias("day_revenue"))
-        .where(F.isnotnull("sale_date"))
         .withColumn("revenue_28d", F.sum("day_revenue").over(by_day.rangeBetween(-27, 0)))
         .withColumn("revenue_ytd", F.sum("day_revenue").over(this_year))
     )

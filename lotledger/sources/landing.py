@@ -9,19 +9,14 @@ from __future__ import annotations
 import posixpath
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotledger.operators.lookup import lookup
-from lotledger.scratch import materialize
 from lotledger.sources.filesystem import FileSystem, literal_path
 
 # By default a file stream skips arrivals that were last modified a week before its newest file.
 FOREVER = "36500d"
 
-# These columns put the lines of a file in order.
-POSITION = ["part", "split", "serial"]
-
 _FOLDER_OF_PARTS = r"\Afile_name=([^/]*)/[^/]*\z"
 _SCHEME_AND_HOST = r"\A[^/]*(?://[^/]*)?"
 _EMPTY_PARTITION_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -58,48 +53,34 @@ class Landing:
         return self._named(reader.option("maxFileAge", FOREVER).load(self.path))
 
     def read_lines(self, paths: Sequence[str]) -> DataFrame:
-        """The lines of the given files: file_name, line_text and the :data:`POSITION` columns.
+        """The line_text of every line of the given files, with its part, split and serial.
 
         Large files are read by many tasks. Only LF ends a line.
         """
-        lines = self.spark.read.text([literal_path(path) for path in paths], lineSep="\n")
-        return lines.select(
-            self._file_name(),
-            F.col("_metadata.file_name").alias("part"),
+        reader = self.spark.read.schema("line_text string")
+        return reader.text([literal_path(path) for path in paths], lineSep="\n").select(
+            F.col("_metadata.file_path").alias("part"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("serial"),
-            F.col("value").alias("line_text"),
+            "line_text",
         )
 
+    def file_name(self, part: str = "part") -> Column:
+        """The name of the file that a part belongs to. Too costly to work out for every line."""
+        path = self._relative_path(part)
+        folder = F.regexp_extract(path, _FOLDER_OF_PARTS, 1)
+        name = _unescape(F.replace(folder, F.lit(_EMPTY_PARTITION_VALUE)))
+        return F.when(folder == "", path).otherwise(name)
+
     def _named(self, listing: DataFrame) -> DataFrame:
-        is_part = self._relative_path().rlike(_FOLDER_OF_PARTS)
-        path = F.when(is_part, F.regexp_replace("path", r"/[^/]*\z", "")).otherwise(F.col("path"))
-        return listing.select(self._file_name(), path.alias("path"))
+        part = "_metadata.file_path"
+        in_folder = self._relative_path(part).rlike(_FOLDER_OF_PARTS)
+        path = F.when(in_folder, F.regexp_replace("path", r"/[^/]*\z", "")).otherwise(F.col("path"))
+        return listing.select(self.file_name(part).alias("file_name"), path.alias("path"))
 
-    def _relative_path(self) -> Column:
+    def _relative_path(self, part: str) -> Column:
         above = f"{_SCHEME_AND_HOST}(?:[^/]*/){{{self._depth}}}"
-        return _unescape(F.regexp_replace("_metadata.file_path", above, ""))
-
-    def _file_name(self) -> Column:
-        path = self._relative_path()
-        folder = F.regexp_extract(path, _FOLDER_OF_PARTS, 1)
-        name = _unescape(F.replace(folder, F.lit(_EMPTY_PARTITION_VALUE)))
-        return F.when(folder == "", path).otherwise(name).alias("file_name")
-
-
-def number_lines(chosen: DataFrame, lines: DataFrame) -> DataFrame:
-    """Give the ``chosen`` ones of ``lines`` their line_no, counted from 1 in each file.
-
-    Lines are counted per split, so no file passes through one task. Serials are only comparable
-    within one scan, so ``lines`` must be persisted.
-    """
-    split = ["file_name", "part", "split"]
-    in_file = Window.partitionBy("file_name").orderBy("part", "split")
-    sizes = lines.groupBy(*split).agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
-    shift = F.sum("lines").over(in_file) - F.col("last")
-    shifts = materialize(sizes.select(*split, shift.alias("shift")))
-    line_no = F.col("serial") + F.col("shift")
-    return lookup(chosen, shifts, split).select(*chosen.columns, line_no.alias("line_no"))
+        return _unescape(F.regexp_replace(part, above, ""))
 
 
 def _unescape(text: Column) -> Column:

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lotledger.errors import WarehouseError
 from lotledger.operators.enrichment import to_silver
 from lotledger.plans.dimensions import upsert_dimension
 from lotledger.plans.gold import add_to_gold
@@ -16,7 +19,7 @@ from lotledger.schemas import SALES, Dimension, conform
 from lotledger.scratch import persisted
 from lotledger.session import session_settings
 from lotledger.sources.tables import Table
-from lotledger.streaming.runner import start_batches, watch_folder
+from lotledger.streaming.runner import STREAMED, start_batches, watch_folder
 
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -45,7 +48,7 @@ def stream_silver(warehouse: Warehouse, every: str | None = None) -> StreamingQu
     def append(batch: str, sales: DataFrame) -> None:
         append_to_silver(warehouse.silver, batch, sales)
 
-    bronze = watch_folder(warehouse.spark, warehouse.bronze.path, SALES)
+    bronze = _watch_bronze(warehouse, "silver", warehouse.silver.applied())
     return start_batches(bronze, append, warehouse.checkpoint("silver"), every)
 
 
@@ -72,6 +75,13 @@ def stream_star(warehouse: Warehouse, sales: DataFrame, every: str | None = None
     return start_batches(needed, add, warehouse.checkpoint("star"), every)
 
 
+def stream_gold(warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """:func:`stream_star` on every bronze file, in the place of the batch jobs."""
+    fact = warehouse.fact.version()
+    bronze = _watch_bronze(warehouse, "the fact", fact.applied or fact.batches)
+    return stream_star(warehouse, bronze, every)
+
+
 def distinct_sales_table(warehouse: Warehouse) -> Table:
     return warehouse.table("silver", "distinct_sales", SALES)
 
@@ -103,3 +113,10 @@ def stream_distinct(
     store = warehouse.spark.conf.get(_STATE_STORE, _ON_DISK)
     with session_settings(warehouse.spark, {_STATE_STORE: store}):
         return start_batches(first_seen, append, warehouse.checkpoint("distinct_sales"), every)
+
+
+def _watch_bronze(warehouse: Warehouse, target: str, batches: Iterable[str]) -> DataFrame:
+    """All of bronze as a stream, for a target that holds the given batches."""
+    if not all(batch.startswith(STREAMED) for batch in batches):
+        raise WarehouseError(f"{target} has rows from batch jobs, which a stream would add again")
+    return watch_folder(warehouse.spark, warehouse.bronze.path, SALES)

@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 from lotledger.sources.filesystem import FileSystem
 from lotledger.sources.landing import FOREVER
 
+STREAMED = "stream-"
+
 
 def watch_folder(
     spark: SparkSession, path: str, schema: StructType, bytes_per_batch: int = 256 << 30
@@ -32,7 +34,7 @@ def start_batches(
 
     def handle(rows: DataFrame, number: int) -> None:
         stream_id = files.read_json(f"{checkpoint}/metadata")["id"]
-        apply(f"stream-{stream_id}-{number}", rows)
+        apply(f"{STREAMED}{stream_id}-{number}", rows)
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").foreachBatch(handle).trigger(**trigger)

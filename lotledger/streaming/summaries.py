@@ -14,7 +14,6 @@ from lotledger.operators.timelines import selling_days, unite_runs
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import together, union_all
 from lotledger.schemas import BIGINT, DELIVERED_SALES, INT, TEXT, conform, schema_of
-from lotledger.scratch import persisted
 from lotledger.sources.tables import Table
 from lotledger.streaming.runner import start_batches
 
@@ -83,21 +82,16 @@ def stream_weekly(
     table = weekly_table(warehouse)
 
     def add(batch: str, rows: DataFrame) -> None:
-        with persisted(rows):
-            newest_days = dict(table.version().notes.get("newest_days", ()))
-            arrived = dict(rows.groupBy("load_no").agg(F.max(day_number())).collect())
-            newest_days |= {no: max(day, newest_days.get(no, day)) for no, day in arrived.items()}
-            is_late = _is_late(newest_days, list(arrived), lateness_days)
-            together(
-                warehouse.spark,
-                partial(late_sales_table(warehouse).append, batch, rows.where(is_late)),
-                partial(
-                    table.fold_in,
-                    batch,
-                    partial(_add_to_weeks, rows, is_late),
-                    newest_days=sorted(newest_days.items()),
-                ),
-            )
+        newest_days = dict(table.version().notes.get("newest_days", ()))
+        arrived = dict(rows.groupBy("load_no").agg(F.max(day_number())).collect())
+        newest_days |= {no: max(day, newest_days.get(no, day)) for no, day in arrived.items()}
+        is_late = _is_late(newest_days, list(arrived), lateness_days)
+        merge = partial(_add_to_weeks, rows, is_late)
+        together(
+            warehouse.spark,
+            partial(late_sales_table(warehouse).append, batch, rows.where(is_late)),
+            partial(table.fold_in, batch, merge, newest_days=sorted(newest_days.items())),
+        )
 
     dated = conform(sales, DELIVERED_SALES).where(is_well_formed())
     return start_batches(dated, add, warehouse.checkpoint("weekly_revenue"), every)

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from lotledger.schemas import DELIVERED_SALES
+from lotledger.plans.warehouse import Warehouse
+from lotledger.schemas import DELIVERED_SALES, SALES
 from lotledger.session import build_session, session_settings
 
 HEADER = (
@@ -46,6 +47,8 @@ def local_session(scratch: Path) -> SparkSession:
         {
             "spark.master": "local[*]",
             "spark.driver.memory": "6g",
+            # Tests run much code a few times each, so the JVM's quick compiler serves them best.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
             "spark.checkpoint.dir": str(scratch / "checkpoints"),
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -67,6 +70,26 @@ def sale(**changes) -> dict:
     return _USUAL_SALE | changes
 
 
+def on_day(day: int, **changes) -> dict:
+    """An ordinary sale with the date id of a day number."""
+    return sale(date_id=f"DT{day:05d}", **changes)
+
+
+def sales_line(revenue: int | str) -> str:
+    """The line of an ordinary sale, in the order of :data:`HEADER`."""
+    return ",".join(str(sale(revenue=revenue)[name]) for name in SALES.names)
+
+
+def sales_file(path: Path, *revenues: int | str) -> None:
+    path.parent.mkdir(exist_ok=True)
+    path.write_text("".join(f"{line}\n" for line in [HEADER, *map(sales_line, revenues)]))
+
+
+def reopened(warehouse: Warehouse) -> Warehouse:
+    """The same warehouse as another process would find it."""
+    return Warehouse(warehouse.spark, warehouse.root, warehouse.prefix)
+
+
 def as_arrow(rows: Iterable[dict | tuple], schema: StructType) -> pa.Table:
     records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
@@ -91,6 +114,11 @@ def bag(rows: DataFrame, *columns: str) -> Counter:
     return Counter(tuple(row) if len(row) > 1 else row[0] for row in chosen.collect())
 
 
+def rows_per_task(rows: DataFrame) -> list[int]:
+    tasks = rows.withColumn("task", F.spark_partition_id()).groupBy("task").count()
+    return [task["count"] for task in tasks.collect()]
+
+
 def data_files(path: str) -> dict[Path, int]:
     """The Parquet files under a local folder with their modification times."""
     found = Path(path.removeprefix("file:")).rglob("*.parquet")
