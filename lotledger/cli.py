@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from lotledger.errors import MergeRefused, WarehouseError
 from lotledger.plans import bronze, dimensions, facts, gold, silver
 from lotledger.plans.adoption import adopt
-from lotledger.plans.ingest import SOURCE_TABLE, ingest_files, source_table
+from lotledger.plans.ingest import SOURCE_TABLE, ingest_files, send_to_database, source_table
 from lotledger.plans.run import check_layers, run_warehouse
 from lotledger.plans.warehouse import Warehouse
 from lotledger.queries.index import all_queries
@@ -56,7 +56,7 @@ _OPTIONS = {
         "choices": list(_MERGES),
         "help": "what to do when several sales match one stored fact",
     },
-    "--every": {"help": "keep running at an interval such as '5 minutes'; else stop when caught up"},
+    "--every": {"help": "run on at an interval such as '5 minutes'; else stop when caught up"},
     "--output": {"help": "new Parquet folder for the whole result; else its first rows are shown"},
     "landing": {"help": "delimited file, or folder of them"},
     "url": {"help": "JDBC address of the source database"},
@@ -112,6 +112,12 @@ def _ingest(args: Namespace) -> None:
     ingest_files(_warehouse(args), args.landing, args.table)
 
 
+@_command("send", "url", "--table", "--jdbc-options", *_LOCATION)
+def _send(args: Namespace) -> None:
+    """Append the ingested sales to the source table of a relational database."""
+    send_to_database(_warehouse(args), _database(args), args.table)
+
+
 @_command("status", "--source", *_LOCATION)
 def _status(args: Namespace) -> None:
     """Show where the mark stands and how many rows wait above it."""
@@ -130,10 +136,7 @@ def _load(args: Namespace) -> None:
 @_command("extract", "url", "--table", "--mark-table", "--jdbc-options", *_LOCATION)
 def _extract(args: Namespace) -> None:
     """Load bronze from a relational database that holds the source table and the mark."""
-    warehouse, path = _warehouse(args), args.jdbc_options
-    options = FileSystem(warehouse.spark, path).read_json(path) if path else {}
-    database = Database(warehouse.spark, args.url, options)
-    bronze.extract_window(database, args.table, warehouse.bronze, args.mark_table)
+    bronze.extract_window(_database(args), args.table, _warehouse(args).bronze, args.mark_table)
 
 
 @_command("backfill", "--source", "--since", *_LOCATION)
@@ -264,6 +267,11 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse(build_session(), args.root, args.prefix, args.bronze, args.silver, args.mark)
 
 
+def _database(args: Namespace) -> Database:
+    spark, path = build_session(), args.jdbc_options
+    return Database(spark, args.url, FileSystem(spark, path).read_json(path) if path else {})
+
+
 def _source(warehouse: Warehouse, args: Namespace) -> DataFrame:
     if args.source is None:
         return source_table(warehouse).read()

@@ -14,6 +14,8 @@ from lotledger.runtime import shuffle_partitions
 from lotledger.schemas import conform
 
 _SAMPLE_FRACTION = 0.01
+_MIN_SIGHTINGS = 3
+# Keys beyond these are joined unsalted. None of them can hold a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
 
 
@@ -28,8 +30,8 @@ class Lookup:
     """How to join rows to a table that has one row per key, and keys of the same types.
 
     A table that passes the size check is broadcast. Beyond that both sides are shuffled, with
-    the rows of the most frequent keys dealt over all tasks and only those keys' table rows
-    copied to each. The choice affects speed alone, so an iterative job can make it once.
+    the rows of hot keys dealt over all tasks and only those keys' table rows copied to each.
+    The choice affects speed alone, so an iterative job can make it once.
     """
 
     on: tuple[str, ...]
@@ -40,16 +42,7 @@ class Lookup:
     def choose(cls, rows: DataFrame, table: DataFrame, on: Sequence[str]) -> Lookup:
         if fits_broadcast(table):
             return cls(tuple(on), broadcast=True)
-        # Outside the n most frequent keys none can hold more than an nth of the rows.
-        most_frequent = (
-            rows.select(F.xxhash64(*on).alias("key_hash"))
-            .sample(_SAMPLE_FRACTION, seed=0)
-            .groupBy("key_hash")
-            .count()
-            .orderBy(F.desc("count"))
-            .take(min(shuffle_partitions(rows.sparkSession), _MAX_HOT_KEYS))
-        )
-        return cls(tuple(on), False, tuple(row.key_hash for row in most_frequent))
+        return cls(tuple(on), broadcast=False, hot_hashes=_hot_hashes(rows, on))
 
     def join(
         self, rows: DataFrame, table: DataFrame, how: str = "left", null_safe: bool = False
@@ -90,3 +83,17 @@ def lookup(
 ) -> DataFrame:
     """Join ``rows`` to a ``table`` with one row per key, as :class:`Lookup` describes."""
     return Lookup.choose(rows, table, on).join(rows, table, how, null_safe)
+
+
+def _hot_hashes(rows: DataFrame, on: Sequence[str]) -> tuple[int, ...]:
+    """The hashes of the keys that, going by a sample, would fill a quarter of an average task."""
+    counts = dict(
+        rows.select(F.xxhash64(*on).alias("key_hash"))
+        .sample(_SAMPLE_FRACTION, seed=0)
+        .rollup("key_hash")
+        .count()
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_KEYS + 1)
+    )
+    per_task = counts.pop(None, 0) / shuffle_partitions(rows.sparkSession)
+    return tuple(key for key, seen in counts.items() if seen >= max(per_task / 4, _MIN_SIGHTINGS))

@@ -25,19 +25,20 @@ from lotledger.sources.tables import retry_on_conflict
 KEY_MAP = schema_of(dimension=TEXT, removed_key=BIGINT, surviving_key=BIGINT)
 
 
-def refresh_gold(warehouse: Warehouse, incremental: str = FULL) -> None:
+def refresh_gold(warehouse: Warehouse, incremental: str = FULL) -> list[str] | None:
     """Bring the four dimensions and then the fact into line with silver.
 
     The flag '0' reads all of silver and rebuilds the fact. '1' adds only silver's new batches,
-    unless silver was rebuilt or restated in the meantime.
+    unless silver was rebuilt or restated in the meantime. Returns the batches that were added, or
+    None after a rebuild.
     """
     unseen = unseen_batches(warehouse, warehouse.fact, incremental)
     if unseen is None:
         retry_on_conflict(partial(_refresh_in_full, warehouse))
-        return
-    for batch in unseen:
+    for batch in unseen or ():
         add_to_gold(warehouse, batch, warehouse.silver.read([batch]))
     warehouse.fact.register()
+    return unseen
 
 
 def add_to_gold(warehouse: Warehouse, batch: str, silver: DataFrame) -> bool:

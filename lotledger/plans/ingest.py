@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from lotledger.errors import TotalsMismatch
 from lotledger.functions.sales import sum_or_zero
+from lotledger.operators.lookup import lookup
 from lotledger.operators.sales_lines import (
     ACCEPTED,
     file_layouts,
@@ -19,8 +20,9 @@ from lotledger.operators.sales_lines import (
 )
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import together, union_all
-from lotledger.schemas import BIGINT, INGESTED_SALES, TEXT, schema_of
+from lotledger.schemas import BIGINT, INGESTED_SALES, SALES, TEXT, schema_of
 from lotledger.scratch import materialize, persisted, scratch_scope
+from lotledger.sources.database import Database
 from lotledger.sources.filesystem import FileSystem
 from lotledger.sources.landing import Landing
 from lotledger.sources.tables import Table, Version
@@ -44,7 +46,8 @@ class Ingestion:
     Files are first claimed for a batch. The batch's rows and rejected lines are then appended,
     and last its files are entered in the ledger. A restart, or a second run at the same time,
     finds the open claim and finishes it with the same files under the same name, so nothing is
-    appended twice.
+    appended twice. A backlog is taken in batches of bounded size, which bounds what is cached and
+    what a failure can cost.
     """
 
     def __init__(
@@ -53,6 +56,7 @@ class Ingestion:
         path: str,
         table: str = SOURCE_TABLE,
         files_per_batch: int = 10_000,
+        bytes_per_batch: int = 1 << 40,
     ):
         self.spark = warehouse.spark
         self.landing = Landing(self.spark, path)
@@ -60,6 +64,7 @@ class Ingestion:
         self.quarantine = warehouse.table("quarantine", f"{table}_lines", REJECTED_LINES)
         self.ledger = warehouse.table("control", f"{table}_files", LEDGER)
         self.files_per_batch = files_per_batch
+        self.bytes_per_batch = bytes_per_batch
         self._claims = f"{warehouse.root}/control/{table}_claims"
         self._storage = FileSystem(self.spark, self._claims)
 
@@ -68,15 +73,14 @@ class Ingestion:
         files = self.landing.list_files() if files is None else files
         while True:
             ledger = self.ledger.version()
-            waiting = files.join(ledger.read(), "file_name", "anti").select("path").distinct()
-            wanted = [path for (path,) in waiting.orderBy("path").take(self.files_per_batch)]
+            wanted, is_full = self._next_batch(files.join(ledger.read(), "file_name", "anti"))
             claim = self._claim(ledger, wanted)
             if claim is None:
                 return
             with scratch_scope(self.spark):
                 self.record(claim, self.write(claim))
             if claim.paths == wanted:
-                if len(wanted) < self.files_per_batch:
+                if not is_full:
                     return
                 files = files.where(F.col("path") > wanted[-1])
 
@@ -104,6 +108,17 @@ class Ingestion:
         """Each recorded file's data lines against its rows in the source and the quarantine."""
         return _account(self.ledger.read(), self.source.read(), self.quarantine.read())
 
+    def _next_batch(self, waiting: DataFrame) -> tuple[list[str], bool]:
+        """The first of the waiting paths, and whether they reach a limit of the batch."""
+        lengths = waiting.groupBy("path").sum("length").orderBy("path")
+        paths, room = [], self.bytes_per_batch
+        for path, length in lengths.take(self.files_per_batch):
+            paths.append(path)
+            room -= length
+            if room <= 0:
+                return paths, True
+        return paths, len(paths) == self.files_per_batch
+
     def _claim(self, ledger: Version, wanted: list[str]) -> Claim | None:
         """The open claim if there is one, else a new one for the ``wanted`` paths, if any."""
         batch = f"files-{len(ledger.applied) + 1:09d}"
@@ -132,12 +147,33 @@ def ingest_files(warehouse: Warehouse, path: str, table: str = SOURCE_TABLE) ->
     return ingestion.source
 
 
+def send_to_database(warehouse: Warehouse, database: Database, table: str = SOURCE_TABLE) -> None:
+    """Append the ingested sales to the database table of the same name, each file exactly once.
+
+    Tasks commit one by one, so they fill a staging table. One transaction then moves the rows on
+    and lists their files in ``<table>_files``. Only one such run may be active at a time.
+    """
+    sent_table = f"{table}_files"
+    ingested = source_table(warehouse, table).read()
+    database.create(table, SALES)
+    database.create(sent_table, schema_of(file_name=TEXT))
+    with scratch_scope(warehouse.spark):
+        unsent = lookup(ingested, materialize(database.read(sent_table)), ["file_name"], "anti")
+        columns = ", ".join(SALES.names)
+        with database.staged(unsent) as staging:
+            database.execute(
+                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+                f"INSERT INTO {sent_table} (file_name) SELECT DISTINCT file_name FROM {staging}",
+            )
+
+
 def quarantine_rejected_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
     """List what ingestion would refuse among (file_name, line_no, line_text) rows."""
     placed = lines.selectExpr("file_name AS part", "0 AS split", "line_no AS serial", "line_text")
     layouts = materialize(file_layouts(placed, F.col("part")))
     headers = layouts.select("file_name", F.col("header_serial").alias("line_no"))
-    faulty = judge_lines(placed, layouts).where(is_rejected()).withColumn("line_no", F.col("serial"))
+    judged = judge_lines(placed, layouts).withColumnRenamed("serial", "line_no")
+    faulty = judged.where(is_rejected())
     table = warehouse.table("quarantine", "rejected_lines")
     table.publish(_as_rejected_lines(faulty).join(headers, ["file_name", "line_no"], "anti"))
     return table

@@ -18,7 +18,7 @@ def run_warehouse(warehouse: Warehouse, source: DataFrame | str, incremental: st
 
     The stages run in order and the first failure ends the run. Every stage can be repeated, so
     the remedy for a failed run is to start it again. With the flag '1' gold takes only the new
-    sales; with '0' the fact is rebuilt.
+    sales, and only those are checked; with '0' the fact is rebuilt and everything is checked.
     """
     warehouse.create_databases()
     if isinstance(source, str):
@@ -26,20 +26,21 @@ def run_warehouse(warehouse: Warehouse, source: DataFrame | str, incremental: st
     load_bronze(source, warehouse.bronze, warehouse.mark, warehouse.bad_dates)
     if warehouse.bronze.exists():
         update_silver(warehouse.bronze, warehouse.silver)
-        refresh_gold(warehouse, incremental)
-    check_layers(warehouse)
+        added = refresh_gold(warehouse, incremental)
+        check_layers(warehouse, added)
 
 
-def check_layers(warehouse: Warehouse) -> None:
+def check_layers(warehouse: Warehouse, batches: list[str] | None = None) -> None:
     """Raise unless bronze, silver and the fact agree in row count and revenue.
 
-    Restated periods differ from bronze on purpose, so there silver stands in for it.
+    ``batches`` confines the check to some that were appended to all three. Restated periods
+    differ from bronze on purpose, so there silver stands in for it.
     """
-    silver = warehouse.silver.read()
+    silver = warehouse.silver.read(batches)
     restated = is_restated(warehouse.silver)
-    bronze = warehouse.bronze.read().where(~restated).select("revenue")
+    bronze = warehouse.bronze.read(batches).where(~restated).select("revenue")
     require_same_totals(
         bronze=bronze.union(silver.where(restated).select("revenue")),
         silver=silver,
-        fact=warehouse.fact.read(),
+        fact=warehouse.fact.version().folder.read(batches),
     )

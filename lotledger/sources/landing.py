@@ -42,7 +42,7 @@ class Landing:
         self._depth = folder.rstrip("/").count("/") + 1
 
     def list_files(self) -> DataFrame:
-        """The file_name and path of every file, once per part. No contents are read."""
+        """The file_name, path and length of every file, part by part. No contents are read."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
         return self._named(reader.load(literal_path(self.path)))
 
@@ -75,8 +75,9 @@ class Landing:
     def _named(self, listing: DataFrame) -> DataFrame:
         part = "_metadata.file_path"
         in_folder = self._relative_path(part).rlike(_FOLDER_OF_PARTS)
-        path = F.when(in_folder, F.regexp_replace("path", r"/[^/]*\z", "")).otherwise(F.col("path"))
-        return listing.select(self.file_name(part).alias("file_name"), path.alias("path"))
+        folder = F.regexp_replace("path", r"/[^/]*\z", "")
+        path = F.when(in_folder, folder).otherwise(F.col("path")).alias("path")
+        return listing.select(self.file_name(part).alias("file_name"), path, "length")
 
     def _relative_path(self, part: str) -> Column:
         above = f"{_SCHEME_AND_HOST}(?:[^/]*/){{{self._depth}}}"

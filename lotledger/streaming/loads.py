@@ -21,8 +21,13 @@ from lotledger.session import session_settings
 from lotledger.sources.tables import Table
 from lotledger.streaming.runner import STREAMED, start_batches, watch_folder
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    # Counting the rows of the state costs a read for every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def stream_files(
@@ -110,8 +115,8 @@ def stream_distinct(
             # A replayed batch must still be computed, or its state would not be saved.
             rows.write.format("noop").mode("append").save()
 
-    store = warehouse.spark.conf.get(_STATE_STORE, _ON_DISK)
-    with session_settings(warehouse.spark, {_STATE_STORE: store}):
+    store = {name: warehouse.spark.conf.get(name, value) for name, value in _STATE_ON_DISK.items()}
+    with session_settings(warehouse.spark, store):
         return start_batches(first_seen, append, warehouse.checkpoint("distinct_sales"), every)
 
 

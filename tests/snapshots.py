@@ -94,8 +94,8 @@ def _stored_members(draw: random.Random, dimension: Dimension) -> list[tuple]:
     ids = list(dict.fromkeys(_USUAL[dimension.id] + _ODD[dimension.id]))
     stored = draw.sample(ids, len(ids) - 5) + draw.sample(ids, 4) + [None, None, "gone"]
     keys = draw.sample([*range(1, 60), *range(2**33, 2**33 + 20)], len(stored))
-    rows = [(key, member, draw.choice(["Aro", "Oak Yard", None])) for key, member in zip(keys, stored)]
-    return [row[: len(dimension.schema)] for row in rows]
+    attributes = draw.choices(["Aro", "Oak Yard", None], k=len(stored))
+    return [row[: len(dimension.schema)] for row in zip(keys, stored, attributes)]
 
 
 def _stored_fact(draw: random.Random, row: dict, dimensions: dict[Dimension, list[tuple]]) -> tuple:
@@ -115,7 +115,8 @@ def _files(draw: random.Random) -> list[tuple]:
         return ",".join(_quoted(t) if always_quoted or set(t) & set(',"') else t for t in texts)
 
     backwards = ",".join(map(_quoted, reversed(HEADER.split(","))))
-    usual = [f"{HEADER},Product_Name\r"] + [line([*SALES.names, "product"]) + "\r" for _ in range(90)]
+    usual = [f"{HEADER},Product_Name\r"]
+    usual += [line([*SALES.names, "product"]) + "\r" for _ in range(90)]
     files = {
         "usual.csv": usual,
         "usual (again) 100%+[1].csv": usual,

@@ -80,8 +80,8 @@ def test_dominant_members_are_all_found_and_counted_closely(spark, folder):
 
 
 def test_a_member_exactly_on_the_threshold_is_found_among_many_rare_ones(spark):
-    place = F.col("id") % 1000
-    member = F.when(place < 10, "on").when(place < 17, "below").otherwise(F.col("id").cast("string"))
+    place, rare = F.col("id") % 1000, F.col("id").cast("string")
+    member = F.when(place < 10, "on").when(place < 17, "below").otherwise(rare)
     rows = spark.range(300_000).select(*(member.alias(each.id) for each in DIMENSIONS))
     assert bag(dominant_members(rows), "member_id") == {"on": 4}
 
@@ -161,7 +161,8 @@ def test_a_forecast_follows_trend_and_season_and_never_looks_ahead(spark):
 
 def test_segments_are_tight_and_hold_their_nearest_dealers(spark):
     folder = snapshot_folder("sf0.01")
-    dealers = estimates.dealer_segments(spark, folder).toPandas().set_index("dealer_id").sort_index()
+    segmented = estimates.dealer_segments(spark, folder)
+    dealers = segmented.toPandas().set_index("dealer_id").sort_index()
     priced = source_of(folder).dropna(subset="price").groupby("dealer_id")
     exact = priced.agg(
         log_rows=("price", lambda prices: np.log(len(prices))),

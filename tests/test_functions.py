@@ -55,8 +55,8 @@ def test_a_number_is_signed_ascii_digits_in_range(spark, kind, limit):
     good = {"0": 0, "+7": 7, "-007": -7, "0" * 30 + "1": 1, str(-limit): -limit}
     bad = [str(limit), "1.0", "1.", "1e3", " 7", "7 ", "7\t", "7L", "+", "--1", "٣", "", None]
     expected = good | dict.fromkeys(bad)
-    texts = [(text,) for text in expected]
-    assert evaluate(spark, whole_number(F.col("t"), kind), "t string", texts) == [*expected.values()]
+    numbers = evaluate(spark, whole_number(F.col("t"), kind), "t string", [(t,) for t in expected])
+    assert numbers == [*expected.values()]
 
 
 def test_only_dt_and_five_ascii_digits_is_well_formed(spark):

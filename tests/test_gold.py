@@ -32,7 +32,7 @@ def upsert(warehouse, dimension, *rows):
 
 
 def store(warehouse, dealers=((1, "D1", "Ash"),), fact=()):
-    """Start gold with key 1 for the usual branch, model and day, and (revenue, dealer key) facts."""
+    """Start gold with the usual branch, model and day as key 1. A fact is (revenue, dealer key)."""
     members = {
         BRANCH: [(1, "B1", "North")],
         DEALER: dealers,
@@ -85,14 +85,15 @@ def test_calendar_columns_survive_later_merges(spark, warehouse):
     upsert(warehouse, DATE, on_day(1))
     publish_calendar(warehouse, sales(spark, on_day(1)))
     upsert(warehouse, DATE, on_day(2))
-    assert bag(warehouse.dimension(DATE).read(), DATE.key, "iso_weekday") == {(1, 5): 1, (2, None): 1}
-    table = publish_calendar(warehouse, sales(spark, on_day(1), on_day(2, sale_day=2)))
+    table = warehouse.dimension(DATE)
+    assert bag(table.read(), DATE.key, "iso_weekday") == {(1, 5): 1, (2, None): 1}
+    publish_calendar(warehouse, sales(spark, on_day(1), on_day(2, sale_day=2)))
     assert bag(table.read(), DATE.key, "iso_weekday") == {(1, 5): 1, (2, 6): 1}
 
 
 @pytest.fixture
 def incoming(spark, warehouse):
-    """Sales for a fact where D1 is matched once, D2 twice, D3 never, D4 is new and one is unkeyed."""
+    """Sales that match the stored D1 and null key once, D2 twice and D3 never. D4 is new."""
     dealers = [(key, f"D{key}", None) for key in (1, 2, 3, 4)]
     store(warehouse, dealers, fact=[(1, 1), (1, 1), (2, 2), (3, 3), (9, None)])
     amounts = [("D1", 10), ("D2", 20), ("D2", 21), ("D4", 40), ("D4", 40), ("unknown", 90)]
@@ -185,4 +186,5 @@ def test_a_repair_repoints_facts_first_and_never_frees_a_key(spark, warehouse):
     assert bag(warehouse.fact.read(), DEALER.key) == {1: 2, 3: 1, 5: 1}
 
     assert bag(repair_duplicate_members(warehouse), "keys_changed") == {0: 4}
-    assert upsert(warehouse, DEALER, sale(dealer_id="D2")) == {*dealers[:3], (8, "D2", "Ash Motors")}
+    after = upsert(warehouse, DEALER, sale(dealer_id="D2"))
+    assert after == {*dealers[:3], (8, "D2", "Ash Motors")}

@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import gzip
-from functools import partial
 from pathlib import Path
 
 import pytest
 
-from lotledger.plans.ingest import Ingestion, ingest_files
+from lotledger.errors import TotalsMismatch
+from lotledger.plans.ingest import Ingestion, ingest_files, send_to_database, source_table
 from lotledger.queries.stops import Stopped, StoppingIngestion
 from lotledger.runtime import together
-from tests.support import HEADER, bag, reopened, sales_file, sales_line
+from lotledger.schemas import INGESTED_SALES, SALES
+from lotledger.sources.database import Database, embedded_database
+from tests.support import HEADER, bag, frame, reopened, sale, sales_file, sales_line
 
 
 @pytest.fixture
@@ -23,7 +25,7 @@ def landing(tmp_path) -> Path:
 def test_one_file_is_loaded_by_header_name_into_the_named_table(spark, warehouse, landing):
     header = ",".join(["Product_Name", *reversed(HEADER.split(","))])
     line = 'Roadster,"Ash, \\"Old\\" Motors", North ,2021,2,3,DT00034,,-70,Aro-M1,"",B1'
-    (landing / "one.csv").write_bytes(f"﻿{header}\r\n{line}\r\n".encode())
+    (landing / "one.csv").write_bytes(f"{header}\r\n{line}\r\n".encode("utf-8-sig"))
     sales_file(landing / "other.csv", 1)
 
     ingest_files(warehouse, str(landing / "one.csv"), "march")
@@ -32,7 +34,7 @@ def test_one_file_is_loaded_by_header_name_into_the_named_table(spark, warehouse
     assert bag(spark.table(f"{warehouse.prefix}source.march")) == {expected: 1}
 
 
-def test_rejected_lines_keep_their_place_in_a_file_that_many_tasks_read(cluster, warehouse, landing):
+def test_rejected_lines_keep_their_place_when_many_tasks_read_a_file(cluster, warehouse, landing):
     lines = [HEADER] + [sales_line(revenue) for revenue in range(2, 601)]
     faults = {
         2: ("quoting", '"open'),
@@ -65,12 +67,14 @@ def test_a_file_is_known_by_its_name_and_loaded_once(warehouse, landing):
     assert bag(source, "file_name", "revenue") == {("a.csv", 1): 2, ("east/a [1] 50%+.csv", 1): 2}
 
 
-def test_compressed_and_empty_files_end_well_in_small_batches(warehouse, landing):
+@pytest.mark.parametrize("limit", ["files_per_batch", "bytes_per_batch"])
+def test_compressed_and_empty_files_end_well_in_small_batches(warehouse, landing, limit):
     (landing / "a.csv.gz").write_bytes(gzip.compress(b""))
     (landing / "b.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{sales_line(5)}\n".encode()))
     (landing / "c.csv").touch()
-    ingestion = Ingestion(warehouse, str(landing), files_per_batch=1)
+    ingestion = Ingestion(warehouse, str(landing), **{limit: 1})
     ingestion.run()
+    assert len(ingestion.ledger.version().applied) == 2
     assert bag(ingestion.source.read(), "file_name", "revenue") == {("b.csv.gz", 5): 1}
 
 
@@ -90,5 +94,25 @@ def test_two_runs_at_once_load_each_file_once(spark, warehouse, landing):
     for revenue in range(3):
         sales_file(landing / f"{revenue}.csv", revenue)
     runs = [Ingestion(reopened(warehouse), str(landing), files_per_batch=n) for n in (2, 5)]
-    together(spark, *(partial(Ingestion.run, run) for run in runs))
+    together(spark, *(run.run for run in runs))
     assert bag(runs[0].source.read(), "revenue") == {0: 1, 1: 1, 2: 1}
+
+
+def test_each_file_reaches_a_database_once_even_if_a_task_inserts_twice(spark, warehouse):
+    class Repeating(Database):
+        def insert(self, rows, table):
+            super().insert(rows.union(rows), table)
+
+    def ingested(file_name: str, *rows: dict) -> None:
+        named = [row | {"file_name": file_name} for row in rows]
+        source_table(warehouse, "sales").append(file_name, frame(spark, named, INGESTED_SALES))
+
+    with embedded_database(spark) as database:
+        ingested("a.csv", sale(), sale())
+        send_to_database(warehouse, database, "sales")
+        ingested("b.csv", sale(dealername=None, revenue=None))
+        with pytest.raises(TotalsMismatch):
+            send_to_database(warehouse, Repeating(spark, database.url), "sales")
+        send_to_database(warehouse, database, "sales")
+        expected = bag(source_table(warehouse, "sales").read(), *SALES.names)
+        assert bag(database.read("sales")) == expected

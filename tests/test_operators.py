@@ -46,6 +46,11 @@ def test_a_key_on_half_of_the_rows_is_spread_over_the_tasks(cluster):
     assert max(rows_per_task(lookup(rows, table, ["key"]))) < 22_000
 
 
+def test_evenly_spread_keys_are_not_salted(cluster):
+    rows = cluster.range(100_000).selectExpr("id % 100 AS id")
+    assert Lookup.choose(rows, cluster.range(100), ["id"]) == Lookup(("id",), broadcast=False)
+
+
 def test_a_table_is_broadcast_only_within_the_threshold(spark):
     rows, table = spark.range(10), materialize(spark.range(10_000))
     assert Lookup.choose(rows, table, ["id"]).broadcast
@@ -65,7 +70,8 @@ def test_running_totals_cross_the_blocks_in_byte_order(cluster):
 
 def test_a_running_total_starts_anew_in_each_group(cluster):
     rows = [(group, n) for group, size in enumerate([1, 400, 3]) for n in range(1, size + 1)]
-    summed = running_total_per_group(frame(cluster, rows, "g int, n long"), ["g"], ["n"], "n", "sum")
+    table = frame(cluster, rows, "g int, n long")
+    summed = running_total_per_group(table, ["g"], ["n"], "n", "sum")
     assert bag(summed, "g", "n", "sum") == Counter((g, n, n * (n + 1) // 2) for g, n in rows)
 
 
@@ -92,8 +98,9 @@ def test_components_of_a_chain_a_hub_and_random_links(spark):
         touching = {component for component in expected if component & link}
         expected = expected - touching | {link.union(*touching)}
 
+    labels = connected_components(frame(spark, links, "node int, neighbour int"))
     found = defaultdict(set)
-    for node, label in connected_components(frame(spark, links, "node int, neighbour int")).collect():
+    for node, label in labels.collect():
         found[label].add(node)
     assert set(map(frozenset, found.values())) == expected
 

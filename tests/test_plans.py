@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lotledger.operators.enrichment import to_silver
 from lotledger.operators.members import current_members
@@ -12,7 +13,7 @@ from lotledger.operators.sales_lines import file_layouts, is_rejected, judge_lin
 from lotledger.operators.star import key_sales
 from lotledger.queries.snapshot import Snapshot
 from lotledger.reports import branches, dealers, market
-from lotledger.schemas import DEALER
+from lotledger.schemas import DEALER, IDS
 from lotledger.scratch import materialize
 from lotledger.session import session_settings
 from lotledger.sources.landing import Landing
@@ -54,8 +55,10 @@ def test_small_dimensions_are_broadcast_to_the_sales(snapshot, plan_of):
     assert plan.count("BroadcastHashJoin") == plan.count("Join") == 4
 
 
-def test_large_dimensions_are_joined_with_a_salt(cluster, snapshot, plan_of):
-    plan = plan_of(key_sales(to_silver(snapshot.bronze()), snapshot.dimensions()), "simple")
+def test_large_dimensions_are_joined_with_a_salt_where_a_key_is_hot(cluster, snapshot, plan_of):
+    bronze = snapshot.bronze()
+    skewed = bronze.union(bronze.withColumns(dict.fromkeys(IDS, F.lit("hot"))))
+    plan = plan_of(key_sales(to_silver(skewed), snapshot.dimensions()), "simple")
     assert len(re.findall("Join .*_salt", plan)) == 4
     assert len(re.findall("Exchange .*_salt", plan)) == 8
     assert "Broadcast" not in plan

@@ -34,7 +34,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
 
 @pytest.fixture(scope="module")
 def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
-    """The results that the selected tests need. Small queries mostly wait, so several run at once."""
+    """What the selected tests need. Small queries mostly wait, so several are run at once."""
 
     def run(name: str, snapshot: str) -> pa.Table:
         return QUERIES[name](spark, folders[snapshot]).toArrow()

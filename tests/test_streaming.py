@@ -93,7 +93,8 @@ def test_lateness_goes_by_deliveries_and_not_by_batches(warehouse):
 
 
 def test_a_late_sale_unites_two_selling_runs(warehouse):
-    play(warehouse, summaries.stream_selling_runs, [on_day(1), on_day(61), on_day(92)], [on_day(31)])
+    apart = [on_day(1), on_day(61), on_day(92)]
+    play(warehouse, summaries.stream_selling_runs, apart, [on_day(31)])
     assert sorted(summaries.selling_runs_table(warehouse).read().collect()) == [
         ("B1", "DT00001", "DT00061", 3, 3000),
         ("B1", "DT00092", "DT00092", 1, 1000),
