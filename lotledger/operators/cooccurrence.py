@@ -1,7 +1,7 @@
 """How many groups each two items share, as a block matrix product.
 
 With A the 0/1 matrix of groups by items, the counts are the entries of AᵀA. Tasks multiply a
-few thousand groups at a time and Spark adds up the results, so the pairs within a group are
+few thousand groups at a time and Spark adds up their totals, so the pairs within a group are
 never listed. Items are cut into tiles, which bounds every array and spreads a group that holds
 very many items over many tasks.
 """
@@ -9,6 +9,8 @@ very many items over many tasks.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
@@ -77,20 +79,26 @@ def _multiplier(tile_size: int):
         matrix[np.repeat(np.arange(len(slots)), slots.map(len)), columns] = 1
         return matrix, used.astype(np.int64)
 
-    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[tuple[tuple, pd.DataFrame]]:
         for batch in batches:
-            for (tile_a, tile_b), strips in batch.groupby(["tile_a", "tile_b"]):
+            for tiles, strips in batch.groupby(["tile_a", "tile_b"]):
                 for start in range(0, len(strips), step):
-                    left, slots_a = indicator(strips.slots_a.iloc[start : start + step])
-                    right, slots_b = indicator(strips.slots_b.iloc[start : start + step])
-                    counts = (left.T @ right).astype(np.int64)
-                    a, b = np.nonzero(np.triu(counts, 1) if tile_a == tile_b else counts)
-                    yield pd.DataFrame(
-                        {
-                            "index_a": tile_a * tile_size + slots_a[a],
-                            "index_b": tile_b * tile_size + slots_b[b],
-                            "groups_both": counts[a, b],
-                        }
-                    )
+                    yield tiles, strips.iloc[start : start + step]
+
+    def multiply(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for (tile_a, tile_b), run in groupby(pieces(batches), key=itemgetter(0)):
+            counts = np.zeros((tile_size, tile_size), np.int64)
+            for _, strips in run:
+                left, slots_a = indicator(strips.slots_a)
+                right, slots_b = indicator(strips.slots_b)
+                counts[np.ix_(slots_a, slots_b)] += (left.T @ right).astype(np.int64)
+            a, b = np.nonzero(np.triu(counts, 1) if tile_a == tile_b else counts)
+            yield pd.DataFrame(
+                {
+                    "index_a": tile_a * tile_size + a,
+                    "index_b": tile_b * tile_size + b,
+                    "groups_both": counts[a, b],
+                }
+            )
 
     return multiply

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.sales import published_measures
 from lotledger.operators.lookup import Lookup, lookup
+from lotledger.operators.members import smallest_keys
 from lotledger.runtime import union_all
 from lotledger.schemas import DATE, FACT, KEYS, MEASURES
 from lotledger.scratch import materialize
@@ -27,12 +28,13 @@ class MergedFacts(NamedTuple):
     ambiguous: DataFrame
 
 
-def within_reach(incoming: DataFrame) -> Column:
-    """Whether a stored fact is of one of the incoming days; no other can be matched. Never null.
+def within_reach(silver: DataFrame, dates: DataFrame) -> Column:
+    """Whether a stored fact is of a day in ``silver``; no other can be matched. Never null.
 
     If the days are too many to list, every fact is taken to be within reach.
     """
-    days = [key for (key,) in incoming.select(DATE.key).distinct().take(_MAX_LISTED_DAYS + 1)]
+    sold = silver.select(DATE.id).distinct().join(smallest_keys(dates, DATE), DATE.id, "left")
+    days = [key for (key,) in sold.select(DATE.key).take(_MAX_LISTED_DAYS + 1)]
     if len(days) > _MAX_LISTED_DAYS:
         return F.lit(True)
     keys = ", ".join(f"{key:d}" for key in days if key is not None)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from lotledger.errors import MergeRefused
 from lotledger.operators.fact_merge import merge_conflicts, merge_facts, merge_summed, within_reach
 from lotledger.operators.star import key_sales
 from lotledger.operators.totals import require_same_totals
 from lotledger.plans.warehouse import Warehouse
-from lotledger.schemas import FACT, DimensionRows
+from lotledger.schemas import DATE, FACT, DimensionRows
 from lotledger.scratch import materialize, persisted, scratch_scope
 from lotledger.sources.tables import Table, Version, retry_on_conflict
 
@@ -53,7 +53,7 @@ def merge_into_fact(warehouse: Warehouse, silver: DataFrame, batches: Iterable[s
     batches that the sales came from, so that no incremental refresh appends them again.
     """
     quarantine = warehouse.table("quarantine", "ambiguous_facts", FACT)
-    keyed = key_sales(silver, warehouse.read_dimensions())
+    keyed, reached = _incoming(warehouse, silver)
     with scratch_scope(warehouse.spark), persisted(keyed) as incoming:
 
         def merge(stored: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def merge_into_fact(warehouse: Warehouse, silver: DataFrame, batches: Iterable[s
             quarantine.publish(merged.ambiguous)
             return merged.rows
 
-        return _publish_merge(warehouse.fact, incoming, merge, batches)
+        return _publish_merge(warehouse.fact, reached, merge, batches)
 
 
 def merge_into_fact_strictly(
@@ -71,7 +71,7 @@ def merge_into_fact_strictly(
 
     Raises :class:`MergeRefused`, before anything is written, if several sales match one row.
     """
-    incoming = key_sales(silver, warehouse.read_dimensions())
+    incoming, reached = _incoming(warehouse, silver)
 
     def merge(stored: DataFrame) -> DataFrame:
         conflicts = materialize(merge_conflicts(stored, incoming))
@@ -79,27 +79,29 @@ def merge_into_fact_strictly(
             raise MergeRefused(conflicts)
         return merge_facts(stored, incoming, null_safe=False).rows
 
-    return _publish_merge(warehouse.fact, incoming, merge, batches)
+    return _publish_merge(warehouse.fact, reached, merge, batches)
 
 
 def merge_sums_into_fact(
     warehouse: Warehouse, silver: DataFrame, batches: Iterable[str] = ()
 ) -> Table:
     """Upsert one summed row per branch, dealer, model and day, which can never conflict."""
-    incoming = key_sales(silver, warehouse.read_dimensions())
+    incoming, reached = _incoming(warehouse, silver)
     merge = partial(merge_summed, incoming=incoming)
     with scratch_scope(warehouse.spark):
-        return _publish_merge(warehouse.fact, incoming, merge, batches)
+        return _publish_merge(warehouse.fact, reached, merge, batches)
+
+
+def _incoming(warehouse: Warehouse, silver: DataFrame) -> tuple[DataFrame, Column]:
+    """The sales as facts, and the condition on the stored facts that they can match."""
+    dimensions = warehouse.read_dimensions()
+    return key_sales(silver, dimensions), within_reach(silver, dimensions[DATE])
 
 
 def _publish_merge(
-    fact: Table,
-    incoming: DataFrame,
-    merge: Callable[[DataFrame], DataFrame],
-    batches: Iterable[str],
+    fact: Table, reached: Column, merge: Callable[[DataFrame], DataFrame], batches: Iterable[str]
 ) -> Table:
-    """Pass the stored facts of the incoming days through ``merge``; the rest is not shuffled."""
-    reached = within_reach(incoming)
+    """Pass the ``reached`` stored facts through ``merge``; the rest is not shuffled."""
 
     def attempt() -> None:
         version = fact.version()

@@ -101,7 +101,7 @@ class Ingestion:
 
     def record(self, claim: Claim, layouts: DataFrame) -> None:
         """Enter the files in the ledger, if what was written adds up to what was read."""
-        written = (_written(table, claim) for table in (self.source, self.quarantine))
+        written = (_written(table, claim, layouts) for table in (self.source, self.quarantine))
         self.ledger.append(claim.batch, _account(layouts, *written), _require_balance)
 
     def account(self) -> DataFrame:
@@ -187,8 +187,12 @@ def _as_rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.withColumnRenamed("verdict", "reason").select(*REJECTED_LINES.names)
 
 
-def _written(table: Table, claim: Claim) -> DataFrame:
-    return table.version().folder.read([claim.batch])
+def _written(table: Table, claim: Claim, files: DataFrame) -> DataFrame:
+    """A claim's rows in a table. Once that is compacted, they can only be told by their files."""
+    version = table.version()
+    if claim.batch in version.batches:
+        return version.folder.read([claim.batch])
+    return lookup(version.read(), files.select("file_name"), ["file_name"], "semi")
 
 
 def _account(files: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:

@@ -85,11 +85,7 @@ def restate_period(
 
 def is_restated(silver: BatchFolder) -> Column:
     """Whether a sale belongs to a part of silver that was restated from the source."""
-    restatements = [
-        silver.files.read_notes(silver.batch_path(batch))
-        for batch in silver.batches()
-        if batch.startswith(_RESTATED)
-    ]
+    restatements = [silver.notes(name) for name in silver.batches() if name.startswith(_RESTATED)]
     covered = (Period(**notes["period"]).covers(notes["mark"]) for notes in restatements)
     return reduce(operator.or_, covered, F.lit(False))
 

@@ -23,11 +23,9 @@ def units_by_year(sales: DataFrame) -> DataFrame:
     Takes bronze or silver. Units are added as whole numbers and published as a double.
     """
     total = F.sum(F.col("units_sold").cast("bigint")).cast("double")
-    return (
-        sales.groupBy("sale_year", "branchname")
-        .agg(total.alias("total_units_sold"))
-        .orderBy(F.asc_nulls_first("sale_year"), F.desc_nulls_last("total_units_sold"))
-    )
+    totals = sales.groupBy("sale_year", "branchname").agg(total.alias("total_units_sold"))
+    # The name breaks ties, which the sort could otherwise not divide between tasks.
+    return totals.orderBy("sale_year", F.desc("total_units_sold"), "branchname")
 
 
 def units_by_quarter(sales: DataFrame) -> DataFrame:

@@ -52,8 +52,9 @@ class BatchFolder:
         """The names of the batches that lie in the folder."""
         return self.files.names(self.path, BATCH_PREFIX)
 
-    def notes(self) -> dict[str, Any]:
-        return self.files.read_notes(self.path)
+    def notes(self, batch: str | None = None) -> dict[str, Any]:
+        """The small record that was stored with a batch, or with the folder as a whole."""
+        return self.files.read_notes(self.batch_path(batch) if batch else self.path)
 
     def applied(self) -> set[str]:
         """The batches whose rows are here, on their own or folded in by a rewrite."""
@@ -95,7 +96,7 @@ class BatchFolder:
         others = [name for name in stored.columns if name.lower() not in self.schema.names]
         conform(stored.drop(*others), self.schema)
 
-    def add(self, batch: str, rows: DataFrame, check: Check | None = None) -> bool:
+    def add(self, batch: str, rows: DataFrame, check: Check | None = None, **notes: Any) -> bool:
         """Add a batch and leave earlier files alone. False if it had been applied before.
 
         ``check`` sees the written rows before anybody else does, and raises to refuse them.
@@ -107,6 +108,8 @@ class BatchFolder:
             write_parquet(conform(rows, self.schema), staging, self.partition_columns())
             if check:
                 check(self.spark.read.schema(self.schema).parquet(staging))
+            if notes:
+                self.files.write_notes(staging, notes)
 
         return self.files.create_folder(self.batch_path(batch), fill)
 

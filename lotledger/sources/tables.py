@@ -78,7 +78,7 @@ class Table:
         number = self._newest() if number is None else number
         path = self._version_path(number)
         notes = self._files.read_notes(path)
-        schema = StructType.fromJson(notes["schema"]) if number else self.initial_schema
+        schema = StructType.fromJson(notes["schema"]) if notes else self.initial_schema
         folder = BatchFolder(self.spark, path, schema)
         return Version(number, folder, folder.batches(), notes)
 
@@ -108,9 +108,10 @@ class Table:
         """
         after = after or self.version()
         notes["folded"] = sorted(after.applied if applied is None else applied)
+        notes["replaced"] = after.batches
         published = self._write_version(after, _FIRST_BATCH, rows, check, notes)
-        for batch in sorted(set(after.folder.batches()) - set(after.batches)):
-            self.append(batch, after.folder.read([batch]))
+        self._carry_over(after)
+        self._carry_over(published)
         return published
 
     def append(self, batch: str, rows: DataFrame, check: Check | None = None) -> bool:
@@ -119,17 +120,8 @@ class Table:
         An append and a publish that overlap each look for the other when they are done, so at
         least one of them carries the batch into the new version.
         """
-        added = False
-        while batch not in (version := self.version()).applied:
-            if version.number:
-                added |= version.folder.add(batch, rows, check)
-            else:
-                with suppress(ConcurrentUpdate):
-                    self._write_version(version, batch, rows, check, {})
-                    added = True
-        self.register()
-        self.spark.catalog.refreshTable(self.name)
-        return added
+        self._carry_over(self.version())
+        return self._add(batch, rows, check)
 
     def fold_in(self, batch: str, merge: Callable[[DataFrame], DataFrame], **notes: Any) -> bool:
         """Publish ``merge(stored rows)`` once per batch. False if it had been applied before."""
@@ -152,6 +144,7 @@ class Table:
             if len(version.batches) > 1:
                 self.publish(version.read().hint("rebalance"), version)
 
+        self._carry_over(self.version())
         retry_on_conflict(attempt)
 
     def superseded(self) -> list[str]:
@@ -168,6 +161,30 @@ class Table:
                 self._point_at(self.version(newest).folder)
                 self._registered = newest
 
+    def _add(self, batch: str, rows: DataFrame, check: Check | None = None) -> bool:
+        added = False
+        while batch not in (version := self.version()).applied:
+            if version.number:
+                added |= version.folder.add(batch, rows, check)
+            else:
+                with suppress(ConcurrentUpdate):
+                    self._write_version(version, batch, rows, check, {})
+                    added = True
+        self.register()
+        self.spark.catalog.refreshTable(self.name)
+        return added
+
+    def _carry_over(self, version: Version) -> None:
+        """Add the batches that landed in the version before while this one was being written.
+
+        Its publisher does so at once. Every later writer looks again, in case that one died.
+        """
+        if version.number > 1:
+            before = self.version(version.number - 1)
+            missed = set(before.batches) - {*version.notes["replaced"], *version.applied}
+            for batch in sorted(missed):
+                self._add(batch, before.folder.read([batch]))
+
     def _write_version(
         self, after: Version, batch: str, rows: DataFrame, check: Check | None, notes: dict
     ) -> Version:

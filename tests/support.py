@@ -11,11 +11,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
+from pytest import approx
 
 from lotledger.plans.warehouse import Warehouse
 from lotledger.schemas import DELIVERED_SALES, SALES
@@ -168,5 +168,5 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if not actual[name].equals(expected[name]):
             wanted = expected[name].to_pylist()
             if pa.types.is_floating(actual[name].type):
-                wanted = pytest.approx(wanted, rel=1e-9, abs=1e-12)
+                wanted = [x if x is None else approx(x, rel=1e-9, abs=1e-12) for x in wanted]
             assert actual[name].to_pylist() == wanted, name

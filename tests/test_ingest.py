@@ -90,6 +90,20 @@ def test_a_restart_finishes_the_stopped_batch_although_new_files_arrived(warehou
     assert bag(restarted.account()) == {("a.csv", 1, 1, 0): 1, ("b.csv", 2, 1, 1): 1}
 
 
+def test_a_stopped_batch_is_finished_after_a_compaction(warehouse, landing):
+    sales_file(landing / "a.csv", 1, "bad")
+    ingest_files(warehouse, str(landing))
+    sales_file(landing / "b.csv", 2, 3)
+    with pytest.raises(Stopped):
+        StoppingIngestion(warehouse, str(landing)).run()
+    for table in warehouse.tables():
+        table.compact()
+
+    restarted = Ingestion(warehouse, str(landing))
+    restarted.run()
+    assert bag(restarted.ledger.read()) == {("a.csv", 2, 1, 1): 1, ("b.csv", 2, 2, 0): 1}
+
+
 def test_two_runs_at_once_load_each_file_once(spark, warehouse, landing):
     for revenue in range(3):
         sales_file(landing / f"{revenue}.csv", revenue)

@@ -14,9 +14,11 @@ from pyspark.errors import PySparkException
 from lotledger.errors import ConcurrentUpdate, TotalsMismatch, WarehouseError
 from lotledger.operators.totals import require_same_totals
 from lotledger.plans.warehouse import Warehouse
+from lotledger.queries.stops import Stopped
 from lotledger.runtime import together
 from lotledger.scratch import materialize, scratch_folder, scratch_scope
 from lotledger.sources.exports import read_export, write_export
+from lotledger.sources.folders import BatchFolder
 from lotledger.sources.tables import Table
 from tests.support import bag, data_files, failing, frame, reopened
 
@@ -85,6 +87,22 @@ def test_a_batch_that_lands_during_a_publish_is_carried_over(table, numbers):
     assert bag(table.read()) == {10: 1, 2: 1}
 
 
+def test_such_a_batch_survives_a_publisher_that_dies(warehouse, table, numbers, monkeypatch):
+    def die(*_):
+        raise Stopped
+
+    start = table.publish(numbers(1))
+    table.append("meanwhile", numbers(2))
+    monkeypatch.setattr(BatchFolder, "add", die)
+    with pytest.raises(Stopped):
+        table.publish(numbers(10), start)
+    monkeypatch.undo()
+
+    found = reopened(warehouse).table("gold", "numbers")
+    found.fold_in("later", lambda stored: stored.union(numbers(3)))
+    assert bag(found.read()) == {10: 1, 2: 1, 3: 1}
+
+
 def test_overlapping_writers_lose_and_double_nothing(spark, warehouse, table, numbers):
     def add(value: int) -> None:
         own = reopened(warehouse).table("gold", "numbers", table.initial_schema)
