@@ -222,8 +222,10 @@ def _check(args: Namespace) -> None:
 
 @_command("repair", *_LOCATION)
 def _repair(args: Namespace) -> None:
-    """Collapse ids that are stored under several keys, in the fact and the dimensions."""
-    gold.repair_duplicate_members(_warehouse(args))
+    """Collapse ids that are stored under several keys, and give orphaned keys a member."""
+    warehouse = _warehouse(args)
+    gold.repair_duplicate_members(warehouse)
+    gold.add_placeholder_members(warehouse)
 
 
 @_command("compact", *_LOCATION)

@@ -7,18 +7,20 @@ finishes the work.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.operators.members import duplicate_keys
+from lotledger.operators.multisets import compare_copies
 from lotledger.operators.star import key_sales, per_dimension, repoint_facts
 from lotledger.operators.totals import require_same_totals
 from lotledger.plans.dimensions import FULL, highest_key, unseen_batches, upsert_dimensions
 from lotledger.plans.facts import publish_fact
 from lotledger.plans.warehouse import Warehouse
-from lotledger.runtime import together
+from lotledger.runtime import together, union_all
 from lotledger.schemas import BIGINT, DIMENSIONS, TEXT, Dimension, DimensionRows, schema_of
 from lotledger.sources.tables import retry_on_conflict
 
@@ -67,11 +69,33 @@ def repair_duplicate_members(warehouse: Warehouse) -> DataFrame:
     key_maps = {each: merged_keys.where(F.col("dimension") == each.name) for each in DIMENSIONS}
 
     repaired = retry_on_conflict(partial(_repoint_fact, warehouse, key_maps))
-    removals = [partial(_remove_members, warehouse, *entry) for entry in key_maps.items()]
-    together(warehouse.spark, *(partial(retry_on_conflict, removal) for removal in removals))
+    _for_each_dimension(warehouse, lambda each: _remove_members(warehouse, each, key_maps[each]))
     return repaired
 
 
+def add_placeholder_members(warehouse: Warehouse) -> None:
+    """Give every key that facts use and its dimension lacks a member without id or attribute.
+
+    Dashboards that inner-join the star then no longer lose the sales of deleted members.
+    """
+    facts = warehouse.fact.version().read()
+
+    def add_to(dimension: Dimension) -> None:
+        table = warehouse.dimension(dimension)
+        version = table.version()
+        stored = version.read()
+        uses = compare_copies(facts.select(dimension.key).dropna(), stored.select(dimension.key))
+        orphans = uses.where("right_copies = 0").select(dimension.key)
+        table.publish(union_all(stored, orphans), version)
+
+    _for_each_dimension(warehouse, add_to)
+
+
+def _for_each_dimension(warehouse: Warehouse, publish: Callable[[Dimension], None]) -> None:
+    attempts = [partial(publish, dimension) for dimension in DIMENSIONS]
+    together(warehouse.spark, *(partial(retry_on_conflict, attempt) for attempt in attempts))
+
+
 def _refresh_in_full(warehouse: Warehouse) -> None:
     replaced = warehouse.fact.version()
     silver, batches = warehouse.silver.read_with_batches()

@@ -18,7 +18,7 @@ from lotledger.queries.shared_sql import (
 )
 from lotledger.queries.snapshot import Snapshot
 from lotledger.reports.deliveries import date_id_suggestions, lateness_profile
-from lotledger.reports.loads import column_profile, date_gaps, reconcile, window_status
+from lotledger.reports.loads import column_profile, corrections, date_gaps, reconcile, window_status
 from lotledger.reports.market import price_outliers
 from lotledger.reports.star import fact_drift, integrity_audit
 from lotledger.schemas import SALES
@@ -64,6 +64,24 @@ SOURCE_BRONZE_RECONCILIATION_SQL = f"""
     FROM tagged GROUP BY date_id"""
 
 
+def corrected_sales(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Amounts that were corrected at the source since their load, and so the months to restate."""
+    snapshot = Snapshot(spark, sf_dir)
+    return corrections(snapshot.source(), snapshot.bronze())
+
+
+_AMOUNTS_OF_SALES = """
+    SELECT struct_pack(branch_id, dealer_id, model_id, date_id, sale_year, sale_month) AS sale,
+        revenue, units_sold"""
+CORRECTED_SALES_SQL = f"""
+    WITH reported AS ({_AMOUNTS_OF_SALES} FROM source_car_data),
+    landed AS ({_AMOUNTS_OF_SALES} FROM bronze_rawdata)
+    SELECT unnest(sale), o.revenue AS old_revenue, n.revenue AS new_revenue,
+        o.units_sold AS old_units_sold, n.units_sold AS new_units_sold
+    FROM (FROM landed EXCEPT FROM reported) o JOIN (FROM reported EXCEPT FROM landed) n USING (sale)
+    QUALIFY count(*) OVER (PARTITION BY sale) = 1"""
+
+
 def bronze_date_gaps(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The runs of days missing from bronze, with what the source sold on them."""
     snapshot = Snapshot(spark, sf_dir)

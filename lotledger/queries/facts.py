@@ -13,16 +13,18 @@ from lotledger.plans.facts import (
     merge_sums_into_fact,
     rebuild_fact,
 )
-from lotledger.plans.gold import add_to_gold, repair_duplicate_members
+from lotledger.plans.gold import add_placeholder_members, add_to_gold, repair_duplicate_members
 from lotledger.queries.shared_sql import (
     KEY_COLUMNS,
     PRICE,
     STORED_STAR,
     WINDOW_ROWS,
+    for_each,
     members_of,
     silver_of,
 )
 from lotledger.queries.snapshot import Snapshot
+from lotledger.reports.star import refresh_audit
 from lotledger.runtime import no_rows
 from lotledger.schemas import BIGINT, DIMENSIONS, KEYS, schema_of
 from lotledger.sources.marks import pending_window
@@ -139,3 +141,21 @@ _CHANGES = " + ".join(f"coalesce(new_{key} <> f.{key}, false)::INT" for key in K
 DUPLICATE_MEMBER_REPAIR_SQL = f"""
     SELECT revenue, units_sold, revperunit, {_NEW_KEYS}, {_CHANGES} AS keys_changed
     FROM stored_factsales f {_SURVIVORS}"""
+
+
+def orphan_key_repair(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The state of each dimension after facts that pointed nowhere were given placeholders."""
+    snapshot = Snapshot(spark, sf_dir)
+    warehouse = snapshot.warehouse(dimensions=DIMENSIONS, fact=True)
+    add_placeholder_members(warehouse)
+    return refresh_audit(snapshot.dimensions(), warehouse.read_dimensions(), warehouse.fact.read())
+
+
+ORPHAN_KEY_REPAIR_SQL = for_each("""
+    SELECT <name> AS dimension, keys AS row_count, keys AS distinct_keys, * EXCLUDE (keys)
+    FROM (SELECT
+            (SELECT count(<key>) FROM
+                (SELECT <key> FROM <stored> UNION SELECT <key> FROM stored_factsales)) AS keys,
+            (SELECT count(*) FROM <stored>) AS kept_rows,
+            count(*) AS linked_facts, coalesce(sum(revenue), 0)::BIGINT AS linked_revenue
+        FROM stored_factsales WHERE <key> IS NOT NULL)""")

@@ -9,7 +9,7 @@ from lotledger.functions.dates import date_id_of, day_number, is_well_formed
 from lotledger.functions.sales import sum_or_zero
 from lotledger.operators.multisets import compare_copies
 from lotledger.runtime import union_all
-from lotledger.schemas import SALES, conform
+from lotledger.schemas import IDS, SALES, conform
 
 
 def window_status(source: DataFrame, mark: str | None) -> DataFrame:
@@ -48,6 +48,30 @@ def reconcile(source: DataFrame, bronze: DataFrame, mark: str | None) -> DataFra
     )
 
 
+def corrections(source: DataFrame, bronze: DataFrame) -> DataFrame:
+    """The sales whose amounts changed at the source after they landed, with old and new amounts.
+
+    Sales have no id. A correction is where, of all sales with the same four ids and month, one
+    pair of revenue and units is only in bronze and one only in the source.
+    """
+    sale, amounts = [*IDS, "sale_year", "sale_month"], ["revenue", "units_sold"]
+    sides = {"old": F.col("left_copies") == 0, "new": F.col("right_copies") == 0}
+    one_of_each = (F.count_if(sides["old"]) == 1) & (F.count_if(sides["new"]) == 1)
+    values = [
+        F.max(F.when(on_side, F.col(amount))).alias(f"{side}_{amount}")
+        for amount in amounts
+        for side, on_side in sides.items()
+    ]
+    return (
+        compare_copies(source.select(*sale, *amounts), bronze.select(*sale, *amounts))
+        .where(sides["old"] | sides["new"])
+        .groupBy(*sale)
+        .agg(*values, one_of_each.alias("is_correction"))
+        .where("is_correction")
+        .drop("is_correction")
+    )
+
+
 def date_gaps(bronze: DataFrame, source: DataFrame) -> DataFrame:
     """The runs of days missing from bronze. Source rows in a gap point to a lost load."""
     landed = bronze.select("date_id").distinct().withColumn("landed_day", day_number())

@@ -61,23 +61,27 @@ _ODD_LINES = [
 ]
 
 
-def write_odd_snapshot(folder: Path, seed: int = 0) -> str:
-    """A snapshot with few ids, so that keys collide often, and an odd value in most rows."""
+def write_odd_snapshot(folder: Path, seed: int = 0, hot_copies: int = 0) -> str:
+    """A snapshot with few ids, so that keys collide often, and an odd value in most rows.
+
+    ``hot_copies`` repeats two rows of the source, of bronze and of the fact that many times.
+    """
     draw = random.Random(seed)
     source = [_sale(draw) for _ in range(500)]
     source += draw.sample(source, 60)
     source += [row | {"revenue": 7, "load_no": 10} for row in draw.sample(source, 60)]
     bronze = draw.sample(source, 400) + draw.sample(source, 40) + [_sale(draw) for _ in range(20)]
+    bronze += [row | {"revenue": 8} for row in draw.sample(source, 40)]
     dimensions = {each: _stored_members(draw, each) for each in DIMENSIONS}
     facts = [_stored_fact(draw, row, dimensions) for row in draw.sample(bronze, 200)]
     return _write(
         folder,
-        source=source,
-        bronze=bronze,
+        source=source + source[:2] * hot_copies,
+        bronze=bronze + bronze[:2] * hot_copies,
         marks=[("DT00020",), (None,), ("DT00097",)],
         lines=_files(draw),
         dimensions=dimensions,
-        facts=facts + draw.sample(facts, 30),
+        facts=facts + draw.sample(facts, 30) + facts[:2] * hot_copies,
     )
 
 

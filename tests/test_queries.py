@@ -21,6 +21,16 @@ STATEMENTS = {
     if (statement := getattr(inspect.getmodule(query), f"{name.upper()}_SQL", None))
 }
 SNAPSHOTS = ["sample", "odd", "empty"]
+JOINING = [
+    "duplicate_member_repair",
+    "fact_drift_report",
+    "fact_merge_conflicts",
+    "fact_merge_summed",
+    "gold_fact_merge",
+    "gold_window_refresh",
+    "late_sales_backfill",
+    "unit_price_outliers",
+]
 
 
 @pytest.fixture(scope="module")
@@ -28,6 +38,7 @@ def folders(tmp_path_factory) -> dict[str, str]:
     return {
         "sample": snapshot_folder("sf0.001"),
         "odd": write_odd_snapshot(tmp_path_factory.mktemp("odd")),
+        "hot": write_odd_snapshot(tmp_path_factory.mktemp("hot"), seed=1, hot_copies=1500),
         "empty": write_empty_snapshot(tmp_path_factory.mktemp("empty")),
     }
 
@@ -35,9 +46,12 @@ def folders(tmp_path_factory) -> dict[str, str]:
 @pytest.fixture(scope="module")
 def results(spark, folders, request) -> Iterator[dict[tuple[str, str], Future]]:
     """What the selected tests need. Small queries mostly wait, so several are run at once."""
+    without_broadcast = spark.newSession()
+    without_broadcast.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
 
     def run(name: str, snapshot: str) -> pa.Table:
-        return QUERIES[name](spark, folders[snapshot]).toArrow()
+        session = without_broadcast if snapshot == "hot" else spark
+        return QUERIES[name](session, folders[snapshot]).toArrow()
 
     cases = [item.callspec.params for item in request.session.items if item.path == request.path]
     needed = dict.fromkeys((case["name"], case["snapshot"]) for case in cases)
@@ -53,6 +67,13 @@ def test_query_equals_its_statement(results, folders, name, snapshot):
     assert_same_table(results[name, snapshot].result(), expected)
 
 
+@pytest.mark.parametrize("snapshot", ["hot"])
+@pytest.mark.parametrize("name", JOINING)
+def test_hot_keys_without_broadcast_change_no_result(results, folders, name, snapshot):
+    expected = run_sql(folders[snapshot], STATEMENTS[name])
+    assert_same_table(results[name, snapshot].result(), expected)
+
+
 @pytest.mark.parametrize("snapshot", ["odd"])
 @pytest.mark.parametrize("name", QUERIES)
 def test_the_odd_snapshot_gives_every_query_something_to_find(results, name, snapshot):
