@@ -103,8 +103,8 @@ def is_rejected() -> Column:
 def number_lines(chosen: DataFrame, judged: DataFrame) -> DataFrame:
     """Give the ``chosen`` ones of the ``judged`` lines their line_no, from 1 in each file.
 
-    Lines are counted per split, so no file passes through one task. Serials must be consecutive
-    and, as they are only comparable within one scan, persisted.
+    Lines are counted per split, so no file passes through one task. Serials must be consecutive.
+    They are only comparable within one scan, so ``judged`` must be materialized.
     """
     split = ["file_name", "part_no", "split"]
     in_file = Window.partitionBy("file_name").orderBy("part_no", "split")

@@ -6,17 +6,27 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.errors import TotalsMismatch
+from lotledger.functions.sales import sum_or_zero
 from lotledger.runtime import union_all
 
+# Revenue is added up in four pieces of 16 bits. These sums cannot overflow on any real table, and
+# are many times faster than one wide decimal.
+_PIECES = {
+    0: "revenue & 65535",
+    16: "(revenue >> 16) & 65535",
+    32: "(revenue >> 32) & 65535",
+    48: "revenue >> 48",
+}
+
 
 def require_same_totals(**stages: DataFrame) -> None:
     """Raise unless all named stages have the same row count and revenue. Reads one column."""
-    revenue = F.col("revenue").cast("decimal(28, 0)")
-    amounts = union_all(
-        *(rows.select(F.lit(stage).alias("stage"), revenue) for stage, rows in stages.items())
-    )
-    measured = amounts.groupBy("stage").agg(F.count("*"), F.sum("revenue")).collect()
-    totals = dict.fromkeys(stages, (0, 0))
-    totals |= {stage: (count, int(amount or 0)) for stage, count, amount in measured}
+    sums = F.array(*(sum_or_zero(F.expr(piece)) for piece in _PIECES.values()))
+    figures = [F.count("*").alias("count"), sums.alias("pieces")]
+    per_stage = (rows.agg(F.lit(stage).alias("stage"), *figures) for stage, rows in stages.items())
+    totals = {
+        stage: (count, sum(piece << shift for shift, piece in zip(_PIECES, pieces, strict=True)))
+        for stage, count, pieces in union_all(*per_stage).collect()
+    }
     if len(set(totals.values())) > 1:
         raise TotalsMismatch(f"row count and revenue differ between stages: {totals}")

@@ -21,7 +21,7 @@ from lotledger.operators.sales_lines import (
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import together, union_all
 from lotledger.schemas import BIGINT, INGESTED_SALES, SALES, TEXT, schema_of
-from lotledger.scratch import materialize, persisted, scratch_scope
+from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.database import Database
 from lotledger.sources.filesystem import FileSystem
 from lotledger.sources.landing import Landing
@@ -46,8 +46,8 @@ class Ingestion:
     Files are first claimed for a batch. The batch's rows and rejected lines are then appended,
     and last its files are entered in the ledger. A restart, or a second run at the same time,
     finds the open claim and finishes it with the same files under the same name, so nothing is
-    appended twice. A backlog is taken in batches of bounded size, which bounds what is cached and
-    what a failure can cost.
+    appended twice. A backlog is taken in batches of bounded size, which bounds the scratch space
+    and what a failure can cost.
     """
 
     def __init__(
@@ -89,14 +89,14 @@ class Ingestion:
         landing = Landing(self.spark, claim.landing)
         lines = landing.read_lines(claim.paths)
         layouts = materialize(file_layouts(lines, landing.file_name()))
-        with persisted(_without_accepted_text(judge_lines(lines, layouts)), fill=True) as judged:
-            accepted = judged.where(F.col("verdict") == ACCEPTED).select(*INGESTED_SALES.names)
-
-            def quarantine() -> None:
-                faulty = number_lines(judged.where(is_rejected()), judged).where("line_no > 1")
-                self.quarantine.append(claim.batch, _as_rejected_lines(faulty))
-
-            together(self.spark, partial(self.source.append, claim.batch, accepted), quarantine)
+        judged = materialize(_without_accepted_text(judge_lines(lines, layouts)))
+        accepted = judged.where(F.col("verdict") == ACCEPTED).select(*INGESTED_SALES.names)
+        faulty = number_lines(judged.where(is_rejected()), judged).where("line_no > 1")
+        together(
+            self.spark,
+            partial(self.source.append, claim.batch, accepted),
+            partial(self.quarantine.append, claim.batch, _as_rejected_lines(faulty)),
+        )
         return layouts
 
     def record(self, claim: Claim, layouts: DataFrame) -> None:

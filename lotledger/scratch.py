@@ -49,15 +49,13 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 @contextmanager
-def persisted(rows: DataFrame, fill: bool = False) -> Iterator[DataFrame]:
+def persisted(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for a block that reads them more than once. Lost blocks are recomputed.
 
-    ``fill`` computes them at once, which readers that start together would otherwise each do.
+    This suits numbers and keeps the partitioning. For much text :func:`materialize` is faster.
     """
     rows.persist()
     try:
-        if fill:
-            rows.select().write.format("noop").mode("append").save()
         yield rows
     finally:
         rows.unpersist()

@@ -16,7 +16,7 @@ from lotledger.plans.ingest import SOURCE_TABLE, Ingestion
 from lotledger.plans.silver import append_to_silver
 from lotledger.plans.warehouse import Warehouse
 from lotledger.schemas import SALES, Dimension, conform
-from lotledger.scratch import persisted
+from lotledger.scratch import materialize, scratch_scope
 from lotledger.session import session_settings
 from lotledger.sources.tables import Table
 from lotledger.streaming.runner import STREAMED, start_batches, watch_folder
@@ -73,8 +73,9 @@ def stream_star(warehouse: Warehouse, sales: DataFrame, every: str | None = None
     """Grow the whole star: upsert each batch's members, then append its facts."""
 
     def add(batch: str, silver: DataFrame) -> None:
-        with persisted(silver, fill=True):
-            add_to_gold(warehouse, batch, silver)
+        # Every use of a stream's batch reads all its columns; uses of a copy read only their own.
+        with scratch_scope(warehouse.spark):
+            add_to_gold(warehouse, batch, materialize(silver))
 
     needed = to_silver(sales).drop("sale_day", "sale_month", "sale_year")
     return start_batches(needed, add, warehouse.checkpoint("star"), every)

@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from lotledger.errors import TotalsMismatch
 from lotledger.operators.components import connected_components
 from lotledger.operators.cooccurrence import shared_groups
 from lotledger.operators.lookup import Lookup, lookup
@@ -16,6 +17,7 @@ from lotledger.operators.medians import lower_medians
 from lotledger.operators.multisets import subtract_copies
 from lotledger.operators.near_matches import within_one_edit
 from lotledger.operators.ordering import running_total_per_group, running_totals
+from lotledger.operators.totals import require_same_totals
 from lotledger.scratch import materialize
 from lotledger.session import session_settings
 from tests.support import bag, frame, rows_per_task
@@ -145,3 +147,13 @@ def test_subtracting_copies_counts_nulls_and_many_repeats(cluster):
     right = Counter({"many": 1, None: 1, "fewer": 2, "other": 1})
     sides = (frame(cluster, [(x,) for x in side.elements()], "x string") for side in (left, right))
     assert bag(subtract_copies(*sides)) == left - right
+
+
+def test_control_totals_are_exact_beyond_64_bits(spark):
+    def stage(*amounts):
+        return frame(spark, [(amount,) for amount in amounts], "revenue long")
+
+    huge = [2**63 - 1] * 3
+    require_same_totals(one=stage(*huge, -70_000, 70_001, None), other=stage(*huge, 1, 0, 0))
+    with pytest.raises(TotalsMismatch, match=str(sum(huge) - 1)):
+        require_same_totals(one=stage(*huge, -1), other=stage(*huge, None))
