@@ -33,12 +33,16 @@ LEDGER = schema_of(file_name=TEXT, data_lines=BIGINT, rows_loaded=BIGINT, lines_
 
 
 class Claim(NamedTuple):
-    """A batch name and the files, found in ``landing``, that belong to it for good."""
+    """A delivery and the files, found in ``landing``, that belong to it for good."""
 
-    batch: str
+    load_no: int
     landing: str
     paths: list[str]
 
+    @property
+    def batch(self) -> str:
+        return f"files-{self.load_no:09d}"
+
 
 class Ingestion:
     """The ingestion of one file or folder into a source table.
@@ -90,7 +94,8 @@ class Ingestion:
         lines = landing.read_lines(claim.paths)
         layouts = materialize(file_layouts(lines, landing.file_name()))
         judged = materialize(_without_accepted_text(judge_lines(lines, layouts)))
-        accepted = judged.where(F.col("verdict") == ACCEPTED).select(*INGESTED_SALES.names)
+        delivered = judged.withColumn("load_no", F.lit(claim.load_no))
+        accepted = delivered.where(F.col("verdict") == ACCEPTED).select(*INGESTED_SALES.names)
         faulty = number_lines(judged.where(is_rejected()), judged).where("line_no > 1")
         together(
             self.spark,
@@ -121,14 +126,14 @@ class Ingestion:
 
     def _claim(self, ledger: Version, wanted: list[str]) -> Claim | None:
         """The open claim if there is one, else a new one for the ``wanted`` paths, if any."""
-        batch = f"files-{len(ledger.applied) + 1:09d}"
-        folder = f"{self._claims}/{batch}"
+        load_no = len(ledger.applied) + 1
+        folder = f"{self._claims}/{load_no:09d}"
         if not self._storage.exists(folder):
             if not wanted:
                 return None
             notes = {"landing": self.landing.path, "paths": wanted}
             self._storage.create_folder(folder, partial(self._storage.write_notes, notes=notes))
-        return Claim(batch, **self._storage.read_notes(folder))
+        return Claim(load_no, **self._storage.read_notes(folder))
 
 
 def source_table(warehouse: Warehouse, table: str = SOURCE_TABLE) -> Table:

@@ -7,7 +7,15 @@ import threading
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
-from lotledger.schemas import DIMENSIONS, FACT, SALES, SILVER, Dimension, DimensionRows
+from lotledger.schemas import (
+    DELIVERED_SALES,
+    DIMENSIONS,
+    FACT,
+    SALES,
+    SILVER,
+    Dimension,
+    DimensionRows,
+)
 from lotledger.sources.filesystem import FileSystem
 from lotledger.sources.folders import BatchFolder
 from lotledger.sources.marks import StoredMark
@@ -74,7 +82,7 @@ class Warehouse:
     @property
     def bad_dates(self) -> Table:
         """The source rows that no load will copy, because their date id is null or malformed."""
-        return self.table("quarantine", "bad_date_ids", SALES)
+        return self.table("quarantine", "bad_date_ids", DELIVERED_SALES)
 
     def read_dimensions(self) -> DimensionRows:
         """The four published dimensions, read by name."""

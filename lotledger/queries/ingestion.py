@@ -13,7 +13,7 @@ from lotledger.reports.deliveries import resent_files
 def ingest_sales_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The source table after loading every waiting file by header name; bad lines are set aside."""
     snapshot = Snapshot(spark, sf_dir)
-    return ingest_files(snapshot.warehouse(), snapshot.landing_folder()).read()
+    return ingest_files(snapshot.warehouse(), snapshot.landing_folder()).read().drop("load_no")
 
 
 INGEST_SALES_FILES_SQL = f"SELECT {SALE_COLUMNS}, file_name FROM {DATA_LINES} WHERE reason IS NULL"

@@ -39,8 +39,10 @@ SALES = schema_of(
     branchname=TEXT,
     dealername=TEXT,
 )
+
+# load_no numbers the deliveries that brought rows into the source, in their order of arrival.
 DELIVERED_SALES = schema_of(SALES, load_no=INT)
-INGESTED_SALES = schema_of(SALES, file_name=TEXT)
+INGESTED_SALES = schema_of(DELIVERED_SALES, file_name=TEXT)
 
 # Consumers rely on units as text and on the spelling "model_catogery".
 SILVER = schema_of(SALES, units_sold=TEXT, model_catogery=TEXT, revperunit=DOUBLE)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -62,12 +63,14 @@ def persisted(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _application_folder(spark: SparkSession) -> str:
-    """Only a local session may do without a shared folder; it is given a temporary one."""
+    """Only a local session may do without a shared folder; it gets one until Python exits."""
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
         if context.master.split("[")[0] != "local":
             raise WarehouseError("set spark.checkpoint.dir to a folder that all executors share")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="lotledger-"))
+        own = tempfile.TemporaryDirectory(prefix="lotledger-", ignore_cleanup_errors=True)
+        atexit.register(own.cleanup)
+        context.setCheckpointDir(own.name)
         root = context.getCheckpointDir()
     return f"{root.rstrip('/')}/lotledger-{context.applicationId}"

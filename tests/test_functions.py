@@ -1,4 +1,4 @@
-"""Column expressions against plain Python."""
+"""Column expressions against plain Python. The broken lines, numbers and ids are made up."""
 
 from __future__ import annotations
 

@@ -30,7 +30,7 @@ def test_one_file_is_loaded_by_header_name_into_the_named_table(spark, warehouse
 
     ingest_files(warehouse, str(landing / "one.csv"), "march")
     ids, names = ("B1", None, "Aro-M1"), (" North ", 'Ash, "Old" Motors')
-    expected = (*ids, -70, None, "DT00034", 3, 2, 2021, *names, "one.csv")
+    expected = (*ids, -70, None, "DT00034", 3, 2, 2021, *names, 1, "one.csv")
     assert bag(spark.table(f"{warehouse.prefix}source.march")) == {expected: 1}
 
 
@@ -65,6 +65,7 @@ def test_a_file_is_known_by_its_name_and_loaded_once(warehouse, landing):
     sales_file(landing / "east" / "a [1] 50%+.csv", 1, 1)
     source = ingest_files(warehouse, str(landing)).read()
     assert bag(source, "file_name", "revenue") == {("a.csv", 1): 2, ("east/a [1] 50%+.csv", 1): 2}
+    assert bag(source, "load_no") == {1: 2, 2: 2}
 
 
 @pytest.mark.parametrize("limit", ["files_per_batch", "bytes_per_batch"])
