@@ -22,7 +22,7 @@ from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import together, union_all
 from lotledger.schemas import BIGINT, INGESTED_SALES, SALES, TEXT, schema_of
 from lotledger.scratch import materialize, scratch_scope
-from lotledger.sources.database import Database
+from lotledger.sources.database import Database, copy_statement
 from lotledger.sources.filesystem import FileSystem
 from lotledger.sources.landing import Landing
 from lotledger.sources.tables import Table, Version
@@ -164,10 +164,9 @@ def send_to_database(warehouse: Warehouse, database: Database, table: str = SOUR
     database.create(sent_table, schema_of(file_name=TEXT))
     with scratch_scope(warehouse.spark):
         unsent = lookup(ingested, materialize(database.read(sent_table)), ["file_name"], "anti")
-        columns = ", ".join(SALES.names)
         with database.staged(unsent) as staging:
             database.execute(
-                f"INSERT INTO {table} ({columns}) SELECT {columns} FROM {staging}",
+                copy_statement(staging, table, SALES.names),
                 f"INSERT INTO {sent_table} (file_name) SELECT DISTINCT file_name FROM {staging}",
             )
 
