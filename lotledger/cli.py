@@ -241,7 +241,7 @@ def _compact(args: Namespace) -> None:
 def _adopt(args: Namespace) -> None:
     """Start a warehouse from another one's exported bronze, mark, dimensions and fact."""
     warehouse = _warehouse(args)
-    old = Snapshot(warehouse.spark, args.snapshot)
+    old = Snapshot(warehouse.spark, args.snapshot, checked=True)
     adopt(warehouse, old.bronze(), old.mark_rows(), old.dimensions(), old.fact())
 
 

@@ -54,6 +54,7 @@ class Lookup:
         if self.broadcast:
             table = F.broadcast(table)
         else:
+            # Equal keys have equal hashes only if their types are the same.
             conform(table, rows.select(*self.on).schema)
             # Ids begin alike and are slow to sort; a leading hash settles most comparisons.
             conditions.insert(0, F.xxhash64(*twins) == F.xxhash64(*twins.values()))

@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from contextlib import suppress
 from functools import partial
 
 from pyspark.sql import DataFrame
 
+from lotledger.errors import ConcurrentUpdate
 from lotledger.operators.members import current_members, merge_members
 from lotledger.operators.timelines import value_history, with_calendar
 from lotledger.plans.silver import replaces_rows
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import greatest_value, together
 from lotledger.schemas import DATE, DIMENSIONS, Dimension, DimensionRows
-from lotledger.scratch import scratch_scope
+from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.tables import Table, Version, retry_on_conflict
 
 FULL, INCREMENTAL = "0", "1"
@@ -58,9 +60,8 @@ def upsert_dimension(
     that the rows are all of silver; ``batches`` are recorded as seen.
     """
     table = warehouse.dimension(dimension)
-    members = current_members(silver, dimension)
 
-    def attempt() -> DataFrame:
+    def attempt(members: DataFrame) -> DataFrame:
         version = table.version()
         highest = highest_key(warehouse, dimension, version)
         merged = merge_members(version.read(), members, dimension, highest, complete)
@@ -70,8 +71,12 @@ def upsert_dimension(
         table.register()
         return version.read()
 
+    current = current_members(silver, dimension)
     with scratch_scope(warehouse.spark):
-        return retry_on_conflict(attempt)
+        with suppress(ConcurrentUpdate):
+            return attempt(current)
+        # Further attempts do not read the sales, or a frequent run would keep overtaking them.
+        return retry_on_conflict(partial(attempt, materialize(current)))
 
 
 def upsert_dimensions(

@@ -79,7 +79,8 @@ def merge_into_fact_strictly(
             raise MergeRefused(conflicts)
         return merge_facts(stored, incoming, null_safe=False).rows
 
-    return _publish_merge(warehouse.fact, reached, merge, batches)
+    with persisted(incoming):
+        return _publish_merge(warehouse.fact, reached, merge, batches)
 
 
 def merge_sums_into_fact(

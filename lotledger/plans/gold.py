@@ -37,8 +37,10 @@ def refresh_gold(warehouse: Warehouse, incremental: str = FULL) -> list[str] | N
     unseen = unseen_batches(warehouse, warehouse.fact, incremental)
     if unseen is None:
         retry_on_conflict(partial(_refresh_in_full, warehouse))
-    for batch in unseen or ():
-        add_to_gold(warehouse, batch, warehouse.silver.read([batch]))
+    elif unseen:
+        dimensions = upsert_dimensions(warehouse, warehouse.silver.read(unseen), unseen)
+        for batch in unseen:
+            warehouse.fact.append(batch, key_sales(warehouse.silver.read([batch]), dimensions))
     warehouse.fact.register()
     return unseen
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lotledger.errors import WarehouseError
 from lotledger.operators.enrichment import to_silver
 from lotledger.runtime import unique_token
+from lotledger.schemas import SALES, conform
 from lotledger.sources.folders import BatchFolder
 
 _BY_PERIOD = ["sale_year", "sale_month"]
@@ -78,7 +79,8 @@ def restate_period(
     """
     if silver.partition_columns() != _BY_PERIOD:
         raise WarehouseError("only a silver folder that was built by period can be restated")
-    rows = to_silver(source.where((F.col("sale_year") == period.year) & period.covers(mark)))
+    of_year = conform(source, SALES).where(F.col("sale_year") == period.year)
+    rows = to_silver(of_year.where(period.covers(mark)))
     notes = {"period": asdict(period), "mark": mark}
     silver.replace_partitions(_RESTATED + unique_token(), rows, period.partitions(), notes)
 

@@ -22,6 +22,7 @@ from lotledger.schemas import (
     SALES,
     Dimension,
     DimensionRows,
+    conform,
 )
 from lotledger.scratch import scratch_folder
 from lotledger.sources.folders import BatchFolder
@@ -30,10 +31,15 @@ from lotledger.sources.landing import write_files
 
 @dataclass(frozen=True)
 class Snapshot:
-    """A folder that holds each table as ``<table>.parquet``. It is only ever read."""
+    """A folder that holds each table as ``<table>.parquet``. It is only ever read.
+
+    Its tables are trusted to have the library's columns, unless it is to be ``checked``. Then
+    header names such as ``Day`` are accepted too, and a missing or retyped column is refused.
+    """
 
     spark: SparkSession
     folder: str
+    checked: bool = False
 
     def lines(self) -> DataFrame:
         return self._read("csv_lines", LINES)
@@ -95,6 +101,8 @@ class Snapshot:
         return warehouse
 
     def _read(self, table: str, schema: StructType) -> DataFrame:
+        if self.checked:
+            return conform(self.spark.read.parquet(self._path(table)), schema)
         return self.spark.read.schema(schema).parquet(self._path(table))
 
     def _path(self, table: str) -> str:

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 
 from lotledger.cli import main
 from lotledger.queries.index import all_queries
-from lotledger.schemas import DEALER, MARK
+from lotledger.schemas import DEALER, HEADER_NAMES, MARK, SALES
 from lotledger.sources.database import embedded_database
-from tests.snapshots import write_odd_snapshot
-from tests.support import bag, frame, on_day, sales, sales_file, snapshot_folder
+from tests.snapshots import write_empty_snapshot, write_odd_snapshot
+from tests.support import as_arrow, bag, frame, on_day, sale, sales, sales_file, snapshot_folder
 
 
 @pytest.fixture
@@ -69,6 +70,23 @@ def test_an_adopted_warehouse_can_be_repaired(run, warehouse, tmp_path, capsys):
     assert warehouse.fact.version(1).folder.path in capsys.readouterr().out.splitlines()
 
 
+def test_adoption_takes_columns_by_their_header_names(run, warehouse, tmp_path):
+    write_empty_snapshot(tmp_path)
+    exported = as_arrow([sale(sale_day=28)], SALES).rename_columns(HEADER_NAMES)
+    pq.write_table(exported, tmp_path / "bronze_rawdata.parquet")
+    run("adopt", tmp_path)
+    assert bag(warehouse.bronze.read(), "sale_day") == {28: 1}
+
+
+def test_files_pass_through_a_database(spark, run, warehouse, tmp_path):
+    sales_file(tmp_path / "landing" / "a.csv", 1, 2)
+    run("stream-files", tmp_path / "landing")
+    with embedded_database(spark) as database:
+        run("send", database.url)
+        run("extract", database.url)
+    assert bag(warehouse.bronze.read(), "revenue") == {1: 1, 2: 1}
+
+
 def test_bronze_is_extracted_from_a_database_and_streamed_on(spark, run, warehouse, tmp_path):
     (options := tmp_path / "jdbc.json").write_text(json.dumps({"fetchsize": "5"}))
     with embedded_database(spark) as database:

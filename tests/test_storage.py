@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import shutil
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -122,6 +123,16 @@ def test_compaction_keeps_the_rows_and_the_memory_of_batches(warehouse, table, n
     assert warehouse.superseded() == [table.version(1).folder.path]
 
 
+def test_no_job_needs_a_superseded_folder(warehouse, table, numbers):
+    for value in (1, 2):
+        table.publish(numbers(value))
+    [first_version] = warehouse.superseded()
+    shutil.rmtree(urlparse(first_version).path)
+    table.append("batch", numbers(3))
+    table.compact()
+    assert bag(table.read()) == {2: 1, 3: 1}
+
+
 def test_a_catalog_that_lost_a_table_gets_it_back_from_storage(spark, warehouse, table, numbers):
     table.publish(numbers(1))
     spark.sql(f"DROP TABLE {table.name}")
