@@ -183,12 +183,11 @@ def _rebuild_fact(args: Namespace) -> None:
     facts.rebuild_fact(_warehouse(args))
 
 
-@_command("merge-fact", "--ambiguous", *_LOCATION)
+@_command("merge-fact", "--ambiguous", "--incremental", *_LOCATION)
 def _merge_fact(args: Namespace) -> None:
     """Upsert silver's sales into the fact on the four surrogate keys."""
-    warehouse = _warehouse(args)
     try:
-        _MERGES[args.ambiguous](warehouse, *warehouse.silver.read_with_batches())
+        facts.merge_silver(_warehouse(args), _MERGES[args.ambiguous], args.incremental)
     except MergeRefused as refusal:
         refusal.conflicts.show()
         raise

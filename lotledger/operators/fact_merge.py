@@ -38,7 +38,8 @@ def within_reach(silver: DataFrame, dates: DataFrame) -> Column:
     if len(days) > _MAX_LISTED_DAYS:
         return F.lit(True)
     keys = ", ".join(f"{key:d}" for key in days if key is not None)
-    return F.coalesce(F.expr(f"{DATE.key} IN ({keys or 'NULL'})"), F.lit(None in days))
+    is_listed = F.expr(f"{DATE.key} IN ({keys})") if keys else F.lit(False)
+    return F.isnull(DATE.key) | is_listed if None in days else F.isnotnull(DATE.key) & is_listed
 
 
 def merge_facts(stored: DataFrame, incoming: DataFrame, null_safe: bool = True) -> MergedFacts:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -11,11 +11,14 @@ from lotledger.errors import MergeRefused
 from lotledger.operators.fact_merge import merge_conflicts, merge_facts, merge_summed, within_reach
 from lotledger.operators.star import key_sales
 from lotledger.operators.totals import require_same_totals
+from lotledger.plans.dimensions import FULL, unseen_batches
 from lotledger.plans.warehouse import Warehouse
 from lotledger.schemas import DATE, FACT, DimensionRows
 from lotledger.scratch import materialize, persisted, scratch_scope
 from lotledger.sources.tables import Table, Version, retry_on_conflict
 
+FactMerge = Callable[[Warehouse, DataFrame, Sequence[str]], Table]
+
 
 def rebuild_fact(warehouse: Warehouse) -> Table:
     """Create or replace the fact with one row per silver row, using the dimensions as they are."""
@@ -45,7 +48,7 @@ def publish_fact(
     )
 
 
-def merge_into_fact(warehouse: Warehouse, silver: DataFrame, batches: Iterable[str] = ()) -> Table:
+def merge_into_fact(warehouse: Warehouse, silver: DataFrame, batches: Sequence[str] = ()) -> Table:
     """Upsert sales on the four keys, null matching null, creating the fact if it is missing.
 
     Sales that share their keys with each other and with a stored row are not applied. Those of
@@ -65,7 +68,7 @@ def merge_into_fact(warehouse: Warehouse, silver: DataFrame, batches: Iterable[s
 
 
 def merge_into_fact_strictly(
-    warehouse: Warehouse, silver: DataFrame, batches: Iterable[str] = ()
+    warehouse: Warehouse, silver: DataFrame, batches: Sequence[str] = ()
 ) -> Table:
     """Upsert sales by the rules of SQL's MERGE, where a null key matches nothing.
 
@@ -84,7 +87,7 @@ def merge_into_fact_strictly(
 
 
 def merge_sums_into_fact(
-    warehouse: Warehouse, silver: DataFrame, batches: Iterable[str] = ()
+    warehouse: Warehouse, silver: DataFrame, batches: Sequence[str] = ()
 ) -> Table:
     """Upsert one summed row per branch, dealer, model and day, which can never conflict."""
     incoming, reached = _incoming(warehouse, silver)
@@ -93,6 +96,18 @@ def merge_sums_into_fact(
         return _publish_merge(warehouse.fact, reached, merge, batches)
 
 
+def merge_silver(
+    warehouse: Warehouse, merge: FactMerge = merge_into_fact, incremental: str = FULL
+) -> Table:
+    """Run one of the three merges on all of silver or, with the flag '1', on its new batches."""
+    unseen = unseen_batches(warehouse, warehouse.fact, incremental)
+    if unseen is None:
+        return merge(warehouse, *warehouse.silver.read_with_batches())
+    for batch in unseen:
+        merge(warehouse, warehouse.silver.read([batch]), [batch])
+    return warehouse.fact
+
+
 def _incoming(warehouse: Warehouse, silver: DataFrame) -> tuple[DataFrame, Column]:
     """The sales as facts, and the condition on the stored facts that they can match."""
     dimensions = warehouse.read_dimensions()
@@ -100,15 +115,21 @@ def _incoming(warehouse: Warehouse, silver: DataFrame) -> tuple[DataFrame, Colum
 
 
 def _publish_merge(
-    fact: Table, reached: Column, merge: Callable[[DataFrame], DataFrame], batches: Iterable[str]
+    fact: Table, reached: Column, merge: Callable[[DataFrame], DataFrame], batches: Sequence[str]
 ) -> Table:
-    """Pass the ``reached`` stored facts through ``merge``; the rest is not shuffled."""
+    """Pass the ``reached`` stored facts through ``merge``; the rest is not shuffled.
+
+    A single batch that reaches no stored fact, as a new window does, is appended instead.
+    """
 
     def attempt() -> None:
         version = fact.version()
         stored = version.read()
-        merged = merge(stored.where(reached)).unionByName(stored.where(~reached))
-        fact.publish(merged, version, version.applied | set(batches))
+        if len(batches) == 1 and stored.where(reached).isEmpty():
+            fact.append(batches[0], merge(stored.limit(0)))
+        else:
+            merged = merge(stored.where(reached)).unionByName(stored.where(~reached))
+            fact.publish(merged, version, version.applied | set(batches))
 
     retry_on_conflict(attempt)
     return fact

@@ -132,9 +132,22 @@ def test_a_summed_merge_can_be_repeated(warehouse, incoming):
 
 def test_a_merge_creates_a_missing_fact_and_its_batches_are_not_appended_again(spark, warehouse):
     append_to_silver(warehouse.silver, "first", sales(spark, sale(), sale()))
-    facts.merge_into_fact(warehouse, *warehouse.silver.read_with_batches())
+    append_to_silver(warehouse.silver, "second", sales(spark, sale()))
+    facts.merge_silver(warehouse)
     refresh_gold(warehouse, INCREMENTAL)
-    assert warehouse.fact.read().count() == 2
+    assert warehouse.fact.read().count() == 3
+
+
+def test_a_merge_rewrites_the_fact_only_for_days_that_it_has(spark, warehouse):
+    store(warehouse, fact=[(1, 1)])
+    upsert(warehouse, DATE, on_day(2))
+    append_to_silver(warehouse.silver, "new day", sales(spark, on_day(2, revenue=2)))
+    merged = facts.merge_silver(warehouse, incremental=INCREMENTAL)
+    assert (merged.version().number, bag(merged.read(), "revenue")) == (1, {1: 1, 2: 1})
+
+    append_to_silver(warehouse.silver, "correction", sales(spark, on_day(2, revenue=20)))
+    facts.merge_silver(warehouse, incremental=INCREMENTAL)
+    assert (merged.version().number, bag(merged.read(), "revenue")) == (2, {1: 1, 20: 1})
 
 
 def test_incremental_refreshes_end_where_a_full_one_does(spark, warehouse):
