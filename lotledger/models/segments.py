@@ -51,7 +51,8 @@ def segment_dealers(sales: DataFrame, segments: int = 5, starts: int = 3) -> Dat
     points = assembler.transform(dealers.withColumns(scaled))
 
     def fit(seed: int) -> KMeansModel:
-        settings = {"seed": seed, "initSteps": 3, "maxIter": 50, "tol": 0.01}
+        # A step may find only one new centre, so fewer steps could leave a segment unused.
+        settings = {"seed": seed, "initSteps": segments, "maxIter": 50, "tol": 0.01}
         return KMeans(k=segments, predictionCol="segment", **settings).fit(points)
 
     models = together(sales.sparkSession, *(partial(fit, seed) for seed in range(starts)))

@@ -190,6 +190,7 @@ class Table:
     ) -> Version:
         self.register()
         schema = schema_of(rows.schema)
+        overtaken = ConcurrentUpdate(f"{self.name} has moved on from version {after.number}")
 
         def fill(staging: str) -> None:
             target = f"{staging}/{BATCH_PREFIX}{batch}"
@@ -197,9 +198,12 @@ class Table:
             if check:
                 check(self.spark.read.schema(schema).parquet(target))
             self._files.write_notes(staging, after.notes | notes | {"schema": schema.jsonValue()})
+            # The next number can be free again, if its folder was removed as superseded.
+            if self._newest() != after.number:
+                raise overtaken
 
         if not self._files.create_folder(self._version_path(after.number + 1), fill):
-            raise ConcurrentUpdate(f"{self.name} has moved on from version {after.number}")
+            raise overtaken
         self.register()
         return self.version(after.number + 1)
 

@@ -26,7 +26,7 @@ from tests.support import bag, frame, rows_per_task
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["left", "inner", "semi", "anti"])
 def test_a_salted_lookup_equals_a_dictionary(cluster, how, null_safe):
-    keys = ["hot"] * 600 + [None] * 400 + [f"k{number}" for number in range(100)]
+    keys = ["hot"] * 3000 + [None] * 2000 + [f"k{number}" for number in range(100)]
     values = {"hot": 1, None: 2, "k7": 3, "unused": 4}
     found = {key: value for key, value in values.items() if key or null_safe}
     expected = {

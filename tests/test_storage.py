@@ -124,10 +124,13 @@ def test_compaction_keeps_the_rows_and_the_memory_of_batches(warehouse, table, n
 
 
 def test_no_job_needs_a_superseded_folder(warehouse, table, numbers):
+    stale = table.version()
     for value in (1, 2):
         table.publish(numbers(value))
     [first_version] = warehouse.superseded()
     shutil.rmtree(urlparse(first_version).path)
+    with pytest.raises(ConcurrentUpdate):
+        table.publish(numbers(9), stale)
     table.append("batch", numbers(3))
     table.compact()
     assert bag(table.read()) == {2: 1, 3: 1}
