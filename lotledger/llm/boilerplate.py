@@ -22,15 +22,24 @@ _UNSEEN = r"(?is)<(?:!--.*?(?:-->|\z)|(script|style)\b.*?(?:</\1\s*>|\z))"
 _BLOCK_TAG = rf"(?i)</?(?:{_BLOCK_ELEMENTS})\b[^<>]*+>"
 _OTHER_TAG = r"<[a-zA-Z/!?][^<>]*+>"
 
-# The character references that escape markup. The ampersand is last, so none is decoded twice.
-_ESCAPES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&nbsp;": " ", "&amp;": "&"}
+# Common character references; others stay as written. The ampersand is last, to decode none twice.
+_REFERENCES = {
+    "&lt;": "<",
+    "&gt;": ">",
+    "&quot;": '"',
+    "&#39;": "'",
+    "&nbsp;": " ",
+    "&copy;": "©",
+    "&middot;": "·",
+    "&amp;": "&",
+}
 
 
 def visible_text(html: Column) -> Column:
     """The text of a page, a line per block element, without markup, scripts or empty lines."""
     for pattern, replacement in ((_UNSEEN, ""), (_BLOCK_TAG, "\n"), (_OTHER_TAG, "")):
         html = F.regexp_replace(html, pattern, replacement)
-    for reference, character in _ESCAPES.items():
+    for reference, character in _REFERENCES.items():
         html = F.replace(html, F.lit(reference), F.lit(character))
     return F.array_join(F.array_remove(F.split(html, "\n"), ""), "\n")
 
@@ -41,12 +50,12 @@ def host_of(url: Column) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, pattern, 1)), F.lit(""))
 
 
-def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.3, min_pages: int = 2) -> DataFrame:
+def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.01, min_pages: int = 3) -> DataFrame:
     """Drop from (page_id, url, text) the lines that over ``max_ratio`` of the host's pages hold.
 
     Returns (page_id, host, n_lines, n_dropped, text) for every row; other lines keep their order
     and spacing. Lines are compared without the white space around them, count once per page, and
-    stay if they are blank or on fewer than ``min_pages`` pages, so a site's only page is not
+    stay if they are blank or on fewer than ``min_pages`` pages, so a small site is not
     emptied. Every row is a page, also a repeated one or one without an id. A page without a host
     belongs to no site and is unchanged. An empty or null text has no lines.
     """

@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotledger.llm.arrays import bounds_of, changes
+from lotledger.runtime import unique_token
 from lotledger.scratch import materialize
 from lotledger.session import session_settings
 
@@ -93,6 +94,9 @@ def add_columns(
 ) -> DataFrame:
     """Add or replace the columns that ``compute`` gives for each bounded batch."""
     new = StructType.fromDDL(added)
+    names = [*rows.drop(*drop, *new.names).columns, *new.names]
+    # Spark would read a dot in a column's name as the path to a field.
+    rows = rows.toDF(*(name if name.isidentifier() else unique_token() for name in rows.columns))
     kept = rows.drop(*drop, *new.names).schema
     carried = kept.names
 
@@ -100,4 +104,4 @@ def add_columns(
         for batch in bounded(batches, sized_by, size):
             yield {name: batch[name] for name in carried} | dict(compute(batch))
 
-    return map_partitions(rows, task, StructType([*kept, *new]))
+    return map_partitions(rows, task, StructType([*kept, *new])).toDF(*names)

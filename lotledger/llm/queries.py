@@ -6,27 +6,65 @@ operator over a whole table, and reports digests in place of bulky texts and tok
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime, timezone
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotledger.llm.boilerplate import drop_boilerplate, visible_text
+from lotledger.llm.bpe import Vocabulary, decode, encode, tokenizer_file
 from lotledger.llm.exact_duplicates import DigestIndex
 from lotledger.llm.near_duplicates import near_duplicate_groups
+from lotledger.llm.neighbours import NeighbourIndex
+from lotledger.llm.packing import cut_pieces, pack_pieces
 from lotledger.llm.repeats import remove_spans, repeated_spans
+from lotledger.llm.toxicity import EVEN_ODDS, fit_classifier, judge_toxicity
+from lotledger.llm.warc import read_archives, resolve_revisits, write_archives
 from lotledger.scratch import scratch_folder
 
+RANK_FILE, TOKENIZER_FILE = "byte_bpe_50k.tiktoken", "byte_bpe_50k.json"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """Whether a document is in the fifth whose labels are kept from training, for evaluation."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+
+
 def near_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each document's group of near copies, linked by 85% of their five-word shingles."""
     return near_duplicate_groups(read_table(spark, sf_dir, "documents"), threshold=0.85)
 
 
+def token_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Encode each document to token ids and decode them again."""
+    vocabulary = Vocabulary.read(tokenizer_file(RANK_FILE))
+    encoded = encode(read_table(spark, sf_dir, "documents").select("doc_id", "text"), vocabulary)
+    ids_as_text = F.array_join(F.col("ids").cast("array<string>"), " ")
+    digests = {"n_tokens": F.size("ids").cast("long"), "ids_sha256": F.sha2(ids_as_text, 256)}
+    decoded = decode(encoded.withColumns(digests), vocabulary)
+    return decoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
+
+
+def toxicity_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Score each document for toxicity, having learned from the labels that are not held out."""
+    documents = read_table(spark, sf_dir, "documents")
+    labels = read_table(spark, sf_dir, "labels").where(~is_held_out())
+    return judge_toxicity(documents, labels, fit_classifier(documents, labels)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= EVEN_ODDS).cast("int").alias("predicted"),
+        "threshold",
+        "rejected",
+    )
+
+
 def pages_without_boilerplate(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """The visible text of each page, without the lines that over 30% of its site's pages hold."""
+    """The visible text of each page, without the lines that over 1% of its site's pages hold."""
     pages = read_table(spark, sf_dir, "pages")
     return drop_boilerplate(pages.withColumn("text", visible_text(F.col("html"))))
 
@@ -38,9 +76,37 @@ def exact_duplicates(spark: SparkSession, sf_dir: str) -> DataFrame:
     return verdicts.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
 
 
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where each piece of each document lies in sequences of 2048 tokens."""
+    documents = read_table(spark, sf_dir, "documents")
+    pieces = cut_pieces(documents, tokenizer_file(TOKENIZER_FILE))
+    checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(checksummed, documents.count())
+
+
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """What is left of each document without the 20-word windows that also start earlier."""
     documents = read_table(spark, sf_dir, "documents").select("doc_id", "text")
     cleaned = remove_spans(documents, repeated_spans(documents, window=20))
     kept_words = F.trim(F.regexp_replace("text", r"[\t-\r]\s*| \s+", " "))
     return cleaned.withColumn("kept_sha256", F.sha2(kept_words, 256)).drop("text")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages to web archives, and report on the records that are read back."""
+    folder = scratch_folder(spark, "archives")
+    write_archives(read_table(spark, sf_dir, "pages"), folder, datetime.now(timezone.utc))
+    records = read_archives(spark, folder)
+    measures = {
+        "payload_bytes": F.length("payload").cast("long"),
+        "payload_digest": F.sha1("payload"),
+    }
+    measured = records.withColumns(measures).drop("archive", "offset", "url", "payload")
+    resolved = resolve_revisits(measured, *measures)
+    return resolved.select("page_id", *measures, "record_type", "refers_to")
+
+
+def nearest_neighbours(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The ten nearest of all vectors for each one whose id is a multiple of 100."""
+    embeddings = read_table(spark, sf_dir, "embeddings")
+    return NeighbourIndex.build(embeddings).search(embeddings.where("vec_id % 100 = 0"))

@@ -54,6 +54,20 @@ def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     return add_columns(marked, partial(_without_spans, column=column), added, drop=[column])
 
 
+def drop_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
+    """The rows that have an id, with the same columns and without their maximal repeats.
+
+    A document that consists of nothing else goes; one that had no words to begin with stays.
+    """
+    others = documents.drop("doc_id", "text").columns
+    # Numbering the other columns keeps them clear of the counts that are added and dropped here.
+    numbered = {name: f"column_{number}" for number, name in enumerate(others)}
+    rows = documents.toDF(*(numbered.get(name, name) for name in documents.columns))
+    cleaned = remove_spans(rows.where(F.isnotnull("doc_id")), repeated_spans(rows, window))
+    remaining = cleaned.where("n_removed = 0 OR n_removed < n_words")
+    return remaining.select(*rows.columns).toDF(*documents.columns)
+
+
 def _suspect_spans(texts: DataFrame, window: int) -> DataFrame:
     """Spans that hold every occurrence of every repeated window, and not much else."""
     schema = "minimizer long, is_shared boolean, doc_id long, start int, stop int"
