@@ -221,7 +221,8 @@ def _links_in_tiles(
 
 
 def _spanning_links(tile: pa.Table, ratio: Fraction) -> pa.Table:
-    """Link each document of a tile to the first one that its similar documents lead to."""
+    """Link each document of a tile to the smallest id that its similar documents lead to."""
+    tile = tile.sort_by("doc_id")
     sets = tile["shingles"].combine_chunks()
     sizes = sets.value_lengths().to_numpy().astype(np.int64)
     shared = _intersection_sizes(sets.flatten().to_numpy(), sizes)

@@ -71,7 +71,9 @@ def drop_repeats(documents: DataFrame, window: int = 50) -> DataFrame:
 def _suspect_spans(texts: DataFrame, window: int) -> DataFrame:
     """Spans that hold every occurrence of every repeated window, and not much else."""
     schema = "minimizer long, is_shared boolean, doc_id long, start int, stop int"
-    runs = map_texts(texts, partial(_minimizer_runs, window=window), schema)
+    # In a fixed order, a task that is run again makes the same batches and salts the same runs.
+    in_order = texts.sortWithinPartitions("doc_id")
+    runs = map_texts(in_order, partial(_minimizer_runs, window=window), schema)
     shared = F.col("is_shared") | (F.count("*").over(Window.partitionBy("minimizer")) > 1)
     return stored(_merged(runs.withColumn("is_shared", shared).where("is_shared")))
 
