@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.frames import or_empty, stored
+from lotledger.llm.frames import growing, or_empty, stored
 from lotledger.llm.words import WHITESPACE
 from lotledger.operators.lookup import lookup
 
@@ -79,7 +79,7 @@ def drop_boilerplate(pages: DataFrame, max_ratio: float = 0.01, min_pages: int =
     gone = F.coalesce("dropped", F.array())
     kept = F.array_except(F.transform("lines", lambda _, place: place), gone)
     return (
-        texts.join(dropped, "row", "left")
+        texts.join(growing(dropped), "row", "left")
         .withColumn("lines", lines)
         .select(
             "page_id",

@@ -43,6 +43,11 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def growing(rows: DataFrame) -> DataFrame:
+    """Mark a side of a join that grows with the corpus, so that neither side is ever broadcast."""
+    return rows.hint("merge")
+
+
 def bounded(
     batches: Iterable[pa.RecordBatch], column: str = "text", size: int = BATCH_SIZE
 ) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotledger.llm.frames import Columns, add_columns, bounded, identified_texts, or_empty, stored
+from lotledger.llm.frames import (
+    Columns,
+    add_columns,
+    bounded,
+    growing,
+    identified_texts,
+    or_empty,
+    stored,
+)
 from lotledger.llm.text_cnn import TextCnn, table_rows
 from lotledger.operators.lookup import lookup
 
@@ -115,7 +123,7 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     """The rows, with all their columns, that have an id and are not rejected."""
     judged = judge_toxicity(documents, labels, fit_classifier(documents, labels))
     rejected = judged.where("rejected").select("doc_id")
-    return documents.where(F.isnotnull("doc_id")).join(rejected, "doc_id", "anti")
+    return documents.where(F.isnotnull("doc_id")).join(growing(rejected), "doc_id", "anti")
 
 
 def _verdicts(labels: DataFrame) -> DataFrame:
