@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import binary_column, bounds_of, changes, mix, owners, ranges
 from lotledger.llm.frames import Columns, add_columns, identified_texts, map_texts, or_empty, stored
-from lotledger.llm.suffix_trees import repeated_suffixes
+from lotledger.llm.suffix_trees import PASSAGES, repeated_suffixes
 from lotledger.llm.words import Words, phrase_hashes, split_words
 from lotledger.runtime import unique_token
 
@@ -36,9 +36,9 @@ def repeated_spans(documents: DataFrame, window: int = 50, group_size: int = 400
         raise ValueError(f"a window needs at least one word, not {window}")
     texts = identified_texts(documents)
     suspects = texts.join(_per_document(_suspect_spans(texts, window), "spans"), "doc_id")
-    passages = map_texts(suspects, _passages, "doc_id long, start int, stop int, text string")
-    repeated = repeated_suffixes(stored(passages), window, group_size)
-    return stored(_merged(repeated.withColumn("stop", F.col("start") + window)))
+    passages = stored(map_texts(suspects, partial(_passages, window=window), PASSAGES))
+    runs = repeated_suffixes(passages, window, group_size)
+    return stored(_merged(runs.withColumn("stop", runs.start + runs.suffixes + window - 1)))
 
 
 def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
@@ -144,10 +144,12 @@ def _located(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray,
     return rows[present], firsts[present], lasts[present]
 
 
-def _passages(batch: pa.RecordBatch) -> Columns:
+def _passages(batch: pa.RecordBatch, window: int) -> Columns:
     words = split_words(batch["text"])
     rows, firsts, lasts = _located(batch["spans"], words)
+    windows = phrase_hashes(words.hashes(), window).view(np.int64)
     return {
+        "likeness": [windows[a : b + 2 - window].min(initial=0) for a, b in zip(firsts, lasts)],
         "doc_id": batch["doc_id"].take(rows),
         "start": firsts - words.bounds[rows],
         "stop": lasts + 1 - words.bounds[rows],

@@ -22,10 +22,14 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotledger.llm.arrays import binary_column, flat_bytes, mix, owners, ranges
+from lotledger.llm.arrays import binary_column, changes, flat_bytes, mix, owners, ranges
 from lotledger.llm.frames import Columns, bounded, map_partitions, map_texts
 from lotledger.llm.words import phrase_hashes, split_words
 
+# The words ``start`` to ``stop`` of a document. Similar passages tend to have the same likeness.
+PASSAGES = "likeness long, doc_id long, start int, stop int, text string"
+
+_RUNS = "doc_id long, start int, suffixes int"
 _PATH_SYMBOLS = 4
 # At most this many prefixes are listed as crowded and broadcast, whatever the size of the corpus.
 _MAX_CROWDED = 1 << 21
@@ -72,19 +76,21 @@ class Subtree(NamedTuple):
 
 
 def repeated_suffixes(passages: DataFrame, depth: int, group_size: int) -> DataFrame:
-    """The (doc_id, start) of suffixes whose first ``depth`` words also start at an earlier place.
+    """The suffixes whose first ``depth`` words also start at an earlier place.
 
-    ``passages`` has (doc_id, start, stop, text): the words ``start`` to ``stop`` of a document. It
-    is read three times. A task holds about ``group_size`` suffixes, which affects no result.
+    They come as (doc_id, start, suffixes): runs of consecutive ones. ``passages`` is read several
+    times. A task holds about ``group_size`` suffixes; neither that nor likeness affects the result.
     """
     context = passages.sparkSession.sparkContext
     total = passages.select(F.sum(passages.stop - passages.start - depth + 1)).first()[0] or 0
     groups = max(ceil(total / group_size), context.defaultParallelism)
     crowded = context.broadcast(crowded_prefixes(passages, depth, max(group_size // 8, 1)))
     route = partial(_route, depth=depth, crowded=crowded, groups=groups, group_size=group_size)
-    routed = map_partitions(passages, route, "group int, path binary, doc_id long, start int")
+    order = ["likeness", "doc_id", "start"]
+    alike = passages.repartitionByRange(groups, *order).sortWithinPartitions(*order)
+    routed = map_partitions(alike, route, f"group int, path binary, {_RUNS}")
     grouped = routed.repartitionById(groups, "group").drop("group")
-    return map_partitions(grouped, partial(_search, size=2 * group_size), "doc_id long, start int")
+    return map_partitions(grouped, partial(_search, size=2 * group_size), _RUNS)
 
 
 def crowded_prefixes(passages: DataFrame, depth: int, limit: int) -> np.ndarray:
@@ -92,8 +98,8 @@ def crowded_prefixes(passages: DataFrame, depth: int, limit: int) -> np.ndarray:
     one_in = max(limit // _SIGHTINGS, 1)
 
     def sample(batch: pa.RecordBatch) -> Columns:
-        suffixes = spell_suffixes(batch, depth)
-        paths = suffixes.paths[_place_hashes(suffixes) % np.uint64(one_in) == 0]
+        paths, doc_ids, starts = spell_suffixes(batch, depth)
+        paths = paths[_place_hashes(doc_ids, starts) % np.uint64(one_in) == 0]
         return {"prefix": _prefix_names(paths)[:, :-1].ravel().view(np.int64)}
 
     counts = map_texts(passages, sample, "prefix long").groupBy("prefix").count()
@@ -128,21 +134,24 @@ def _route(
 ) -> Iterator[Columns]:
     """Address each suffix to the group of its prefix.
 
-    No prefix can divide the copies of one passage. So a task first builds the tree of its own
-    suffixes, and those that repeat even there are settled: they go to any group, without a path.
+    No prefix can divide the copies of one passage. So a task first builds the tree of its own,
+    similar passages. Suffixes that repeat even there are settled, and go anywhere without a path.
     """
     for suffixes in _gathered((spell_suffixes(b, depth) for b in bounded(batches)), group_size):
         tree = Subtree.build(suffixes)
         repeated = tree.repeated_leaves()
-        settled, undecided = tree.leaves.take(repeated), tree.leaves.take(~repeated)
-        count, symbols = undecided.paths.shape
-        spelt = binary_column(undecided.paths.ravel(), np.arange(count + 1) * 8 * symbols)
-        for part, paths, key in (
-            (settled, pa.nulls(len(settled.starts)), _place_hashes(settled)),
-            (undecided, spelt, dividing_prefixes(undecided.paths, crowded.value)),
-        ):
-            group = key % np.uint64(groups)
-            yield {"group": group, "path": paths, "doc_id": part.doc_ids, "start": part.starts}
+        settled = _as_runs(tree.leaves.take(repeated))
+        anywhere = _place_hashes(settled["doc_id"], settled["start"]) % np.uint64(groups)
+        yield {"group": anywhere, "path": pa.nulls(len(anywhere)), **settled}
+
+        paths, doc_ids, starts = tree.leaves.take(~repeated)
+        yield {
+            "group": dividing_prefixes(paths, crowded.value) % np.uint64(groups),
+            "path": binary_column(paths.ravel(), np.arange(len(paths) + 1) * paths[0].nbytes),
+            "doc_id": doc_ids,
+            "start": starts,
+            "suffixes": np.ones_like(starts),
+        }
 
 
 def _search(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Columns]:
@@ -153,7 +162,8 @@ def _search(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Columns]:
         tree = Subtree.build(_joined(held))
         repeated = tree.repeated_leaves()
         held[:] = [tree.leaves.take(~repeated)]
-        return {"doc_id": tree.leaves.doc_ids[repeated], "start": tree.leaves.starts[repeated]}
+        _, doc_ids, starts = tree.leaves.take(repeated)
+        return {"doc_id": doc_ids, "start": starts, "suffixes": np.ones_like(starts)}
 
     for batch in batches:
         yield batch.filter(batch["path"].is_null())
@@ -191,5 +201,13 @@ def _prefix_names(paths: np.ndarray) -> np.ndarray:
     return names
 
 
-def _place_hashes(suffixes: Suffixes) -> np.ndarray:
-    return mix(mix(suffixes.doc_ids) + suffixes.starts.astype(np.uint64))
+def _as_runs(suffixes: Suffixes) -> Columns:
+    order = np.lexsort([suffixes.starts, suffixes.doc_ids])
+    doc_ids, starts = suffixes.doc_ids[order], suffixes.starts[order]
+    firsts = np.flatnonzero(changes(doc_ids) | changes(starts - np.arange(len(starts))))
+    counts = np.diff(firsts, append=len(starts))
+    return {"doc_id": doc_ids[firsts], "start": starts[firsts], "suffixes": counts}
+
+
+def _place_hashes(doc_ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    return mix(mix(doc_ids) + starts.astype(np.uint64))
