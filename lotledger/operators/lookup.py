@@ -17,6 +17,8 @@ _SAMPLE_FRACTION = 0.01
 _MIN_SIGHTINGS = 3
 # Keys beyond these are joined unsalted. None of them can hold a thousandth of the rows.
 _MAX_HOT_KEYS = 1000
+# Spark's increasing ids count a task's rows in their low 33 bits.
+_ROWS_PER_TASK = 1 << 33
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -69,9 +71,11 @@ class Lookup:
         tasks = shuffle_partitions(rows.sparkSession)
         key_hash = F.xxhash64(*self.on)
         is_hot, home = key_hash.isin(*self.hot_hashes), F.pmod(key_hash, F.lit(tasks)).cast("int")
-        # The input partition makes a salt that also splits identical rows and, unlike a random
-        # one, comes out the same when a lost task is run again.
-        salt = F.when(is_hot, (home + F.spark_partition_id()) % tasks).otherwise(home)
+        # Each task deals its hot rows out in turn, which also splits identical ones. It first puts
+        # them in an order of their own, so that a lost task deals the same when it is run again.
+        rows = rows.sortWithinPartitions(F.when(is_hot, F.xxhash64(*rows.columns)))
+        turn = F.spark_partition_id() + F.monotonically_increasing_id() % _ROWS_PER_TASK
+        salt = F.when(is_hot, ((home + turn) % tasks).cast("int")).otherwise(home)
         salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(tasks - 1))).otherwise(F.array(home))
         return (
             rows.withColumn("_salt", salt).repartitionById(tasks, "_salt"),

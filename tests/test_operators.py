@@ -48,6 +48,23 @@ def test_a_key_on_half_of_the_rows_is_spread_over_the_tasks(cluster):
     assert max(rows_per_task(lookup(rows, table, ["key"]))) < 22_000
 
 
+def test_a_key_that_fills_two_input_partitions_is_spread_too(cluster):
+    rows = cluster.range(120_000, numPartitions=6).selectExpr("greatest(id, 40000) AS key")
+    table = cluster.range(120_000).selectExpr("id AS key", "-id AS value")
+    with session_settings(cluster, {"spark.sql.shuffle.partitions": "32"}):
+        loads = sorted(rows_per_task(lookup(rows, table, ["key"])))
+    assert len(loads) == 32 and loads[-1] < 1.1 * loads[16]
+
+
+def test_a_task_that_gets_its_rows_in_another_order_deals_them_the_same(cluster):
+    def tasks_of(values: str) -> Counter:
+        rows = cluster.range(3000, numPartitions=1).selectExpr("0 AS key", f"{values} div 2 AS n")
+        joined = lookup(rows, frame(cluster, [(0, 1)], "key int, value int"), ["key"])
+        return bag(joined.select("n", F.spark_partition_id()))
+
+    assert tasks_of("id") == tasks_of("(id * 7 % 3000)")
+
+
 def test_evenly_spread_keys_are_not_salted(cluster):
     rows = cluster.range(100_000).selectExpr("id % 100 AS id")
     assert Lookup.choose(rows, cluster.range(100), ["id"]) == Lookup(("id",), broadcast=False)
