@@ -23,16 +23,24 @@ from lotledger.functions.dates import (
 from lotledger.functions.sales import model_category, sum_or_zero
 from lotledger.scratch import materialize
 
-_MAX_RETAIL_UNITS = 10
 _SHARE_HALF_LIFE_MONTHS = 2
 _MARKET_HALF_LIFE_MONTHS = 24
 _RIDGE = 0.01
 
 
-def forecast_demand(sales: DataFrame, year: int, month: int, months: int = 3) -> DataFrame:
+def forecast_demand(
+    sales: DataFrame,
+    year: int,
+    month: int,
+    months: int = 3,
+    retail_units: int = 10,
+    trend_years: tuple[float, float] = (-5, 1),
+) -> DataFrame:
     """Forecast ``months`` months from the given one on, using only the months before it.
 
-    Beside each forecast stand the units actually sold and those of a year earlier.
+    Beside each forecast stand the units actually sold and those of a year earlier. What a sale has
+    beyond ``retail_units`` counts as a fleet order. The trend is followed within ``trend_years``
+    of the last known month and is flat outside them, so that stray years cannot bend it.
     """
     start = year * 12 + month - 1
     targets = range(start, start + months)
@@ -42,13 +50,13 @@ def forecast_demand(sales: DataFrame, year: int, month: int, months: int = 3) ->
         .groupBy(model_category(), month_number().alias("month"))
         .agg(
             F.sum("units_sold").alias("units"),
-            F.sum(F.least("units_sold", F.lit(_MAX_RETAIL_UNITS))).alias("retail"),
+            F.sum(F.least("units_sold", F.lit(retail_units))).alias("retail"),
         )
     )
     is_past = F.col("month") < start
     # One row per month of the century, so at most 1,200.
     history = sorted(monthly.where(is_past).groupBy("month").sum("retail", "units").collect())
-    scales = _scales(history, targets) if history else [0.0] * months
+    scales = _scales(history, targets, trend_years) if history else [0.0] * months
 
     target, units = F.col("target"), F.col("units")
     recency = F.pow(0.5, (start - 1 - F.col("month")) / _SHARE_HALF_LIFE_MONTHS)
@@ -68,22 +76,25 @@ def forecast_demand(sales: DataFrame, year: int, month: int, months: int = 3) ->
     )
 
 
-def _scales(history: Sequence[tuple[int, int, int]], targets: range) -> list[float]:
+def _scales(
+    history: Sequence[tuple[int, int, int]], targets: range, trend_years: tuple[float, float]
+) -> list[float]:
     """Per target month, the market's forecast units for each recency-weighted retail unit."""
     past, retail, units = np.array(history).T
     recent = np.sum(retail * 0.5 ** ((targets.start - 1 - past) / _SHARE_HALF_LIFE_MONTHS))
-    market = _extrapolate(past, retail, np.array(targets)) * units.sum() / retail.sum()
+    market = _extrapolate(past, retail, np.array(targets), trend_years) * units.sum() / retail.sum()
     return (market / recent).tolist()
 
 
-def _extrapolate(past: np.ndarray, volume: np.ndarray, targets: np.ndarray) -> np.ndarray:
+def _extrapolate(
+    past: np.ndarray, volume: np.ndarray, targets: np.ndarray, trend_years: tuple[float, float]
+) -> np.ndarray:
     """Fit log volume to a trend and the month of the year, trusting large, recent months most."""
     weights = volume * 0.5 ** ((past[-1] - past) / _MARKET_HALF_LIFE_MONTHS)
     weights /= weights.max()
 
     def terms(months: np.ndarray) -> np.ndarray:
-        # The trend is followed for five years back and one ahead, so stray years cannot bend it.
-        years = np.clip((months - past[-1]) / 12, -5, 1)
+        years = np.clip((months - past[-1]) / 12, *trend_years)
         return np.column_stack([np.ones(len(months)), years, np.eye(12)[months % 12]])
 
     weighted = terms(past).T * weights

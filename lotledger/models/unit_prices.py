@@ -1,6 +1,6 @@
 """The expected revenue per unit of a dealer's sale of a model in a year.
 
-The log price is a product level plus a dealer's markup. Levels are medians, so amounts that are
+The log price is a product level plus a dealer's markup. Both are medians, so amounts that are
 off by a factor of 100 do not move them. A product with little or no history leans on its model,
 then on its category and last on the whole market.
 """
@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.dates import has_plausible_year
@@ -24,7 +24,6 @@ _STEPS_PER_LOG_UNIT = 1000
 # The number of sales at which a product, or a dealer, is believed half.
 _PRODUCT_PRIOR_ROWS = 2
 _DEALER_PRIOR_ROWS = 10
-_MAX_MARKUP = 0.15
 
 
 class PriceModel(NamedTuple):
@@ -44,10 +43,9 @@ class PriceModel(NamedTuple):
 def train_price_model(warehouse: Warehouse, sales: DataFrame) -> None:
     """Learn from the priced ``sales``, and save the result as two gold tables."""
     priced = _usable(sales).where(is_priced()).withColumn("log_price", F.log(revenue_per_unit()))
-    step = F.rint(F.col("log_price") * _STEPS_PER_LOG_UNIT)
     median = F.percentile("step", 0.5, F.col("count")) / _STEPS_PER_LOG_UNIT
     levels = (
-        priced.groupBy(*PRODUCT, step.alias("step"))
+        priced.groupBy(*PRODUCT, _step(F.col("log_price")))
         .count()
         .select("*", model_category())
         .rollup(*_HIERARCHY)
@@ -55,10 +53,14 @@ def train_price_model(warehouse: Warehouse, sales: DataFrame) -> None:
     )
     levels = warehouse.table("gold", "price_levels").publish(levels).read()
 
-    excess = F.col("log_price") - F.col("level")
-    clipped = F.greatest(F.least(excess, F.lit(_MAX_MARKUP)), F.lit(-_MAX_MARKUP))
-    markup = F.sum(clipped) / (F.count("*") + _DEALER_PRIOR_ROWS)
-    markups = _with_level(priced, levels).groupBy("dealer_id").agg(markup.alias("markup"))
+    trust = F.sum("count") / (F.sum("count") + _DEALER_PRIOR_ROWS)
+    markups = (
+        _with_level(priced, levels)
+        .groupBy("dealer_id", _step(F.col("log_price") - F.col("level")))
+        .count()
+        .groupBy("dealer_id")
+        .agg((trust * median).alias("markup"))
+    )
     warehouse.table("gold", "dealer_markups").publish(markups)
 
 
@@ -68,6 +70,10 @@ def load_price_model(warehouse: Warehouse) -> PriceModel:
     return PriceModel(*(warehouse.table("gold", name).read() for name in tables))
 
 
+def _step(log_price: Column) -> Column:
+    return F.rint(log_price * _STEPS_PER_LOG_UNIT).alias("step")
+
+
 def _usable(sales: DataFrame) -> DataFrame:
     return sales.dropna(subset=["dealer_id", "model_id"]).where(has_plausible_year())
 

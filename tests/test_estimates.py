@@ -125,6 +125,13 @@ def test_the_saved_price_model_falls_back_to_category_and_market(spark, warehous
     assert prices == pytest.approx(dict(zip(models, [1000, 50, 1000])), rel=0.001)
 
 
+def test_a_dealer_far_above_the_market_is_predicted_there(spark, warehouse):
+    dear = [sale(dealer_id="dear", revenue=revenue) for revenue in [1400] * 200 + [140_000] * 5]
+    train_price_model(warehouse, sales(spark, *[sale()] * 600, *dear))
+    [predicted] = bag(load_price_model(warehouse).predict(sales(spark, *dear)), "predicted_price")
+    assert predicted == pytest.approx(1400, rel=0.02)
+
+
 def test_without_priced_history_no_price_is_predicted(spark, warehouse):
     train_price_model(warehouse, sales(spark, sale(revenue=0)))
     predicted = load_price_model(warehouse).predict(sales(spark, sale()))
