@@ -21,6 +21,7 @@ from lotledger.llm.frames import Columns, add_columns, bounded, map_partitions,
 from lotledger.llm.routing import Router
 
 _MATCHES = "query_id long, vec_id long, score double, partition int"
+_ROUTED = "vec_id long, embedding array<double>, partition int"
 _QUERIES_PER_TILE = 512
 # Each partition is learned from at least this many vectors of the sample.
 _SAMPLED_PER_PARTITION = 32
@@ -79,8 +80,9 @@ class NeighbourIndex:
         """
         usable = _usable(queries).where(F.size("embedding") == len(self.router.centre))
         sizes = self._per_partition(self.rows.select("partition", "vec_id").distinct())
-        route = partial(_route, router=self.router, probes=self.probes_for(recall), sizes=sizes, k=k)
-        routed = map_partitions(usable, route, "vec_id long, embedding array<double>, partition int")
+        probes = self.probes_for(recall)
+        route = partial(_route, router=self.router, probes=probes, sizes=sizes, k=k)
+        routed = map_partitions(usable, route, _ROUTED)
 
         blocks = -(-sizes // block_size)
         lots = -(-self._per_partition(routed) // _QUERIES_PER_TILE)

@@ -20,7 +20,7 @@ def test_markup_becomes_lines(spark):
         '<!DOCTYPE html><title>T</title><style>p{}</style><SCRIPT>a="</p>"</script><!-- <p>c -->'
         '<ul><li><a href="/">Home</a></li></ul><p>1 < 2 &amp;lt; <b>three</b><br/>four<script>open'
     )
-    texts = frame(spark, [(html,), (None,), ("",)], "html string").select(visible_text(F.col("html")))
+    texts = frame(spark, zip([html, None, ""]), "html string").select(visible_text(F.col("html")))
     assert set(bag(texts)) == {"T\nHome\n1 < 2 &lt; three\nfour", None, ""}
 
 

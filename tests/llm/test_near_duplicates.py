@@ -42,7 +42,7 @@ def by_all_pairs(texts: list[str | None], threshold: Fraction) -> set[tuple]:
 @pytest.mark.parametrize("shared, own", [(2, 1), (30, 5), (1500, 750)])
 def test_bins_agree_in_proportion_to_similarity(shared, own):
     pairs, similarity = 300, shared / (shared + 2 * own)
-    drawn = np.random.default_rng(0).integers(2**63, size=(pairs, shared + 2 * own), dtype=np.uint64)
+    drawn = np.random.default_rng(0).integers(0, 2**63, (pairs, shared + 2 * own), np.uint64)
     one, other = (
         fill_sketches(side.ravel(), np.full(pairs, shared + own), 256)
         for side in (drawn[:, own:], drawn[:, :-own])
@@ -70,8 +70,8 @@ def test_chains_and_tangles_lead_to_their_smallest_node(spark):
     chain = random.sample(range(20), 20)
     links = [*zip(chain, chain[1:]), *(random.choices(range(20, 120), k=2) for _ in range(60))]
     roots = smallest_reachable(frame(spark, map(tuple, links), "one long, other long"))
-    expected = [(node, root) for node, root in enumerate(smallest_of_each(120, links)) if root < node]
-    assert sorted(roots.collect()) == expected
+    expected = enumerate(smallest_of_each(120, links))
+    assert sorted(roots.collect()) == [(node, root) for node, root in expected if root < node]
 
 
 @pytest.mark.parametrize("threshold, block_shingles", [("0.85", 500_000), ("0.7", 9000)])

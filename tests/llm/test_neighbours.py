@@ -42,7 +42,7 @@ def test_few_probes_find_nearly_all_true_neighbours(spark):
     assert index.probes_for(0.98) <= index.router.partitions() / 4
 
     found = index.search(embeddings.where("vec_id % 20 = 0")).collect()
-    truth = {(query, row) for query in range(0, 6000, 20) for _, _, row, _ in brute_force(vectors, query)}
+    truth = {match[::2] for query in range(0, 6000, 20) for match in brute_force(vectors, query)}
     assert len(found) == len(truth)
     assert len({(row.query_id, row.vec_id) for row in found} & truth) >= 0.95 * len(truth)
     exact = vectors.astype(float)

@@ -34,7 +34,8 @@ def words_left(texts: list[str | None], window: int) -> list[list[str]]:
 
 def test_only_the_earliest_leaf_of_a_deep_node_is_not_repeated():
     paths = np.array([(1, 2), (1, 3), (1, 2), (4, 2), (1, 2), (1, 2)], np.uint64)
-    tree = Subtree.build(Suffixes(paths, np.array([9, 1, 5, 9, 5, 5]), np.array([0, 0, 7, 1, 3, 3])))
+    doc_ids, starts = np.array([9, 1, 5, 9, 5, 5]), np.array([0, 0, 7, 1, 3, 3])
+    tree = Subtree.build(Suffixes(paths, doc_ids, starts))
     assert tree.branch_depths.tolist() == [0, 2, 2, 2, 1, 0]
     repeated = tree.leaves.take(tree.repeated_leaves())
     assert sorted(zip(repeated.doc_ids, repeated.starts)) == [(5, 7), (9, 0)]

@@ -53,7 +53,7 @@ def test_wide_filters_learn_from_the_order_of_words():
     random = Random(4)
     labels = np.array([random.random() < 0.3 for _ in range(1200)], int)
     phrases = [["get", "lost"] if toxic else ["lost", "get"] for toxic in labels]
-    texts = pa.array([" ".join(prose(random, 8, 30) + two + prose(random, 8, 30)) for two in phrases])
+    texts = pa.array([" ".join(prose(random, 8, 30) + p + prose(random, 8, 30)) for p in phrases])
     rows, counts = text_cnn.table_rows(texts[:1000])
     each_text = np.split(rows, np.cumsum(counts)[:-1])
     model = text_cnn.TextCnn.fit(each_text, labels[:1000], np.ones(1000), steps=800)

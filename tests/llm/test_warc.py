@@ -28,7 +28,8 @@ def site(spark, tmp_path_factory) -> tuple[Path, list[tuple]]:
     menu = "".join(f'<li><a href="/{word}">{word}</a></li>' for word in prose(random, 60))
     bodies = (" ".join(prose(random, 40)) for _ in range(600))
     rows = [(n, f"http://a.example/{n}", f"{menu}<p>{body}") for n, body in enumerate(bodies)]
-    write_archives(frame(spark, rows, PAGES).coalesce(1), str(folder), CAPTURED, archive_bytes=50_000)
+    pages = frame(spark, rows, PAGES).coalesce(1)
+    write_archives(pages, str(folder), CAPTURED, archive_bytes=50_000)
     return folder, rows
 
 
