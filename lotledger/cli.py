@@ -10,18 +10,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 
 from lotledger.errors import MergeRefused, WarehouseError
-from lotledger.plans import bronze, dimensions, facts, gold, silver
+from lotledger.plans import bronze, dimensions, facts, gold, removals, silver
 from lotledger.plans.adoption import adopt
 from lotledger.plans.ingest import SOURCE_TABLE, ingest_files, send_to_database, source_table
+from lotledger.plans.replay import replay_quarantines
 from lotledger.plans.run import check_layers, run_warehouse
 from lotledger.plans.warehouse import Warehouse
+from lotledger.plans.widening import add_model_column
 from lotledger.queries.index import all_queries
 from lotledger.queries.snapshot import Snapshot
 from lotledger.reports.loads import window_status
 from lotledger.reports.star import integrity_audit
 from lotledger.schemas import DIMENSIONS
 from lotledger.session import build_session
-from lotledger.sources.database import Database
+from lotledger.sources.database import MARK_TABLE, Database, DatabaseMark
 from lotledger.sources.filesystem import FileSystem
 from lotledger.streaming import loads
 
@@ -32,6 +34,7 @@ _MERGES = {
     "sum": facts.merge_sums_into_fact,
 }
 _LOCATION = ("--root", "--prefix", "--bronze", "--silver", "--mark")
+_IN_DATABASE = ("--url", "--mark-table", "--jdbc-options")
 _OPTIONS = {
     "--root": {"required": True, "help": "folder that holds the warehouse"},
     "--prefix": {"default": "", "help": "text to put before the names of its databases"},
@@ -42,7 +45,8 @@ _OPTIONS = {
     "--files": {"help": "delimited file, or folder of them, to ingest first"},
     "--since": {"default": "", "help": "first date id to look at; by default all history"},
     "--table": {"default": SOURCE_TABLE, "help": "name of the source table"},
-    "--mark-table": {"default": "water_table", "help": "database table that holds the mark"},
+    "--mark-table": {"default": MARK_TABLE, "help": "database table that holds the mark"},
+    "--url": {"help": "JDBC address of a database that holds the source table and the mark"},
     "--jdbc-options": {"help": "JSON file of JDBC options, such as user and password"},
     "--incremental": {
         "default": dimensions.FULL,
@@ -64,6 +68,12 @@ _OPTIONS = {
     "year": {"type": int},
     "first_month": {"type": int},
     "last_month": {"type": int},
+    "deletions": {"help": "table name or Parquet path of the source's log of deleted rows"},
+    "lines": {"help": "table name or Parquet path of the corrected lines"},
+    "date_ids": {"help": "table name or Parquet path of the corrected date ids"},
+    "date_id": {"help": "the mark to go back to"},
+    "header": {"help": "name of the field in the files' header"},
+    "column": {"help": "name of the new column"},
     "query": {"help": "a name from the list of queries"},
     "snapshot": {"help": "folder that holds each table as <table>.parquet"},
 }
@@ -97,13 +107,15 @@ def _command(name: str, *options: str) -> Callable[[Command], Command]:
     return register
 
 
-@_command("run", "--files", "--source", "--incremental", *_LOCATION)
+@_command("run", "--files", "--source", "--incremental", "--table", *_IN_DATABASE, *_LOCATION)
 def _run(args: Namespace) -> None:
     """Run every stage in order: files, bronze, silver, dimensions, fact and the final check."""
     if args.files and args.source:
         raise WarehouseError("give either --files or --source")
     warehouse = _warehouse(args)
-    run_warehouse(warehouse, args.files or _source(warehouse, args), args.incremental)
+    source = _read(warehouse, args.source) if args.source else args.files
+    database = _database(args) if args.url else None
+    run_warehouse(warehouse, source, args.incremental, database, args.table, args.mark_table)
 
 
 @_command("ingest", "landing", "--table", *_LOCATION)
@@ -130,13 +142,17 @@ def _load(args: Namespace) -> None:
     """Copy the source rows above the mark to bronze, then advance the mark."""
     warehouse = _warehouse(args)
     source = _source(warehouse, args)
-    bronze.load_bronze(source, warehouse.bronze, warehouse.mark, warehouse.bad_dates)
+    log = bronze.RunLog(warehouse, source, None if args.source else 0)
+    bronze.load_bronze(source, warehouse.bronze, warehouse.mark, warehouse.bad_dates, log)
 
 
 @_command("extract", "url", "--table", "--mark-table", "--jdbc-options", *_LOCATION)
 def _extract(args: Namespace) -> None:
     """Load bronze from a relational database that holds the source table and the mark."""
-    bronze.extract_window(_database(args), args.table, _warehouse(args).bronze, args.mark_table)
+    warehouse = _warehouse(args)
+    bronze.extract_window(
+        _database(args), args.table, warehouse.bronze, args.mark_table, warehouse.bad_dates
+    )
 
 
 @_command("backfill", "--source", "--since", *_LOCATION)
@@ -193,6 +209,34 @@ def _merge_fact(args: Namespace) -> None:
         raise
 
 
+@_command("cancel", "deletions", *_LOCATION)
+def _cancel(args: Namespace) -> None:
+    """Remove the sales that were deleted at the source from bronze, silver and the fact."""
+    warehouse = _warehouse(args)
+    removals.cancel_sales(warehouse, _read(warehouse, args.deletions))
+
+
+@_command("replay", "lines", "date_ids", "--table", *_LOCATION)
+def _replay(args: Namespace) -> None:
+    """Apply corrections to the quarantines, and add what then passes to the source and bronze."""
+    warehouse = _warehouse(args)
+    corrections = (_read(warehouse, name) for name in (args.lines, args.date_ids))
+    replay_quarantines(warehouse, *corrections, args.table)
+
+
+@_command("roll-back", "date_id", *_IN_DATABASE, *_LOCATION)
+def _roll_back(args: Namespace) -> None:
+    """Set the mark back, and withdraw the sales above it from bronze, silver and the fact."""
+    held_in = DatabaseMark(_database(args), args.mark_table) if args.url else None
+    removals.roll_back(_warehouse(args), args.date_id, held_in)
+
+
+@_command("add-column", "header", "column", "--table", *_LOCATION)
+def _add_column(args: Namespace) -> None:
+    """Keep a further field of the files from now on, from the source to the model dimension."""
+    add_model_column(_warehouse(args), args.header, args.column, args.table)
+
+
 @_command("stream-files", "landing", "--table", "--every", *_LOCATION)
 def _stream_files(args: Namespace) -> None:
     """Watch a landing folder and ingest each file as it arrives."""
@@ -274,10 +318,12 @@ def _database(args: Namespace) -> Database:
 
 
 def _source(warehouse: Warehouse, args: Namespace) -> DataFrame:
-    if args.source is None:
-        return source_table(warehouse).read()
+    return _read(warehouse, args.source) if args.source else source_table(warehouse).read()
+
+
+def _read(warehouse: Warehouse, name_or_path: str) -> DataFrame:
     reader = warehouse.spark.read
-    return reader.parquet(args.source) if "/" in args.source else reader.table(args.source)
+    return reader.parquet(name_or_path) if "/" in name_or_path else reader.table(name_or_path)
 
 
 def _summary(function: Callable) -> str:

@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from lotledger.functions.sales import model_category, published_measures
-from lotledger.schemas import SALES, conform
+from lotledger.schemas import SALES, SILVER, conform
 
 
-def to_silver(sales: DataFrame) -> DataFrame:
+def to_silver(sales: DataFrame, added: Sequence[str] = ()) -> DataFrame:
     """Add the model category and revenue per unit, and publish units as text.
 
-    Every row is kept and no text is cleaned. Works on batches and streams alike.
+    Every row is kept and no text is cleaned. The ``added`` columns are carried along. Works on
+    batches and streams alike.
     """
     derived = {"model_catogery": model_category(), **published_measures()}
-    return conform(sales, SALES).withColumns(derived)
+    return conform(sales, SALES, added).withColumns(derived).select(*SILVER.names, *added)

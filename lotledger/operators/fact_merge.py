@@ -6,20 +6,18 @@ sides are counted per key before they meet; no join here is many-to-many.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.sales import published_measures
-from lotledger.operators.lookup import Lookup, lookup
-from lotledger.operators.members import smallest_keys
+from lotledger.operators.lookup import lookup
 from lotledger.runtime import union_all
-from lotledger.schemas import DATE, FACT, KEYS, MEASURES
+from lotledger.schemas import FACT, KEYS, MEASURES
 from lotledger.scratch import materialize
 
-_MAX_LISTED_DAYS = 10_000
-
 
 class MergedFacts(NamedTuple):
     """The fact after a merge, and the incoming rows that were too ambiguous to apply."""
@@ -28,40 +26,28 @@ class MergedFacts(NamedTuple):
     ambiguous: DataFrame
 
 
-def within_reach(silver: DataFrame, dates: DataFrame) -> Column:
-    """Whether a stored fact is of a day in ``silver``; no other can be matched. Never null.
-
-    If the days are too many to list, every fact is taken to be within reach.
-    """
-    sold = silver.select(DATE.id).distinct().join(smallest_keys(dates, DATE), DATE.id, "left")
-    days = [key for (key,) in sold.select(DATE.key).take(_MAX_LISTED_DAYS + 1)]
-    if len(days) > _MAX_LISTED_DAYS:
-        return F.lit(True)
-    keys = ", ".join(f"{key:d}" for key in days if key is not None)
-    is_listed = F.expr(f"{DATE.key} IN ({keys})") if keys else F.lit(False)
-    return F.isnull(DATE.key) | is_listed if None in days else F.isnotnull(DATE.key) & is_listed
-
-
 def merge_facts(stored: DataFrame, incoming: DataFrame, null_safe: bool = True) -> MergedFacts:
     """Update stored rows that one incoming row matches, and insert rows that match nothing.
 
-    Stored rows matched by several incoming rows stay as they are. ``incoming`` is read three
-    times, so it should be cheap or persisted.
+    Stored rows matched by several incoming rows stay as they are. ``incoming`` is read twice,
+    so it should be cheap or persisted.
     """
     matches = materialize(_matched_keys(stored, incoming))
     updates = matches.where("incoming_rows = 1").select(*KEYS, F.struct(*MEASURES).alias("new"))
     measures = {name: F.nvl2("new", F.col("new")[name], name) for name in MEASURES}
     updated = lookup(stored, updates, KEYS, null_safe=null_safe).withColumns(measures).drop("new")
 
-    way = Lookup.choose(incoming, matches, KEYS)
-    inserted = way.join(incoming, matches, "anti", null_safe)
-    ambiguous = way.join(incoming, matches.where("incoming_rows > 1"), "semi", null_safe)
+    counts = matches.select(*KEYS, "incoming_rows")
+    judged = lookup(incoming, counts, KEYS, null_safe=null_safe)
+    unapplied = materialize(judged.where("incoming_rows IS DISTINCT FROM 1"))
+    inserted = unapplied.where("incoming_rows IS NULL").select(*FACT.names)
+    ambiguous = unapplied.where("incoming_rows > 1").select(*FACT.names)
     return MergedFacts(updated.unionByName(inserted), ambiguous)
 
 
 def merge_summed(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Sum the incoming rows per key combination, and let each sum replace its stored rows."""
-    sums = _with_numeric_units(incoming).groupBy(*KEYS).agg(*_summed_measures())
+    sums = _with_numeric_units(incoming).groupBy(*KEYS).agg(*_measures(F.sum))
     summed = materialize(sums.withColumns(published_measures()).select(*FACT.names))
     return lookup(stored, summed.select(*KEYS), KEYS, "anti", null_safe=True).unionByName(summed)
 
@@ -87,11 +73,11 @@ def merge_conflicts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
 
 
 def _matched_keys(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    """Keys on both sides. Where one row came in, the summed measures are that row's own."""
+    """Keys on both sides. Where one row came in, the greatest measures are that row's own."""
     return (
         _both_sides(stored, incoming)
         .groupBy(*KEYS)
-        .agg(*_rows_per_side(), *_summed_measures())
+        .agg(*_rows_per_side(), *_measures(F.max))
         .where("stored_rows > 0 AND incoming_rows > 0")
         .withColumns(published_measures())
     )
@@ -113,5 +99,5 @@ def _rows_per_side() -> list[Column]:
     return [F.count_if(stored).alias("stored_rows"), F.count_if(~stored).alias("incoming_rows")]
 
 
-def _summed_measures() -> list[Column]:
-    return [F.sum("revenue").alias("revenue"), F.sum("units_sold").alias("units_sold")]
+def _measures(aggregate: Callable[[str], Column]) -> list[Column]:
+    return [aggregate(name).alias(name) for name in ("revenue", "units_sold")]

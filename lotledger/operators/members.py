@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.functions.dates import date_id_of, day_number, is_well_formed
 from lotledger.operators.lookup import lookup
 from lotledger.operators.ordering import running_totals
 from lotledger.runtime import greatest_value, union_all
@@ -31,20 +33,30 @@ def attribute_of(dimension: Dimension) -> Column:
     return F.col(dimension.attribute) if dimension.attribute else F.lit(None).cast("string")
 
 
-def latest_sale(name: str) -> Column:
-    """Aggregate: the greatest (date_id, value) of a name column, null counting lowest.
+def latest_sales(sales: DataFrame, group: Sequence[str], name: str, **sums: Column) -> DataFrame:
+    """Per group, the greatest (date_id, value) of a name column, null counting lowest.
 
-    Unlike a ranking window this combines before the shuffle, so a busy id costs nothing extra.
+    Spark sorts its input to find the greatest of text. So the sales are first reduced, by hashing,
+    to each name's last day number, and only those few rows are sorted. ``sums`` are totalled too.
     """
-    return F.max(F.struct("date_id", F.col(name).alias("value")))
+    malformed = F.when(~is_well_formed(), F.col("date_id")).alias("_malformed")
+    last_day = F.max(F.when(F.isnull("_malformed"), day_number())).alias("_last_day")
+    date_id = F.coalesce("_malformed", date_id_of(F.col("_last_day"))).alias("date_id")
+    latest = F.max(F.struct(date_id, F.col(name).alias("value"))).alias(LATEST_SALE)
+    return (
+        sales.select("*", malformed)
+        .groupBy(*group, name, "_malformed")
+        .agg(last_day, *(F.sum(value).alias(total) for total, value in sums.items()))
+        .groupBy(*group)
+        .agg(latest, *(F.sum(total).alias(total) for total in sums))
+    )
 
 
 def current_members(silver: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per non-null id with its attribute, and the sale that decided it."""
     sales = silver.where(F.isnotnull(dimension.id))
     if dimension.renamable:
-        latest = latest_sale(dimension.attribute).alias(LATEST_SALE)
-        members = sales.groupBy(dimension.id).agg(latest)
+        members = latest_sales(sales, [dimension.id], dimension.attribute)
         return members.withColumn(dimension.attribute, F.col(LATEST_SALE)["value"])
     undated = F.struct(F.lit(None), attribute_of(dimension)).cast(_LATEST_SALE_TYPE)
     return sales.select(*dimension.member_columns).distinct().withColumn(LATEST_SALE, undated)
@@ -97,6 +109,21 @@ def merge_members(
     return MergedDimension(merged.withColumns(revised).select(*stored.columns), **counts)
 
 
+def with_latest_value(
+    members: DataFrame, sales: DataFrame, dimension: Dimension, column: str, complete: bool
+) -> DataFrame:
+    """Give members the ``column`` of their latest sale that has one, or null.
+
+    Unless the sales are ``complete``, a stored value from a later sale stays.
+    """
+    memory = f"_sale_of_{column}"
+    latest = latest_sales(sales.where(F.isnotnull(column)), [dimension.id], column)
+    found = lookup(members, latest.toDF(dimension.id, "_incoming"), [dimension.id])
+    counts_stored = memory in members.columns and not complete
+    winner = F.greatest("_incoming", memory) if counts_stored else F.col("_incoming")
+    return found.withColumns({column: winner["value"], memory: winner}).drop("_incoming")
+
+
 def duplicate_keys(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """For ids stored repeatedly, every ``removed_key`` but the smallest, the ``surviving_key``."""
     survivors = smallest_keys(stored, dimension).withColumnRenamed(dimension.key, "surviving_key")

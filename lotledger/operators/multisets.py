@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lotledger.operators.lookup import Lookup, lookup
 from lotledger.runtime import shuffle_partitions, union_all
 
 _COPIES_PER_PIECE = 10_000
@@ -26,16 +27,36 @@ def compare_copies(left: DataFrame, right: DataFrame) -> DataFrame:
     )
 
 
-def subtract_copies(left: DataFrame, right: DataFrame) -> DataFrame:
-    """The rows of ``left.exceptAll(right)``, with many tasks writing out a much repeated row."""
-    surplus = F.col("left_copies") - F.col("right_copies")
-    starts = F.sequence(F.lit(0), surplus - 1, F.lit(_COPIES_PER_PIECE))
-    copies = F.least(surplus - F.col("_start"), F.lit(_COPIES_PER_PIECE))
+def repeat_rows(counted: DataFrame) -> DataFrame:
+    """The reverse of :func:`count_copies`, with many tasks writing out a much repeated row."""
+    columns, copies = counted.drop("copies").columns, F.col("copies")
+    starts = F.sequence(F.lit(0), copies - 1, F.lit(_COPIES_PER_PIECE))
+    in_piece = F.least(copies - F.col("_start"), F.lit(_COPIES_PER_PIECE))
     return (
-        compare_copies(left, right)
-        .where(surplus > 0)
+        counted.where(copies > 0)
         .withColumn("_start", F.explode(starts))
-        .repartition(shuffle_partitions(left.sparkSession), *left.columns, "_start")
-        .withColumn("_copy", F.explode(F.sequence(F.lit(1), copies)))
-        .select(*left.columns)
+        .repartition(shuffle_partitions(counted.sparkSession), *columns, "_start")
+        .withColumn("_copy", F.explode(F.sequence(F.lit(1), in_piece)))
+        .select(*columns)
     )
+
+
+def subtract_copies(left: DataFrame, right: DataFrame) -> DataFrame:
+    """The rows of ``left.exceptAll(right)``."""
+    surplus = (F.col("left_copies") - F.col("right_copies")).alias("copies")
+    return repeat_rows(compare_copies(left, right).select(*left.columns, surplus))
+
+
+def without_copies(rows: DataFrame, few: DataFrame) -> DataFrame:
+    """:func:`subtract_copies` that counts only the rows which equal one of the ``few``."""
+    values = few.distinct()
+    way = Lookup.choose(rows, values, rows.columns)
+    equal, others = (way.join(rows, values, how, null_safe=True) for how in ("semi", "anti"))
+    return others.unionByName(subtract_copies(equal, few))
+
+
+def common_copies(rows: DataFrame, few: DataFrame) -> DataFrame:
+    """The rows of ``rows.intersectAll(few)``."""
+    equal = lookup(rows, few.distinct(), rows.columns, "semi", null_safe=True)
+    shared = F.least("left_copies", "right_copies").alias("copies")
+    return repeat_rows(compare_copies(equal, few).select(*rows.columns, shared))

@@ -7,7 +7,7 @@ of a file, the ``split`` of that part which one task read, and a ``serial`` that
 from __future__ import annotations
 
 import operator
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -17,59 +17,107 @@ from lotledger.functions.delimited import split_fields, whole_number
 from lotledger.functions.sales import sum_or_zero
 from lotledger.operators.lookup import lookup
 from lotledger.schemas import HEADER_NAMES, MAX_LENGTHS, SALES, TEXT
+from lotledger.scratch import materialize
 
 POSITION = ["part", "split", "serial"]
 ACCEPTED = "accepted"
 BLANK = "blank"
 
+_BYTE_ORDER_MARK = "\ufeff"
 _NUMBERS = {field.name: field.dataType for field in SALES if field.dataType != TEXT}
 
 
-def file_layouts(lines: DataFrame, file_name: Column) -> DataFrame:
-    """Describe each file by its first line. ``file_name`` tells the file from a line's part.
+def outline_lines(lines: DataFrame) -> DataFrame:
+    """The lines reduced to what describes their files: a ``line_hash``, and little of their text.
 
-    ``width`` is the header's field count and ``places`` says, from 0, where it has each sales
-    column; it is null if one is missing. ``data_lines`` counts the non-blank lines after it.
+    Lines that cannot be a usable header lose their text, so that they combine without a sort.
     """
-    # Lines that cannot be a usable header lose their text, so that they combine without a sort.
     telling = F.col("line_text").contains(HEADER_NAMES["branch_id"]) | _is_blank("line_text")
     outline = F.when(telling, F.col("line_text")).otherwise("...")
-    titles = F.lit([HEADER_NAMES[name] for name in SALES.names])
-    places = F.transform(titles, lambda title: F.array_position("names", title).cast("int") - 1)
-    return (
-        lines.groupBy("part", "split", outline.alias("line_text"))
+    return lines.withColumns({"line_hash": F.xxhash64("line_text"), "line_text": outline})
+
+
+def file_layouts(
+    outlines: DataFrame, file_name: Column, added: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Describe each file by its first line. ``file_name`` tells the file from a line's part.
+
+    ``data_lines`` counts the non-blank lines after the ``header``.
+    """
+    first = F.col("first")
+    return with_layout(
+        outlines.groupBy("part", "split", "line_text")
         .agg(F.min("serial").alias("serial"), F.count("*").alias("lines"))
         .groupBy(file_name.alias("file_name"))
         .agg(
             F.array_sort(F.collect_set("part")).alias("parts"),
-            F.min(F.struct(*POSITION, "line_text")).alias("header"),
+            F.min(F.struct(*POSITION, "line_text")).alias("first"),
             sum_or_zero(F.when(~_is_blank("line_text"), F.col("lines"))).alias("lines"),
         )
-        .withColumn("names", split_fields(F.col("header.line_text")))
         .select(
             "file_name",
             "parts",
-            F.col("header.serial").alias("header_serial"),
-            F.array_size("names").alias("width"),
-            F.when(F.array_min(places) >= 0, places).alias("places"),
-            (F.col("lines") - (~_is_blank("header.line_text")).cast("int")).alias("data_lines"),
-        )
+            first["line_text"].alias("header"),
+            first["serial"].alias("header_serial"),
+            (F.col("lines") - (~_is_blank("first.line_text")).cast("int")).alias("data_lines"),
+        ),
+        added,
     )
 
 
-def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
-    """Give every line its file_name, the eleven sales columns and a ``verdict``.
+def with_layout(files: DataFrame, added: Mapping[str, str] | None = None) -> DataFrame:
+    """Add the ``width`` of each ``header``, and the ``places``, from 0, of the sales columns.
 
-    The verdict is 'accepted', 'blank' or the first fault that applies: 'header', 'quoting',
-    'field_count', 'number' or 'length'. A header has words where numbers belong, so it is never
-    accepted. No text makes this fail. Each part is replaced by its ``part_no`` in the file.
+    These are null if one is missing. The places of the ``added`` columns follow, -1 for one that
+    is missing. A byte order mark belongs to the file's encoding and not to the first name.
     """
+    names = split_fields(F.regexp_replace("header", rf"\A{_BYTE_ORDER_MARK}+", ""))
+    titles = F.lit([*(HEADER_NAMES[name] for name in SALES.names), *(added or {}).values()])
+    places = F.transform(titles, lambda title: F.array_position("names", title).cast("int") - 1)
+    has_all = F.array_min(F.slice(places, 1, len(SALES))) >= 0
+    layout = {"width": F.array_size("names"), "places": F.when(has_all, places)}
+    return files.withColumn("names", names).withColumns(layout).drop("names")
+
+
+def file_fingerprints(outlines: DataFrame, file_name: Column) -> DataFrame:
+    """A 64-bit ``fingerprint`` of each file's lines and their order, however it is stored in parts.
+
+    Serials are only comparable within one scan, so ``outlines`` must be materialized.
+    """
+    in_file = Window.partitionBy("file_name").orderBy("part", "split")
+    splits = (
+        outlines.groupBy("part", "split")
+        .agg(F.count("*").alias("lines"), F.max("serial").alias("last"))
+        .withColumn("file_name", file_name)
+        .withColumn("shift", F.sum("lines").over(in_file) - F.col("last"))
+    )
+    numbered_hash = F.xxhash64(F.col("serial") + F.col("shift"), "line_hash")
+    return (
+        lookup(outlines, materialize(splits), ["part", "split"])
+        .groupBy("file_name")
+        .agg(F.bit_xor(numbered_hash).alias("fingerprint"))
+    )
+
+
+def judge_lines(lines: DataFrame, layouts: DataFrame, added: Sequence[str] = ()) -> DataFrame:
+    """Judge lines under the layouts of their files. Each part becomes a file_name and part_no."""
     parts = layouts.select(
         "file_name", "width", "places", F.posexplode("parts").alias("part_no", "part")
     )
+    place = ["file_name", "part_no", "split", "serial"]
+    return judge_placed_lines(lookup(lines, parts, ["part"]), place, added)
+
+
+def judge_placed_lines(lines: DataFrame, place: Sequence[str], added: Sequence[str]) -> DataFrame:
+    """Give lines that carry their file's layout the sales columns and a ``verdict``.
+
+    The verdict is 'accepted', 'blank' or the first fault that applies: 'header', 'quoting',
+    'field_count', 'number' or 'length'. A header has words where numbers belong, so it is never
+    accepted. No text makes this fail. Of the other columns, those of ``place`` are kept.
+    """
     texts = {
         name: F.nullif(F.get("fields", F.get("places", index)), F.lit(""))
-        for index, name in enumerate(SALES.names)
+        for index, name in enumerate([*SALES.names, *added])
     }
     numbers = {f"{name}_number": whole_number(F.col(name), kind) for name, kind in _NUMBERS.items()}
     bad_number = _any(F.isnotnull(name) & F.isnull(f"{name}_number") for name in _NUMBERS)
@@ -84,14 +132,13 @@ def judge_lines(lines: DataFrame, layouts: DataFrame) -> DataFrame:
         .otherwise(ACCEPTED)
     )
     return (
-        lookup(lines, parts, ["part"])
-        .withColumn("fields", split_fields(F.col("line_text")))
+        lines.withColumn("fields", split_fields(F.col("line_text")))
         .withColumns(texts)
         .withColumns(numbers)
         # From a plain projection Spark would copy the whole parse into each filter on the verdict.
         .withColumn("verdict", F.explode(F.array(verdict)))
         .withColumns({name: F.col(f"{name}_number") for name in _NUMBERS})
-        .select("file_name", "part_no", "split", "serial", "line_text", *SALES.names, "verdict")
+        .select(*place, "line_text", *texts, "verdict")
     )
 
 

@@ -31,14 +31,14 @@ def every_dimension(rows: DataFrame) -> GroupedData:
 def key_sales(silver: DataFrame, dimensions: DimensionRows) -> DataFrame:
     """One fact row per silver row. A null or unknown id gives a null key."""
     keys = {each.id: smallest_keys(stored, each) for each, stored in dimensions.items()}
-    return _look_up_all(silver.select(*MEASURES, *IDS), keys).select(*FACT.names)
+    return look_up_all(silver.select(*MEASURES, *IDS), keys).select(*FACT.names)
 
 
 def describe_facts(facts: DataFrame, dimensions: DimensionRows) -> DataFrame:
     """Put ids and attributes in front of each fact. A null or unknown key gives nulls."""
     members = {each.key: rows.select(*each.schema.names) for each, rows in dimensions.items()}
     described = [column for each in dimensions for column in each.member_columns]
-    return _look_up_all(facts, members).select(*described, *facts.columns)
+    return look_up_all(facts, members).select(*described, *facts.columns)
 
 
 def repoint_facts(facts: DataFrame, key_maps: DimensionRows) -> DataFrame:
@@ -50,11 +50,11 @@ def repoint_facts(facts: DataFrame, key_maps: DimensionRows) -> DataFrame:
     }
     keys = {key: F.coalesce(survivor, key) for key, survivor in survivors.items()}
     changed = sum(F.isnotnull(survivor).cast("int") for survivor in survivors.values())
-    repointed = _look_up_all(facts, tables).withColumns(keys)
+    repointed = look_up_all(facts, tables).withColumns(keys)
     return repointed.select(*facts.columns, changed.alias("keys_changed"))
 
 
-def _look_up_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+def look_up_all(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left-join each table on its column.
 
     Hot keys are found on the input, before any join. Broadcast joins go first, so that the ids

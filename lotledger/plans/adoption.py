@@ -5,10 +5,12 @@ from __future__ import annotations
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from lotledger.plans.ingest import source_table
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import together
-from lotledger.schemas import MARK, DimensionRows, conform
+from lotledger.schemas import MARK, SALES, TEXT, DimensionRows, conform
 from lotledger.sources.tables import Table
 
 
@@ -18,14 +20,20 @@ def adopt(
     mark: DataFrame | None = None,
     dimensions: DimensionRows | None = None,
     fact: DataFrame | None = None,
+    source: DataFrame | None = None,
 ) -> None:
     """Copy the given tables into ``warehouse``. The originals are only read.
 
     A part that the warehouse has already is left alone, so a failed adoption can be repeated.
+    All rows of the ``source`` become delivery 0, which the first files then follow.
     """
     tables = [(warehouse.dimension(each), rows) for each, rows in (dimensions or {}).items()]
     if fact is not None:
         tables.append((warehouse.fact, fact))
+    if source is not None:
+        history = {"load_no": F.lit(0), "file_name": F.lit(None).cast(TEXT)}
+        sales = conform(source, SALES, warehouse.bronze.added)
+        tables.append((source_table(warehouse), sales.withColumns(history)))
     steps = [partial(_copy_table, table, rows) for table, rows in tables]
     if bronze is not None and not warehouse.bronze.batches():
         steps.append(partial(warehouse.bronze.add, "history", bronze))

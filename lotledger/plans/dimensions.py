@@ -9,12 +9,21 @@ from functools import partial
 from pyspark.sql import DataFrame
 
 from lotledger.errors import ConcurrentUpdate
-from lotledger.operators.members import current_members, merge_members
+from lotledger.operators.members import current_members, merge_members, with_latest_value
 from lotledger.operators.timelines import value_history, with_calendar
 from lotledger.plans.silver import replaces_rows
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import greatest_value, together
-from lotledger.schemas import DATE, DIMENSIONS, Dimension, DimensionRows
+from lotledger.schemas import (
+    DATE,
+    DIMENSIONS,
+    MODEL,
+    TEXT,
+    Dimension,
+    DimensionRows,
+    conform,
+    schema_of,
+)
 from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.tables import Table, Version, retry_on_conflict
 
@@ -66,8 +75,11 @@ def upsert_dimension(
         highest = highest_key(warehouse, dimension, version)
         merged = merge_members(version.read(), members, dimension, highest, complete)
         seen = version.applied | set(batches)
-        if merged.touched or seen != version.applied or not version.number:
-            version = table.publish(merged.rows, version, seen, highest_key=highest + merged.added)
+        rows, is_widened = merged.rows, dimension == MODEL and warehouse.added_columns
+        if is_widened:
+            rows = _with_added_columns(warehouse, silver, complete, rows)
+        if merged.touched or is_widened or seen != version.applied or not version.number:
+            version = table.publish(rows, version, seen, highest_key=highest + merged.added)
         table.register()
         return version.read()
 
@@ -79,6 +91,12 @@ def upsert_dimension(
         return retry_on_conflict(partial(attempt, materialize(current)))
 
 
+def describe_models(warehouse: Warehouse, silver: DataFrame, complete: bool = False) -> None:
+    """Bring only the columns that were added to the model dimension up to date."""
+    if warehouse.added_columns:
+        warehouse.dimension(MODEL).revise(partial(_with_added_columns, warehouse, silver, complete))
+
+
 def upsert_dimensions(
     warehouse: Warehouse, silver: DataFrame, batches: Iterable[str] = (), complete: bool = False
 ) -> DimensionRows:
@@ -128,3 +146,12 @@ def publish_ownership_history(warehouse: Warehouse, sales: DataFrame) -> Table:
     table = warehouse.table("gold", "branch_ownership")
     table.publish(value_history(sales, "branch_id", "dealer_id"))
     return table
+
+
+def _with_added_columns(
+    warehouse: Warehouse, silver: DataFrame, complete: bool, models: DataFrame
+) -> DataFrame:
+    sales = conform(silver, schema_of(model_id=TEXT, date_id=TEXT), warehouse.silver.added)
+    for column in warehouse.added_columns:
+        models = with_latest_value(models, sales, MODEL, column, complete)
+    return models

@@ -1,23 +1,30 @@
-"""Writing the sales fact: by rebuilding it, or by merging into it."""
+"""Writing the sales fact: by rebuilding it, or by merging into it.
+
+The fact is stored in segments by date key. A merge reads and writes only those of its own days.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger.errors import MergeRefused
-from lotledger.operators.fact_merge import merge_conflicts, merge_facts, merge_summed, within_reach
+from lotledger.operators.fact_merge import merge_conflicts, merge_facts, merge_summed
+from lotledger.operators.lookup import lookup
+from lotledger.operators.members import smallest_keys
+from lotledger.operators.multisets import subtract_copies
 from lotledger.operators.star import key_sales
 from lotledger.operators.totals import require_same_totals
 from lotledger.plans.dimensions import FULL, unseen_batches
 from lotledger.plans.warehouse import Warehouse
-from lotledger.schemas import DATE, FACT, DimensionRows
-from lotledger.scratch import materialize, persisted, scratch_scope
+from lotledger.schemas import DATE, FACT, KEYS, DimensionRows
+from lotledger.scratch import persisted, scratch_scope
 from lotledger.sources.tables import Table, Version, retry_on_conflict
 
-FactMerge = Callable[[Warehouse, DataFrame, Sequence[str]], Table]
+FactMerge = Callable[..., Table]
 
 
 def rebuild_fact(warehouse: Warehouse) -> Table:
@@ -48,88 +55,104 @@ def publish_fact(
     )
 
 
-def merge_into_fact(warehouse: Warehouse, silver: DataFrame, batches: Sequence[str] = ()) -> Table:
+def merge_into_fact(
+    warehouse: Warehouse,
+    silver: DataFrame,
+    batches: Sequence[str] = (),
+    earlier: DataFrame | None = None,
+) -> Table:
     """Upsert sales on the four keys, null matching null, creating the fact if it is missing.
 
-    Sales that share their keys with each other and with a stored row are not applied. Those of
-    the latest merge are listed in ``quarantine.ambiguous_facts``. ``batches`` names the silver
-    batches that the sales came from, so that no incremental refresh appends them again.
+    Sales that share their keys with each other and with a stored row are not applied, but listed
+    in ``quarantine.ambiguous_facts``, once however often they are offered. ``batches`` names the
+    silver batches that the sales came from, so that no incremental refresh appends them again.
+    Of the ``earlier`` sales, those with the same keys as one of these count as incoming too.
     """
     quarantine = warehouse.table("quarantine", "ambiguous_facts", FACT)
-    keyed, reached = _incoming(warehouse, silver)
-    with scratch_scope(warehouse.spark), persisted(keyed) as incoming:
 
-        def merge(stored: DataFrame) -> DataFrame:
-            merged = merge_facts(stored, incoming)
-            quarantine.publish(merged.ambiguous)
-            return merged.rows
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        merged, listed = merge_facts(stored, incoming), quarantine.version()
+        unlisted = merged.ambiguous
+        if listed.number:
+            unlisted = subtract_copies(unlisted, listed.read())
+        quarantine.extend(unlisted, listed)
+        return merged.rows
 
-        return _publish_merge(warehouse.fact, reached, merge, batches)
+    return _publish_merge(warehouse, _incoming(warehouse, silver, earlier), merge, batches)
 
 
 def merge_into_fact_strictly(
-    warehouse: Warehouse, silver: DataFrame, batches: Sequence[str] = ()
+    warehouse: Warehouse,
+    silver: DataFrame,
+    batches: Sequence[str] = (),
+    earlier: DataFrame | None = None,
 ) -> Table:
     """Upsert sales by the rules of SQL's MERGE, where a null key matches nothing.
 
     Raises :class:`MergeRefused`, before anything is written, if several sales match one row.
     """
-    incoming, reached = _incoming(warehouse, silver)
 
-    def merge(stored: DataFrame) -> DataFrame:
-        conflicts = materialize(merge_conflicts(stored, incoming))
+    def merge(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        conflicts = merge_conflicts(stored, incoming)
         if not conflicts.isEmpty():
             raise MergeRefused(conflicts)
         return merge_facts(stored, incoming, null_safe=False).rows
 
-    with persisted(incoming):
-        return _publish_merge(warehouse.fact, reached, merge, batches)
+    incoming = _incoming(warehouse, silver, earlier, null_safe=False)
+    return _publish_merge(warehouse, incoming, merge, batches)
 
 
 def merge_sums_into_fact(
-    warehouse: Warehouse, silver: DataFrame, batches: Sequence[str] = ()
+    warehouse: Warehouse,
+    silver: DataFrame,
+    batches: Sequence[str] = (),
+    earlier: DataFrame | None = None,
 ) -> Table:
     """Upsert one summed row per branch, dealer, model and day, which can never conflict."""
-    incoming, reached = _incoming(warehouse, silver)
-    merge = partial(merge_summed, incoming=incoming)
-    with scratch_scope(warehouse.spark):
-        return _publish_merge(warehouse.fact, reached, merge, batches)
+    return _publish_merge(warehouse, _incoming(warehouse, silver, earlier), merge_summed, batches)
 
 
 def merge_silver(
     warehouse: Warehouse, merge: FactMerge = merge_into_fact, incremental: str = FULL
 ) -> Table:
-    """Run one of the three merges on all of silver or, with the flag '1', on its new batches."""
-    unseen = unseen_batches(warehouse, warehouse.fact, incremental)
+    """Run one of the three merges on all of silver or, with the flag '1', on its new batches.
+
+    These are merged as one input, together with the earlier sales that share their keys. So the
+    keys that they touch end as after a full merge, however the sales fell into batches.
+    """
+    silver, unseen = warehouse.silver, unseen_batches(warehouse, warehouse.fact, incremental)
     if unseen is None:
-        return merge(warehouse, *warehouse.silver.read_with_batches())
-    for batch in unseen:
-        merge(warehouse, warehouse.silver.read([batch]), [batch])
+        return merge(warehouse, *silver.read_with_batches())
+    if unseen:
+        seen = warehouse.fact.version().applied.intersection(silver.batches()).difference(unseen)
+        merge(warehouse, silver.read(unseen), unseen, silver.read(seen))
     return warehouse.fact
 
 
-def _incoming(warehouse: Warehouse, silver: DataFrame) -> tuple[DataFrame, Column]:
-    """The sales as facts, and the condition on the stored facts that they can match."""
+def _incoming(
+    warehouse: Warehouse, silver: DataFrame, earlier: DataFrame | None, null_safe: bool = True
+) -> DataFrame:
     dimensions = warehouse.read_dimensions()
-    return key_sales(silver, dimensions), within_reach(silver, dimensions[DATE])
+    facts = key_sales(silver, dimensions)
+    if earlier is None:
+        return facts
+    date_keys = smallest_keys(dimensions[DATE], DATE)
+    days = silver.select(DATE.id).distinct().join(date_keys, DATE.id, "left")
+    span = days.agg(F.min(DATE.id), F.max(DATE.id), F.bool_and(F.isnotnull(DATE.key)))
+    first, last, all_have_keys = span.first()
+    # All days that the dimension lacks share the null key, so only known days narrow the scan.
+    near = earlier.where(F.col(DATE.id).between(first, last)) if all_have_keys else earlier
+    keys = facts.select(*KEYS).distinct()
+    return facts.unionByName(lookup(key_sales(near, dimensions), keys, KEYS, "semi", null_safe))
 
 
 def _publish_merge(
-    fact: Table, reached: Column, merge: Callable[[DataFrame], DataFrame], batches: Sequence[str]
+    warehouse: Warehouse,
+    incoming: DataFrame,
+    merge: Callable[[DataFrame, DataFrame], DataFrame],
+    batches: Sequence[str],
 ) -> Table:
-    """Pass the ``reached`` stored facts through ``merge``; the rest is not shuffled.
-
-    A single batch that reaches no stored fact, as a new window does, is appended instead.
-    """
-
-    def attempt() -> None:
-        version = fact.version()
-        stored = version.read()
-        if len(batches) == 1 and stored.where(reached).isEmpty():
-            fact.append(batches[0], merge(stored.limit(0)))
-        else:
-            merged = merge(stored.where(reached)).unionByName(stored.where(~reached))
-            fact.publish(merged, version, version.applied | set(batches))
-
-    retry_on_conflict(attempt)
+    fact = warehouse.fact
+    with scratch_scope(warehouse.spark), persisted(incoming):
+        fact.revise(partial(merge, incoming=incoming), fact.segments_of(incoming), batches)
     return fact

@@ -5,31 +5,44 @@ from __future__ import annotations
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.errors import TotalsMismatch
+from lotledger.functions.dates import DATE_ID_PATTERN
 from lotledger.functions.sales import sum_or_zero
 from lotledger.operators.lookup import lookup
 from lotledger.operators.sales_lines import (
     ACCEPTED,
+    file_fingerprints,
     file_layouts,
     is_rejected,
     judge_lines,
     number_lines,
+    outline_lines,
 )
 from lotledger.plans.warehouse import Warehouse
-from lotledger.runtime import together, union_all
-from lotledger.schemas import BIGINT, INGESTED_SALES, SALES, TEXT, schema_of
+from lotledger.runtime import no_rows, together, union_all
+from lotledger.schemas import BIGINT, INGESTED_SALES, SALES, TEXT, schema_of, widened
 from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.database import Database, copy_statement
 from lotledger.sources.filesystem import FileSystem
+from lotledger.sources.folders import SEGMENT, WrittenRows
 from lotledger.sources.landing import Landing
-from lotledger.sources.tables import Table, Version
+from lotledger.sources.tables import Table, Version, retry_on_conflict
 
 SOURCE_TABLE = "source_car_data"
 REJECTED_LINES = schema_of(file_name=TEXT, line_no=BIGINT, reason=TEXT, line_text=TEXT)
-LEDGER = schema_of(file_name=TEXT, data_lines=BIGINT, rows_loaded=BIGINT, lines_rejected=BIGINT)
+_COUNTS = ["data_lines", "rows_loaded", "lines_rejected"]
+LEDGER = schema_of(
+    file_name=TEXT, **dict.fromkeys(_COUNTS, BIGINT), header=TEXT, bytes=BIGINT, fingerprint=BIGINT
+)
+CHANGED_FILES = schema_of(file_name=TEXT, bytes_before=BIGINT, bytes_now=BIGINT)
+
+# Source rows with a bad date id form a segment of their own, so that correcting them is cheap.
+UNDATED = 0
+_SOURCE_SEGMENT = rf"if(date_id RLIKE r'\A{DATE_ID_PATTERN}\z', 1, {UNDATED})"
+_DELIVERY = "files-"
 
 
 class Claim(NamedTuple):
@@ -41,7 +54,7 @@ class Claim(NamedTuple):
 
     @property
     def batch(self) -> str:
-        return f"files-{self.load_no:09d}"
+        return f"{_DELIVERY}{self.load_no:09d}"
 
 
 class Ingestion:
@@ -65,8 +78,10 @@ class Ingestion:
         self.spark = warehouse.spark
         self.landing = Landing(self.spark, path)
         self.source = source_table(warehouse, table)
-        self.quarantine = warehouse.table("quarantine", f"{table}_lines", REJECTED_LINES)
-        self.ledger = warehouse.table("control", f"{table}_files", LEDGER)
+        self.quarantine = rejected_lines_table(warehouse, table)
+        self.ledger = ledger_table(warehouse, table)
+        self.changed_files = warehouse.table("quarantine", f"{table}_changed_files", CHANGED_FILES)
+        self.added = warehouse.added_columns
         self.files_per_batch = files_per_batch
         self.bytes_per_batch = bytes_per_batch
         self._claims = f"{warehouse.root}/control/{table}_claims"
@@ -89,29 +104,89 @@ class Ingestion:
                 files = files.where(F.col("path") > wanted[-1])
 
     def write(self, claim: Claim) -> DataFrame:
-        """Append the claim's accepted rows and rejected lines. Returns its files' layouts."""
+        """Append the claim's accepted rows and rejected lines. Returns what describes its files."""
         landing = Landing(self.spark, claim.landing)
         lines = landing.read_lines(claim.paths)
-        layouts = materialize(file_layouts(lines, landing.file_name()))
-        judged = materialize(_without_accepted_text(judge_lines(lines, layouts)))
-        delivered = judged.withColumn("load_no", F.lit(claim.load_no))
-        accepted = delivered.where(F.col("verdict") == ACCEPTED).select(*INGESTED_SALES.names)
-        faulty = number_lines(judged.where(is_rejected()), judged).where("line_no > 1")
-        together(
-            self.spark,
-            partial(self.source.append, claim.batch, accepted),
-            partial(self.quarantine.append, claim.batch, _as_rejected_lines(faulty)),
-        )
-        return layouts
+        outlines = materialize(outline_lines(lines))
+
+        def load() -> DataFrame:
+            layouts = materialize(file_layouts(outlines, landing.file_name(), self.added))
+            self._append(claim, judge_lines(lines, layouts, list(self.added)))
+            return layouts
 
-    def record(self, claim: Claim, layouts: DataFrame) -> None:
+        def fingerprint() -> DataFrame:
+            return materialize(file_fingerprints(outlines, landing.file_name()))
+
+        sizes = landing.list_files(claim.paths).withColumnRenamed("length", "bytes")
+        return union_all(*together(self.spark, load, fingerprint), sizes)
+
+    def record(self, claim: Claim, files: DataFrame) -> None:
         """Enter the files in the ledger, if what was written adds up to what was read."""
-        written = (_written(table, claim, layouts) for table in (self.source, self.quarantine))
-        self.ledger.append(claim.batch, _account(layouts, *written), _require_balance)
+        written = (_written(table, claim, files) for table in (self.source, self.quarantine))
+        described = F.max("header"), F.sum("bytes"), F.max("fingerprint")
+        entries = _account(files, *written, *described).toDF(*LEDGER.names)
+        self.ledger.append(claim.batch, entries, _require_balance)
+
+    def review(self) -> DataFrame:
+        """Tell by the ledger alone whether each file on offer is 'new', 'unchanged' or 'changed'.
+
+        Returns (file_name, status, bytes_before, bytes_now), and lists changed files in
+        ``quarantine.<table>_changed_files``. They are not loaded again. Modification times play no
+        part, so a known file of the same length is read: keep few of those in the landing folder.
+        """
+        ledger = self.ledger.version().read()
+        recorded = ledger.selectExpr("file_name", "bytes AS bytes_before", "fingerprint")
+        offered = materialize(
+            self.landing.list_files()
+            .groupBy("file_name", "path")
+            .agg(F.sum("length").alias("bytes_now"))
+            .join(recorded, "file_name", "left")
+        )
+        alike = offered.where("bytes_now = bytes_before").select("path").collect()
+        contents = no_rows(self.spark, schema_of(file_name=TEXT, fingerprint_now=BIGINT))
+        if alike:
+            outlines = materialize(outline_lines(self.landing.read_lines([p for (p,) in alike])))
+            contents = file_fingerprints(outlines, self.landing.file_name()).toDF(*contents.columns)
+        is_same = F.expr("bytes_now = bytes_before AND fingerprint_now <=> fingerprint")
+        known_status = F.when(is_same, "unchanged").otherwise("changed")
+        status = F.when(F.isnull("bytes_before"), "new").otherwise(known_status)
+        judged = offered.join(contents, "file_name", "left").withColumn("status", status)
+        judged = materialize(judged.select("file_name", "status", "bytes_before", "bytes_now"))
+        retry_on_conflict(partial(self._report, judged.where("status = 'changed'").drop("status")))
+        return judged
 
     def account(self) -> DataFrame:
         """Each recorded file's data lines against its rows in the source and the quarantine."""
-        return _account(self.ledger.read(), self.source.read(), self.quarantine.read())
+        files = self.ledger.read().select("file_name", "data_lines")
+        return _account(files, self.source.read(), self.quarantine.read())
+
+    def _append(self, claim: Claim, judged: DataFrame) -> None:
+        """Write the judged lines once, and move the files of the accepted ones into the source."""
+        judged = judged.withColumns(
+            {
+                "line_text": F.when(is_rejected(), F.col("line_text")),
+                "load_no": F.lit(claim.load_no),
+                "is_accepted": (F.col("verdict") == ACCEPTED).cast("int"),
+                SEGMENT: F.expr(_SOURCE_SEGMENT),
+            }
+        )
+        with self._storage.temporary_folder(self.source.path) as folder:
+            judged.write.partitionBy("is_accepted", SEGMENT).parquet(folder, compression="snappy")
+            written = self.spark.read.schema(judged.schema).parquet(folder)
+            rejected = written.where((F.col("is_accepted") == 0) & is_rejected())
+            faulty = number_lines(rejected, written).where("line_no > 1")
+            self.quarantine.append(claim.batch, _as_rejected_lines(faulty))
+
+            accepted = WrittenRows(f"{folder}/is_accepted=1", self.source.initial_schema)
+            self._storage.make_folder(accepted.path)
+            self.source.widen()
+            self.source.append(claim.batch, accepted)
+
+    def _report(self, changed: DataFrame) -> None:
+        listed = self.changed_files.version()
+        unlisted = changed.subtract(listed.read())
+        if not unlisted.isEmpty():
+            self.changed_files.extend(unlisted, listed)
 
     def _next_batch(self, waiting: DataFrame) -> tuple[list[str], bool]:
         """The first of the waiting paths, and whether they reach a limit of the batch."""
@@ -126,7 +201,7 @@ class Ingestion:
 
     def _claim(self, ledger: Version, wanted: list[str]) -> Claim | None:
         """The open claim if there is one, else a new one for the ``wanted`` paths, if any."""
-        load_no = len(ledger.applied) + 1
+        load_no = delivery_count(ledger) + 1
         folder = f"{self._claims}/{load_no:09d}"
         if not self._storage.exists(folder):
             if not wanted:
@@ -138,16 +213,35 @@ class Ingestion:
 
 def source_table(warehouse: Warehouse, table: str = SOURCE_TABLE) -> Table:
     """The table that holds the accepted lines of all ingested files."""
-    return warehouse.table("source", table, INGESTED_SALES)
+    schema = widened(INGESTED_SALES, warehouse.added_columns)
+    return warehouse.table("source", table, schema, _SOURCE_SEGMENT)
+
+
+def rejected_lines_table(warehouse: Warehouse, table: str = SOURCE_TABLE) -> Table:
+    return warehouse.table("quarantine", f"{table}_lines", REJECTED_LINES)
+
+
+def ledger_table(warehouse: Warehouse, table: str = SOURCE_TABLE) -> Table:
+    """The record of every loaded file: its counts, header, length and fingerprint."""
+    return warehouse.table("control", f"{table}_files", LEDGER)
+
+
+def delivery_count(ledger: Version) -> int:
+    """How many batches of files the ledger records, which is the last one's ``load_no``."""
+    return sum(batch.startswith(_DELIVERY) for batch in ledger.applied)
 
 
 def ingest_files(warehouse: Warehouse, path: str, table: str = SOURCE_TABLE) -> Table:
     """Load a delimited file, or all new files of a folder, into the named source table.
 
     Columns are found by header name. Faulty lines go to ``quarantine.<table>_lines`` with their
-    place and reason, and never fail the job.
+    place and reason, and never fail the job. Neither does new content under a known name, which
+    :meth:`Ingestion.review` reports.
     """
     ingestion = Ingestion(warehouse, path, table)
+    if ingestion.ledger.version().number:
+        with scratch_scope(warehouse.spark):
+            ingestion.review()
     ingestion.run()
     return ingestion.source
 
@@ -156,11 +250,15 @@ def send_to_database(warehouse: Warehouse, database: Database, table: str = SOUR
     """Append the ingested sales to the database table of the same name, each file exactly once.
 
     Tasks commit one by one, so they fill a staging table. One transaction then moves the rows on
-    and lists their files in ``<table>_files``. Only one such run may be active at a time.
+    and lists their files in ``<table>_files``. Only one such run may be active at a time. Columns
+    that were added to the warehouse are not sent.
     """
     sent_table = f"{table}_files"
-    ingested = source_table(warehouse, table).read()
+    ingested = source_table(warehouse, table).read().select(*SALES.names, "file_name")
+    # Adopted rows came from no file, and are sent once under the empty name.
+    ingested = ingested.fillna("", "file_name")
     database.create(table, SALES)
+    database.index(table, "date_id")
     database.create(sent_table, schema_of(file_name=TEXT))
     with scratch_scope(warehouse.spark):
         unsent = lookup(ingested, materialize(database.read(sent_table)), ["file_name"], "anti")
@@ -174,7 +272,7 @@ def send_to_database(warehouse: Warehouse, database: Database, table: str = SOUR
 def quarantine_rejected_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
     """List what ingestion would refuse among (file_name, line_no, line_text) rows."""
     placed = lines.selectExpr("file_name AS part", "0 AS split", "line_no AS serial", "line_text")
-    layouts = materialize(file_layouts(placed, F.col("part")))
+    layouts = materialize(file_layouts(outline_lines(placed), F.col("part")))
     headers = layouts.select("file_name", F.col("header_serial").alias("line_no"))
     judged = judge_lines(placed, layouts).withColumnRenamed("serial", "line_no")
     faulty = judged.where(is_rejected())
@@ -183,10 +281,6 @@ def quarantine_rejected_lines(warehouse: Warehouse, lines: DataFrame) -> Table:
     return table
 
 
-def _without_accepted_text(judged: DataFrame) -> DataFrame:
-    return judged.withColumn("line_text", F.when(is_rejected(), F.col("line_text")))
-
-
 def _as_rejected_lines(judged: DataFrame) -> DataFrame:
     return judged.withColumnRenamed("verdict", "reason").select(*REJECTED_LINES.names)
 
@@ -196,16 +290,16 @@ def _written(table: Table, claim: Claim, files: DataFrame) -> DataFrame:
     version = table.version()
     if claim.batch in version.batches:
         return version.folder.read([claim.batch])
-    return lookup(version.read(), files.select("file_name"), ["file_name"], "semi")
+    return lookup(version.read(), files.select("file_name").distinct(), ["file_name"], "semi")
 
 
-def _account(files: DataFrame, loaded: DataFrame, rejected: DataFrame) -> DataFrame:
+def _account(files: DataFrame, loaded: DataFrame, rejected: DataFrame, *more: Column) -> DataFrame:
     counts = union_all(
-        files.select("file_name", "data_lines"),
+        files,
         loaded.select("file_name", F.lit(1).alias("rows_loaded")),
         rejected.select("file_name", F.lit(1).alias("lines_rejected")),
     )
-    return counts.groupBy("file_name").agg(*(sum_or_zero(n).alias(n) for n in LEDGER.names[1:]))
+    return counts.groupBy("file_name").agg(*(sum_or_zero(n).alias(n) for n in _COUNTS), *more)
 
 
 def _require_balance(entries: DataFrame) -> None:

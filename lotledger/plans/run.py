@@ -4,43 +4,82 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from lotledger.errors import WarehouseError
 from lotledger.operators.totals import require_same_totals
-from lotledger.plans.bronze import load_bronze
+from lotledger.plans.bronze import RunLog, extract_window, load_bronze
 from lotledger.plans.dimensions import FULL
 from lotledger.plans.gold import refresh_gold
-from lotledger.plans.ingest import ingest_files
-from lotledger.plans.silver import is_restated, update_silver
+from lotledger.plans.ingest import SOURCE_TABLE, ingest_files, send_to_database, source_table
+from lotledger.plans.silver import departures, is_restated, update_silver
 from lotledger.plans.warehouse import Warehouse
+from lotledger.sources.database import MARK_TABLE, Database
 
 
-def run_warehouse(warehouse: Warehouse, source: DataFrame | str, incremental: str = FULL) -> None:
+def run_warehouse(
+    warehouse: Warehouse,
+    source: DataFrame | str | None = None,
+    incremental: str = FULL,
+    database: Database | None = None,
+    table: str = SOURCE_TABLE,
+    mark_table: str = MARK_TABLE,
+) -> None:
     """Build a warehouse, or bring one up to date, from source rows or a landing file or folder.
 
+    Files are appended to the source ``table``; without a ``source`` that table is taken as it is.
+    Given a ``database``, the table and the mark are kept there. Rows with a bad date id are listed
+    in ``quarantine.bad_date_ids``, and the copied and the late rows in ``control.load_runs``.
+
     The stages run in order and the first failure ends the run. Every stage can be repeated, so
     the remedy for a failed run is to start it again. With the flag '1' gold takes only the new
     sales, and only those are checked; with '0' the fact is rebuilt and everything is checked.
     """
     warehouse.create_databases()
-    if isinstance(source, str):
-        source = ingest_files(warehouse, source).read()
-    load_bronze(source, warehouse.bronze, warehouse.mark, warehouse.bad_dates)
+    if isinstance(source, DataFrame):
+        if database:
+            raise WarehouseError("the source is either given rows or a database, not both")
+        log = RunLog(warehouse, source)
+    else:
+        if source:
+            ingest_files(warehouse, source, table)
+        log = RunLog(warehouse, source_table(warehouse, table).read(), history_load_no=0)
+
+    if database:
+        send_to_database(warehouse, database, table)
+        extract_window(database, table, warehouse.bronze, mark_table, warehouse.bad_dates, log)
+    else:
+        load_bronze(log.source, warehouse.bronze, warehouse.mark, warehouse.bad_dates, log)
+
     if warehouse.bronze.exists():
         update_silver(warehouse.bronze, warehouse.silver)
         added = refresh_gold(warehouse, incremental)
-        check_layers(warehouse, added)
+        if added is None:
+            # A rebuilt fact was checked against silver before it was published.
+            require_same_totals(**_revenues(warehouse, None, fact=warehouse.fact.version().read()))
+        elif added:
+            check_layers(warehouse, added)
 
 
 def check_layers(warehouse: Warehouse, batches: list[str] | None = None) -> None:
     """Raise unless bronze, silver and the fact agree in row count and revenue.
 
-    ``batches`` confines the check to some that were appended to all three. Restated periods
-    differ from bronze on purpose, so there silver stands in for it.
+    ``batches`` confines the check to some that were appended to all three. Restated periods may
+    differ from bronze, by exactly the rows that were recorded.
     """
+    version = warehouse.fact.version()
+    fact = version.read() if batches is None else version.folder.read(batches)
     silver = warehouse.silver.read(batches)
-    restated = is_restated(warehouse.silver)
-    bronze = warehouse.bronze.read(batches).where(~restated).select("revenue")
-    require_same_totals(
-        bronze=bronze.union(silver.where(restated).select("revenue")),
-        silver=silver,
-        fact=warehouse.fact.version().folder.read(batches),
-    )
+    require_same_totals(**_revenues(warehouse, batches, silver=silver, fact=fact))
+
+
+def _revenues(
+    warehouse: Warehouse, batches: list[str] | None, **later: DataFrame
+) -> dict[str, DataFrame]:
+    """The revenue of bronze and of later stages, each with what it rightly lacks of the others."""
+    stages = {"bronze": warehouse.bronze.read(batches), **later}
+    if not is_restated(warehouse.silver):
+        return stages
+    gained, lost = (rows.select("revenue") for rows in departures(warehouse.silver, batches))
+    return {
+        name: rows.select("revenue").union(lost if name in later else gained)
+        for name, rows in stages.items()
+    }

@@ -1,19 +1,27 @@
-"""Building silver from bronze: in full, batch by batch, or one past period at a time."""
+"""Building silver from bronze: in full, batch by batch, or one past period at a time.
+
+A restatement takes rows from the source, so from then on silver differs from bronze. Every batch
+that changes the difference records the rows that silver ``gained`` or ``lost`` against bronze.
+These tell which late sales silver has already, and let the two layers still be checked exactly.
+"""
 
 from __future__ import annotations
 
-import operator
-from dataclasses import asdict, dataclass
-from functools import reduce
+from collections.abc import Iterable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.errors import WarehouseError
 from lotledger.operators.enrichment import to_silver
+from lotledger.operators.multisets import common_copies, subtract_copies, without_copies
 from lotledger.runtime import unique_token
 from lotledger.schemas import SALES, conform
-from lotledger.sources.folders import BatchFolder
+from lotledger.scratch import materialize, scratch_scope
+from lotledger.sources.layers import Attachments, Layer
+
+CANCELLED, WITHDRAWN = "cancelled-", "withdrawn-"
 
 _BY_PERIOD = ["sale_year", "sale_month"]
 _REBUILT, _RESTATED = "rebuilt-", "restated-"
@@ -31,18 +39,17 @@ class Period:
         if not 1 <= self.first_month <= self.last_month <= 12:
             raise ValueError(f"not a span of months: {self.first_month} to {self.last_month}")
 
-    def covers(self, mark: str | None) -> Column:
-        """Whether a sale lies in the period and does not still wait above ``mark``. Never null."""
+    def covers(self) -> Column:
+        """Whether a sale lies in the period."""
         months = F.col("sale_month").between(self.first_month, self.last_month)
-        waiting = (F.col("date_id") > F.lit(mark)).eqNullSafe(True)
-        return ((F.col("sale_year") == self.year) & months).eqNullSafe(True) & ~waiting
+        return (F.col("sale_year") == self.year) & months
 
     def partitions(self) -> list[str]:
         months = range(self.first_month, self.last_month + 1)
         return [f"sale_year={self.year}/sale_month={month}" for month in months]
 
 
-def rebuild_silver(bronze: BatchFolder, silver: BatchFolder, by_period: bool | None = None) -> None:
+def rebuild_silver(bronze: Layer, silver: Layer, by_period: bool | None = None) -> None:
     """Replace silver with one row per bronze row.
 
     ``by_period`` divides the files by year and month, which costs a shuffle and lets periods be
@@ -53,45 +60,73 @@ def rebuild_silver(bronze: BatchFolder, silver: BatchFolder, by_period: bool | N
     if by_period is None:
         by_period = silver.partition_columns() == _BY_PERIOD
     layout = _BY_PERIOD if by_period else []
-    silver.replace(_REBUILT + unique_token(), to_silver(rows), batches, layout)
+    silver.rebuild(_REBUILT + unique_token(), to_silver(rows, silver.added), batches, layout)
+
 
+def append_to_silver(silver: Layer, batch: str, sales: DataFrame) -> bool:
+    """Append one batch of bronze rows, leaving earlier files alone. False if silver has it.
+
+    The copies that a restatement took from the source before they reached bronze are left out.
+    """
+    rows = to_silver(sales, silver.added)
+    if not is_restated(silver):
+        return silver.add(batch, rows)
+    with scratch_scope(silver.spark):
+        taken = materialize(common_copies(rows, materialize(subtract_copies(*departures(silver)))))
+        return silver.add(batch, without_copies(rows, taken), attached={"lost": taken})
 
-def append_to_silver(silver: BatchFolder, batch: str, sales: DataFrame) -> bool:
-    """Append one batch of bronze rows, leaving earlier files alone. False if silver has it."""
-    return silver.add(batch, to_silver(sales.where(~is_restated(silver))))
 
+def update_silver(bronze: Layer, silver: Layer) -> None:
+    """Append the bronze batches that silver lacks, or build silver if it has not been built.
 
-def update_silver(bronze: BatchFolder, silver: BatchFolder) -> None:
-    """Append the bronze batches that silver lacks, or build silver if it has not been built."""
+    Refuses while rows that have left bronze are still to leave silver.
+    """
     if not any(batch.startswith(_REBUILT) for batch in silver.batches()):
         rebuild_silver(bronze, silver)
-    for batch in sorted(set(bronze.batches()) - silver.applied()):
+    waiting = sorted(set(bronze.batches()) - silver.applied())
+    if stopped := next(filter(replaces_rows, waiting), None):
+        raise WarehouseError(f"{stopped} has not reached silver; run the job that stopped again")
+    for batch in waiting:
         append_to_silver(silver, batch, bronze.read([batch]))
 
 
-def restate_period(
-    source: DataFrame, silver: BatchFolder, period: Period, mark: str | None
-) -> None:
+def restate_period(source: DataFrame, silver: Layer, period: Period, mark: str | None) -> None:
     """Replace one period's files with the source's rows up to the mark.
 
-    This picks up corrections and late rows. From then on those sales follow the source and not
-    bronze: appends leave them out, and restating again refreshes them. A rebuild undoes it.
+    This picks up corrections and late rows; sales that reach bronze afterwards are still added,
+    once. Silver should have all of bronze's batches first. A rebuild undoes the restatement.
     """
     if silver.partition_columns() != _BY_PERIOD:
         raise WarehouseError("only a silver folder that was built by period can be restated")
-    of_year = conform(source, SALES).where(F.col("sale_year") == period.year)
-    rows = to_silver(of_year.where(period.covers(mark)))
-    notes = {"period": asdict(period), "mark": mark}
-    silver.replace_partitions(_RESTATED + unique_token(), rows, period.partitions(), notes)
+    waiting = (F.col("date_id") > F.lit(mark)).eqNullSafe(True)
+    due = conform(source, SALES, silver.added).where(period.covers() & ~waiting)
+    with scratch_scope(silver.spark):
+        new, old = materialize(to_silver(due, silver.added)), silver.read().where(period.covers())
+        changes = _departure(gained=new, lost=old)
+        silver.add(_RESTATED + unique_token(), new, attached=changes, replacing=period.partitions())
 
 
-def is_restated(silver: BatchFolder) -> Column:
-    """Whether a sale belongs to a part of silver that was restated from the source."""
-    restatements = [silver.notes(name) for name in silver.batches() if name.startswith(_RESTATED)]
-    covered = (Period(**notes["period"]).covers(notes["mark"]) for notes in restatements)
-    return reduce(operator.or_, covered, F.lit(False))
+def is_restated(silver: Layer) -> bool:
+    """Whether any period was restated since the last rebuild."""
+    return any(batch.startswith(_RESTATED) for batch in silver.batches())
+
+
+def departures(silver: Layer, batches: Iterable[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """The rows that silver gained against bronze, and those that it lost."""
+    return silver.attachments("gained", batches), silver.attachments("lost", batches)
+
+
+def departure_of_removal(silver: Layer, from_bronze: DataFrame, own: DataFrame) -> Attachments:
+    """What to record when rows leave both layers, which after a restatement may not be the same."""
+    if not is_restated(silver):
+        return {}
+    return _departure(gained=to_silver(from_bronze, silver.added), lost=own)
 
 
 def replaces_rows(batch: str) -> bool:
-    """Whether a silver batch took the place of earlier rows instead of adding to them."""
-    return batch.startswith((_REBUILT, _RESTATED))
+    """Whether a batch took the place of earlier rows instead of adding to them."""
+    return batch.startswith((_REBUILT, _RESTATED, CANCELLED, WITHDRAWN))
+
+
+def _departure(gained: DataFrame, lost: DataFrame) -> Attachments:
+    return {"gained": subtract_copies(gained, lost), "lost": subtract_copies(lost, gained)}

@@ -2,34 +2,51 @@
 
 from __future__ import annotations
 
+import re
 import threading
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
+from lotledger.errors import WarehouseError
 from lotledger.schemas import (
+    DATE,
     DELIVERED_SALES,
     DIMENSIONS,
     FACT,
+    INGESTED_SALES,
+    LINES,
     SALES,
     SILVER,
     Dimension,
     DimensionRows,
+    widened,
 )
 from lotledger.sources.filesystem import FileSystem
-from lotledger.sources.folders import BatchFolder
+from lotledger.sources.layers import Layer
 from lotledger.sources.marks import StoredMark
 from lotledger.sources.tables import Table
 
 DATABASES = ("source", "silver", "gold", "control", "quarantine")
 
+# Keys are given out in the order of the days, so the days of one load share a segment or two.
+_FACT_SEGMENT = f"coalesce(pmod({DATE.key} div 64, 31), 31)"
+
+_COLUMN_NAME = re.compile(r"[a-z][a-z0-9_]*")
+_TAKEN_NAMES = {*INGESTED_SALES.names, *SILVER.names, *FACT.names, *LINES.names} | set(
+    "batch copies date_corrected fields header is_accepted is_mended new_date_id new_text "
+    "old_date_id part part_no places reason segment serial split verdict width".split()
+)
+
 
 class Warehouse:
     """The storage under ``root`` and the catalog databases that name it.
 
     Tables belong to the databases source, silver, gold, control and quarantine, and are stored
     at ``root/<database>/<table>``. ``prefix`` goes in front of the database names, so that
-    several warehouses can share a catalog. Bronze, silver and the mark may be put elsewhere.
+    several warehouses can share a catalog. One with a dot, such as ``sandbox.trial_``, names a
+    single database for all tables instead. Bronze, silver and the mark may be put elsewhere.
     """
 
     def __init__(
@@ -44,32 +61,56 @@ class Warehouse:
         self.spark = spark
         self.root = FileSystem(spark, root).qualified(root)
         self.prefix = prefix
-        self.bronze = BatchFolder(spark, bronze_folder or f"{self.root}/bronze/rawdata", SALES)
-        self.silver = BatchFolder(spark, silver_folder or f"{self.root}/silver/sales", SILVER)
+        self._files = FileSystem(spark, self.root)
+        self._open_layers(
+            bronze_folder or f"{self.root}/bronze/rawdata",
+            silver_folder or f"{self.root}/silver/sales",
+        )
         self.mark = StoredMark(spark, mark_folder or f"{self.root}/control/water_table")
         self._databases: set[str] = set()
         self._tables: dict[str, Table] = {}
         self._lock = threading.RLock()
 
+    def add_column(self, column: str, header: str) -> None:
+        """Record for good that the files' field ``header`` is kept as the text ``column``."""
+        if not _COLUMN_NAME.fullmatch(column) or column in _TAKEN_NAMES:
+            raise WarehouseError(f"{column!r} cannot name an added column")
+        if column not in self.added_columns:
+            record = partial(self._files.write_notes, notes={"header": header})
+            self._files.create_folder(f"{self.root}/control/added_columns/column-{column}", record)
+            self._open_layers(self.bronze.path, self.silver.path)
+        if self.added_columns[column] != header:
+            raise WarehouseError(f"{column} already holds the field {self.added_columns[column]}")
+
     def create_databases(self, *databases: str) -> None:
         """Create the databases that are missing; by default silver and gold."""
+        shared = self.prefix.rpartition(".")[0]
         with self._lock:
-            for database in set(databases or ("silver", "gold")) - self._databases:
-                self.spark.sql(
-                    "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
-                    {"name": self.prefix + database, "path": f"{self.root}/{database}"},
-                )
-                self._databases.add(database)
-
-    def table(self, database: str, table: str, schema: StructType | None = None) -> Table:
+            for database in databases or ("silver", "gold"):
+                name = shared or self.prefix + database
+                if name not in self._databases:
+                    self.spark.sql(
+                        "CREATE DATABASE IF NOT EXISTS IDENTIFIER(:name) LOCATION :path",
+                        {"name": name, "path": f"{self.root}/{database}"},
+                    )
+                    self._databases.add(name)
+
+    def table(
+        self,
+        database: str,
+        table: str,
+        schema: StructType | None = None,
+        segment_by: str | None = None,
+    ) -> Table:
         """A table of this warehouse, which need not exist yet. Then ``schema`` describes it."""
-        name = f"{self.prefix}{database}.{table}"
+        name = f"{self.prefix}{database}{'_' if '.' in self.prefix else '.'}{table}"
         with self._lock:
             self.create_databases(database)
             if name not in self._tables:
                 self._tables[name] = Table(self.spark, name, f"{self.root}/{database}/{table}")
             if schema:
                 self._tables[name].initial_schema = schema
+                self._tables[name].segment_by = segment_by
             return self._tables[name]
 
     def dimension(self, dimension: Dimension) -> Table:
@@ -77,12 +118,13 @@ class Warehouse:
 
     @property
     def fact(self) -> Table:
-        return self.table("gold", "factsales", FACT)
+        return self.table("gold", "factsales", FACT, _FACT_SEGMENT)
 
     @property
     def bad_dates(self) -> Table:
         """The source rows that no load will copy, because their date id is null or malformed."""
-        return self.table("quarantine", "bad_date_ids", DELIVERED_SALES)
+        schema = widened(DELIVERED_SALES, self.added_columns)
+        return self.table("quarantine", "bad_date_ids", schema)
 
     def read_dimensions(self) -> DimensionRows:
         """The four published dimensions, read by name."""
@@ -94,14 +136,23 @@ class Warehouse:
 
     def tables(self) -> list[Table]:
         """The tables that have been written, going by storage and not by the catalog."""
-        files = FileSystem(self.spark, self.root)
         found = [
             self.table(database, name)
             for database in DATABASES
-            for name in files.names(f"{self.root}/{database}", "")
+            for name in self._files.names(f"{self.root}/{database}", "")
         ]
         return [table for table in found if table.version().number]
 
     def superseded(self) -> list[str]:
         """The folders that no job reads any more. Removing them is left to the operator."""
-        return [path for store in (self.silver, *self.tables()) for path in store.superseded()]
+        stores = self.bronze, self.silver, *self.tables()
+        return [path for store in stores for path in store.superseded()]
+
+    def _open_layers(self, bronze_folder: str, silver_folder: str) -> None:
+        folder = f"{self.root}/control/added_columns"
+        self.added_columns = {
+            column: self._files.read_notes(f"{folder}/column-{column}")["header"]
+            for column in self._files.names(folder, "column-")
+        }
+        self.bronze = Layer(self.spark, bronze_folder, SALES, list(self.added_columns))
+        self.silver = Layer(self.spark, silver_folder, SILVER, list(self.added_columns))

@@ -17,6 +17,7 @@ from lotledger.plans.gold import add_placeholder_members, add_to_gold, repair_du
 from lotledger.queries.shared_sql import (
     KEY_COLUMNS,
     PRICE,
+    SMALLEST_KEYS,
     STORED_STAR,
     WINDOW_ROWS,
     for_each,
@@ -31,10 +32,6 @@ from lotledger.sources.marks import pending_window
 
 _CONFLICT_COLUMNS = [*KEYS, "stored_rows", "incoming_rows", "distinct_measures"]
 
-_SMALLEST_KEYS = ", ".join(
-    f"(SELECT min({d.key}) FROM stored_{d.table} d WHERE d.{d.id} = s.{d.id}) AS {d.key}"
-    for d in DIMENSIONS
-)
 _SAME_KEYS = " AND ".join(f"s.{key} IS NOT DISTINCT FROM i.{key}" for key in KEYS)
 
 
@@ -45,7 +42,7 @@ def gold_fact_rebuild(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 GOLD_FACT_REBUILD_SQL = f"""
-    SELECT revenue, units_sold, revperunit, {_SMALLEST_KEYS}
+    SELECT revenue, units_sold, revperunit, {SMALLEST_KEYS}
     FROM ({silver_of("bronze_rawdata")}) s"""
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.queries import (
+    amendments,
     audits,
     bronze,
     dashboards,
@@ -23,7 +24,7 @@ from lotledger.queries import (
 
 Query = Callable[[SparkSession, str], DataFrame]
 
-_LOADS = (ingestion, bronze, silver, dimensions, facts, runs, drills, streams)
+_LOADS = (ingestion, bronze, silver, dimensions, facts, runs, amendments, drills, streams)
 _REPORTS = (audits, dashboards, estimates)
 
 

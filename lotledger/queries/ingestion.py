@@ -3,11 +3,20 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from lotledger.plans.ingest import ingest_files, quarantine_rejected_lines
-from lotledger.queries.shared_sql import DATA_LINES, SALE_COLUMNS
+from lotledger.operators.corrections import overlay_lines
+from lotledger.plans.ingest import Ingestion, ingest_files, quarantine_rejected_lines
+from lotledger.queries.shared_sql import (
+    DATA_LINES,
+    LAST_CORRECTED_LINES,
+    SALE_COLUMNS,
+    data_lines_of,
+)
 from lotledger.queries.snapshot import Snapshot
 from lotledger.reports.deliveries import resent_files
+from lotledger.sources.filesystem import FileSystem
+from lotledger.sources.landing import write_files
 
 
 def ingest_sales_files(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -29,6 +38,42 @@ INGEST_REJECTED_LINES_SQL = f"""
     SELECT file_name, line_no, reason, line_text FROM {DATA_LINES} WHERE reason IS NOT NULL"""
 
 
+def ingest_changed_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether each file is new, unchanged or changed when all are sent again with corrections."""
+    snapshot = Snapshot(spark, sf_dir)
+    warehouse = snapshot.warehouse()
+    with FileSystem(spark, warehouse.root).temporary_folder(warehouse.root) as landing:
+        write_files(snapshot.lines(), landing)
+        ingest_files(warehouse, landing)
+
+    write_files(overlay_lines(snapshot.lines(), snapshot.corrected_lines()), landing)
+    ingestion = Ingestion(warehouse, landing)
+    statuses = ingestion.review()
+    ingestion.run()
+    loaded = ingestion.source.read().groupBy("file_name").agg(F.count("*").alias("rows_loaded"))
+    return statuses.join(loaded, "file_name", "left").fillna(0, "rows_loaded")
+
+
+INGEST_CHANGED_FILES_SQL = f"""
+    WITH offered AS (
+        SELECT file_name, line_no, l.line_text AS old_text,
+            coalesce(c.line_text, l.line_text) AS line_text
+        FROM csv_lines l FULL JOIN {LAST_CORRECTED_LINES} c USING (file_name, line_no)),
+    taken AS (
+        FROM csv_lines UNION ALL BY NAME
+        SELECT file_name, line_no, line_text FROM offered ANTI JOIN csv_lines USING (file_name)),
+    loaded AS (
+        SELECT file_name, count(*) AS row_count FROM {data_lines_of("taken")}
+        WHERE reason IS NULL GROUP BY ALL)
+    SELECT file_name,
+        CASE WHEN count(old_text) = 0 THEN 'new'
+            WHEN bool_and(old_text IS NOT DISTINCT FROM line_text) THEN 'unchanged'
+            ELSE 'changed' END AS status,
+        sum(strlen(old_text) + 1)::BIGINT AS bytes_before,
+        sum(strlen(line_text) + 1)::BIGINT AS bytes_now, coalesce(max(row_count), 0) AS rows_loaded
+    FROM offered LEFT JOIN loaded USING (file_name) GROUP BY file_name"""
+
+
 def resent_sales_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The waiting files that repeat another under a new name, and would double its sales."""
     return resent_files(Snapshot(spark, sf_dir).lines())

@@ -5,31 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lotledger.operators.star import describe_facts
+from lotledger.plans.bronze import run_log_table
 from lotledger.plans.dimensions import INCREMENTAL
 from lotledger.plans.gold import refresh_gold
+from lotledger.plans.ingest import source_table
 from lotledger.plans.run import run_warehouse
 from lotledger.plans.silver import update_silver
+from lotledger.queries.bronze import with_mark
 from lotledger.queries.shared_sql import (
     DATA_LINES,
     KEY_COLUMNS,
     LOADED_BRONZE,
-    PRICE,
+    MARK,
     SALE_COLUMNS,
+    STAR_OF_SALES,
     WELL_FORMED,
-    merged_dimension,
+    WINDOW_ROWS,
 )
 from lotledger.queries.snapshot import Snapshot
-from lotledger.schemas import DIMENSIONS, KEYS
+from lotledger.reports.loads import daily_account
+from lotledger.schemas import DATE, DIMENSIONS, KEYS
+from lotledger.sources.filesystem import FileSystem
+from lotledger.sources.landing import write_files
 
-_MERGED_MEMBERS = " ".join(
-    f"""LEFT JOIN (FROM ({merged_dimension(d, "sales")})
-        QUALIFY {d.key} = min({d.key}) OVER (PARTITION BY {d.id})) {d.name} USING ({d.id})"""
-    for d in DIMENSIONS
-)
-_STAR_OF_SALES = f"""
-    SELECT branch_id, branch.branchname, dealer_id, dealer.dealername, model_id, model_catogery,
-        date_id, revenue, units_sold::VARCHAR AS units_sold, {PRICE} AS revperunit, {KEY_COLUMNS}
-    FROM sales {_MERGED_MEMBERS}"""
 _NO_MEMBERS = ", ".join(
     f"stored_{d.table} AS (FROM main.stored_{d.table} WHERE false)" for d in DIMENSIONS
 )
@@ -46,7 +44,7 @@ def warehouse_first_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 WAREHOUSE_FIRST_RUN_SQL = f"""
     WITH {_NO_MEMBERS},
     sales AS (SELECT {SALE_COLUMNS} FROM {DATA_LINES} WHERE reason IS NULL AND {WELL_FORMED})
-    {_STAR_OF_SALES}"""
+    {STAR_OF_SALES}"""
 
 
 def warehouse_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -57,7 +55,7 @@ def warehouse_incremental_run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return describe_facts(warehouse.fact.read(), warehouse.read_dimensions())
 
 
-WAREHOUSE_INCREMENTAL_RUN_SQL = f"WITH sales AS {LOADED_BRONZE} {_STAR_OF_SALES}"
+WAREHOUSE_INCREMENTAL_RUN_SQL = f"WITH sales AS {LOADED_BRONZE} {STAR_OF_SALES}"
 
 
 def warehouse_append_run(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -75,3 +73,43 @@ def warehouse_append_run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 WAREHOUSE_APPEND_RUN_SQL = f"""
     SELECT * EXCLUDE ({KEY_COLUMNS}) FROM ({WAREHOUSE_INCREMENTAL_RUN_SQL})"""
+
+
+def warehouse_delivery_run(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What became of each day's rows in two runs: one without files, and one with a delivery."""
+    snapshot = Snapshot(spark, sf_dir)
+    warehouse = snapshot.warehouse(source=True, mark=True, bronze=True, dimensions=DIMENSIONS)
+    files = FileSystem(spark, warehouse.root)
+    with files.temporary_folder(warehouse.root) as landing:
+        files.make_folder(landing)
+        run_warehouse(warehouse, landing)
+    write_files(snapshot.lines(), landing)
+    run_warehouse(warehouse, landing, INCREMENTAL)
+
+    account = daily_account(
+        source_table(warehouse).read(),
+        run_log_table(warehouse).read(),
+        warehouse.bad_dates.read(),
+        describe_facts(warehouse.fact.read(), {DATE: warehouse.dimension(DATE).read()}),
+    )
+    return with_mark(account, warehouse.mark.read())
+
+
+WAREHOUSE_DELIVERY_RUN_SQL = f"""
+    WITH first_mark AS (SELECT coalesce(max(date_id), {MARK}) AS mark FROM {WINDOW_ROWS}),
+    sales AS (
+        SELECT date_id, revenue, CASE WHEN NOT {WELL_FORMED} THEN 'bad'
+            WHEN date_id <= {MARK} THEN 'passed' ELSE 'copied' END AS fate
+        FROM source_car_data
+        UNION ALL
+        SELECT date_id, revenue, CASE WHEN NOT {WELL_FORMED} THEN 'bad'
+            WHEN date_id <= (FROM first_mark) THEN 'late' ELSE 'copied' END
+        FROM {DATA_LINES} WHERE reason IS NULL
+        UNION ALL SELECT date_id, revenue, 'held' FROM bronze_rawdata)
+    SELECT date_id, count(*) FILTER (fate = 'copied') AS copied_rows,
+        count(*) FILTER (fate = 'late') AS late_rows,
+        count(*) FILTER (fate = 'bad') AS bad_date_rows,
+        count(*) FILTER (fate IN ('held', 'copied')) AS fact_rows,
+        coalesce(sum(revenue) FILTER (fate IN ('held', 'copied')), 0)::BIGINT AS fact_revenue,
+        (SELECT coalesce(max(date_id), {MARK}) FROM sales WHERE fate = 'copied') AS last_load
+    FROM sales GROUP BY date_id"""

@@ -38,9 +38,24 @@ _BAD_NUMBER = " OR ".join(
 )
 _TYPED = ", ".join(f"try_cast({name} AS {kind}) AS {name}" for name, kind in _TYPES.items())
 
-# Every non-blank line after a header, typed, with the reason for rejecting it or null.
-DATA_LINES = rf"""(
-    WITH ended AS (SELECT *, regexp_replace(line_text, '\r$', '') || ',' AS body FROM csv_lines),
+LAST_CORRECTED_LINES = """(SELECT file_name, line_no, arg_max(line_text, correction_id) AS line_text
+    FROM corrected_lines GROUP BY ALL)"""
+SMALLEST_KEYS = ", ".join(
+    f"(SELECT min({d.key}) FROM stored_{d.table} d WHERE d.{d.id} = s.{d.id}) AS {d.key}"
+    for d in DIMENSIONS
+)
+
+
+def data_lines_of(lines: str) -> str:
+    """Every non-blank line after a header, typed, with the reason for rejecting it or null."""
+    return rf"""(
+    WITH placed AS (
+        SELECT *, row_number() OVER (PARTITION BY file_name ORDER BY line_no) AS place
+        FROM {lines}),
+    ended AS (
+        SELECT *, regexp_replace(if(place = 1, ltrim(line_text, chr(65279)), line_text),
+            '\r$', '') || ',' AS body
+        FROM placed),
     cut AS (
         SELECT *, CASE WHEN regexp_full_match(body, '(?s)(?:(?:{_FIELD}),)+') THEN [
             nullif(CASE WHEN f[1] = '"' THEN regexp_replace(f[2:-2], '\\(["\\])', '\1', 'g')
@@ -48,10 +63,10 @@ DATA_LINES = rf"""(
             FOR f IN regexp_extract_all(body, '(?s)({_FIELD}),', 1)] END AS fields
         FROM ended),
     headed AS (
-        SELECT *, first(fields) OVER in_file AS header, row_number() OVER in_file AS place
-        FROM cut WINDOW in_file AS (PARTITION BY file_name ORDER BY line_no)),
+        SELECT *, first(fields) OVER (PARTITION BY file_name ORDER BY place) AS header FROM cut),
     named AS (SELECT *, {_NAMED_FIELDS} FROM headed WHERE place > 1 AND body <> ',')
-    SELECT file_name, line_no, line_text, {_TYPED}, CASE
+    SELECT file_name, line_no, line_text, {_TYPED},
+        fields[list_position(header, 'Product_Name')] AS product_name, CASE
         WHEN header IS NULL OR NOT list_has_all(header, {list(HEADER_NAMES.values())}) THEN 'header'
         WHEN fields IS NULL THEN 'quoting'
         WHEN len(fields) <> len(header) THEN 'field_count'
@@ -61,6 +76,9 @@ DATA_LINES = rf"""(
     FROM named)"""
 
 
+DATA_LINES = data_lines_of("csv_lines")
+
+
 def silver_of(sales: str) -> str:
     """The silver rows of a relation of sales."""
     return f"""SELECT * REPLACE (units_sold::VARCHAR AS units_sold),
@@ -88,6 +106,18 @@ def merged_dimension(dimension: Dimension, sales: str) -> str:
         FROM {table} FULL JOIN {members_of(dimension, sales)} ON {member} = member_id"""
 
 
+_MERGED_MEMBERS = " ".join(
+    f"""LEFT JOIN (FROM ({merged_dimension(d, "sales")})
+        QUALIFY {d.key} = min({d.key}) OVER (PARTITION BY {d.id})) {d.name} USING ({d.id})"""
+    for d in DIMENSIONS
+)
+# The star after the stored dimensions and the fact were refreshed from a relation "sales".
+STAR_OF_SALES = f"""
+    SELECT branch_id, branch.branchname, dealer_id, dealer.dealername, model_id, model_catogery,
+        date_id, revenue, units_sold::VARCHAR AS units_sold, {PRICE} AS revperunit, {KEY_COLUMNS}
+    FROM sales {_MERGED_MEMBERS}"""
+
+
 def for_each(template: str, dimensions: Iterable[Dimension] = DIMENSIONS) -> str:
     """The union of a statement over dimensions, with its ``<...>`` slots filled in for each."""
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import partial
@@ -14,6 +15,9 @@ from lotledger.plans.silver import rebuild_silver
 from lotledger.plans.warehouse import Warehouse
 from lotledger.runtime import greatest_value, together, unique_token
 from lotledger.schemas import (
+    CORRECTED_DATE_IDS,
+    CORRECTED_LINES,
+    DELETIONS,
     DELIVERED_SALES,
     DIMENSIONS,
     FACT,
@@ -25,8 +29,8 @@ from lotledger.schemas import (
     conform,
 )
 from lotledger.scratch import scratch_folder
-from lotledger.sources.folders import BatchFolder
 from lotledger.sources.landing import write_files
+from lotledger.sources.layers import Layer
 
 
 @dataclass(frozen=True)
@@ -65,6 +69,15 @@ class Snapshot:
     def fact(self) -> DataFrame:
         return self._read("stored_factsales", FACT)
 
+    def corrected_lines(self) -> DataFrame:
+        return self._read("corrected_lines", CORRECTED_LINES)
+
+    def corrected_date_ids(self) -> DataFrame:
+        return self._read("corrected_date_ids", CORRECTED_DATE_IDS)
+
+    def deletions(self) -> DataFrame:
+        return self._read("source_deletions", DELETIONS)
+
     def landing_folder(self) -> str:
         """A new scratch folder with the waiting files in it."""
         folder = scratch_folder(self.spark, "landing")
@@ -74,6 +87,7 @@ class Snapshot:
     def warehouse(
         self,
         *,
+        source: bool = False,
         mark: bool = False,
         bronze: bool = False,
         silver: bool = False,
@@ -83,11 +97,14 @@ class Snapshot:
     ) -> Warehouse:
         """A new scratch warehouse with copies of the named parts, and otherwise empty.
 
-        A snapshot has no silver; it is built from the snapshot's bronze.
+        A snapshot has no silver; it is built from the snapshot's bronze. All scratch warehouses of
+        one Spark application name their tables in the same database.
         """
         root = scratch_folder(self.spark, "warehouse")
-        warehouse = Warehouse(self.spark, root, prefix=f"scratch_{unique_token()}_")
+        application = re.sub(r"\W", "_", self.spark.sparkContext.applicationId)
+        warehouse = Warehouse(self.spark, root, prefix=f"scratch_{application}.w{unique_token()}_")
         parts = {
+            "source": self.source() if source else None,
             "bronze": self.bronze() if bronze else None,
             "mark": self.mark_rows() if mark else None,
             "dimensions": {each: self.dimension(each) for each in dimensions},
@@ -95,7 +112,7 @@ class Snapshot:
         }
         steps = [partial(adopt, warehouse, **parts)]
         if silver:
-            exported = BatchFolder(self.spark, self._path("bronze_rawdata"), SALES)
+            exported = Layer(self.spark, self._path("bronze_rawdata"), SALES)
             steps.append(partial(rebuild_silver, exported, warehouse.silver, by_period))
         together(self.spark, *steps)
         return warehouse

@@ -5,14 +5,14 @@ from __future__ import annotations
 from typing import Any, NoReturn
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotledger.errors import WarehouseError
 from lotledger.plans.ingest import Claim, Ingestion
 from lotledger.plans.warehouse import Warehouse
-from lotledger.schemas import BRANCH, DEALER, Dimension
-from lotledger.sources.filesystem import staging_path
+from lotledger.schemas import DATE, MODEL, Dimension
 from lotledger.sources.marks import StoredMark
-from lotledger.sources.tables import Table
+from lotledger.sources.tables import Table, Version
 
 
 class Stopped(WarehouseError):
@@ -34,18 +34,27 @@ class StoppingIngestion(Ingestion):
 
 
 class StoppingTable(Table):
-    """Stops halfway through publishing, and leaves its files lying as a killed job would."""
+    """Stops within the real publish, when about half of the rows are in their new files."""
 
-    def publish(self, rows: DataFrame, *_: Any, **notes: Any) -> NoReturn:
-        rows.write.parquet(staging_path(self.path))
-        raise Stopped(f"while writing {self.name}")
+    def publish(self, rows: DataFrame, *arguments: Any, **notes: Any) -> Version:
+        def stop(_: DataFrame) -> NoReturn:
+            raise Stopped(f"while writing {self.name}")
+
+        half = rows.where(F.hash(*rows.columns) % 2 == 0)
+        return super().publish(half, *arguments, **notes | {"check": stop})
+
+
+class UnreachedTable(Table):
+    """Stops before anything is written."""
+
+    def publish(self, *_: Any, **notes: Any) -> NoReturn:
+        raise Stopped(f"before writing {self.name}")
 
 
 class StoppingWarehouse(Warehouse):
-    """Publishes the branch and dealer dimensions, and stops while writing the other two."""
+    """Publishes the branch and dealer dimensions, and stops while writing that of the models."""
 
     def dimension(self, dimension: Dimension) -> Table:
         table = super().dimension(dimension)
-        if dimension in (BRANCH, DEALER):
-            return table
-        return StoppingTable(self.spark, table.name, table.path, dimension.schema)
+        kind = {MODEL: StoppingTable, DATE: UnreachedTable}.get(dimension)
+        return kind(self.spark, table.name, table.path, dimension.schema) if kind else table

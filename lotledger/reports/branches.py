@@ -13,7 +13,7 @@ from lotledger.functions.dates import (
     year_of,
 )
 from lotledger.functions.sales import sum_or_zero
-from lotledger.operators.members import latest_sale
+from lotledger.operators.members import LATEST_SALE, latest_sales
 from lotledger.operators.ordering import running_totals
 
 
@@ -34,16 +34,10 @@ def units_by_quarter(sales: DataFrame) -> DataFrame:
     columns = {f"q{q}_units": F.when(month.between(3 * q - 2, 3 * q), units) for q in range(1, 5)}
     columns["undated_units"] = F.when(month.isNull() | ~has_real_month(), units)
     columns["total_units"] = units
-    current_name = F.max("latest").over(Window.partitionBy("branch_id"))["value"]
-    return (
-        sales.dropna(subset=["branch_id", "sale_year"])
-        .groupBy("branch_id", "sale_year")
-        .agg(
-            latest_sale("branchname").alias("latest"),
-            *(sum_or_zero(value).alias(name) for name, value in columns.items()),
-        )
-        .select("branch_id", "sale_year", current_name.alias("branchname"), *columns)
-    )
+    current_name = F.max(LATEST_SALE).over(Window.partitionBy("branch_id"))["value"]
+    group = ["branch_id", "sale_year"]
+    totals = latest_sales(sales.dropna(subset=group), group, "branchname", **columns)
+    return totals.select(*group, current_name.alias("branchname"), *columns).fillna(0, [*columns])
 
 
 def revenue_classes(sales: DataFrame, a_percent: int = 80, b_percent: int = 95) -> DataFrame:

@@ -31,6 +31,20 @@ def window_status(source: DataFrame, mark: str | None) -> DataFrame:
     )
 
 
+def daily_account(
+    source: DataFrame, runs: DataFrame, bad_dates: DataFrame, dated_facts: DataFrame
+) -> DataFrame:
+    """Per date id: the rows that runs copied, skipped as late or quarantined, and its facts."""
+    one = F.lit(1).cast("long")
+    parts = union_all(
+        source.select("date_id"),
+        runs.select("date_id", "copied_rows", "late_rows"),
+        bad_dates.select("date_id", one.alias("bad_date_rows")),
+        dated_facts.select("date_id", one, "revenue").toDF("date_id", "fact_rows", "fact_revenue"),
+    )
+    return parts.groupBy("date_id").agg(*(sum_or_zero(n).alias(n) for n in parts.columns[1:]))
+
+
 def reconcile(source: DataFrame, bronze: DataFrame, mark: str | None) -> DataFrame:
     """Compare bronze with the source up to the mark, row for row, and total the result by day."""
     due = source if mark is None else source.where(F.isnull("date_id") | (F.col("date_id") <= mark))

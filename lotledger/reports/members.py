@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from lotledger.functions.sales import sum_or_zero
 from lotledger.operators.lookup import lookup
-from lotledger.operators.members import LATEST_SALE, attribute_of, current_members, latest_sale
+from lotledger.operators.members import LATEST_SALE, attribute_of, current_members, latest_sales
 from lotledger.operators.near_matches import within_one_edit
 from lotledger.operators.star import every_dimension, per_dimension
-from lotledger.schemas import DIMENSIONS, Dimension, DimensionRows
+from lotledger.schemas import DEALER, DIMENSIONS, Dimension, DimensionRows
 from lotledger.scratch import materialize
 
 _MEMBER = ["dimension", "member_id"]
@@ -120,12 +120,7 @@ def similar_dealer_names(sales: DataFrame) -> DataFrame:
 
     Spaces and the case of the letters A to Z are ignored.
     """
-    simplified = F.translate(F.col("latest.value"), f"{ascii_uppercase} ", ascii_lowercase)
-    names = (
-        sales.dropna(subset=["dealer_id", "dealername"])
-        .groupBy(F.col("dealer_id").alias("id"))
-        .agg(latest_sale("dealername").alias("latest"))
-        .select("id", simplified.alias("text"))
-        .where(F.col("text") != "")
-    )
+    latest = latest_sales(sales.dropna(subset=DEALER.member_columns), [DEALER.id], DEALER.attribute)
+    simplified = F.translate(F.col(LATEST_SALE)["value"], f"{ascii_uppercase} ", ascii_lowercase)
+    names = latest.select(DEALER.id, simplified).toDF("id", "text").where(F.col("text") != "")
     return within_one_edit(names).toDF("dealer_a", "dealer_b", "distance")

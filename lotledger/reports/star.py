@@ -2,37 +2,72 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.functions.sales import sum_or_zero
+from lotledger.operators.lookup import lookup
+from lotledger.operators.members import smallest_keys
 from lotledger.operators.multisets import compare_copies
-from lotledger.operators.star import describe_facts, every_dimension, per_dimension
-from lotledger.runtime import union_all
-from lotledger.schemas import BRANCH, DATE, DEALER, DIMENSIONS, IDS, MODEL, DimensionRows
+from lotledger.operators.ordering import running_totals
+from lotledger.operators.star import describe_facts, every_dimension, look_up_all, per_dimension
+from lotledger.runtime import together, union_all
+from lotledger.schemas import (
+    BRANCH,
+    DATE,
+    DEALER,
+    DIMENSIONS,
+    IDS,
+    KEYS,
+    MODEL,
+    Dimension,
+    DimensionRows,
+)
+from lotledger.scratch import materialize
 
 
 def dealer_category_report(facts: DataFrame, dimensions: DimensionRows) -> DataFrame:
-    """Revenue and reach per dealer and model category. Facts without a member group under null."""
-    return (
-        describe_facts(facts, dimensions)
-        .groupBy("dealer_id", "model_catogery", "branch_id", "model_id")
+    """Revenue and reach per dealer and model category. Facts without a member group under null.
+
+    Names and date ids are replaced by their ranks, and counted ids by their smallest key. The facts
+    are thus totalled by hashing, on numbers alone, and the text is attached to the totals.
+    """
+    dealers, dates, branches, models = together(
+        facts.sparkSession,
+        partial(_ranked, dimensions[DEALER], DEALER, "dealername", "name_rank"),
+        partial(_ranked, dimensions[DATE], DATE, "date_id", "date_rank"),
+        *(partial(_with_first_key, dimensions[each], each) for each in (BRANCH, MODEL)),
+    )
+    members = {
+        DEALER.key: dealers.drop("dealername"),
+        DATE.key: dates.drop("date_id"),
+        BRANCH.key: branches.select(BRANCH.key, "branch"),
+        MODEL.key: models.drop("model_id"),
+    }
+    totals = (
+        look_up_all(facts.select("revenue", *KEYS), members)
+        .groupBy("dealer_id", "model_catogery", "branch", "model")
         .agg(
-            F.max("dealername").alias("dealername"),
             F.count("*").alias("fact_rows"),
             F.sum("revenue").alias("revenue"),
-            F.max("date_id").alias("date_id"),
+            *(F.max(rank).alias(rank) for rank in ("name_rank", "date_rank")),
         )
         .groupBy("dealer_id", "model_catogery")
         .agg(
-            F.max("dealername").alias("dealername"),
-            F.sum("fact_rows").alias("fact_rows"),
-            F.sum("revenue").alias("revenue"),
-            F.count_distinct("branch_id").alias("branches"),
-            F.count_distinct("model_id").alias("models"),
-            F.max("date_id").alias("last_date_id"),
+            *(F.sum(total).alias(total) for total in ("fact_rows", "revenue")),
+            *(F.max(rank).alias(rank) for rank in ("name_rank", "date_rank")),
+            F.count_distinct("branch").alias("branches"),
+            F.count_distinct("model").alias("models"),
         )
     )
+    texts = {
+        "name_rank": dealers.select("name_rank", "dealername"),
+        "date_rank": dates.select("date_rank", F.col("date_id").alias("last_date_id")),
+    }
+    figures = ["fact_rows", "revenue", "branches", "models", "last_date_id"]
+    return look_up_all(totals, texts).select("dealer_id", "model_catogery", "dealername", *figures)
 
 
 def dealer_category_activity(facts: DataFrame, dimensions: DimensionRows) -> DataFrame:
@@ -122,6 +157,18 @@ def keyed_members(dimensions: DimensionRows) -> DataFrame:
     return per_dimension(lambda d: dimensions[d].select(d.key, d.id).toDF("key", "member_id"))
 
 
+def _ranked(members: DataFrame, dimension: Dimension, text: str, rank: str) -> DataFrame:
+    """The members numbered in the order of a text column, null first."""
+    columns = members.select(*dimension.schema.names)
+    return materialize(running_totals(columns, [text, dimension.key], **{rank: F.lit(1)}).rows)
+
+
+def _with_first_key(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """Add the smallest key of each member's id, under the dimension's name."""
+    first_keys = smallest_keys(members, dimension).toDF(dimension.id, dimension.name)
+    return materialize(lookup(members.select(*dimension.schema.names), first_keys, [dimension.id]))
+
+
 def _key_usage(facts: DataFrame) -> DataFrame:
     """The ``facts`` and ``revenue`` behind each key of each dimension, from one scan."""
     keys = facts.select("revenue", *(F.col(each.key).alias(each.name) for each in DIMENSIONS))

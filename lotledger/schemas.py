@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.types import (
+    BooleanType,
     DataType,
     DoubleType,
     IntegerType,
@@ -18,6 +21,7 @@ from pyspark.sql.types import (
 from lotledger.errors import SchemaMismatch
 
 TEXT, INT, BIGINT, DOUBLE = StringType(), IntegerType(), LongType(), DoubleType()
+BOOLEAN = BooleanType()
 
 
 def schema_of(base: StructType | None = None, /, **types: DataType) -> StructType:
@@ -26,6 +30,11 @@ def schema_of(base: StructType | None = None, /, **types: DataType) -> StructTyp
     return StructType([StructField(name, kind) for name, kind in columns.items()])
 
 
+def widened(schema: StructType, added: Iterable[str]) -> StructType:
+    """A schema with further text columns."""
+    return schema_of(schema, **dict.fromkeys(added, TEXT))
+
+
 SALES = schema_of(
     branch_id=TEXT,
     dealer_id=TEXT,
@@ -50,6 +59,11 @@ SILVER = schema_of(SALES, units_sold=TEXT, model_catogery=TEXT, revperunit=DOUBL
 LINES = schema_of(file_name=TEXT, line_no=BIGINT, line_text=TEXT)
 MARK = schema_of(last_load=TEXT)
 
+# Sales have no id, so the logs of later changes name a sale by all its columns.
+CORRECTED_LINES = schema_of(LINES, correction_id=BIGINT)
+CORRECTED_DATE_IDS = schema_of(SALES, correction_id=BIGINT, new_date_id=TEXT)
+DELETIONS = schema_of(SALES, deletion_id=BIGINT)
+
 # The name of each sales column in the header of a delimited file.
 HEADER_NAMES = {
     "branch_id": "Branch_ID",
@@ -124,12 +138,16 @@ MEASURES = ["revenue", "units_sold", "revperunit"]
 FACT = schema_of(revenue=BIGINT, units_sold=TEXT, revperunit=DOUBLE, **dict.fromkeys(KEYS, BIGINT))
 
 
-def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+def conform(rows: DataFrame, schema: StructType, added: Sequence[str] = ()) -> DataFrame:
     """Select the columns of ``schema``, refusing missing or retyped ones.
 
-    Case is ignored, and a sales column may also go by its header name, such as ``Day``.
+    Case is ignored, and a sales column may also go by its header name, such as ``Day``. The
+    ``added`` text columns follow, and are null where the rows lack them.
     """
     found = {name.lower(): kind for name, kind in rows.dtypes}
+    for name in set(added) - found.keys():
+        rows, found[name] = rows.withColumn(name, F.lit(None).cast(TEXT)), TEXT.simpleString()
+    schema = widened(schema, added)
     chosen, faults = [], []
     for field in schema:
         name = field.name if field.name in found else HEADER_NAMES.get(field.name, field.name)
@@ -139,4 +157,4 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
             faults.append(f"{field.name} should be {wanted} but is {kind}")
     if faults:
         raise SchemaMismatch("; ".join(faults))
-    return rows.select(*chosen).toDF(*schema.names)
+    return rows if rows.columns == schema.names else rows.select(*chosen).toDF(*schema.names)

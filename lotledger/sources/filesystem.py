@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 from lotledger.errors import WarehouseError
@@ -52,15 +53,31 @@ class FileSystem:
         """The path from the root of the file system, without scheme and host."""
         return self._files.makeQualified(self._path(path)).toUri().getPath()
 
+    def find(self, folder: str, pattern: str) -> list[str]:
+        """The sorted paths, from ``folder`` on, that match a glob pattern."""
+        paths = (entry.getPath().toString().split("/") for entry in self._glob(folder, pattern))
+        return sorted("/".join(path[-1 - pattern.count("/") :]) for path in paths)
+
     def names(self, folder: str, prefix: str) -> list[str]:
         """The sorted names in ``folder`` that begin with ``prefix``, without that prefix."""
-        return [entry.getPath().getName()[len(prefix) :] for entry in self._find(folder, prefix)]
+        return [name[len(prefix) :] for name in self.find(folder, f"{prefix}*")]
 
     def last_name(self, folder: str, prefix: str) -> str | None:
         """The last of :meth:`names`, without fetching the others."""
-        entries = self._find(folder, prefix)
+        entries = self._glob(folder, f"{prefix}*")
         return entries[-1].getPath().getName()[len(prefix) :] if entries else None
 
+    def make_folder(self, path: str) -> None:
+        self._files.mkdirs(self._path(path))
+
+    def move(self, path: str, target: str) -> None:
+        """Rename a file, unless an earlier attempt or another run has done so."""
+        try:
+            self.rename(path, target)
+        except (Py4JJavaError, WarehouseError):
+            if self.exists(path):
+                raise
+
     def rename(self, path: str, target: str) -> None:
         """Move ``path`` to ``target``, creating the target's parent if necessary."""
         self._files.mkdirs(self._path(target).getParent())
@@ -111,5 +128,5 @@ class FileSystem:
         finally:
             self._files.delete(self._path(made), True)
 
-    def _find(self, folder: str, prefix: str) -> Any:
-        return self._files.globStatus(self._path(f"{literal_path(folder)}/{prefix}*")) or []
+    def _glob(self, folder: str, pattern: str) -> Any:
+        return self._files.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []

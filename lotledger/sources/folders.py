@@ -1,24 +1,31 @@
-"""Parquet folders that grow by whole, named batches. Bronze and silver are such folders."""
+"""Parquet folders that grow by whole, named batches. Each version of a table is one."""
 
 from __future__ import annotations
 
-import posixpath
 from collections.abc import Callable, Iterable, Sequence
-from typing import Any
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lotledger.errors import ConcurrentUpdate, WarehouseError
-from lotledger.runtime import no_rows, unique_token
+from lotledger.runtime import no_rows
 from lotledger.schemas import conform
 from lotledger.sources.filesystem import FileSystem
 
 BATCH_PREFIX = "batch="
+SEGMENT = "segment"
 
 Check = Callable[[DataFrame], None]
 
 
+class WrittenRows(NamedTuple):
+    """Parquet files, already divided into segments, that can be moved instead of written again."""
+
+    path: str
+    schema: StructType
+
+
 def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
     """Write snappy Parquet to a new folder.
 
@@ -30,21 +37,21 @@ def write_parquet(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 class BatchFolder:
-    """A folder with one subfolder per batch, which any Parquet reader can query by its path.
+    """A folder with one subfolder per batch, each divided by the SQL expression ``segment_by``.
 
     A batch appears whole or not at all, and a name is taken only once. Offering a batch again
     after a crash therefore adds nothing.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, segment_by: str | None = None
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
+        self.segment_by = segment_by
         self.files = FileSystem(spark, path)
 
-    def exists(self) -> bool:
-        return self.files.exists(self.path)
-
     def batch_path(self, batch: str) -> str:
         return f"{self.path}/{BATCH_PREFIX}{batch}"
 
@@ -52,111 +59,28 @@ class BatchFolder:
         """The names of the batches that lie in the folder."""
         return self.files.names(self.path, BATCH_PREFIX)
 
-    def notes(self, batch: str | None = None) -> dict[str, Any]:
-        """The small record that was stored with a batch, or with the folder as a whole."""
-        return self.files.read_notes(self.batch_path(batch) if batch else self.path)
-
-    def applied(self) -> set[str]:
-        """The batches whose rows are here, on their own or folded in by a rewrite."""
-        return {*self.batches(), *self.notes().get("folded", ())}
-
-    def partition_columns(self) -> list[str]:
-        return self.notes().get("partition_by", [])
-
-    def read(self, batches: Iterable[str] | None = None) -> DataFrame:
-        """The rows of the given batches, or of every file in the folder."""
-        if batches is None:
-            paths = [self.path] if self.exists() else []
-        else:
-            paths = [self.batch_path(batch) for batch in batches]
+    def read(self, batches: Iterable[str], other_paths: Iterable[str] = ()) -> DataFrame:
+        """The rows of some batches, and of folders elsewhere with the same columns or fewer."""
+        paths = [*map(self.batch_path, batches), *other_paths]
         if not paths:
             return no_rows(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema)
-        if self.partition_columns():
-            return reader.option("basePath", self.path).parquet(*paths).select(*self.schema.names)
-        return reader.option("recursiveFileLookup", True).parquet(*paths)
-
-    def read_with_batches(self) -> tuple[DataFrame, list[str]]:
-        """All rows and the names of exactly their batches, even while others are being added.
-
-        The folder must exist, so that a wrong path cannot empty the layer that is built from it.
-        """
-        if not self.exists():
-            raise WarehouseError(f"there is no folder {self.path}")
-        while True:
-            batches = self.batches()
-            rows = self.read()
-            if batches == self.batches():
-                return rows, batches
-
-    def check_schema(self) -> None:
-        """Refuse files of another schema, which a declared schema would pad with nulls."""
-        reader = self.spark.read.options(recursiveFileLookup=True, mergeSchema=True)
-        stored = reader.parquet(self.path)
-        others = [name for name in stored.columns if name.lower() not in self.schema.names]
-        conform(stored.drop(*others), self.schema)
-
-    def add(self, batch: str, rows: DataFrame, check: Check | None = None, **notes: Any) -> bool:
-        """Add a batch and leave earlier files alone. False if it had been applied before.
-
-        ``check`` sees the written rows before anybody else does, and raises to refuse them.
-        """
-        if batch in self.applied():
-            return False
+        return self.spark.read.schema(self.schema).parquet(*paths, recursiveFileLookup=True)
 
-        def fill(staging: str) -> None:
-            write_parquet(conform(rows, self.schema), staging, self.partition_columns())
-            if check:
-                check(self.spark.read.schema(self.schema).parquet(staging))
-            if notes:
-                self.files.write_notes(staging, notes)
-
-        return self.files.create_folder(self.batch_path(batch), fill)
-
-    def replace(
-        self, batch: str, rows: DataFrame, folded: Iterable[str], partition_by: Sequence[str] = ()
-    ) -> None:
-        """Swap the whole folder for one batch that stands for the ``folded`` ones.
-
-        The old contents stay readable until the new are complete.
-        """
-
-        def fill(staging: str) -> None:
-            target = f"{staging}/{BATCH_PREFIX}{batch}"
-            write_parquet(conform(rows, self.schema), target, partition_by)
-            notes = {"folded": sorted(folded), "partition_by": list(partition_by)}
-            self.files.write_notes(staging, notes)
-            self._keep_aside([self.path])
-
-        if not self.files.create_folder(self.path, fill):
-            raise ConcurrentUpdate(f"another run replaced {self.path}")
-
-    def replace_partitions(
-        self, batch: str, rows: DataFrame, partitions: Sequence[str], notes: dict[str, Any]
-    ) -> None:
-        """Swap the named partition folders of all batches for one new batch."""
-
-        def fill(staging: str) -> None:
-            write_parquet(conform(rows, self.schema), staging, self.partition_columns())
-            self.files.write_notes(staging, notes)
-            self._keep_aside(
-                [f"{self.batch_path(old)}/{part}" for old in self.batches() for part in partitions]
-            )
-
-        if not self.files.create_folder(self.batch_path(batch), fill):
-            raise ConcurrentUpdate(f"another run wrote {batch}")
-
-    def superseded(self) -> list[str]:
-        """The folders that hold what rebuilds and restatements replaced."""
-        shelves, prefix = self._shelves()
-        return [f"{shelves}/{prefix}{token}" for token in self.files.names(shelves, prefix)]
-
-    def _shelves(self) -> tuple[str, str]:
-        parent, name = posixpath.split(self.path)
-        return posixpath.join(parent, "_previous"), f"{name}-"
-
-    def _keep_aside(self, paths: Iterable[str]) -> None:
-        """Keep replaced data under ``_previous`` beside the folder, so that it can be put back."""
-        shelf = posixpath.join(*self._shelves()) + unique_token()
-        for path in filter(self.files.exists, paths):
-            self.files.rename(path, shelf + path.removeprefix(self.path))
+    def add(self, batch: str, rows: DataFrame | WrittenRows, check: Check | None = None) -> bool:
+        """Add a batch and leave earlier files alone. False if its name is taken."""
+        path = self.batch_path(batch)
+        if self.files.exists(path):
+            return False
+        return self.files.create_folder(path, lambda staging: self.write(staging, rows, check))
+
+    def write(self, path: str, rows: DataFrame | WrittenRows, check: Check | None) -> None:
+        """Lay rows out at a hidden path. ``check`` sees them there, and raises to refuse them."""
+        if isinstance(rows, WrittenRows):
+            self.files.rename(rows.path, path)
+        elif self.segment_by:
+            numbered = conform(rows, self.schema).withColumn(SEGMENT, F.expr(self.segment_by))
+            write_parquet(numbered, path, [SEGMENT])
+        else:
+            write_parquet(conform(rows, self.schema), path)
+        if check:
+            check(self.read([], [path]))

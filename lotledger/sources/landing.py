@@ -41,10 +41,10 @@ class Landing:
         folder = absolute if files.is_folder(path) else posixpath.dirname(absolute)
         self._depth = folder.rstrip("/").count("/") + 1
 
-    def list_files(self) -> DataFrame:
-        """The file_name, path and length of every file, part by part. No contents are read."""
+    def list_files(self, paths: Sequence[str] = ()) -> DataFrame:
+        """The file_name, path and length of some files or all, part by part, without contents."""
         reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
-        return self._named(reader.load(literal_path(self.path)))
+        return self._named(reader.load([literal_path(path) for path in paths or [self.path]]))
 
     def watch_files(self, files_per_batch: int) -> DataFrame:
         """:meth:`list_files` as a stream that reports each part when it arrives."""

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotledger.errors import ConcurrentUpdate
 from lotledger.functions.dates import first_date_id_after, is_well_formed
 from lotledger.runtime import greatest_value, one_row
 from lotledger.schemas import MARK, SALES, conform
@@ -24,10 +26,10 @@ class LoadWindow:
     def name(self) -> str:
         return f"{self.first}-{self.last}"
 
-    def select(self, source: DataFrame) -> DataFrame:
+    def select(self, source: DataFrame, added: Sequence[str] = ()) -> DataFrame:
         """The window's rows in the bronze schema. The range is pushed down to the scan."""
         in_range = F.col("date_id").between(self.first, self.last)
-        return conform(source, SALES).where(in_range & is_well_formed())
+        return conform(source, SALES, added).where(in_range & is_well_formed())
 
 
 def pending_window(source: DataFrame, mark: str | None) -> LoadWindow | None:
@@ -41,7 +43,10 @@ def pending_window(source: DataFrame, mark: str | None) -> LoadWindow | None:
 
 @dataclass(frozen=True)
 class StoredMark:
-    """A mark in a Parquet folder. Values are only ever added, so no crash can lose it."""
+    """A mark in a Parquet folder. Values are only ever added, so no crash can lose it.
+
+    Setting it back begins a numbered subfolder, and from then on only the newest of those counts.
+    """
 
     spark: SparkSession
     path: str
@@ -50,7 +55,17 @@ class StoredMark:
         """The greatest stored value; None before the first load."""
         if not FileSystem(self.spark, self.path).exists(self.path):
             return None
-        return greatest_value(self.spark.read.schema(MARK).parquet(self.path), "last_load")
+        return greatest_value(self.spark.read.schema(MARK).parquet(self._folder()), "last_load")
 
     def advance(self, date_id: str) -> None:
-        one_row(self.spark, MARK, date_id).write.mode("append").parquet(self.path)
+        one_row(self.spark, MARK, date_id).write.mode("append").parquet(self._folder())
+
+    def set_back(self, date_id: str) -> None:
+        write = one_row(self.spark, MARK, date_id).write.parquet
+        if not FileSystem(self.spark, self.path).create_folder(self._folder(ahead=1), write):
+            raise ConcurrentUpdate("another run has set the mark back")
+
+    def _folder(self, ahead: int = 0) -> str:
+        last = FileSystem(self.spark, self.path).last_name(self.path, "rollback-")
+        rollbacks = int(last or 0) + ahead
+        return f"{self.path}/rollback-{rollbacks:09d}" if rollbacks else self.path

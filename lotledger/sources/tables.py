@@ -3,24 +3,30 @@
 Parquet tables have no ``MERGE``, and overwriting one deletes it first. So a job writes the next
 contents to a numbered folder and then points the table's name there. Readers see wholly the old
 or wholly the new rows, and of two writers who began at the same version only one succeeds.
+
+A large table is divided into a bounded number of segments. A job that changes some of them writes
+only those, and the new version keeps the folders of the others where they are.
 """
 
 from __future__ import annotations
 
+import posixpath
 import threading
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Collection, Iterable
 from contextlib import suppress
 from dataclasses import dataclass
+from itertools import groupby
 from typing import Any, TypeVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.errors import ConcurrentUpdate, WarehouseError
-from lotledger.runtime import no_rows
+from lotledger.runtime import no_rows, union_all
 from lotledger.schemas import schema_of
 from lotledger.sources.filesystem import FileSystem
-from lotledger.sources.folders import BATCH_PREFIX, BatchFolder, Check, write_parquet
+from lotledger.sources.folders import BATCH_PREFIX, SEGMENT, BatchFolder, Check, WrittenRows
 
 _VERSION_PREFIX = "version-"
 _FIRST_BATCH = "base"
@@ -28,6 +34,7 @@ _ATTEMPTS = 8
 _PATH_PROPERTY = "lotledger.path"
 
 Result = TypeVar("Result")
+Segments = Collection[int] | None
 
 
 def retry_on_conflict(attempt: Callable[[], Result]) -> Result:
@@ -52,8 +59,25 @@ class Version:
         """The input batches that this version accounts for."""
         return {*self.batches, *self.notes.get("folded", ())} - {_FIRST_BATCH}
 
-    def read(self) -> DataFrame:
-        return self.folder.read(self.batches)
+    @property
+    def kept(self) -> list[str]:
+        """The segment folders of earlier versions that are part of this one."""
+        return self.notes.get("kept", [])
+
+    def parts(self) -> dict[str, int]:
+        """All segment folders, by their paths within the table, with their segment's number."""
+        own = self.folder.files.find(self.folder.path, f"{BATCH_PREFIX}*/{SEGMENT}=*")
+        name, known = posixpath.basename(self.folder.path), {BATCH_PREFIX + b for b in self.batches}
+        paths = self.kept + [f"{name}/{part}" for part in own if posixpath.dirname(part) in known]
+        return {path: int(path.rpartition("=")[2]) for path in paths}
+
+    def read(self, segments: Segments = None) -> DataFrame:
+        """All rows, or those of some segments. An undivided table is all in every segment."""
+        batches, parts = self.batches, self.kept
+        if segments is not None and self.folder.segment_by:
+            batches, parts = [], [path for path, n in self.parts().items() if n in segments]
+        table_path = posixpath.dirname(self.folder.path)
+        return self.folder.read(batches, [f"{table_path}/{part}" for part in parts])
 
 
 class Table:
@@ -61,14 +85,22 @@ class Table:
 
     Columns whose names begin with an underscore are bookkeeping: jobs see them in a
     :class:`Version`, but readers of the name do not. ``schema`` describes the table before its
-    first write.
+    first write. ``segment_by`` is a SQL expression that gives each row's segment, never null.
     """
 
-    def __init__(self, spark: SparkSession, name: str, path: str, schema: StructType | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        name: str,
+        path: str,
+        schema: StructType | None = None,
+        segment_by: str | None = None,
+    ):
         self.spark = spark
         self.name = name
         self.path = path.rstrip("/")
         self.initial_schema = schema or StructType()
+        self.segment_by = segment_by
         self._files = FileSystem(spark, path)
         self._registered = 0
         self._catalog_lock = threading.RLock()
@@ -79,7 +111,7 @@ class Table:
         path = self._version_path(number)
         notes = self._files.read_notes(path)
         schema = StructType.fromJson(notes["schema"]) if notes else self.initial_schema
-        folder = BatchFolder(self.spark, path, schema)
+        folder = BatchFolder(self.spark, path, schema, notes.get("segment_by"))
         return Version(number, folder, folder.batches(), notes)
 
     def read(self) -> DataFrame:
@@ -97,9 +129,10 @@ class Table:
         after: Version | None = None,
         applied: Iterable[str] | None = None,
         check: Check | None = None,
+        segments: Segments = None,
         **notes: Any,
     ) -> Version:
-        """Make ``rows`` the whole table, creating it if it is missing.
+        """Put ``rows`` in place of the whole table or of some segments, creating it if missing.
 
         ``after`` is the version that the rows were derived from; if it is no longer the newest,
         :class:`ConcurrentUpdate` is raised. ``applied`` and ``notes`` are committed in the same
@@ -109,12 +142,14 @@ class Table:
         after = after or self.version()
         notes["folded"] = sorted(after.applied if applied is None else applied)
         notes["replaced"] = after.batches
+        parts = {} if segments is None else after.parts()
+        notes["kept"] = sorted(path for path, number in parts.items() if number not in segments)
         published = self._write_version(after, _FIRST_BATCH, rows, check, notes)
         self._carry_over(after)
         self._carry_over(published)
         return published
 
-    def append(self, batch: str, rows: DataFrame, check: Check | None = None) -> bool:
+    def append(self, batch: str, rows: DataFrame | WrittenRows, check: Check | None = None) -> bool:
         """Add a batch without rewriting earlier rows. False if it had been applied before.
 
         An append and a publish that overlap each look for the other when they are done, so at
@@ -123,34 +158,75 @@ class Table:
         self._carry_over(self.version())
         return self._add(batch, rows, check)
 
-    def fold_in(self, batch: str, merge: Callable[[DataFrame], DataFrame], **notes: Any) -> bool:
-        """Publish ``merge(stored rows)`` once per batch. False if it had been applied before."""
+    def extend(self, rows: DataFrame, after: Version) -> None:
+        """Append rows that were found to be missing from ``after``, unless another run did so."""
+        if not self.append(f"listing-{len(after.applied) + 1:09d}", rows.hint("rebalance")):
+            raise ConcurrentUpdate(f"another run has extended {self.name}")
+
+    def revise(
+        self,
+        change: Callable[[DataFrame], DataFrame],
+        segments: Segments = None,
+        batches: Iterable[str] = (),
+    ) -> None:
+        """Publish ``change(stored rows)``, of all or some segments, and record ``batches``."""
+
+        def attempt() -> None:
+            version = self.version()
+            rows = change(version.read(segments))
+            self.publish(rows, version, version.applied.union(batches), segments=segments)
+
+        retry_on_conflict(attempt)
+
+    def fold_in(
+        self,
+        batch: str,
+        merge: Callable[[DataFrame], DataFrame],
+        segments: Segments = None,
+        **notes: Any,
+    ) -> bool:
+        """:meth:`revise` the table once per batch. False if it had been applied before."""
 
         def attempt() -> bool:
             version = self.version()
             if batch in version.applied:
                 self.register()
                 return False
-            self.publish(merge(version.read()), version, version.applied | {batch}, **notes)
+            rows = merge(version.read(segments))
+            self.publish(rows, version, version.applied | {batch}, segments=segments, **notes)
             return True
 
         return retry_on_conflict(attempt)
 
+    def segments_of(self, rows: DataFrame) -> set[int]:
+        """The segments to which some rows belong."""
+        return {number for (number,) in rows.select(F.expr(self.segment_by)).distinct().collect()}
+
+    def widen(self) -> None:
+        """Add the columns of ``initial_schema`` that the table lacks. Segments stay as they are."""
+        version = self.version()
+        if set(self.initial_schema.names) - set(version.folder.schema.names):
+            self.revise(lambda rows: union_all(rows, no_rows(self.spark, self.initial_schema)), ())
+
     def compact(self) -> None:
         """Rewrite the many small files that appends leave behind as few well-sized ones."""
 
         def attempt() -> None:
             version = self.version()
-            if len(version.batches) > 1:
+            if len(version.batches) > 1 or version.kept:
                 self.publish(version.read().hint("rebalance"), version)
 
         self._carry_over(self.version())
         retry_on_conflict(attempt)
 
     def superseded(self) -> list[str]:
-        """The folders of all versions but the newest, which only readers of the past need."""
-        numbers = self._files.names(self.path, _VERSION_PREFIX)[:-1]
-        return [self._version_path(int(number)) for number in numbers]
+        """The folders that the newest version does not use, which only readers of the past need."""
+        *numbers, newest = [0, *map(int, self._files.names(self.path, _VERSION_PREFIX))]
+        kept, unused = {f"{self.path}/{part}" for part in self.version(newest).kept}, []
+        for path in map(self._version_path, numbers[1:]):
+            parts = {f"{path}/{part}" for part in self._files.find(path, f"*/{SEGMENT}=*")}
+            unused += sorted(parts - kept) if parts & kept else [path]
+        return unused
 
     def register(self) -> None:
         """Point the name at the newest version, also in a catalog that has never seen it."""
@@ -158,14 +234,16 @@ class Table:
             if not self._registered:
                 self._require_own_name()
             while (newest := self._newest()) != self._registered:
-                self._point_at(self.version(newest).folder)
+                self._point_at(self.version(newest))
                 self._registered = newest
 
-    def _add(self, batch: str, rows: DataFrame, check: Check | None = None) -> bool:
+    def _add(self, batch: str, rows: DataFrame | WrittenRows, check: Check | None = None) -> bool:
         added = False
         while batch not in (version := self.version()).applied:
             if version.number:
                 added |= version.folder.add(batch, rows, check)
+                if isinstance(rows, WrittenRows):
+                    rows = version.folder.read([batch])
             else:
                 with suppress(ConcurrentUpdate):
                     self._write_version(version, batch, rows, check, {})
@@ -183,21 +261,26 @@ class Table:
             before = self.version(version.number - 1)
             missed = set(before.batches) - {*version.notes["replaced"], *version.applied}
             for batch in sorted(missed):
-                self._add(batch, before.folder.read([batch]))
+                self._add(batch, version.folder.read([], [before.folder.batch_path(batch)]))
 
     def _write_version(
-        self, after: Version, batch: str, rows: DataFrame, check: Check | None, notes: dict
+        self,
+        after: Version,
+        batch: str,
+        rows: DataFrame | WrittenRows,
+        check: Check | None,
+        notes: dict,
     ) -> Version:
         self.register()
         schema = schema_of(rows.schema)
+        segment_by = self.segment_by or after.folder.segment_by
+        layout = {"schema": schema.jsonValue(), "segment_by": segment_by}
         overtaken = ConcurrentUpdate(f"{self.name} has moved on from version {after.number}")
 
         def fill(staging: str) -> None:
-            target = f"{staging}/{BATCH_PREFIX}{batch}"
-            write_parquet(rows, target)
-            if check:
-                check(self.spark.read.schema(schema).parquet(target))
-            self._files.write_notes(staging, after.notes | notes | {"schema": schema.jsonValue()})
+            folder = BatchFolder(self.spark, staging, schema, segment_by)
+            folder.write(folder.batch_path(batch), rows, check)
+            self._files.write_notes(staging, after.notes | notes | layout)
             # The next number can be free again, if its folder was removed as superseded.
             if self._newest() != after.number:
                 raise overtaken
@@ -213,9 +296,19 @@ class Table:
             if dict(shown.collect()).get(_PATH_PROPERTY) != self.path:
                 raise WarehouseError(f"{self.name} already names a table outside {self.path}")
 
-    def _point_at(self, folder: BatchFolder) -> None:
-        shown = [field for field in folder.schema if not field.name.startswith("_")]
-        values = {"name": self.name, "path": folder.path}
+    def _location(self, version: Version) -> str:
+        """The version's folder, or a glob pattern that also names the folders it keeps."""
+        if not version.kept:
+            return version.folder.path
+        choices = [posixpath.basename(version.folder.path)]
+        for stem, parts in groupby(version.kept, lambda part: part.rpartition("=")[0]):
+            numbers = ",".join(part.rpartition("=")[2] for part in parts)
+            choices.append(f"{stem}={{{numbers}}}")
+        return f"{self.path}/{{{','.join(choices)}}}"
+
+    def _point_at(self, version: Version) -> None:
+        shown = [field for field in version.folder.schema if not field.name.startswith("_")]
+        values = {"name": self.name, "path": self._location(version)}
         if not self.spark.catalog.tableExists(self.name):
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS IDENTIFIER(:name) ({StructType(shown).toDDL()})"

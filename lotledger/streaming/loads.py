@@ -65,7 +65,9 @@ def stream_dimension(
     def upsert(_: str, rows: DataFrame) -> None:
         upsert_dimension(warehouse, dimension, rows)
 
-    needed = to_silver(sales).select(*dict.fromkeys([*dimension.member_columns, "date_id"]))
+    added = warehouse.silver.added
+    columns = dict.fromkeys([*dimension.member_columns, "date_id", *added])
+    needed = to_silver(sales, added).select(*columns)
     return start_batches(needed, upsert, warehouse.checkpoint(dimension.table), every)
 
 
@@ -77,7 +79,7 @@ def stream_star(warehouse: Warehouse, sales: DataFrame, every: str | None = None
         with scratch_scope(warehouse.spark):
             add_to_gold(warehouse, batch, materialize(silver))
 
-    needed = to_silver(sales).drop("sale_day", "sale_month", "sale_year")
+    needed = to_silver(sales, warehouse.silver.added).drop("sale_day", "sale_month", "sale_year")
     return start_batches(needed, add, warehouse.checkpoint("star"), every)
 
 

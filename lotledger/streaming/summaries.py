@@ -3,17 +3,19 @@
 from __future__ import annotations
 
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from lotledger.functions.dates import day_number, is_well_formed
+from lotledger.functions.dates import DAY_NUMBERS, day_number, is_well_formed
 from lotledger.functions.sales import model_category, sum_or_zero
 from lotledger.operators.timelines import selling_days, unite_runs
 from lotledger.plans.warehouse import Warehouse
-from lotledger.runtime import together, union_all
+from lotledger.runtime import union_all
 from lotledger.schemas import BIGINT, DELIVERED_SALES, INT, TEXT, conform, schema_of
+from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.tables import Table
 from lotledger.streaming.runner import start_batches
 
@@ -24,9 +26,14 @@ _RUNS = schema_of(
     branch_id=TEXT, first_date_id=TEXT, last_date_id=TEXT, row_count=BIGINT, revenue=BIGINT
 )
 
+# Summaries are divided by time, so that a batch of recent sales leaves their history alone.
+_YEAR_SEGMENT = "coalesce(pmod(sale_year, 31), 31)"
+_DAYS_PER_SEGMENT = 128
+_RUN_SEGMENT = f"int(substring(last_date_id, 3)) div {_DAYS_PER_SEGMENT}"
+
 
 def units_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("gold", "live_units", _UNITS)
+    return warehouse.table("gold", "live_units", _UNITS, _YEAR_SEGMENT)
 
 
 def weekly_table(warehouse: Warehouse) -> Table:
@@ -38,35 +45,28 @@ def late_sales_table(warehouse: Warehouse) -> Table:
 
 
 def selling_runs_table(warehouse: Warehouse) -> Table:
-    return warehouse.table("gold", "selling_runs", _RUNS)
+    return warehouse.table("gold", "selling_runs", _RUNS, _RUN_SEGMENT)
 
 
 def stream_units(
     warehouse: Warehouse, sales: DataFrame, every: str | None = None
 ) -> StreamingQuery:
-    """Keep the rows and units per year and branch name in ``gold.live_units``, however late."""
-    group = ["sale_year", "branchname"]
-    totals = sales.groupBy(*group).agg(
-        F.count("*").alias("row_count"), F.sum("units_sold").alias("total_units_sold")
-    )
+    """Keep the rows and units per year and branch name in ``gold.live_units``, however late.
 
-    def newest(changed: DataFrame, stored: DataFrame) -> DataFrame:
-        # A group's row count only grows, so the greater one marks its newer total.
-        return (
-            stored.unionByName(changed)
-            .groupBy(*group)
-            .agg(
-                F.max("row_count").alias("row_count"),
-                F.max_by("total_units_sold", "row_count").alias("total_units_sold"),
-            )
-        )
+    The table is the only place that holds the totals, and a batch rewrites only its own years.
+    """
+    table, group = units_table(warehouse), ["sale_year", "branchname"]
 
-    def upsert(_: str, changed: DataFrame) -> None:
-        table = units_table(warehouse)
-        version = table.version()
-        table.publish(newest(changed, version.read()), version)
+    def totals_of(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*group).sum(*_UNITS.names[2:]).toDF(*_UNITS.names)
+
+    def add(batch: str, rows: DataFrame) -> None:
+        with scratch_scope(warehouse.spark):
+            new = materialize(totals_of(rows))
+            table.fold_in(batch, lambda old: totals_of(old.union(new)), table.segments_of(new))
 
-    return start_batches(totals, upsert, warehouse.checkpoint("live_units"), every)
+    needed = sales.select(*group, F.lit(1), "units_sold").toDF(*_UNITS.names)
+    return start_batches(needed, add, warehouse.checkpoint("live_units"), every)
 
 
 def stream_weekly(
@@ -83,15 +83,17 @@ def stream_weekly(
 
     def add(batch: str, rows: DataFrame) -> None:
         newest_days = dict(table.version().notes.get("newest_days", ()))
-        arrived = dict(rows.groupBy("load_no").agg(F.max(day_number())).collect())
-        newest_days |= {no: max(day, newest_days.get(no, day)) for no, day in arrived.items()}
-        is_late = _is_late(newest_days, list(arrived), lateness_days)
+        for load_no, day in rows.groupBy("load_no").agg(F.max(day_number())).collect():
+            newest_days[load_no] = max(day, newest_days.get(load_no, day))
+        deliveries = sorted(newest_days)
+        reached = list(accumulate(map(newest_days.get, deliveries), max))
+        before = F.map_from_arrays(*map(_whole_numbers, (deliveries[1:], reached[:-1])))
+        is_late = (day_number() < before[F.col("load_no")] - lateness_days).eqNullSafe(True)
+        # Only the last delivery can go on in the next batch, so one entry stands for all before it.
+        remembered = list(zip(deliveries, reached))[-2:]
         merge = partial(_add_to_weeks, rows, is_late)
-        together(
-            warehouse.spark,
-            partial(late_sales_table(warehouse).append, batch, rows.where(is_late)),
-            partial(table.fold_in, batch, merge, newest_days=sorted(newest_days.items())),
-        )
+        late_sales_table(warehouse).append(batch, rows.where(is_late))
+        table.fold_in(batch, merge, newest_days=remembered)
 
     dated = conform(sales, DELIVERED_SALES).where(is_well_formed())
     return start_batches(dated, add, warehouse.checkpoint("weekly_revenue"), every)
@@ -102,26 +104,25 @@ def stream_selling_runs(
 ) -> StreamingQuery:
     """Keep each branch's unbroken runs of selling in ``gold.selling_runs``.
 
-    No run is ever closed for good, since a late sale may extend it or unite it with the next.
+    No run is ever closed for good, since a late sale may extend it or unite it with the next. But a
+    batch reads and writes only the runs that end near or after its earliest day.
     """
+    table = selling_runs_table(warehouse)
 
     def add(batch: str, rows: DataFrame) -> None:
-        selling_runs_table(warehouse).fold_in(
-            batch, lambda runs: unite_runs(runs.unionByName(selling_days(rows)), max_gap_days)
-        )
+        with scratch_scope(warehouse.spark):
+            days = materialize(selling_days(rows))
+            [earliest] = days.select(F.min(day_number("first_date_id"))).first()
+            if earliest is not None:
+                near = range((earliest - max_gap_days) // _DAYS_PER_SEGMENT, DAY_NUMBERS.stop)
+                table.fold_in(batch, lambda runs: unite_runs(runs.union(days), max_gap_days), near)
 
     needed = sales.select("branch_id", "date_id", "revenue")
     return start_batches(needed, add, warehouse.checkpoint("selling_runs"), every)
 
 
-def _is_late(newest_days: dict[int, int], deliveries: list[int], lateness_days: int) -> Column:
-    """Whether a sale of one of ``deliveries`` is too far behind the deliveries before its own."""
-    is_late = F.when(F.lit(False), False)
-    for load_no in deliveries:
-        if earlier := [day for other, day in newest_days.items() if other < load_no]:
-            too_old = day_number() < max(earlier) - lateness_days
-            is_late = is_late.when(F.col("load_no") == load_no, too_old)
-    return is_late.otherwise(False)
+def _whole_numbers(values: list[int]) -> Column:
+    return F.lit(values).cast("array<int>")
 
 
 def _add_to_weeks(sales: DataFrame, is_late: Column, stored: DataFrame) -> DataFrame:

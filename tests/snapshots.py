@@ -5,8 +5,19 @@ from __future__ import annotations
 import random
 from pathlib import Path
 
-from lotledger.schemas import DELIVERED_SALES, DIMENSIONS, FACT, LINES, MARK, SALES, Dimension
-from tests.support import HEADER, write_table
+from lotledger.schemas import (
+    CORRECTED_DATE_IDS,
+    CORRECTED_LINES,
+    DELETIONS,
+    DELIVERED_SALES,
+    DIMENSIONS,
+    FACT,
+    LINES,
+    MARK,
+    SALES,
+    Dimension,
+)
+from tests.support import HEADER, sale, write_table
 
 _ODD_TEXT = [None, "", " ", "ﬁ", "\U0001f697", "a,b", 'say "hi"', "back\\slash", "end\\", "#1"]
 _NAMES = ["Ash Motors", "ash motors", "AshMotor", "Ash Motorz", "Oak Yard", " Oak Yard ", "Élan"]
@@ -74,12 +85,14 @@ def write_odd_snapshot(folder: Path, seed: int = 0, hot_copies: int = 0) -> str:
     bronze += [row | {"revenue": 8} for row in draw.sample(source, 40)]
     dimensions = {each: _stored_members(draw, each) for each in DIMENSIONS}
     facts = [_stored_fact(draw, row, dimensions) for row in draw.sample(bronze, 200)]
+    lines = _files(draw)
+    _write_amendments(folder, random.Random(seed + 100), source, bronze + bronze[:1] * hot_copies)
     return _write(
         folder,
         source=source + source[:2] * hot_copies,
         bronze=bronze + bronze[:2] * hot_copies,
         marks=[("DT00020",), (None,), ("DT00097",)],
-        lines=_files(draw),
+        lines=lines,
         dimensions=dimensions,
         facts=facts + draw.sample(facts, 30) + facts[:2] * hot_copies,
     )
@@ -87,6 +100,9 @@ def write_odd_snapshot(folder: Path, seed: int = 0, hot_copies: int = 0) -> str:
 
 def write_empty_snapshot(folder: Path) -> str:
     """A snapshot whose tables all have no rows."""
+    write_table(folder, "corrected_lines", [], CORRECTED_LINES)
+    write_table(folder, "corrected_date_ids", [], CORRECTED_DATE_IDS)
+    write_table(folder, "source_deletions", [], DELETIONS)
     return _write(folder, [], [], [], [], dict.fromkeys(DIMENSIONS, []), [])
 
 
@@ -129,14 +145,50 @@ def _files(draw: random.Random) -> list[tuple]:
         "sub/misnamed.csv": [HEADER.replace("Revenue", "revenue"), _GOOD_LINE, "", '"open'],
         "late header.csv": ["", HEADER, _GOOD_LINE],
         "header only.csv": [HEADER],
+        "marked.csv": ["\ufeff" + HEADER, _GOOD_LINE, _GOOD_LINE.replace("B1", "B2")],
     }
     return [
-        (name, 10 + 3 * place, text)
+        (name, _line_no(place), text)
         for name, lines in files.items()
         for place, text in enumerate(lines)
     ]
 
 
+def _line_no(place: int) -> int:
+    return 10 + 3 * place
+
+
+def _write_amendments(folder: Path, draw: random.Random, source: list, bronze: list) -> None:
+    undated_line = _GOOD_LINE.replace("DT00001", "DT1")
+    texts = [_GOOD_LINE, _GOOD_LINE.replace("DT00001", "DT00999") + "\r", undated_line, "", '"open']
+    lines = [("_faults.csv", draw.randrange(27), draw.choice(texts)) for _ in range(45)]
+    lines += [
+        ("sub/misnamed.csv", 0, "still wrong"),
+        ("sub/misnamed.csv", 0, HEADER),
+        ("late header.csv", 0, HEADER.lower()),
+        ("marked.csv", 1, _GOOD_LINE.replace("B1", "B2")),
+        ("marked.csv", 2, _GOOD_LINE),
+        ("header only.csv", 0, HEADER),
+        ("unheard of.csv", 0, HEADER),
+        ("unheard of.csv", 5, _GOOD_LINE),
+    ]
+    entries = [(name, _line_no(at), text, 2**33 + n) for n, (name, at, text) in enumerate(lines)]
+    write_table(folder, "corrected_lines", entries, CORRECTED_LINES)
+
+    undated = [row for row in source if row["date_id"] in _BAD_DATE_IDS]
+    named = [*draw.choices(undated, k=80), *source[:20]]
+    new_ids = [draw.choice([None, "DT7", "DT00002", "DT00500"]) for _ in named] + ["DT00001"]
+    named.append(sale(date_id="DT1", branchname="North", dealername="Ash"))
+    entries = [
+        row | {"correction_id": 2**33 + n, "new_date_id": new_ids[n]} for n, row in enumerate(named)
+    ]
+    write_table(folder, "corrected_date_ids", entries, CORRECTED_DATE_IDS)
+
+    deleted = draw.choices(bronze, k=len(bronze) // 3) + source[:30]
+    entries = [row | {"deletion_id": 2**33 + n} for n, row in enumerate(deleted)]
+    write_table(folder, "source_deletions", entries + entries[:20], DELETIONS)
+
+
 def _quoted(text: str) -> str:
     return '"' + text.replace("\\", "\\\\").replace('"', '\\"') + '"'
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
 
@@ -15,11 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from pytest import approx
+from pytest import MonkeyPatch, approx
 
 from lotledger.plans.warehouse import Warehouse
+from lotledger.queries.stops import Stopped
 from lotledger.schemas import DELIVERED_SALES, SALES
 from lotledger.session import build_session, session_settings
+from lotledger.sources.filesystem import FileSystem
 
 HEADER = (
     "Branch_ID,Dealer_ID,Model_ID,Revenue,Units_Sold,Date_ID,Day,Month,Year,BranchName,DealerName"
@@ -133,6 +135,24 @@ def failing(rows: DataFrame, when: str) -> DataFrame:
     return rows.repartition(2).where(F.assert_true(~F.expr(when) | (F.rand(0) > 1)).isNull())
 
 
+def is_stopped(job: Callable[[], object], at_rename: Callable[[str], bool]) -> bool:
+    """Run a job that dies at the first rename whose target meets a condition, if there is one."""
+    rename = FileSystem.rename
+
+    def dying(files: FileSystem, path: str, target: str) -> None:
+        if at_rename(target):
+            raise Stopped(target)
+        rename(files, path, target)
+
+    with MonkeyPatch.context() as patch:
+        patch.setattr(FileSystem, "rename", dying)
+        try:
+            job()
+        except Stopped:
+            return True
+    return False
+
+
 @contextmanager
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Send small inputs down the routes of large ones: no broadcast, and many real partitions."""

@@ -20,10 +20,11 @@ from lotledger.plans.dimensions import (
 )
 from lotledger.plans.gold import add_to_gold, refresh_gold, repair_duplicate_members
 from lotledger.plans.silver import append_to_silver
+from lotledger.plans.warehouse import Warehouse
 from lotledger.queries.stops import Stopped, StoppingWarehouse
 from lotledger.runtime import together
 from lotledger.schemas import BRANCH, DATE, DEALER, FACT, MODEL
-from tests.support import bag, data_files, frame, on_day, reopened, sale, sales
+from tests.support import bag, data_files, frame, is_stopped, on_day, reopened, sale, sales
 
 
 def upsert(warehouse, dimension, *rows):
@@ -138,16 +139,84 @@ def test_a_merge_creates_a_missing_fact_and_its_batches_are_not_appended_again(s
     assert warehouse.fact.read().count() == 3
 
 
-def test_a_merge_rewrites_the_fact_only_for_days_that_it_has(spark, warehouse):
+def test_a_merge_rewrites_only_the_segments_of_its_days(spark, warehouse):
+    days = frame(spark, [(day, f"DT{day:05d}") for day in (1, 100, 200)], DATE.schema)
+    rows = [{"revenue": day, DATE.key: day} for day in (1, 100, 200, None)]
+    adopt(warehouse, dimensions={DATE: days}, fact=frame(spark, rows, FACT))
+
+    def correct(day: int) -> None:
+        facts.merge_into_fact(warehouse, to_silver(sales(spark, on_day(day, revenue=-day))))
+
+    before = set(warehouse.fact.read().inputFiles())
+    correct(100)
+    after = set(warehouse.fact.read().inputFiles())
+    assert (len(before & after), len(after - before)) == (3, 1)
+
+    assert is_stopped(partial(correct, 200), lambda target: "factsales/version" in target)
+    assert bag(spark.table(warehouse.fact.name), "revenue") == {1: 1, -100: 1, 200: 1, None: 1}
+    correct(200)
+    used = warehouse.fact.read().inputFiles()
+    unused = [path.partition("factsales")[2] for path in warehouse.fact.superseded()]
+    assert len(unused) == 2 and not any(f"{path}/" in file for path in unused for file in used)
+    for table in reopened(warehouse).tables():
+        table.compact()
+    correct(1)
+    assert bag(spark.table(warehouse.fact.name), "revenue") == {-1: 1, -100: 1, -200: 1, None: 1}
+
+
+@pytest.mark.parametrize(
+    "merge, dealers, fact, quarantine",
+    [
+        (facts.merge_into_fact, "1122", {1: 1, 100: 1, 7: 1}, {10: 1, 20: 1}),
+        (facts.merge_into_fact_strictly, "1x22", {10: 1, 20: 1, 100: 1, 7: 1}, {}),
+        (facts.merge_sums_into_fact, "1122", {30: 1, 107: 1}, {}),
+    ],
+)
+def test_neither_batches_nor_the_flag_change_a_merge(
+    spark, warehouse, merge, dealers, fact, quarantine
+):
+    rows = [sale(dealer_id=f"D{d}", revenue=n) for d, n in zip(dealers, (10, 20, 100, 7))]
+
+    def outcome(flag: str, batches: int) -> tuple:
+        name = f"{flag}_{batches}_"
+        own = Warehouse(spark, f"{warehouse.root}/{name}", warehouse.prefix + name)
+        store(own, [(1, "D1", None), (2, "D2", None)], fact=[(1, 1)])
+        for batch in range(batches):
+            append_to_silver(own.silver, f"batch-{batch}", sales(spark, *rows[batch::batches]))
+        merged = facts.merge_silver(own, merge, flag).read()
+        listed = own.table("quarantine", "ambiguous_facts", FACT).read()
+        return bag(merged, "revenue"), bag(listed, "revenue")
+
+    runs = (partial(outcome, flag, batches) for flag in (FULL, INCREMENTAL) for batches in (1, 3))
+    assert together(spark, *runs) == [(fact, quarantine)] * 4
+
+
+def test_a_later_batch_is_summed_with_the_earlier_sales_on_its_keys(spark, warehouse):
+    store(warehouse)
+    first = [sale(revenue=100), on_day(8, revenue=1)]
+    for batch, rows in enumerate([first, [sale(revenue=7)], [on_day(9, revenue=2)]]):
+        append_to_silver(warehouse.silver, f"batch-{batch}", sales(spark, *rows))
+        facts.merge_silver(warehouse, facts.merge_sums_into_fact, INCREMENTAL)
+    assert bag(warehouse.fact.read(), DATE.key, "revenue") == {(1, 107): 1, (None, 3): 1}
+
+
+def test_ambiguous_sales_stay_listed_once_through_later_merges(spark, warehouse):
     store(warehouse, fact=[(1, 1)])
-    upsert(warehouse, DATE, on_day(2))
-    append_to_silver(warehouse.silver, "new day", sales(spark, on_day(2, revenue=2)))
-    merged = facts.merge_silver(warehouse, incremental=INCREMENTAL)
-    assert (merged.version().number, bag(merged.read(), "revenue")) == (1, {1: 1, 2: 1})
-
-    append_to_silver(warehouse.silver, "correction", sales(spark, on_day(2, revenue=20)))
+    append_to_silver(warehouse.silver, "first", sales(spark, *[sale(revenue=2**62)] * 2))
     facts.merge_silver(warehouse, incremental=INCREMENTAL)
-    assert (merged.version().number, bag(merged.read(), "revenue")) == (2, {1: 1, 20: 1})
+    append_to_silver(warehouse.silver, "second", sales(spark, on_day(2, revenue=5)))
+    for flag in (INCREMENTAL, FULL):
+        facts.merge_silver(warehouse, incremental=flag)
+        assert bag(warehouse.table("quarantine", "ambiguous_facts").read(), "revenue") == {2**62: 2}
+    assert bag(warehouse.fact.read(), "revenue") == {1: 1, 5: 1}
+
+
+def test_a_full_merge_of_a_known_batch_is_still_written(spark, warehouse):
+    store(warehouse)
+    append_to_silver(warehouse.silver, "only", sales(spark, on_day(2), on_day(3)))
+    facts.merge_silver(warehouse)
+    refresh_dimension(warehouse, DATE)
+    assert bag(facts.merge_silver(warehouse).read(), DATE.key) == {None: 2, 2: 1, 3: 1}
 
 
 def test_incremental_refreshes_end_where_a_full_one_does(spark, warehouse):

@@ -6,12 +6,19 @@ import gzip
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from lotledger.errors import TotalsMismatch
-from lotledger.plans.ingest import Ingestion, ingest_files, send_to_database, source_table
+from lotledger.plans.ingest import (
+    Ingestion,
+    ingest_files,
+    quarantine_rejected_lines,
+    send_to_database,
+    source_table,
+)
 from lotledger.queries.stops import Stopped, StoppingIngestion
 from lotledger.runtime import together
-from lotledger.schemas import INGESTED_SALES, SALES
+from lotledger.schemas import INGESTED_SALES, LINES, SALES
 from lotledger.sources.database import Database, embedded_database
 from tests.support import HEADER, bag, frame, reopened, sale, sales_file, sales_line
 
@@ -68,6 +75,54 @@ def test_a_file_is_known_by_its_name_and_loaded_once(warehouse, landing):
     assert bag(source, "load_no") == {1: 2, 2: 2}
 
 
+def test_new_content_under_a_known_name_is_reported_and_not_loaded(cluster, warehouse, landing):
+    long = list(range(100, 400))
+    for name in ("same", "swapped", "longer"):
+        sales_file(landing / name, *long)
+    size = (landing / "same").stat().st_size
+    ingest_files(warehouse, str(landing))
+    sales_file(landing / "same", *long)
+    sales_file(landing / "swapped", *long[:-2], 399, 398)
+    sales_file(landing / "longer", 1000, *long[1:])
+    sales_file(landing / "new", 7)
+
+    cluster.conf.set("spark.sql.files.maxPartitionBytes", "7000")
+    ingestion = Ingestion(warehouse, str(landing))
+    found = dict(ingestion.review().select("file_name", "status").collect())
+    assert found == {"same": "unchanged", "swapped": "changed", "longer": "changed", "new": "new"}
+    assert ingest_files(warehouse, str(landing)).read().count() == 3 * len(long) + 1
+    reported = bag(ingestion.changed_files.read())
+    assert reported == {("swapped", size, size): 1, ("longer", size, size + 1): 1}
+
+
+def test_files_and_their_lines_are_refused_alike(spark, warehouse, landing):
+    files = {
+        "marked.csv": ["\ufeff" + HEADER, sales_line(1), "\ufeff" + HEADER, sales_line("bad")],
+        "marked twice.csv": ["\ufeff\ufeff" + HEADER, sales_line(2)],
+        "misnamed.csv": ["\ufeff" + HEADER.lower(), "", sales_line(3)],
+    }
+    for name, lines in files.items():
+        (landing / name).write_text("\n".join(lines), encoding="utf-8")
+    ingestion = Ingestion(warehouse, str(landing))
+    ingestion.run()
+    rows = [(name, *line) for name, lines in files.items() for line in enumerate(lines, 1)]
+    listed = bag(quarantine_rejected_lines(warehouse, frame(spark, rows, LINES)).read())
+    assert listed == bag(ingestion.quarantine.read()) and len(listed) == 3
+
+
+def test_accepted_rows_are_written_once(warehouse, landing, monkeypatch):
+    written, write = [], DataFrameWriter.parquet
+
+    def noting(writer, *arguments, **options):
+        written.append(writer._df.columns)
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", noting)
+    sales_file(landing / "a.csv", 1, "bad")
+    assert ingest_files(warehouse, str(landing)).read().count() == 1
+    assert sum("revenue" in columns for columns in written) == 1
+
+
 @pytest.mark.parametrize("limit", ["files_per_batch", "bytes_per_batch"])
 def test_compressed_and_empty_files_end_well_in_small_batches(warehouse, landing, limit):
     (landing / "a.csv.gz").write_bytes(gzip.compress(b""))
@@ -102,7 +157,8 @@ def test_a_stopped_batch_is_finished_after_a_compaction(warehouse, landing):
 
     restarted = Ingestion(warehouse, str(landing))
     restarted.run()
-    assert bag(restarted.ledger.read()) == {("a.csv", 2, 1, 1): 1, ("b.csv", 2, 2, 0): 1}
+    entries = restarted.ledger.read().drop("header", "bytes", "fingerprint")
+    assert bag(entries) == {("a.csv", 2, 1, 1): 1, ("b.csv", 2, 2, 0): 1}
 
 
 def test_two_runs_at_once_load_each_file_once(spark, warehouse, landing):

@@ -8,13 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotledger.operators.enrichment import to_silver
-from lotledger.operators.fact_merge import within_reach
 from lotledger.operators.members import current_members
 from lotledger.operators.sales_lines import file_layouts, is_rejected, judge_lines
 from lotledger.operators.star import key_sales
 from lotledger.queries.snapshot import Snapshot
-from lotledger.reports import branches, dealers, market
-from lotledger.schemas import DATE, DEALER, IDS
+from lotledger.reports import branches, dealers, market, star
+from lotledger.schemas import DEALER, IDS
 from lotledger.scratch import materialize
 from lotledger.session import session_settings
 from lotledger.sources.landing import Landing
@@ -51,10 +50,15 @@ def test_members_come_from_three_columns_that_combine_before_the_shuffle(snapsho
     assert "partial_max" in plan and "Window" not in plan
 
 
-def test_the_days_of_a_merge_reach_the_scan_of_the_fact(snapshot, plan_of):
-    window = LoadWindow("DT00010", "DT00014").select(snapshot.source())
-    reached = within_reach(window, snapshot.dimension(DATE))
-    assert "In(dim_date_key, [" in plan_of(snapshot.fact().where(reached))
+def test_sales_and_facts_are_totalled_by_hashing_and_never_sorted(snapshot, plan_of):
+    for totals in (
+        current_members(to_silver(snapshot.bronze()), DEALER),
+        branches.units_by_quarter(snapshot.bronze()),
+    ):
+        first_stage = plan_of(totals, "simple").split("Exchange")[-1]
+        assert "HashAggregate" in first_stage and "Sort" not in first_stage
+    plan = plan_of(star.dealer_category_report(snapshot.fact(), snapshot.dimensions()), "simple")
+    assert "HashAggregate" in plan and "Sort" not in plan
 
 
 def test_small_dimensions_are_broadcast_to_the_sales(snapshot, plan_of):

@@ -29,6 +29,10 @@ JOINING = [
     "gold_fact_merge",
     "gold_window_refresh",
     "late_sales_backfill",
+    "load_rollback",
+    "quarantine_replay",
+    "sale_cancellations",
+    "star_dealer_category_report",
     "unit_price_outliers",
 ]
 

@@ -2,13 +2,26 @@
 
 from __future__ import annotations
 
+import itertools
+from collections import Counter
+from functools import partial
+
 import pytest
 from pyspark.errors import PySparkException
 
-from lotledger.errors import SchemaMismatch, WarehouseError
-from lotledger.plans.silver import Period, rebuild_silver, restate_period, update_silver
+from lotledger.errors import SchemaMismatch, TotalsMismatch, WarehouseError
+from lotledger.plans.bronze import backfill_late_sales
+from lotledger.plans.dimensions import INCREMENTAL
+from lotledger.plans.run import check_layers, run_warehouse
+from lotledger.plans.silver import (
+    Period,
+    append_to_silver,
+    rebuild_silver,
+    restate_period,
+    update_silver,
+)
 from lotledger.schemas import SILVER
-from tests.support import bag, data_files, failing, on_day, sale, sales
+from tests.support import bag, data_files, failing, is_stopped, on_day, reopened, sale, sales
 
 SPRING = Period(2021, 4, 6)
 
@@ -17,7 +30,7 @@ def test_a_rebuild_replaces_the_folder_that_sql_reads_by_path(spark, warehouse):
     warehouse.bronze.add("first", sales(spark, sale(units_sold=-4), sale(units_sold=0)))
     for _ in range(2):
         rebuild_silver(warehouse.bronze, warehouse.silver)
-    by_path = spark.sql(f"SELECT * FROM parquet.`{warehouse.silver.path}`").drop("batch")
+    by_path = spark.sql(f"SELECT * FROM parquet.`{warehouse.silver.path}`")
     assert by_path.schema == SILVER
     derived = bag(by_path, "model_catogery", "units_sold", "revperunit")
     assert derived == {("Aro", "-4", -250.0): 1, ("Aro", "0", None): 1}
@@ -39,7 +52,8 @@ def test_an_update_appends_only_the_batches_that_silver_lacks(spark, warehouse):
     warehouse.bronze.add("second", sales(spark, sale(revenue=2), sale(revenue=2)))
     for _ in range(2):
         update_silver(warehouse.bronze, warehouse.silver)
-    assert bag(warehouse.silver.read(), "revenue") == {1: 1, 2: 2}
+    by_path = spark.read.parquet(warehouse.silver.path)
+    assert (by_path.schema, bag(by_path, "revenue")) == (SILVER, {1: 1, 2: 2})
     assert before.items() < data_files(warehouse.silver.path).items()
 
 
@@ -77,6 +91,50 @@ def test_a_backfill_does_not_double_a_restated_sale(spark, by_period):
     assert bag(by_period.silver.read(), "revenue") == {3: 1, 41: 1, 60: 1, None: 1}
 
 
+def test_a_sale_that_is_late_for_a_restatement_reaches_the_fact_once(spark, warehouse):
+    def spring(day: int, revenue: int) -> dict:
+        return on_day(day, sale_month=4, revenue=revenue)
+
+    run_warehouse(warehouse, sales(spark, spring(5, 100)))
+    rebuild_silver(warehouse.bronze, warehouse.silver, by_period=True)
+    reported = [spring(5, 101), spring(4, 40)]
+    restate_period(sales(spark, *reported), warehouse.silver, SPRING, warehouse.mark.read())
+    run_warehouse(warehouse, sales(spark, *reported), INCREMENTAL)
+
+    source = sales(spark, *reported, spring(4, 40), spring(3, 7))
+    backfill_late_sales(source, warehouse.bronze, warehouse.mark.read())
+    with pytest.raises(TotalsMismatch):
+        check_layers(warehouse)
+    run_warehouse(warehouse, source, INCREMENTAL)
+    assert bag(warehouse.fact.read(), "revenue") == {101: 1, 40: 2, 7: 1}
+    check_layers(warehouse)
+
+
+@pytest.mark.parametrize("job", ["rebuild", "restate", "append"])
+def test_after_a_stop_at_any_rename_silver_is_wholly_old_or_wholly_new(spark, warehouse, job):
+    bronze, silver = warehouse.bronze, warehouse.silver
+    bronze.add("first", sales(spark, sale(sale_month=4, revenue=1)))
+    rebuild_silver(bronze, silver, by_period=True)
+    for allowed in itertools.count():
+        old = bag(silver.read(), "revenue")
+        rows = sales(spark, *(sale(sale_month=month, revenue=10 + allowed) for month in (4, 5)))
+        bronze.add(f"batch-{allowed}", rows)
+        run, new = {
+            "rebuild": (partial(rebuild_silver, bronze, silver), bronze.read()),
+            "restate": (partial(restate_period, rows, silver, SPRING, None), rows),
+            "append": (partial(append_to_silver, silver, f"batch-{allowed}", rows), rows),
+        }[job]
+        new = bag(new, "revenue") + (old if job == "append" else Counter())
+        renames = itertools.count()
+        stopped = is_stopped(run, lambda _: next(renames) == allowed)
+        assert bag(reopened(warehouse).silver.read(), "revenue") == (new if allowed else old)
+        if not stopped:
+            break
+    by_path = spark.read.parquet(silver.path)
+    assert allowed >= 3 and bag(by_path, "revenue") == new
+    assert sorted(by_path.columns) == sorted(SILVER.names)
+
+
 def test_only_a_divided_silver_and_a_real_period_can_be_restated(spark, warehouse):
     with pytest.raises(WarehouseError, match="by period"):
         restate_period(sales(spark), warehouse.silver, SPRING, None)

@@ -11,7 +11,7 @@ from lotledger.errors import WarehouseError
 from lotledger.plans.ingest import ingest_files, source_table
 from lotledger.plans.silver import rebuild_silver
 from lotledger.schemas import DEALER, DELIVERED_SALES, FACT
-from lotledger.sources.folders import BatchFolder
+from lotledger.sources.layers import Layer
 from lotledger.streaming import loads, summaries
 from lotledger.streaming.runner import watch_folder
 from tests.support import bag, frame, on_day, sale, sales, sales_file
@@ -28,7 +28,7 @@ def forget_last_commit(warehouse) -> None:
 def play(warehouse, stream, first, second, inbox=None) -> None:
     """Run a stream on two arrivals, with a crash that makes it replay the first."""
     spark = warehouse.spark
-    folder = inbox or BatchFolder(spark, f"{warehouse.root}/inbox", DELIVERED_SALES)
+    folder = inbox or Layer(spark, f"{warehouse.root}/inbox", DELIVERED_SALES)
 
     def catch_up(name, rows):
         folder.add(name, sales(spark, *rows))
@@ -101,6 +101,22 @@ def test_a_late_sale_unites_two_selling_runs(warehouse):
     ]
 
 
+@pytest.mark.parametrize(
+    "stream, table_of",
+    [
+        (summaries.stream_units, summaries.units_table),
+        (summaries.stream_selling_runs, summaries.selling_runs_table),
+    ],
+)
+def test_a_batch_of_recent_sales_does_not_rewrite_the_past(warehouse, stream, table_of):
+    recent = on_day(1000, sale_year=2023)
+    play(warehouse, stream, [on_day(1), recent], [recent])
+    rows = table_of(warehouse).read()
+    assert bag(rows, "row_count") == {1: 1, 2: 1}
+    versions = sorted(file.partition("version-")[2][:9] for file in rows.inputFiles())
+    assert list(map(int, versions)) == [1, 2]
+
+
 def test_streamed_and_batch_ingestion_share_one_ledger(warehouse, tmp_path):
     landing = tmp_path / "landing"
     sales_file(landing / "a.csv", 1)
