@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import bounds_of, changes, list_column, owners
-from lotledger.llm.frames import Columns, add_columns, identified_texts, stored
+from lotledger.llm.frames import Columns, add_columns, growing, identified_texts, stored
 from lotledger.llm.sketches import band_keys, band_width, fill_sketches, shingle_sets
 from lotledger.llm.stars import smallest_reachable
 from lotledger.operators.lookup import lookup
@@ -60,8 +60,9 @@ def near_duplicate_groups(
 
     with_words = sketched.where("n_shingles > 0")
     firsts = stored(with_words.groupBy("digest").agg(F.min("doc_id").alias("node")))
-    members = _bucket_members(sketched.join(firsts, sketched.doc_id == firsts.node, "semi"))
-    candidates = texts.join(members.select("doc_id").distinct(), "doc_id", "semi")
+    distinct_sets = sketched.join(growing(firsts), sketched.doc_id == firsts.node, "semi")
+    members = _bucket_members(stored(distinct_sets.select("doc_id", "buckets")))
+    candidates = texts.join(growing(members.select("doc_id").distinct()), "doc_id", "semi")
     full_sets = partial(_full_sets, shingle_words=shingle_words)
     sets = stored(add_columns(candidates, full_sets, "shingles array<long>", drop=["text"]))
 
@@ -83,7 +84,7 @@ def near_duplicate_groups(
 def drop_near_duplicates(documents: DataFrame, threshold: float = 0.8) -> DataFrame:
     """The rows, with all their columns, that have the smallest id of their group of near copies."""
     kept = near_duplicate_groups(documents, threshold).where("kept").select("doc_id")
-    return documents.join(kept, "doc_id", "semi")
+    return documents.join(growing(kept), "doc_id", "semi")
 
 
 def _sketch(batch: pa.RecordBatch, shingle_words: int, size: int, width: int) -> Columns:
@@ -129,7 +130,8 @@ def _bucket_members(sketched: DataFrame) -> DataFrame:
 def _links_to_centres(members: DataFrame, sets: DataFrame, ratio: Fraction) -> DataFrame:
     """The (doc_id, centre, reach) that the full sets confirm."""
     pairs = stored(members.where("doc_id != centre").drop("bucket").distinct())
-    both = lookup(pairs, sets.toDF("centre", "centre_shingles"), ["centre"]).join(sets, "doc_id")
+    of_centres = lookup(pairs, sets.toDF("centre", "centre_shingles"), ["centre"])
+    both = of_centres.join(growing(sets), "doc_id")
     shared = F.size(F.array_intersect("shingles", "centre_shingles")).cast("long")
     similar = _is_similar(shared, F.size("shingles") + F.size("centre_shingles"), ratio)
     return stored(both.where(similar).select("doc_id", "centre", "reach"))
@@ -190,7 +192,8 @@ def _links_in_tiles(
     members: DataFrame, sets: DataFrame, ratio: Fraction, block_shingles: int
 ) -> DataFrame:
     """Compare each bucket's members that are apart with all its others, two blocks to a tile."""
-    members = stored(members.join(_linkable(sets.join(members, "doc_id", "semi"), ratio), "doc_id"))
+    sets = stored(sets.join(growing(members), "doc_id", "semi"))
+    members = stored(members.join(_linkable(sets, ratio), "doc_id"))
     is_apart, apart, linked = F.col("is_apart"), F.col("apart_blocks"), F.col("linked_blocks")
 
     def blocks_for(chosen: Column) -> Column:
@@ -211,7 +214,7 @@ def _links_in_tiles(
 
     return (
         lookup(members, layouts.where("members > 1 AND apart_blocks > 0"), ["bucket"], "inner")
-        .join(sets, "doc_id")
+        .join(growing(sets), "doc_id")
         .withColumn("partner", F.explode(partners))
         .withColumns({"low": F.least(block, "partner"), "high": F.greatest(block, "partner")})
         .select("bucket", "low", "high", "doc_id", "shingles")
