@@ -70,7 +70,7 @@ class NeighbourIndex:
         return min(too_few + 1, self.router.partitions())
 
     def search(
-        self, queries: DataFrame, k: int = 10, recall: float = 0.98, block_size: int = 4096
+        self, queries: DataFrame, k: int = 10, recall: float = 0.97, block_size: int = 4096
     ) -> DataFrame:
         """The ``k`` nearest found for each (vec_id, embedding), other than the row with its id.
 

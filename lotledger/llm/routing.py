@@ -14,11 +14,11 @@ import numpy as np
 from lotledger.llm.arrays import bounds_of
 from lotledger.llm.training import descend
 
-_GRAPH_DEGREE = 10
+_GRAPH_DEGREE = 30
 _DISTANCES_PER_BLOCK = 1 << 21
 _DIFFUSION_STEPS, _REFINEMENTS = 40, 5
 _HIDDEN_UNITS = 256
-_BATCH_VECTORS, _EPOCHS, _MIN_STEPS, _RATE = 256, 20, 100, 0.01
+_BATCH_VECTORS, _EPOCHS, _MIN_STEPS, _RATE = 256, 20, 200, 0.002
 
 
 def neighbour_graph(vectors: np.ndarray, degree: int = _GRAPH_DEGREE) -> np.ndarray:
