@@ -58,12 +58,7 @@ def fit_classifier(
         label_of |= {row.doc_id: label for row in drawn}
         weight_of[label] = totals.get(label, 0) / max(len(drawn), 1)
 
-    ids = pa.table({"doc_id": pa.array(list(label_of), pa.int64())})
-    sample = texts.join(F.broadcast(texts.sparkSession.createDataFrame(ids)), "doc_id").toArrow()
-    rows_of = {}
-    for batch in bounded(sample.to_batches()):
-        rows, counts = table_rows(batch["text"])
-        rows_of.update(zip(batch["doc_id"].to_pylist(), np.split(rows, np.cumsum(counts))))
+    rows_of = _fetch_words(texts, list(label_of))
     order = sorted(rows_of)
     targets = np.array([label_of[doc_id] for doc_id in order])
     weights = np.array([weight_of[label] for label in targets])
@@ -126,6 +121,16 @@ def drop_toxic(documents: DataFrame, labels: DataFrame) -> DataFrame:
     return documents.where(F.isnotnull("doc_id")).join(growing(rejected), "doc_id", "anti")
 
 
+def _fetch_words(texts: DataFrame, doc_ids: list[int]) -> dict[int, np.ndarray]:
+    """The table rows of the words of the sampled documents, whose texts are not kept."""
+    ids = texts.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(doc_ids, pa.int64())}))
+    rows_of = {}
+    for batch in bounded(texts.join(F.broadcast(ids), "doc_id").toArrow().to_batches()):
+        rows, counts = table_rows(batch["text"])
+        rows_of.update(zip(batch["doc_id"].to_pylist(), np.split(rows, np.cumsum(counts))))
+    return rows_of
+
+
 def _verdicts(labels: DataFrame) -> DataFrame:
     is_toxic = (F.col("toxic").cast("int") > 0).cast("int")
     return labels.groupBy("doc_id").agg(F.max(is_toxic).alias("toxic")).dropna()
