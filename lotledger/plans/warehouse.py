@@ -33,11 +33,14 @@ DATABASES = ("source", "silver", "gold", "control", "quarantine")
 # Keys are given out in the order of the days, so the days of one load share a segment or two.
 _FACT_SEGMENT = f"coalesce(pmod({DATE.key} div 64, 31), 31)"
 
+# An added column travels beside those of the layers and the working columns of the jobs.
 _COLUMN_NAME = re.compile(r"[a-z][a-z0-9_]*")
-_TAKEN_NAMES = {*INGESTED_SALES.names, *SILVER.names, *FACT.names, *LINES.names} | set(
-    "batch copies date_corrected fields header is_accepted is_mended new_date_id new_text "
-    "old_date_id part part_no places reason segment serial split verdict width".split()
-)
+_TAKEN_NAMES = {
+    *(name for schema in (INGESTED_SALES, SILVER, FACT, LINES) for name in schema.names),
+    *(f"{name}_number" for name in SALES.names),
+    *"batch copies date_corrected fields header incoming is_accepted is_mended new_date_id".split(),
+    *"new_text old_date_id part part_no places reason segment serial split verdict width".split(),
+}
 
 
 class Warehouse:

@@ -127,4 +127,4 @@ def _watch_bronze(warehouse: Warehouse, target: str, batches: Iterable[str]) ->
     """All of bronze as a stream, for a target that holds the given batches."""
     if not all(batch.startswith(STREAMED) for batch in batches):
         raise WarehouseError(f"{target} has rows from batch jobs, which a stream would add again")
-    return watch_folder(warehouse.spark, warehouse.bronze.path, SALES)
+    return watch_folder(warehouse.spark, warehouse.bronze.path, warehouse.bronze.schema)
