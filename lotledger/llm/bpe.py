@@ -3,7 +3,7 @@
 Each pre-token has a segment tree over its byte positions. A leaf holds the rank of the pair that
 starts there, and every node the leftmost least rank below it, so the root names the next merge. A
 merge changes three leaves, which costs O(log n) each. Pre-tokens of similar length form a forest
-whose trees all take their next merge in the same numpy step.
+whose trees all take their next merge in the same numpy step; rare long ones are merged one by one.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import base64
 import os
 from collections.abc import Mapping
+from functools import cached_property
 from itertools import chain
 from pathlib import Path
 
@@ -26,6 +27,8 @@ from lotledger.llm.frames import Columns, add_columns, or_empty
 
 _NO_TOKEN = -1
 _NO_MERGE = np.iinfo(np.int64).max
+# With fewer trees than this, a numpy step costs more than it saves. The ids are the same.
+_MIN_FOREST = 16
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> Path:
@@ -70,7 +73,11 @@ class Vocabulary:
         for height in np.unique(heights[heights > 0]).tolist():
             alike = heights == height
             places = ranges(starts[alike], lengths[alike])
-            ids[places] = self._merge(byte_ids[places], lengths[alike], height)
+            if np.count_nonzero(alike) >= _MIN_FOREST:
+                ids[places] = self._merge_forest(byte_ids[places], lengths[alike], height)
+            else:
+                for own in np.split(places, np.cumsum(lengths[alike])[:-1]):
+                    ids[own] = self._merge_tree(byte_ids[own].tolist(), height)
 
         live = np.flatnonzero(ids != _NO_TOKEN)
         text_bounds = bounds[bounds_of(np.fromiter(map(len, matches), int))]
@@ -81,11 +88,40 @@ class Vocabulary:
         data, bounds = flat_bytes(self._tokens.take(ids.flatten()).fill_null(b""))
         return binary_column(data, bounds[bounds_of(ids.value_lengths().fill_null(0).to_numpy())])
 
-    def _merge(self, byte_ids: np.ndarray, lengths: np.ndarray, height: int) -> np.ndarray:
-        """Merge within pre-tokens of at most ``2 ** height`` bytes until no pair has a rank."""
+    @cached_property
+    def _rank_of_pair(self) -> dict[int, int]:
+        return dict(zip(self._pairs.tolist(), self._pair_ranks.tolist()))
+
+    def _merge_tree(self, byte_ids: list[int], height: int) -> list[int]:
+        """Merge within a pre-token of at most ``2 ** height`` bytes until no pair has a rank."""
+        length, width = len(byte_ids), 1 << height
+        # The extra entry is the missing neighbour at both ends, as index ``length`` and as -1.
+        ids = [*byte_ids, _NO_TOKEN]
+        following, preceding = list(range(1, length + 2)), list(range(-1, length))
+        tree = [_NO_MERGE] * (2 * width)
+
+        def update(place: int) -> None:
+            rank = self._rank_of_pair.get(ids[place] << 32 | ids[following[place]])
+            node, least = width + place, _NO_MERGE if rank is None else rank << height | place
+            while node and tree[node] != least:
+                tree[node] = least
+                node, least = node >> 1, min(least, tree[node ^ 1])
+
+        for place in range(length):
+            update(place)
+        while tree[1] != _NO_MERGE:
+            rank, left = divmod(tree[1], width)
+            right = following[left]
+            ids[left], ids[right] = rank, _NO_TOKEN
+            following[left], preceding[following[right]] = following[right], left
+            for place in (max(preceding[left], 0), left, right):
+                update(place)
+        return ids[:length]
+
+    def _merge_forest(self, byte_ids: np.ndarray, lengths: np.ndarray, height: int) -> np.ndarray:
+        """:meth:`_merge_tree` for many pre-tokens at once, with a row of each array for each."""
         count, width = len(lengths), 1 << height
         cells = owners(lengths), ranges(0, lengths)
-        # The extra column is the missing neighbour at both ends, as index ``width`` and as -1.
         ids = np.full((count, width + 1), _NO_TOKEN)
         ids[cells] = byte_ids
         following = np.tile(np.arange(1, width + 2), (count, 1))

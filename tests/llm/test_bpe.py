@@ -6,6 +6,7 @@ from random import Random
 from unicodedata import category
 
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -18,10 +19,16 @@ from tests.support import bag, frame
 TRICKY = st.text(" \n\t\x1c  　\u0085'sdtrelv1.éあ🙂", max_size=25)
 
 
-def test_the_least_rank_merges_first_and_of_equal_pairs_the_leftmost():
+@pytest.mark.parametrize("copies", [1, 50])
+def test_the_least_rank_merges_first_and_of_equal_pairs_the_leftmost(copies):
     ranks = {bytes([byte]): byte for byte in range(256)} | {b"bc": 256, b"ab": 257, b"aa": 258}
-    encoded = Vocabulary(ranks).encode(["abc", "aaa", "aaaaa", "aab", ""])
-    assert encoded.to_pylist() == [[97, 256], [258, 97], [258, 258, 97], [97, 257], []]
+    encoded = Vocabulary(ranks).encode(["abc", "aaa", "aaaaa", "aab", ""] * copies)
+    assert encoded.to_pylist() == [[97, 256], [258, 97], [258, 258, 97], [97, 257], []] * copies
+
+
+def test_one_very_long_pretoken(vocabulary, encoding):
+    word = "".join(prose(Random(0), 15_000))
+    assert vocabulary.encode([word]).to_pylist() == [encoding.encode_ordinary(word)]
 
 
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
