@@ -9,10 +9,29 @@ import pytest
 
 from lotledger.cli import main
 from lotledger.queries.index import all_queries
-from lotledger.schemas import DEALER, HEADER_NAMES, MARK, SALES
+from lotledger.schemas import (
+    CORRECTED_DATE_IDS,
+    CORRECTED_LINES,
+    DEALER,
+    DELETIONS,
+    HEADER_NAMES,
+    MARK,
+    SALES,
+)
 from lotledger.sources.database import embedded_database
 from tests.snapshots import write_empty_snapshot, write_odd_snapshot
-from tests.support import as_arrow, bag, frame, on_day, sale, sales, sales_file, snapshot_folder
+from tests.support import (
+    as_arrow,
+    bag,
+    frame,
+    on_day,
+    reopened,
+    sale,
+    sales,
+    sales_file,
+    sales_line,
+    snapshot_folder,
+)
 
 
 @pytest.fixture
@@ -61,6 +80,32 @@ def test_late_and_corrected_sales_reach_the_fact(spark, run, warehouse):
     assert bag(warehouse.fact.read(), "revenue") == {40: 1, 51: 1, 60: 1}
 
 
+def test_a_warehouse_is_amended(spark, run, warehouse, tmp_path):
+    logs = {
+        "deleted": frame(spark, [sale(revenue=1) | {"deletion_id": 1}], DELETIONS),
+        "new_lines": frame(spark, [("a.csv", 4, sales_line(3), 1)], CORRECTED_LINES),
+        "new_date_ids": frame(spark, [], CORRECTED_DATE_IDS),
+    }
+    for name, rows in logs.items():
+        rows.createOrReplaceTempView(name)
+    sales_file(tmp_path / "a.csv", 1, 2, "bad")
+    run("run", "--files", tmp_path / "a.csv")
+    run("add-column", "BranchName", "showroom")
+    run("cancel", "deleted")
+    run("replay", "new_lines", "new_date_ids")
+    bronze = reopened(warehouse).bronze.read()
+    assert bag(bronze, "revenue", "showroom") == {(2, None): 1, (3, "North Yard"): 1}
+
+
+def test_a_run_through_a_database_is_rolled_back(spark, run, warehouse):
+    with embedded_database(spark) as database:
+        database.insert(sales(spark, on_day(1), on_day(2)), "sales")
+        run("run", "--url", database.url, "--table", "sales")
+        run("roll-back", "DT00001", "--url", database.url)
+        assert bag(database.read("water_table")) == {"DT00001": 1}
+    assert warehouse.fact.read().count() == 1
+
+
 def test_an_adopted_warehouse_can_be_repaired(run, warehouse, tmp_path, capsys):
     run("adopt", write_odd_snapshot(tmp_path))
     run("repair")
