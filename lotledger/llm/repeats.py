@@ -19,7 +19,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import binary_column, bounds_of, changes, mix, owners, ranges
-from lotledger.llm.frames import Columns, add_columns, identified_texts, map_texts, or_empty, stored
+from lotledger.llm.frames import (
+    Columns,
+    add_columns,
+    growing,
+    identified_texts,
+    map_texts,
+    or_empty,
+    stored,
+)
 from lotledger.llm.suffix_trees import PASSAGES, repeated_suffixes
 from lotledger.llm.words import Words, phrase_hashes, split_words
 from lotledger.runtime import unique_token
@@ -131,7 +139,7 @@ def _merged(spans: DataFrame) -> DataFrame:
 def _per_document(spans: DataFrame, column: str) -> DataFrame:
     """A list of spans per document, which cannot be longer than the document."""
     in_order = F.sort_array(F.collect_list(F.struct("start", "stop")))
-    return spans.groupBy("doc_id").agg(in_order.alias(column))
+    return growing(spans.groupBy("doc_id").agg(in_order.alias(column)))
 
 
 def _located(spans: pa.ListArray, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
