@@ -77,6 +77,8 @@ class ChunkMemo:
             self._forget()
         known = len(self._chunks)
         numbered = pa.concat_arrays([self._chunks, chunks]).dictionary_encode()
+        # Numbering took a large hash table, whose memory Arrow would otherwise hold on to.
+        pa.default_memory_pool().release_unused()
         self._chunks = numbered.dictionary
         calls = range(known, len(self._chunks), _CHUNKS_PER_CALL)
         new = [self._encode(self._chunks.slice(at, _CHUNKS_PER_CALL).to_pylist()) for at in calls]
