@@ -18,7 +18,7 @@ from lotledger.llm.bpe import tokenizer_file
 from lotledger.llm.exact_duplicates import DigestIndex, drop_exact_duplicates
 from lotledger.llm.frames import stored
 from lotledger.llm.near_duplicates import drop_near_duplicates
-from lotledger.llm.packing import cut_pieces, pack_pieces
+from lotledger.llm.packing import cut_pieces, expected_pieces, pack_pieces
 from lotledger.llm.queries import TOKENIZER_FILE, read_table
 from lotledger.llm.repeats import drop_repeats
 from lotledger.llm.toxicity import drop_toxic
@@ -47,7 +47,7 @@ def deduplicate_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each piece of each document with its token ids and its place in a sequence of 2048."""
-    return pack_pieces(cut_pieces(docs, tokenizer_file(TOKENIZER_FILE)), docs.count())
+    return pack_pieces(cut_pieces(docs, tokenizer_file(TOKENIZER_FILE)), expected_pieces(docs))
 
 
 STAGES = [

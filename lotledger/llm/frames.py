@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
-from itertools import pairwise
+from itertools import groupby, pairwise
 from typing import Any
 
 import numpy as np
@@ -21,6 +21,8 @@ from lotledger.session import session_settings
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
 BATCH_SIZE = 1 << 20
+# A shuffle has a block for each two tasks, so their number must not keep growing with the corpus.
+_MAX_TASKS = 20_000
 
 Columns = Mapping[str, Any]
 
@@ -56,8 +58,7 @@ def bounded(
         is_list = pa.types.is_list(batch[column].type)
         lengths = (pc.list_value_length if is_list else pc.binary_length)(batch[column])
         parts = bounds_of(lengths.fill_null(0).to_numpy())[:-1] // size
-        for start, stop in pairwise([*np.flatnonzero(changes(parts)), len(batch)]):
-            yield batch.slice(start, stop - start)
+        yield from _cut(batch, parts)
 
 
 def as_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
@@ -81,6 +82,35 @@ def map_partitions(
     return rows.mapInArrow(run, schema)
 
 
+def map_groups(
+    rows: DataFrame,
+    group: str,
+    groups: int,
+    task: Callable[[Iterator[pa.RecordBatch]], Iterable[Columns]],
+    schema: StructType | str,
+    order: Sequence[Column | str] = (),
+) -> DataFrame:
+    """Stream each of the groups that a column numbers from 0 through ``task``, sorted by ``order``.
+
+    Groups are sized to fit in memory, so a large corpus has millions. A Spark task then takes
+    several in turn, which affects no result.
+    """
+
+    def in_turn(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        parts = (part for batch in batches for part in _cut(batch, batch[group].to_numpy()))
+        for _, own in groupby(parts, lambda part: part[group][0].as_py()):
+            yield from task(own)
+
+    tasks = min(groups, _MAX_TASKS)
+    dealt = rows.repartitionById(tasks, (F.col(group) % tasks).cast("int"))
+    return map_partitions(dealt.sortWithinPartitions(group, *order), in_turn, schema)
+
+
+def in_ranges(rows: DataFrame, ranges: int, *order: str) -> DataFrame:
+    """Sort rows across at most ``ranges`` tasks."""
+    return rows.repartitionByRange(min(ranges, _MAX_TASKS), *order).sortWithinPartitions(*order)
+
+
 def map_texts(
     rows: DataFrame, compute: Callable[[pa.RecordBatch], Columns], schema: str
 ) -> DataFrame:
@@ -110,3 +140,9 @@ def add_columns(
             yield {name: batch[name] for name in carried} | dict(compute(batch))
 
     return map_partitions(rows, task, StructType([*kept, *new])).toDF(*names)
+
+
+def _cut(batch: pa.RecordBatch, labels: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The runs of rows that have the same label."""
+    for start, stop in pairwise([*np.flatnonzero(changes(labels)), len(batch)]):
+        yield batch.slice(start, stop - start)

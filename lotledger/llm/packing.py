@@ -25,9 +25,10 @@ from tokenizers import Tokenizer
 
 from lotledger.llm.arrays import binary_column, bounds_of, list_column, owners, ranges
 from lotledger.llm.chunks import ENCODING_BATCH_SIZE, ChunkMemo
-from lotledger.llm.frames import Columns, bounded, identified_texts, map_partitions
+from lotledger.llm.frames import Columns, bounded, identified_texts, map_groups, map_partitions
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
+_BYTES_PER_TOKEN = 4
 
 
 class OpenSequences:
@@ -81,26 +82,32 @@ def cut_pieces(
     return map_partitions(identified_texts(documents), task, _PIECES)
 
 
+def expected_pieces(documents: DataFrame, capacity: int = 2048) -> int:
+    """About how many pieces :func:`cut_pieces` gives, from the sizes of the texts.
+
+    As a token has at least one byte, there are at most four times as many.
+    """
+    pieces = 1 + F.floor(F.octet_length("text") / (_BYTES_PER_TOKEN * capacity))
+    return identified_texts(documents).select(F.sum(pieces)).first()[0] or 0
+
+
 def pack_pieces(
-    pieces: DataFrame, documents: int, capacity: int = 2048, max_open: int = 8192
+    pieces: DataFrame, expected: int, capacity: int = 2048, max_open: int = 8192
 ) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to rows with (doc_id, piece, length).
 
-    ``documents`` is about how many the pieces came from, and sizes the shards so that the open
+    ``expected`` is about how many pieces there are, and sizes the shards so that the open
     sequences can hold most of one. A shard is fed longest first, ties by id, so the result is the
     same in every run and after a lost executor. Other columns, such as the ids, are carried along.
     """
-    shards = max(ceil(documents / (2 * max_open)), 1)
+    shards = max(ceil(expected / (2 * max_open)), 1)
     shard = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shards))
     # Until a piece is placed, its sequence id is the first one of its shard.
-    dealt = (
-        pieces.drop("sequence_id", "offset")
-        .withColumn("sequence_id", shard)
-        .repartitionById(shards, F.col("sequence_id").cast("int"))
-        .sortWithinPartitions(F.desc("length"), "doc_id", "piece")
-    )
+    dealt = pieces.drop("sequence_id", "offset").withColumn("sequence_id", shard)
     task = partial(_place, shards=shards, capacity=capacity, max_open=max_open)
-    return map_partitions(dealt, task, StructType([*dealt.schema]).add("offset", "long"))
+    schema = StructType([*dealt.schema]).add("offset", "long")
+    longest_first = [F.desc("length"), "doc_id", "piece"]
+    return map_groups(dealt, "sequence_id", shards, task, schema, longest_first)
 
 
 def _lowest_bit(bits: int) -> int:

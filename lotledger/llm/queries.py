@@ -16,7 +16,7 @@ from lotledger.llm.bpe import Vocabulary, decode, encode, tokenizer_file
 from lotledger.llm.exact_duplicates import DigestIndex
 from lotledger.llm.near_duplicates import near_duplicate_groups
 from lotledger.llm.neighbours import NeighbourIndex
-from lotledger.llm.packing import cut_pieces, pack_pieces
+from lotledger.llm.packing import cut_pieces, expected_pieces, pack_pieces
 from lotledger.llm.repeats import remove_spans, repeated_spans
 from lotledger.llm.toxicity import EVEN_ODDS, fit_classifier, judge_toxicity
 from lotledger.llm.warc import read_archives, resolve_revisits, write_archives
@@ -81,7 +81,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
     documents = read_table(spark, sf_dir, "documents")
     pieces = cut_pieces(documents, tokenizer_file(TOKENIZER_FILE))
     checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return pack_pieces(checksummed, documents.count())
+    return pack_pieces(checksummed, expected_pieces(documents))
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:

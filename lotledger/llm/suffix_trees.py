@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import binary_column, changes, flat_bytes, mix, owners, ranges
-from lotledger.llm.frames import Columns, bounded, map_partitions, map_texts
+from lotledger.llm.frames import Columns, bounded, in_ranges, map_groups, map_partitions, map_texts
 from lotledger.llm.words import phrase_hashes, split_words
 
 # The words ``start`` to ``stop`` of a document. Similar passages tend to have the same likeness.
@@ -86,11 +86,9 @@ def repeated_suffixes(passages: DataFrame, depth: int, group_size: int) -> DataF
     groups = max(ceil(total / group_size), context.defaultParallelism)
     crowded = context.broadcast(crowded_prefixes(passages, depth, max(group_size // 8, 1)))
     route = partial(_route, depth=depth, crowded=crowded, groups=groups, group_size=group_size)
-    order = ["likeness", "doc_id", "start"]
-    alike = passages.repartitionByRange(groups, *order).sortWithinPartitions(*order)
+    alike = in_ranges(passages, groups, "likeness", "doc_id", "start")
     routed = map_partitions(alike, route, f"group int, path binary, {_RUNS}")
-    grouped = routed.repartitionById(groups, "group").drop("group")
-    return map_partitions(grouped, partial(_search, size=2 * group_size), _RUNS)
+    return map_groups(routed, "group", groups, partial(_search, size=2 * group_size), _RUNS)
 
 
 def crowded_prefixes(passages: DataFrame, depth: int, limit: int) -> np.ndarray:

@@ -7,10 +7,12 @@ from random import Random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from lotledger.llm import frames
 from lotledger.llm.bpe import tokenizer_file
-from lotledger.llm.packing import OpenSequences, cut_pieces, pack_pieces
+from lotledger.llm.packing import OpenSequences, cut_pieces, expected_pieces, pack_pieces
 from lotledger.llm.queries import TOKENIZER_FILE
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support import bag, frame
@@ -77,6 +79,25 @@ def test_sequences_are_gapless_nearly_full_and_the_same_in_every_run(spark):
     assert sum(filled.values()) == sum(length for *_, length in rows) > 0.995 * 2048 * len(filled)
 
 
+def test_shards_that_share_a_task_are_packed_as_on_their_own(spark, monkeypatch):
+    rows = [(number, 0, Random(number).randint(1, 2048)) for number in range(2000)]
+    pieces = frame(spark, rows, "doc_id long, piece int, length long")
+    alone = bag(pack_pieces(pieces, len(rows), max_open=150))
+    monkeypatch.setattr(frames, "_MAX_TASKS", 2)
+    shared = pack_pieces(pieces, len(rows), max_open=150)
+    assert bag(shared) == alone
+    assert len(bag(shared.select(F.spark_partition_id()))) == 2
+
+
+def test_a_few_very_long_documents_are_spread_over_many_tasks(spark):
+    books = documents(spark, [" ".join(prose(Random(seed), 20_000)) for seed in range(2)])
+    pieces = cut_pieces(books, tokenizer_file(TOKENIZER_FILE), 64)
+    expected = expected_pieces(books, 64)
+    per_task = bag(pack_pieces(pieces, expected, 64, max_open=50).select(F.spark_partition_id()))
+    assert sum(per_task.values()) <= 4 * expected
+    assert max(per_task.values()) < sum(per_task.values()) / 5
+
+
 def test_a_repeated_row_is_packed_twice_and_one_without_an_id_not_at_all(spark):
     rows = with_clashes(numbered(spark, [(1, "a"), (1, "a"), (None, "b")]), "piece", "length")
     packed = pack_pieces(cut_pieces(rows, tokenizer_file(TOKENIZER_FILE)), 3)
@@ -85,4 +106,4 @@ def test_a_repeated_row_is_packed_twice_and_one_without_an_id_not_at_all(spark):
 
 def test_no_documents(spark):
     pieces = cut_pieces(documents(spark, []), tokenizer_file(TOKENIZER_FILE))
-    assert pack_pieces(pieces, 0).collect() == []
+    assert pack_pieces(pieces, expected_pieces(documents(spark, []))).collect() == []

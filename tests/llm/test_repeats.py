@@ -8,6 +8,7 @@ from random import Random
 import numpy as np
 import pytest
 
+from lotledger.llm import frames
 from lotledger.llm.repeats import drop_repeats, remove_spans, repeated_spans
 from lotledger.llm.suffix_trees import (
     Subtree,
@@ -50,8 +51,13 @@ def test_a_crowded_prefix_is_lengthened_until_it_divides_its_suffixes(spark):
     assert list(Counter(dividing_prefixes(paths, crowded)).values()) == [20] * 50
 
 
-@pytest.mark.parametrize("window, group_size", [(1, 20_000), (7, 900), (20, 900)])
-def test_what_is_left_equals_remembering_every_window(spark, window, group_size):
+@pytest.mark.parametrize(
+    "window, group_size, tasks", [(1, 20_000, 100), (7, 900, 100), (20, 900, 100), (20, 50, 3)]
+)
+def test_what_is_left_equals_remembering_every_window(
+    spark, monkeypatch, window, group_size, tasks
+):
+    monkeypatch.setattr(frames, "_MAX_TASKS", tasks)
     random = Random(window)
     passage, original = prose(random, window + 5), prose(random, 200)
     corpus = [
