@@ -18,11 +18,10 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from lotledger.llm.arrays import binary_column, bounds_of, flat_bytes, list_column, owners, ranges
-from lotledger.llm.chunks import ENCODING_BATCH_SIZE, SPLIT_PATTERN, ChunkMemo
+from lotledger.llm.chunks import ENCODING_BATCH_SIZE, ChunkMemo, split_pretokens
 from lotledger.llm.frames import Columns, add_columns, or_empty
 
 _NO_TOKEN = -1
@@ -59,7 +58,7 @@ class Vocabulary:
 
     def encode(self, texts: list[str]) -> pa.ListArray:
         """The ids of each text. A pre-token that is a token itself needs no merges."""
-        matches = list(map(regex.compile(SPLIT_PATTERN).findall, texts))
+        matches = split_pretokens(texts)
         pretokens = pa.array(list(chain.from_iterable(matches)), pa.large_binary())
         data, bounds = flat_bytes(pretokens)
         starts, lengths = bounds[:-1], np.diff(bounds)
@@ -159,8 +158,7 @@ class Vocabulary:
 def encode(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """Replace each row's ``text`` by its token ``ids``; a null or empty text has none.
 
-    There are no special tokens. Rows are independent, so ids may be null or repeated. Letters and
-    digits are those of the ``regex`` package, whose Unicode may be newer than another tokenizer's.
+    There are no special tokens. Rows are independent, so ids may be null or repeated.
     """
     memo = ChunkMemo(vocabulary.encode)
 

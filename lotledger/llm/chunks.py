@@ -16,6 +16,8 @@ from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
+from tokenizers import Regex
+from tokenizers.pre_tokenizers import Split
 
 from lotledger.llm.arrays import binary_column, flat_bytes, list_column
 from lotledger.llm.words import WHITESPACE
@@ -41,6 +43,16 @@ _MEMO_BYTES = 32 << 20
 _CHUNKS_PER_CALL = 20_000
 
 
+def split_pretokens(texts: list[str]) -> list[list[str]]:
+    """The matches of the pattern in each text.
+
+    Pattern engines differ in which recent characters they know as letters and digits. That of
+    ``tokenizers`` knows the same ones as tiktoken's.
+    """
+    split = Split(Regex(SPLIT_PATTERN), "isolated").pre_tokenize_str
+    return [[pretoken for pretoken, _ in split(text)] for text in texts]
+
+
 def cut_texts(texts: pa.Array, uncut: np.ndarray | None = None) -> tuple[pa.Array, np.ndarray]:
     """All chunks, and the bounds of each text's. A text marked ``uncut`` is a single chunk."""
     data, text_bounds = flat_bytes(texts)

@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 
 from lotledger.llm import chunks
 from lotledger.llm.bpe import Vocabulary, decode, encode
-from lotledger.llm.chunks import ChunkMemo
+from lotledger.llm.chunks import ChunkMemo, split_pretokens
 from tests.llm.corpora import ODD_TEXTS, documents, numbered, prose, with_clashes
 from tests.support import bag, frame
 
@@ -31,6 +31,11 @@ def test_one_very_long_pretoken(vocabulary, encoding):
     assert vocabulary.encode([word]).to_pylist() == [encoding.encode_ordinary(word)]
 
 
+def test_millions_of_like_characters_are_one_pretoken():
+    spaces, letters = " " * 2_000_000, " " + "a" * 2_000_000
+    assert split_pretokens([spaces + letters, ""]) == [[spaces, letters], []]
+
+
 @settings(max_examples=200, deadline=None, database=None, derandomize=True)
 @given(st.lists(TRICKY, max_size=8))
 def test_cutting_texts_into_chunks_changes_no_id(vocabulary, encoding, texts):
@@ -38,9 +43,9 @@ def test_cutting_texts_into_chunks_changes_no_id(vocabulary, encoding, texts):
     assert encoded.to_pylist() == [encoding.encode_ordinary(text) for text in texts]
 
 
-def test_every_assigned_character_is_split_off_as_tiktoken_does_it(vocabulary, encoding):
-    assigned = (each for each in map(chr, range(0x34000)) if category(each) not in ("Cn", "Cs"))
-    texts = [f"{character}'s\n\n{character}" for character in assigned]
+def test_every_character_is_split_off_as_tiktoken_does_it(vocabulary, encoding):
+    characters = (each for each in map(chr, range(0x40000)) if category(each) != "Cs")
+    texts = [f"{character}'s\n\n{character}" for character in characters]
     encoded = ChunkMemo(vocabulary.encode).encode_texts(pa.array(texts)).to_pylist()
     assert not [text for text, ids in zip(texts, encoded) if ids != encoding.encode_ordinary(text)]
 
