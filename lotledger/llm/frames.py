@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextvars import copy_context
+from functools import wraps
 from itertools import groupby, pairwise
 from typing import Any
 
@@ -16,7 +18,7 @@ from pyspark.sql.types import StructType
 
 from lotledger.llm.arrays import bounds_of, changes
 from lotledger.runtime import unique_token
-from lotledger.scratch import materialize
+from lotledger.scratch import materialize, scratch_scope
 from lotledger.session import session_settings
 
 # Working arrays take some tens of bytes per byte of text, so this bounds a task's memory.
@@ -45,6 +47,18 @@ def stored(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def keeps_only_result(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator store its result, and then free all that it stored on the way there."""
+
+    @wraps(operator)
+    def run(documents: DataFrame, *args: Any, **kwargs: Any) -> DataFrame:
+        outside = copy_context()
+        with scratch_scope(documents.sparkSession):
+            return outside.run(stored, operator(documents, *args, **kwargs))
+
+    return run
+
+
 def growing(rows: DataFrame) -> DataFrame:
     """Mark a side of a join that grows with the corpus, so that neither side is ever broadcast."""
     return rows.hint("merge")

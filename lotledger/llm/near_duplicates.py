@@ -22,7 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotledger.llm.arrays import bounds_of, changes, list_column, owners
-from lotledger.llm.frames import Columns, add_columns, growing, identified_texts, stored
+from lotledger.llm.frames import (
+    Columns,
+    add_columns,
+    growing,
+    identified_texts,
+    keeps_only_result,
+    stored,
+)
 from lotledger.llm.sketches import band_keys, band_width, fill_sketches, shingle_sets
 from lotledger.llm.stars import smallest_reachable
 from lotledger.operators.lookup import lookup
@@ -32,6 +39,7 @@ _DOCUMENT_WEIGHT = 1000
 _SHINGLES_PER_PRODUCT = 2048
 
 
+@keeps_only_result
 def near_duplicate_groups(
     documents: DataFrame,
     threshold: float = 0.8,

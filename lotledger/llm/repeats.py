@@ -24,6 +24,7 @@ from lotledger.llm.frames import (
     add_columns,
     growing,
     identified_texts,
+    keeps_only_result,
     map_texts,
     or_empty,
     stored,
@@ -33,6 +34,7 @@ from lotledger.llm.words import Words, phrase_hashes, split_words
 from lotledger.runtime import unique_token
 
 
+@keeps_only_result
 def repeated_spans(documents: DataFrame, window: int = 50, group_size: int = 400_000) -> DataFrame:
     """The maximal repeats, as (doc_id, start, stop): word numbers from 0, ``stop`` excluded.
 
@@ -46,7 +48,7 @@ def repeated_spans(documents: DataFrame, window: int = 50, group_size: int = 400
     suspects = texts.join(_per_document(_suspect_spans(texts, window), "spans"), "doc_id")
     passages = stored(map_texts(suspects, partial(_passages, window=window), PASSAGES))
     runs = repeated_suffixes(passages, window, group_size)
-    return stored(_merged(runs.withColumn("stop", runs.start + runs.suffixes + window - 1)))
+    return _merged(runs.withColumn("stop", runs.start + runs.suffixes + window - 1))
 
 
 def remove_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
