@@ -16,13 +16,15 @@ from typing import Any
 from urllib.parse import unquote, urlparse
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lotledger.errors import ConcurrentUpdate, WarehouseError
+from lotledger.operators.lookup import lookup
 from lotledger.runtime import no_rows, together
 from lotledger.schemas import conform, widened
+from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.filesystem import FileSystem, literal_path
 from lotledger.sources.folders import Check, write_parquet
 
@@ -156,17 +158,18 @@ class Layer:
 
         The revised rows stay in the batches that brought them. Other files are not read again.
         """
-        files = [file for (file,) in touched.select(FILE).distinct().collect()]
-        revised = revise(self.read(placed=True).where(F.col(FILE).isin(files)))
-        origin = F.nullif(F.regexp_extract(FILE, r"([^/]*)\.part-[^/]*\z", 1), F.lit(""))
-        origin = F.coalesce(F.url_decode(F.replace(origin, F.lit("+"), F.lit("%2B"))), F.lit(batch))
-        rows = revised.select(*self.schema.names, origin.alias("batch"))
         home = self._files.absolute(self.path)
-        replaced = [posixpath.relpath(unquote(urlparse(file).path), home) for file in files]
-        writer = rows.write.partitionBy("batch", *self.partition_columns())
-        write = partial(writer.parquet, compression="snappy")
-        if not self._commit(batch, write, replaced, attached, notes):
-            raise ConcurrentUpdate(f"another run wrote {batch}")
+        origin = F.coalesce(_batch_of(F.col(FILE)), F.lit(batch))
+        with scratch_scope(self.spark):
+            origins = materialize(touched.select(FILE).distinct().withColumn("batch", origin))
+            files = [file for file, _ in origins.collect()]
+            replaced = [posixpath.relpath(unquote(urlparse(file).path), home) for file in files]
+            revised = revise(self.read(placed=True).where(F.col(FILE).isin(files)))
+            rows = lookup(revised, origins, [FILE]).select(*self.schema.names, "batch")
+            writer = rows.write.partitionBy("batch", *self.partition_columns())
+            write = partial(writer.parquet, compression="snappy")
+            if not self._commit(batch, write, replaced, attached, notes):
+                raise ConcurrentUpdate(f"another run wrote {batch}")
 
     def rebuild(
         self, batch: str, rows: DataFrame, folded: Iterable[str], partition_by: Sequence[str] = ()
@@ -245,3 +248,9 @@ class Layer:
         """The folder of records, which every rebuild begins anew."""
         rebuilds = int(self._files.last_name(f"{self.path}/_records", "since-") or 0)
         return f"{self.path}/_records/since-{rebuilds + ahead:09d}"
+
+
+def _batch_of(file: Column) -> Column:
+    """The batch that a file's address names. Null for a file that no batch wrote."""
+    name = F.regexp_extract(F.substring_index(file, "/", -1), r"\A(.*)\.part-", 1)
+    return F.nullif(F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))), F.lit(""))
