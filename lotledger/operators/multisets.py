@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
-from lotledger.operators.lookup import Lookup, lookup
+from lotledger.operators.sieve import Sieve
 from lotledger.runtime import shuffle_partitions, union_all
 
 _COPIES_PER_PIECE = 10_000
@@ -21,8 +21,7 @@ def compare_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Null equals null. Copies are counted before the only shuffle.
     """
-    both = union_all(left.withColumn("_left", F.lit(True)), right.withColumn("_left", F.lit(False)))
-    return both.groupBy(*left.columns).agg(
+    return _equal_rows(left, right).agg(
         F.count_if("_left").alias("left_copies"), F.count_if(~F.col("_left")).alias("right_copies")
     )
 
@@ -48,15 +47,26 @@ def subtract_copies(left: DataFrame, right: DataFrame) -> DataFrame:
 
 
 def without_copies(rows: DataFrame, few: DataFrame) -> DataFrame:
-    """:func:`subtract_copies` that counts only the rows which equal one of the ``few``."""
-    values = few.distinct()
-    way = Lookup.choose(rows, values, rows.columns)
-    equal, others = (way.join(rows, values, how, null_safe=True) for how in ("semi", "anti"))
-    return others.unionByName(subtract_copies(equal, few))
+    """:func:`subtract_copies` that shuffles only the rows which may equal one of the ``few``."""
+    near, others = Sieve.of(few.select(*rows.columns)).split(rows)
+    is_held = F.col("_left")
+    # Grouping turns -0.0 into 0.0, so such columns are taken from the rows themselves.
+    floats = {name: f"_held_{name}" for name, kind in rows.dtypes if kind in ("float", "double")}
+    counted = _equal_rows(near, few).agg(
+        (F.count_if(is_held) - F.count_if(~is_held)).alias("copies"),
+        *(F.max(F.when(is_held, F.col(name))).alias(held) for name, held in floats.items()),
+    )
+    values = (F.col(floats.get(name, name)).alias(name) for name in rows.columns)
+    return others.unionByName(repeat_rows(counted.select(*values, "copies")))
 
 
 def common_copies(rows: DataFrame, few: DataFrame) -> DataFrame:
     """The rows of ``rows.intersectAll(few)``."""
-    equal = lookup(rows, few.distinct(), rows.columns, "semi", null_safe=True)
+    near, _ = Sieve.of(few.select(*rows.columns)).split(rows)
     shared = F.least("left_copies", "right_copies").alias("copies")
-    return repeat_rows(compare_copies(equal, few).select(*rows.columns, shared))
+    return repeat_rows(compare_copies(near, few).select(*rows.columns, shared))
+
+
+def _equal_rows(left: DataFrame, right: DataFrame) -> GroupedData:
+    both = union_all(left.withColumn("_left", F.lit(True)), right.withColumn("_left", F.lit(False)))
+    return both.groupBy(*left.columns)

@@ -18,8 +18,15 @@ from lotledger.functions.dates import is_well_formed
 from lotledger.operators.enrichment import to_silver
 from lotledger.operators.lookup import lookup
 from lotledger.operators.members import LATEST_SALE
-from lotledger.operators.multisets import common_copies, count_copies, repeat_rows, without_copies
+from lotledger.operators.multisets import (
+    common_copies,
+    compare_copies,
+    count_copies,
+    repeat_rows,
+    without_copies,
+)
 from lotledger.operators.ordering import running_total_per_group
+from lotledger.operators.sieve import Sieve
 from lotledger.operators.star import key_sales
 from lotledger.operators.totals import require_same_totals
 from lotledger.plans.bronze import next_batch
@@ -27,7 +34,7 @@ from lotledger.plans.dimensions import describe_models, upsert_dimension
 from lotledger.plans.run import check_layers
 from lotledger.plans.silver import CANCELLED, WITHDRAWN, departure_of_removal
 from lotledger.plans.warehouse import Warehouse
-from lotledger.runtime import together
+from lotledger.runtime import together, union_all
 from lotledger.schemas import DATE, DELETIONS, DIMENSIONS, SALES, Dimension, conform
 from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.database import DatabaseMark
@@ -128,23 +135,33 @@ def _removed(layer: Layer, batch: str) -> DataFrame:
 
 def _find_copies(layer: Layer, wanted: DataFrame) -> DataFrame:
     """One placed row of the layer for each wanted row, as far as the layer has equal ones."""
-    counts = materialize(count_copies(wanted).withColumnRenamed("copies", "_wanted"))
-    held = lookup(layer.read(placed=True), counts, wanted.columns, "inner", null_safe=True)
+    near, _ = Sieve.of(wanted).split(layer.read(placed=True))
     # Copies are counted per file first, so this window is short even for a much repeated sale.
+    counts = union_all(count_copies(near), count_copies(wanted).toDF(*wanted.columns, "_wanted"))
+    # The number wanted has no file, and so comes first.
     in_turn = Window.partitionBy(*wanted.columns).orderBy(FILE, *layer.added)
-    still_wanted = F.col("_wanted") - F.sum("copies").over(in_turn) + F.col("copies")
-    taken = count_copies(held).withColumn("copies", F.least("copies", still_wanted))
-    return materialize(repeat_rows(taken.drop("_wanted")))
+    still_wanted = F.sum("_wanted").over(in_turn) - F.sum("copies").over(in_turn) + F.col("copies")
+    found = counts.withColumn("_wanted", still_wanted).where("_wanted > 0")
+    taken = found.select(*near.columns, F.least("copies", "_wanted").alias("copies"))
+    return materialize(repeat_rows(taken))
 
 
 def _with_is_applied(deletions: DataFrame, gone: DataFrame) -> DataFrame:
-    """Of the deletions of one sale, those with the smallest ids get the copies that were found."""
+    """Of the deletions of one sale, those with the smallest ids get the copies that were found.
+
+    Only the deletions of sales with too few copies need to be put in order for that.
+    """
+    compared = compare_copies(deletions.select(*SALES.names), gone.select(*SALES.names))
+    short = Sieve.of(materialize(compared.where("left_copies > right_copies").select(*SALES.names)))
+    (contested, served), (shared, _) = short.split(deletions), short.split(gone)
+
     sale = F.sha2(F.to_json(F.struct(*SALES.names)), 256).alias("sale")
-    keyed = deletions.select("*", sale, F.lit(1).alias("one"))
+    keyed = contested.select("*", sale, F.lit(1).alias("one"))
     in_turn = running_total_per_group(keyed, ["sale"], ["deletion_id"], "one", "turn")
-    found = lookup(in_turn, gone.groupBy(sale).count(), ["sale"])
+    found = lookup(in_turn, shared.groupBy(sale).count(), ["sale"])
     is_applied = (F.col("turn") <= F.col("count")).eqNullSafe(True)
-    return materialize(found.select(*DELETIONS.names, is_applied.alias("is_applied")))
+    judged = found.select(*DELETIONS.names, is_applied.alias("is_applied"))
+    return materialize(judged.unionByName(served.withColumn("is_applied", F.lit(True))))
 
 
 def _carry_cancellations(warehouse: Warehouse) -> None:
@@ -173,7 +190,7 @@ def _cancel_facts(warehouse: Warehouse, batch: str) -> None:
         require_same_totals(cancelled=gone, found_in_fact=common_copies(stored, gone))
         return without_copies(stored, gone)
 
-    warehouse.fact.fold_in(batch, remove, warehouse.fact.segments_of(gone))
+    warehouse.fact.fold_in(batch, remove, warehouse.fact.segments_of(gone), rebalance=False)
 
 
 def _is_above(mark: str, date_id: str = "date_id") -> Column:

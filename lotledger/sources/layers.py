@@ -26,7 +26,7 @@ from lotledger.runtime import no_rows, together
 from lotledger.schemas import conform, widened
 from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.filesystem import FileSystem, literal_path
-from lotledger.sources.folders import Check, write_parquet
+from lotledger.sources.folders import Check, write_as_read, write_parquet
 
 FILE = "_file"
 
@@ -166,8 +166,7 @@ class Layer:
             replaced = [posixpath.relpath(unquote(urlparse(file).path), home) for file in files]
             revised = revise(self.read(placed=True).where(F.col(FILE).isin(files)))
             rows = lookup(revised, origins, [FILE]).select(*self.schema.names, "batch")
-            writer = rows.write.partitionBy("batch", *self.partition_columns())
-            write = partial(writer.parquet, compression="snappy")
+            write = partial(write_as_read, rows, partition_by=["batch", *self.partition_columns()])
             if not self._commit(batch, write, replaced, attached, notes):
                 raise ConcurrentUpdate(f"another run wrote {batch}")
 

@@ -130,6 +130,7 @@ class Table:
         applied: Iterable[str] | None = None,
         check: Check | None = None,
         segments: Segments = None,
+        rebalance: bool = True,
         **notes: Any,
     ) -> Version:
         """Put ``rows`` in place of the whole table or of some segments, creating it if missing.
@@ -137,14 +138,15 @@ class Table:
         ``after`` is the version that the rows were derived from; if it is no longer the newest,
         :class:`ConcurrentUpdate` is raised. ``applied`` and ``notes`` are committed in the same
         step as the rows, and carry over when not given. ``check`` sees the written rows first
-        and raises to refuse them.
+        and raises to refuse them. Rows of which each task holds few segments need no
+        ``rebalance``, the shuffle that gathers each segment into well-sized files.
         """
         after = after or self.version()
         notes["folded"] = sorted(after.applied if applied is None else applied)
         notes["replaced"] = after.batches
         parts = {} if segments is None else after.parts()
         notes["kept"] = sorted(path for path, number in parts.items() if number not in segments)
-        published = self._write_version(after, _FIRST_BATCH, rows, check, notes)
+        published = self._write_version(after, _FIRST_BATCH, rows, check, notes, rebalance)
         self._carry_over(after)
         self._carry_over(published)
         return published
@@ -183,6 +185,7 @@ class Table:
         batch: str,
         merge: Callable[[DataFrame], DataFrame],
         segments: Segments = None,
+        rebalance: bool = True,
         **notes: Any,
     ) -> bool:
         """:meth:`revise` the table once per batch. False if it had been applied before."""
@@ -192,8 +195,8 @@ class Table:
             if batch in version.applied:
                 self.register()
                 return False
-            rows = merge(version.read(segments))
-            self.publish(rows, version, version.applied | {batch}, segments=segments, **notes)
+            rows, applied = merge(version.read(segments)), version.applied | {batch}
+            self.publish(rows, version, applied, segments=segments, rebalance=rebalance, **notes)
             return True
 
         return retry_on_conflict(attempt)
@@ -270,6 +273,7 @@ class Table:
         rows: DataFrame | WrittenRows,
         check: Check | None,
         notes: dict,
+        rebalance: bool = True,
     ) -> Version:
         self.register()
         schema = schema_of(rows.schema)
@@ -279,7 +283,7 @@ class Table:
 
         def fill(staging: str) -> None:
             folder = BatchFolder(self.spark, staging, schema, segment_by)
-            folder.write(folder.batch_path(batch), rows, check)
+            folder.write(folder.batch_path(batch), rows, check, rebalance)
             self._files.write_notes(staging, after.notes | notes | layout)
             # The next number can be free again, if its folder was removed as superseded.
             if self._newest() != after.number:
