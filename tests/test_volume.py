@@ -11,9 +11,10 @@ from pyspark.sql import DataFrameWriter
 from lotledger.operators.multisets import common_copies, without_copies
 from lotledger.plans.removals import cancel_sales, unmatched_deletions
 from lotledger.plans.run import run_warehouse
-from lotledger.schemas import DELETIONS
+from lotledger.queries.bronze import bronze_successive_loads
+from lotledger.schemas import DEALER, DELETIONS, DELIVERED_SALES
 from lotledger.session import own_settings
-from tests.support import bag, frame, rows_per_task, sale, sales
+from tests.support import bag, frame, on_day, rows_per_task, sale, sales, write_table
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -89,3 +90,17 @@ def test_a_cancellation_rewrites_the_layers_as_it_reads_them(spark, warehouse, d
     assert bag(unmatched_deletions(warehouse).read(), "deletion_id") == {1: 1}
     for folder in ("/bronze/", "/silver/", "/factsales/"):
         assert_written_as_read(divided_writes, folder)
+
+
+@pytest.fixture
+def two_deliveries(tmp_path) -> str:
+    rows = [on_day(2, load_no=2, dealername="Elm"), on_day(1), on_day(1, load_no=2)]
+    write_table(tmp_path, "source_car_data", rows, DELIVERED_SALES)
+    write_table(tmp_path, "stored_dim_dealer", [(4, "D1", "Oak")], DEALER.schema)
+    return str(tmp_path)
+
+
+def test_successive_loads_do_not_sort_the_source(spark, two_deliveries, divided_writes):
+    log = bronze_successive_loads(spark, two_deliveries)
+    assert bag(log, "load_no", "rows_copied", "rows_late") == {(1, 1, 0): 1, (2, 1, 1): 1}
+    assert_written_as_read(divided_writes, "/deliveries-")
