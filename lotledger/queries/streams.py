@@ -30,7 +30,7 @@ from lotledger.reports.star import dealer_category_activity
 from lotledger.schemas import DEALER
 from lotledger.scratch import scratch_folder
 from lotledger.sources.filesystem import FileSystem
-from lotledger.sources.folders import BATCH_PREFIX
+from lotledger.sources.folders import BATCH_PREFIX, write_as_read
 from lotledger.streaming import loads, summaries
 from lotledger.streaming.runner import watch_folder
 
@@ -199,7 +199,7 @@ def _deliver_rows(
 ) -> None:
     spark = rows.sparkSession
     outbox = scratch_folder(spark, "outbox")
-    rows.withColumn("batch", arrival).write.partitionBy("batch").parquet(outbox)
+    write_as_read(rows.withColumn("batch", arrival), outbox, ["batch"])
     numbers = sorted(FileSystem(spark, outbox).names(outbox, BATCH_PREFIX), key=int)
     _deliver(spark, outbox, inbox, ([BATCH_PREFIX + number] for number in numbers), start)
 

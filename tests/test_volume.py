@@ -11,6 +11,7 @@ from pyspark.sql import DataFrameWriter
 from lotledger.operators.multisets import common_copies, without_copies
 from lotledger.plans.removals import cancel_sales, unmatched_deletions
 from lotledger.plans.run import run_warehouse
+from lotledger.queries import streams
 from lotledger.queries.bronze import bronze_successive_loads
 from lotledger.schemas import DEALER, DELETIONS, DELIVERED_SALES
 from lotledger.session import own_settings
@@ -104,3 +105,9 @@ def test_successive_loads_do_not_sort_the_source(spark, two_deliveries, divided_
     log = bronze_successive_loads(spark, two_deliveries)
     assert bag(log, "load_no", "rows_copied", "rows_late") == {(1, 1, 0): 1, (2, 1, 1): 1}
     assert_written_as_read(divided_writes, "/deliveries-")
+
+
+def test_streamed_selling_runs_do_not_sort_the_source(spark, two_deliveries, divided_writes):
+    runs = streams.stream_branch_selling_runs(spark, two_deliveries)
+    assert bag(runs) == {("B1", "DT00001", "DT00002", 3, 3000): 1}
+    assert_written_as_read(divided_writes, "/outbox-")
