@@ -111,3 +111,8 @@ def test_streamed_selling_runs_do_not_sort_the_source(spark, two_deliveries, div
     runs = streams.stream_branch_selling_runs(spark, two_deliveries)
     assert bag(runs) == {("B1", "DT00001", "DT00002", 3, 3000): 1}
     assert_written_as_read(divided_writes, "/outbox-")
+
+
+def test_streamed_dealers_do_not_sort_the_source(spark, two_deliveries, divided_writes):
+    assert bag(streams.stream_dealer_upsert(spark, two_deliveries)) == {(4, "D1", "Elm", 4): 1}
+    assert_written_as_read(divided_writes, "/outbox-")
