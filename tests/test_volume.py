@@ -116,3 +116,9 @@ def test_streamed_selling_runs_do_not_sort_the_source(spark, two_deliveries, div
 def test_streamed_dealers_do_not_sort_the_source(spark, two_deliveries, divided_writes):
     assert bag(streams.stream_dealer_upsert(spark, two_deliveries)) == {(4, "D1", "Elm", 4): 1}
     assert_written_as_read(divided_writes, "/outbox-")
+
+
+def test_streamed_units_do_not_sort_the_source(spark, two_deliveries, divided_writes):
+    units = streams.stream_units_by_year_branch(spark, two_deliveries)
+    assert bag(units) == {(2021, "North Yard", 3, 3): 1}
+    assert_written_as_read(divided_writes, "/outbox-")
