@@ -30,11 +30,12 @@ def adopt(
     tables = [(warehouse.dimension(each), rows) for each, rows in (dimensions or {}).items()]
     if fact is not None:
         tables.append((warehouse.fact, fact))
+    steps = [partial(_copy_table, table, rows) for table, rows in tables]
     if source is not None:
         history = {"load_no": F.lit(0), "file_name": F.lit(None).cast(TEXT)}
-        sales = conform(source, SALES, warehouse.bronze.added)
-        tables.append((source_table(warehouse), sales.withColumns(history)))
-    steps = [partial(_copy_table, table, rows) for table, rows in tables]
+        sales = conform(source, SALES, warehouse.bronze.added).withColumns(history)
+        # The source has only two segments, so a shuffle would move every row to save few files.
+        steps.append(partial(_copy_table, source_table(warehouse), sales, rebalance=False))
     if bronze is not None and not warehouse.bronze.batches():
         steps.append(partial(warehouse.bronze.add, "history", bronze))
     if mark is not None and warehouse.mark.read() is None:
@@ -42,7 +43,7 @@ def adopt(
     together(warehouse.spark, *steps)
 
 
-def _copy_table(table: Table, rows: DataFrame) -> None:
+def _copy_table(table: Table, rows: DataFrame, rebalance: bool = True) -> None:
     version = table.version()
     if not version.number:
-        table.publish(conform(rows, table.initial_schema), version)
+        table.publish(conform(rows, table.initial_schema), version, rebalance=rebalance)

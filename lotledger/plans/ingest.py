@@ -27,7 +27,7 @@ from lotledger.schemas import BIGINT, INGESTED_SALES, SALES, TEXT, schema_of, wi
 from lotledger.scratch import materialize, scratch_scope
 from lotledger.sources.database import Database, copy_statement
 from lotledger.sources.filesystem import FileSystem
-from lotledger.sources.folders import SEGMENT, WrittenRows
+from lotledger.sources.folders import SEGMENT, WrittenRows, write_as_read
 from lotledger.sources.landing import Landing
 from lotledger.sources.tables import Table, Version, retry_on_conflict
 
@@ -171,7 +171,7 @@ class Ingestion:
             }
         )
         with self._storage.temporary_folder(self.source.path) as folder:
-            judged.write.partitionBy("is_accepted", SEGMENT).parquet(folder, compression="snappy")
+            write_as_read(judged, folder, ["is_accepted", SEGMENT])
             written = self.spark.read.schema(judged.schema).parquet(folder)
             rejected = written.where((F.col("is_accepted") == 0) & is_rejected())
             faulty = number_lines(rejected, written).where("line_no > 1")

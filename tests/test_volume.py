@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from lotledger.operators.multisets import common_copies, without_copies
+from lotledger.plans.adoption import adopt
+from lotledger.plans.ingest import UNDATED, ingest_files, source_table
 from lotledger.plans.removals import cancel_sales, unmatched_deletions
 from lotledger.plans.run import run_warehouse
 from lotledger.queries import streams
 from lotledger.queries.bronze import bronze_successive_loads
 from lotledger.schemas import DEALER, DELETIONS, DELIVERED_SALES
 from lotledger.session import own_settings
-from tests.support import bag, frame, on_day, rows_per_task, sale, sales, write_table
+from tests.support import bag, frame, on_day, rows_per_task, sale, sales, sales_file, write_table
 
 OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
@@ -128,3 +130,12 @@ def test_streamed_weeks_do_not_sort_the_source(spark, two_deliveries, divided_wr
     weeks = streams.stream_weekly_revenue(spark, two_deliveries)
     assert bag(weeks) == {(0, "Aro", 3, 3000, 0, 0): 1}
     assert_written_as_read(divided_writes, "/outbox-")
+
+
+def test_the_source_table_is_filled_as_rows_are_read(spark, warehouse, tmp_path, divided_writes):
+    adopt(warehouse, source=sales(spark, on_day(2), sale(date_id=None), on_day(2)))
+    sales_file(tmp_path / "landing" / "a.csv", 5)
+    ingest_files(warehouse, str(tmp_path / "landing"))
+    assert bag(source_table(warehouse).read(), "date_id") == {"DT00002": 2, None: 1, "DT00001": 1}
+    assert bag(source_table(warehouse).version().read([UNDATED]), "date_id") == {None: 1}
+    assert_written_as_read(divided_writes, "/source_car_data/")
