@@ -54,6 +54,7 @@ def stream_units(
     """Keep the rows and units per year and branch name in ``gold.live_units``, however late.
 
     The table is the only place that holds the totals, and a batch rewrites only its own years.
+    Each task writes the totals that it has summed, so none gathers and sorts those of a year.
     """
     table, group = units_table(warehouse), ["sale_year", "branchname"]
 
@@ -63,7 +64,8 @@ def stream_units(
     def add(batch: str, rows: DataFrame) -> None:
         with scratch_scope(warehouse.spark):
             new = materialize(totals_of(rows))
-            table.fold_in(batch, lambda old: totals_of(old.union(new)), table.segments_of(new))
+            years = table.segments_of(new)
+            table.fold_in(batch, lambda old: totals_of(old.union(new)), years, rebalance=False)
 
     needed = sales.select(*group, F.lit(1), "units_sold").toDF(*_UNITS.names)
     return start_batches(needed, add, warehouse.checkpoint("live_units"), every)

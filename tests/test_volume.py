@@ -126,6 +126,11 @@ def test_streamed_units_do_not_sort_the_source(spark, two_deliveries, divided_wr
     assert_written_as_read(divided_writes, "/outbox-")
 
 
+def test_streamed_units_are_stored_as_they_are_summed(spark, two_deliveries, divided_writes):
+    streams.stream_units_by_year_branch(spark, two_deliveries)
+    assert_written_as_read(divided_writes, "/live_units/")
+
+
 def test_streamed_weeks_do_not_sort_the_source(spark, two_deliveries, divided_writes):
     weeks = streams.stream_weekly_revenue(spark, two_deliveries)
     assert bag(weeks) == {(0, "Aro", 3, 3000, 0, 0): 1}
